@@ -32,14 +32,9 @@ def by_month() -> WindowSpec:
 
 def monthly_series(report: DataFrame, history: Months = DEFAULT_HISTORY) -> DataFrame:
     """Lines and quantity per business key and month, from its first month on and without gaps."""
-    lines = unique_lines(report, "business_key", "delivery_date", "quantity_base_uom")
-    return series_of_lines(lines, history)
-
-
-def series_of_lines(lines: DataFrame, history: Months = DEFAULT_HISTORY) -> DataFrame:
-    """`monthly_series` for lines that are already unique."""
     active = (
-        lines.where(history.holds("delivery_date"))
+        unique_lines(report, "business_key", "delivery_date", "quantity_base_uom")
+        .where(history.holds("delivery_date"))
         .groupBy("business_key", history.number("delivery_date").alias("active"))
         .agg(F.count("*").alias("line_count"), total("quantity_base_uom").alias("quantity"))
     )

@@ -33,6 +33,12 @@ def first_per_key(
     return _unpack(winners, rows.columns + ([count_as] if count_as else []))
 
 
+def sole_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is complete and occurs only once."""
+    counted = first_per_key(rows.dropna(subset=list(key)), key, count_as="_copies")
+    return counted.where(F.col("_copies") == 1).drop("_copies")
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], sequence: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest `sequence` columns."""
     ranking = F.struct(*sequence, *others(rows, *key, *sequence))

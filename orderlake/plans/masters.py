@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.dedupe import first_per_key
 from orderlake.operators.joins import lookup
 from orderlake.plans import silver
+from orderlake.plans.fields import conform
 from orderlake.plans.silver import PAIR
 from orderlake.sources.delivery import Tables
 
@@ -42,6 +43,11 @@ def unique_materials_from_extracts(tables: Tables) -> DataFrame:
     return lookup(unique_materials(at_plants), described, MATERIAL)
 
 
+def material_groups(mara: DataFrame) -> DataFrame:
+    """One `material_group` per material; materials of a group share seasons and lead times."""
+    return first_per_key(conform(mara, "mara", *MATERIAL, "material_group"), MATERIAL)
+
+
 def unique_ratios(uom_conversion: DataFrame) -> DataFrame:
     """One ratio per material and sales unit: the smallest numerator, then denominator."""
     return first_per_key(uom_conversion.withColumnRenamed("alt_uom", "sales_uom"), RATIO_KEY)
