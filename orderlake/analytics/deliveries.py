@@ -13,9 +13,8 @@ from orderlake.plans import silver
 from orderlake.plans.fields import conform
 from orderlake.plans.gold import unique_lines
 from orderlake.plans.masters import RATIO_KEY
-from orderlake.plans.silver import ITEM
+from orderlake.plans.silver import ITEM, LINE
 
-LINE = [*ITEM, "schedule_line"]
 LEAD_TIME_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p95_days": 0.95}
 
 # A quantile's rank is off by at most one part in this many.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from orderlake.plans.sql import SILVER_VALUATION_SQL, cleaned
+from orderlake.plans.sql import SILVER_VALUATION_SQL, cleaned, day
 
 
 def token_of(domain: str, column: str) -> str:
@@ -88,30 +88,6 @@ ANTI JOIN ({MASTER_IDENTIFIERS_SQL}) USING (domain, real_value)
 WHERE real_value <> '' GROUP BY ALL
 """
 
-_ORDER, _MATERIAL = token_of("order", "vbeln"), token_of("material", "matnr")
-_MASKED_ORDER_VALUES = {
-    "vbak": f"""mandt, {_ORDER}, erdat, auart, {token_of("sales_org", "vkorg")}, vtweg, spart,
-                netwr, waerk, {token_of("customer", "kunnr")}, '', '', '', ''""",
-    "vbap": f"""mandt, {_ORDER}, posnr, {_MATERIAL}, {token_of("plant", "werks")}, pstyv, abgru,
-                kwmeng, vrkme, meins, netpr, netwr, waerk, {token_of("profit_center", "prctr")},
-                concat('Product ', {_MATERIAL}), ekgrp""",
-    "vbep": f"mandt, {_ORDER}, posnr, etenr, edatu, wmeng, bmeng, vrkme, meins",
-}
-
-MASKED_ORDER_RECORDS_SQL = f"""
-WITH tokens AS (
-    SELECT domain, real_value, {_TOKEN}
-    FROM (
-        ({MASTER_IDENTIFIERS_SQL})
-        UNION SELECT 'order', vbeln FROM vbak
-        UNION SELECT 'order', vbeln FROM vbap
-        UNION SELECT 'order', vbeln FROM vbep
-        UNION SELECT 'customer', kunnr FROM vbak)
-    WHERE real_value <> ''
-    WINDOW numbering AS (PARTITION BY domain ORDER BY real_value))
-{" UNION ALL ".join(record_of(table, values) for table, values in _MASKED_ORDER_VALUES.items())}
-"""
-
 VALUED_PAIRS_SQL = f"""
 WITH candidates AS (
     SELECT DISTINCT matnr AS material_number, werks AS plant
@@ -137,3 +113,54 @@ FROM ({VALUED_PAIRS_SQL}) p,
      (SELECT min(prctr) AS center, min(ekgrp) AS buyers FROM {cleaned("marc")}
       WHERE matnr = p.material_number AND werks IS NOT DISTINCT FROM p.plant)
 """
+
+ORDER_TOKENS_SQL = f"""
+SELECT domain, real_value, {_TOKEN}
+FROM (SELECT 'order' AS domain, vbeln AS real_value FROM vbak
+      UNION SELECT 'order', vbeln FROM vbap
+      UNION SELECT 'order', vbeln FROM vbep
+      UNION SELECT 'customer', kunnr FROM vbak)
+WHERE real_value <> ''
+WINDOW numbering AS (PARTITION BY domain ORDER BY real_value)
+"""
+
+_ORDER, _MATERIAL = token_of("order", "vbeln"), token_of("material", "matnr")
+_MASKED_ORDER_VALUES = {
+    "vbak": f"""mandt, {_ORDER}, erdat, auart, {token_of("sales_org", "vkorg")}, vtweg, spart,
+                netwr, waerk, {token_of("customer", "kunnr")}, '', '', '', ''""",
+    "vbap": f"""mandt, {_ORDER}, posnr, {_MATERIAL}, {token_of("plant", "werks")}, pstyv, abgru,
+                kwmeng, vrkme, meins, netpr, netwr, waerk, {token_of("profit_center", "prctr")},
+                concat('Product ', {_MATERIAL}), ekgrp""",
+    "vbep": f"mandt, {_ORDER}, posnr, etenr, edatu, wmeng, bmeng, vrkme, meins",
+}
+
+MASKED_ORDER_RECORDS_SQL = f"""
+WITH tokens AS (({PSEUDONYM_DICTIONARY_SQL}) UNION ALL ({ORDER_TOKENS_SQL}))
+{" UNION ALL ".join(record_of(table, values) for table, values in _MASKED_ORDER_VALUES.items())}
+"""
+
+TOKENIZED_PLANT_MATERIALS_SQL = f"""
+WITH tokens AS ({PSEUDONYM_DICTIONARY_SQL})
+SELECT mandt, coalesce({token_of("material", "marc.matnr")}, matnr) AS matnr,
+       coalesce({token_of("plant", "marc.werks")}, werks) AS werks, dispo,
+       coalesce({token_of("profit_center", "marc.prctr")}, prctr) AS prctr, ekgrp, dismm
+FROM marc
+"""
+
+HASHED_PLANNERS_SQL = """
+SELECT * EXCLUDE (nfmat) REPLACE (if(dispo = '', '', sha256(dispo)[:12]) AS dispo) FROM marc
+"""
+
+NAMELESS_PROFIT_CENTERS_SQL = """
+SELECT * REPLACE (NULL::VARCHAR AS verak, NULL::VARCHAR AS verak_user, NULL::VARCHAR AS name1,
+                  NULL::VARCHAR AS usnam)
+FROM cepc
+"""
+
+GENERIC_TEXTS_SQL = """
+SELECT * REPLACE (concat('Product ', matnr) AS maktx, concat('Product ', matnr) AS maktg) FROM makt
+"""
+
+SHIFTED_ORDER_DATES_SQL = f"""
+SELECT vbeln, erdat, strftime(({day("erdat")}) + 364, '%Y%m%d') AS shifted FROM vbak
+"""

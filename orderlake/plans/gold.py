@@ -12,7 +12,7 @@ from orderlake.operators.frames import others
 from orderlake.operators.joins import lookup
 from orderlake.plans import silver
 from orderlake.plans.masters import ATTRIBUTE_COLUMNS, RATIO_KEY, Masters
-from orderlake.plans.silver import PAIR
+from orderlake.plans.silver import LINE, PAIR
 from orderlake.settings import Run, Scope
 from orderlake.sources.delivery import Tables
 
@@ -87,8 +87,8 @@ def as_demand(orders: DataFrame, masters: Masters) -> DataFrame:
 
 def demand_report(orders: DataFrame, masters: Masters) -> DataFrame:
     """The report rows for order lines that are in scope. Repeated lines stay."""
-    sk_demand = surrogate_key("order_number", "order_item", "schedule_line")
-    return as_demand(orders, masters).withColumn("sk_demand", sk_demand).select(*REPORT_COLUMNS)
+    identified = as_demand(orders, masters).withColumn("sk_demand", surrogate_key(*LINE))
+    return identified.select(*REPORT_COLUMNS)
 
 
 def report_from_silver(conformed: Tables, scope: Scope) -> DataFrame:

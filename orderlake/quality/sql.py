@@ -46,7 +46,7 @@ def unfilled(*columns: str) -> dict[str, str]:
 
 def surplus(*columns: str) -> dict[str, str]:
     """The aggregate that counts repeated keys."""
-    return {"unique:" + ",".join(columns): f"count(*) - count(DISTINCT [{', '.join(columns)}])"}
+    return {"unique:" + ",".join(columns): f"count(*) - count(DISTINCT row({', '.join(columns)}))"}
 
 
 TOO_EARLY = {"valid_delivery_date": "count(*) FILTER (delivery_date < DATE '2015-01-01')"}

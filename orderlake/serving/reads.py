@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.frames import constant_rows, fan_out, stack
 from orderlake.operators.ordering import number_rows
 from orderlake.plans.gold import REPORT_COLUMNS
+from orderlake.plans.silver import LINE
 from orderlake.serving.records import page_json, validated
 
 DEFAULT_PAGE_SIZE = 50
@@ -58,9 +59,8 @@ class Page:
 
 def serving_order() -> list[Column]:
     """Latest delivery first. Every column takes part, so pages neither skip nor repeat a row."""
-    line = ["order_number", "order_item", "schedule_line"]
-    rest = [name for name in REPORT_COLUMNS if name not in (*line, "delivery_date")]
-    return [F.desc_nulls_last("delivery_date"), *map(F.asc_nulls_last, line + rest)]
+    rest = [name for name in REPORT_COLUMNS if name not in (*LINE, "delivery_date")]
+    return [F.desc_nulls_last("delivery_date"), *map(F.asc_nulls_last, LINE + rest)]
 
 
 def in_serving_order(report: DataFrame) -> DataFrame:

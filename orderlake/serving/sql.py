@@ -42,3 +42,22 @@ FROM unnest(['PLNT-02', 'plnt-02', 'x'' OR ''1''=''1']) parameters (plant_parame
 LEFT JOIN ({DEMAND_REPORT_SQL}) ON plant = plant_parameter AND delivery_date >= DATE '2025-01-01'
 GROUP BY plant_parameter
 """
+
+MATCHING_ROW_COUNT_SQL = f"SELECT count(*) AS row_count FROM ({FILTERED_REPORT_SQL})"
+
+MATCHING_SERIES_COUNT_SQL = f"""
+SELECT count(DISTINCT business_key) AS distinct_keys FROM ({FILTERED_REPORT_SQL})
+"""
+
+MATCHING_DATE_RANGE_SQL = f"""
+SELECT min(delivery_date) AS first_delivery, max(delivery_date) AS last_delivery
+FROM ({FILTERED_REPORT_SQL})
+"""
+
+JSON_RECORDS_SQL = f"""
+SELECT sk_demand, to_json(fields)::VARCHAR AS record
+FROM (SELECT * EXCLUDE (business_key)
+               REPLACE (order_qty::VARCHAR AS order_qty, unit_price::VARCHAR AS unit_price),
+             business_key AS "KEY"
+      FROM ({DEMAND_REPORT_SQL})) fields
+"""
