@@ -1 +1,4 @@
-"""What demand planners ask of the report: series, values, order books and replaced materials."""
+"""What demand planners ask of the report: series, values, order books and replaced materials.
+
+A parameter named `lines` takes unique demand lines; see `orderlake.plans.lines`.
+"""

@@ -11,7 +11,6 @@ from orderlake.operators.dedupe import first_per_key
 from orderlake.operators.joins import lookup
 from orderlake.plans import silver
 from orderlake.plans.fields import conform
-from orderlake.plans.gold import unique_lines
 from orderlake.plans.masters import RATIO_KEY
 from orderlake.plans.silver import ITEM, LINE
 
@@ -21,18 +20,18 @@ LEAD_TIME_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p95_days": 0.95}
 _QUANTILE_ACCURACY = 1_000
 
 
-def weekly_demand(report: DataFrame, vbep: DataFrame, ratios: DataFrame) -> DataFrame:
+def weekly_demand(lines: DataFrame, vbep: DataFrame, ratios: DataFrame) -> DataFrame:
     """Base units per series and week, with each schedule line of a reported item in its own week."""
     scheduled = conform(vbep, "vbep", *LINE, "delivery_date", "scheduled_qty").dropna()
-    items = unique_lines(report, *ITEM, *RATIO_KEY, "base_uom", "business_key")
-    lines = lookup(first_per_key(scheduled, LINE), lookup(items, ratios, RATIO_KEY), ITEM, "inner")
-    return lines.groupBy("business_key", week_start("delivery_date").alias("week_start")).agg(
+    items = lines.select(*ITEM, *RATIO_KEY, "base_uom", "business_key")
+    due = lookup(first_per_key(scheduled, LINE), lookup(items, ratios, RATIO_KEY), ITEM, "inner")
+    return due.groupBy("business_key", week_start("delivery_date").alias("week_start")).agg(
         F.count("*").alias("line_count"),
         F.sum(UnitConversion("scheduled_qty").base_quantity()).alias("quantity"),
     )
 
 
-def order_book(report: DataFrame, vbak: DataFrame, months: Months) -> DataFrame:
+def order_book(lines: DataFrame, vbak: DataFrame, months: Months) -> DataFrame:
     """Per series and month end, the lines that were ordered by then and are due later.
 
     A line is open from the end of its order month to the end of the month before its delivery.
@@ -44,7 +43,6 @@ def order_book(report: DataFrame, vbak: DataFrame, months: Months) -> DataFrame:
         .groupBy("order_number")
         .agg(F.greatest(months.number(F.min("order_date")), F.lit(1)).alias("opens"))
     )
-    lines = unique_lines(report, "order_number", "business_key", "delivery_date", "quantity_base_uom")
     spans = (
         lookup(lines, ordered_in, ["order_number"], "inner")
         .withColumn("due", months.number("delivery_date"))

@@ -8,7 +8,7 @@ from orderlake.analytics import coverage, deliveries, series, successors, value
 from orderlake.analytics.series import DEFAULT_HISTORY
 from orderlake.functions.periods import Months
 from orderlake.plans import masters, silver
-from orderlake.plans.queries import demand_report
+from orderlake.plans.queries import demand_report, unique_demand_lines
 from orderlake.sources.delivery import ParquetDelivery
 from orderlake.sources.store import Store
 
@@ -16,7 +16,7 @@ DEFAULT_YEAR = 2025
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.monthly_series(demand_report(spark, data_dir))
+    return series.monthly_series(unique_demand_lines(spark, data_dir))
 
 
 def monthly_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,36 +41,36 @@ def demand_outlier_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's demand value at every level of the organisation."""
-    return value.value_rollup(demand_report(spark, data_dir))
+    return value.value_rollup(unique_demand_lines(spark, data_dir))
 
 
 def demand_by_historic_org(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much demand reorganisations have moved from one segment to another."""
     versions = silver.profit_center_versions(ParquetDelivery(spark, data_dir))
-    return value.by_historic_org(demand_report(spark, data_dir), versions)
+    return value.by_historic_org(unique_demand_lines(spark, data_dir), versions)
 
 
 def abc_value_classes(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The A, B and C series of each plant by a year's demand value."""
-    return value.abc_classes(demand_report(spark, data_dir), year)
+    return value.abc_classes(unique_demand_lines(spark, data_dir), year)
 
 
 def top_customers_per_plant(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The ten customers with the most demand value in a year at each plant."""
-    return value.top_customers(demand_report(spark, data_dir), year)
+    return value.top_customers(unique_demand_lines(spark, data_dir), year)
 
 
 def weekly_scheduled_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand per series and week, following all deliveries of an item and not only its first."""
     tables = ParquetDelivery(spark, data_dir)
     ratios = masters.unique_ratios(silver.uom_conversion(tables))
-    return deliveries.weekly_demand(demand_report(spark, data_dir), tables["vbep"], ratios)
+    return deliveries.weekly_demand(unique_demand_lines(spark, data_dir), tables["vbep"], ratios)
 
 
 def open_order_book(spark: SparkSession, data_dir: str, months: Months = DEFAULT_HISTORY) -> DataFrame:
     """What each series had on order and not yet due at every month end."""
     headers = ParquetDelivery(spark, data_dir)["vbak"]
-    return deliveries.order_book(demand_report(spark, data_dir), headers, months)
+    return deliveries.order_book(unique_demand_lines(spark, data_dir), headers, months)
 
 
 def confirmation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def successor_demand_history(
 ) -> DataFrame:
     """Monthly demand with the past of replaced materials credited to their successors."""
     chains = material_successor_chains(spark, data_dir)
-    return successors.inherited_history(demand_report(spark, data_dir), chains, history)
+    return successors.inherited_history(unique_demand_lines(spark, data_dir), chains, history)
 
 
 def approx_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

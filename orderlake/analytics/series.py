@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.amounts import share, total
 from orderlake.functions.periods import Months
-from orderlake.plans.gold import unique_lines
 
 SERIES_TABLE = "gold.monthly_demand"
 DEFAULT_HISTORY = Months(date(2023, 1, 1), 36)
@@ -30,11 +29,10 @@ def by_month() -> WindowSpec:
     return Window.partitionBy("business_key").orderBy("month_start")
 
 
-def monthly_series(report: DataFrame, history: Months = DEFAULT_HISTORY) -> DataFrame:
+def monthly_series(lines: DataFrame, history: Months = DEFAULT_HISTORY) -> DataFrame:
     """Lines and quantity per business key and month, from its first month on and without gaps."""
     active = (
-        unique_lines(report, "business_key", "delivery_date", "quantity_base_uom")
-        .where(history.holds("delivery_date"))
+        lines.where(history.holds("delivery_date"))
         .groupBy("business_key", history.number("delivery_date").alias("active"))
         .agg(F.count("*").alias("line_count"), total("quantity_base_uom").alias("quantity"))
     )

@@ -12,7 +12,6 @@ from orderlake.operators.chains import follow_chains
 from orderlake.operators.frames import stack
 from orderlake.operators.joins import lookup
 from orderlake.plans.fields import fields
-from orderlake.plans.gold import unique_lines
 from orderlake.plans.silver import PAIR
 
 
@@ -40,14 +39,13 @@ def successor_chains(marc: DataFrame) -> DataFrame:
     )
 
 
-def inherited_history(report: DataFrame, chains: DataFrame, history: Months) -> DataFrame:
+def inherited_history(lines: DataFrame, chains: DataFrame, history: Months) -> DataFrame:
     """Monthly demand per final material, plant and base unit, and the part that it inherited.
 
     A material in a loop keeps its own demand.
     """
     own_demand = (
-        unique_lines(report, *PAIR, "base_uom", "delivery_date", "quantity_base_uom")
-        .where(history.holds("delivery_date"))
+        lines.where(history.holds("delivery_date"))
         .groupBy(*PAIR, "base_uom", month_start("delivery_date").alias("month_start"))
         .agg(total("quantity_base_uom").alias("own"))
     )

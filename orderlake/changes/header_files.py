@@ -20,6 +20,7 @@ from orderlake.plans.bronze import with_audit_columns
 from orderlake.settings import Run
 from orderlake.sources.extracts import EXTRACTS
 from orderlake.sources.store import Store
+from orderlake.sources.workspace import checkpoint
 
 RECORDS_TABLE = "feeds.header_records"
 REGISTER_TABLE = "feeds.header_files"
@@ -42,9 +43,8 @@ def parse_contents(files: DataFrame) -> DataFrame:
     Returns a row per record, with its file and the file's `status`. Every file also has one row
     with `is_record` false, so that files without records are not lost from sight.
     """
-    located = files.select(*FILE, filled_lines("content").alias("lines")).select(
-        "*", _column_positions(F.get("lines", 0)).alias("positions")
-    )
+    cut = files.select(*FILE, filled_lines("content").alias("lines"))
+    located = _with_positions(cut, F.get("lines", 0))
     lines = located.select(*FILE, "positions", F.posexplode_outer("lines").alias("place", "line"))
     return _pick_fields(lines, is_record=F.coalesce(F.col("place") > 0, F.lit(False)))
 
@@ -53,10 +53,10 @@ def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Parse a folder of CSV files as `parse_contents` does, splitting large files between tasks.
 
     A file's id is the number that ends its name, as in `VBAK_V110_80001.csv`, and it was received
-    when it was last written. Files without any line are not listed.
+    when it was last written. Files without any line are not listed. Each file is opened once.
     """
     name, written = F.col("_metadata.file_name"), F.unix_micros("_metadata.file_modification_time")
-    lines = (
+    lines = checkpoint(
         spark.read.text(folder, lineSep="\n")
         .select(
             F.regexp_extract(name, r"(-?\d+)\.\w+$", 1).try_cast("bigint").alias("file_id"),
@@ -66,21 +66,22 @@ def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
         .where(F.col("line") != "")
+        .hint("rebalance")
     )
-    headers = (
-        lines.groupBy("file_name")
-        .agg(F.min("place").alias("header_place"), F.min_by("line", "place").alias("header"))
-        .select("file_name", "header_place", _column_positions(F.col("header")).alias("positions"))
+    first_lines = lines.groupBy("file_name").agg(F.min(F.struct("place", "line")).alias("header"))
+    headers = _with_positions(first_lines, F.col("header.line")).select(
+        "file_name", "positions", F.col("header.place").alias("header_place")
     )
     paired = lookup(lines, headers, ["file_name"], "inner")
     return _pick_fields(paired, is_record=F.col("place") != F.col("header_place"))
 
 
-def _column_positions(header: Column) -> Column:
-    """For each declared column its first position in the header line, from 1; 0 if it is absent."""
-    names = F.transform(split_record(header), unquote)
+def _with_positions(files: DataFrame, header: Column) -> DataFrame:
+    """Add each declared column's first position in the header line, from 1; 0 if it is absent."""
     declared = F.lit([name.upper() for name in HEADER_COLUMNS])
-    return F.transform(declared, lambda name: F.array_position(names, name).cast("int"))
+    positions = F.transform(declared, lambda name: F.array_position("names", name).cast("int"))
+    named = files.withColumn("names", F.transform(split_record(header), unquote))
+    return named.withColumn("positions", positions)
 
 
 def _pick_fields(lines: DataFrame, is_record: Column) -> DataFrame:

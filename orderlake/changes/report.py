@@ -12,13 +12,12 @@ from orderlake.operators.joins import matching
 from orderlake.plans import gold, silver
 from orderlake.plans.fields import conform, fields
 from orderlake.plans.gold import REPORT_COLUMNS
+from orderlake.plans.lines import unique_lines
 from orderlake.plans.masters import Masters
 from orderlake.plans.silver import ITEM
-from orderlake.session import together
 from orderlake.settings import Run, Scope
 from orderlake.sources.delivery import Tables
 from orderlake.sources.store import Store
-from orderlake.sources.workspace import checkpoint
 
 APPLIED_CHANGES_TABLE = "gold.demand_rpt_changes"
 
@@ -36,11 +35,7 @@ class StandingData:
     def prepare(cls, extracts: Tables, run: Run) -> StandingData:
         """As a run saw them. The master lookups are computed once, for all batches to come."""
         headers, _, lines = silver.order_pieces(extracts)
-        lazy = Masters.from_extracts(extracts, run.day)
-        lookups = together(
-            headers.sparkSession, lambda: checkpoint(lazy.attributes), lambda: checkpoint(lazy.ratios)
-        )
-        return cls(headers, lines, Masters(*lookups), run.scope)
+        return cls(headers, lines, Masters.from_extracts(extracts, run.day).computed(), run.scope)
 
     def order_lines(self, vbap: DataFrame, *carried: str) -> DataFrame:
         """The order lines in scope for some raw items, keeping the items' `carried` columns.
@@ -70,7 +65,7 @@ def diff_reports(old: DataFrame, new: DataFrame) -> DataFrame:
     """The order lines that were added, removed or changed between two reports, by `sk_demand`."""
 
     def side(report: DataFrame, name: str) -> DataFrame:
-        return gold.unique_lines(report).select("sk_demand", F.struct(*REPORT_COLUMNS).alias(name))
+        return unique_lines(report).select("sk_demand", F.struct(*REPORT_COLUMNS).alias(name))
 
     before, after = F.col("old"), F.col("new")
     kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")

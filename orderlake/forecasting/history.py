@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from orderlake.functions.amounts import total
 from orderlake.functions.periods import Months
 from orderlake.operators.joins import lookup
-from orderlake.plans.gold import unique_lines
 from orderlake.plans.masters import MATERIAL, material_groups
 from orderlake.plans.silver import PAIR
 from orderlake.sources.workspace import checkpoint
@@ -34,12 +33,11 @@ class DemandHistory:
     months: Months
 
     @classmethod
-    def of(cls, report: DataFrame, mara: DataFrame, months: Months) -> DemandHistory:
-        """Sum the report's unique lines once, for all the steps of a model."""
+    def of(cls, lines: DataFrame, mara: DataFrame, months: Months) -> DemandHistory:
+        """Sum the unique demand lines once, for all the steps of a model."""
         described_by = [*PAIR, "segment_profit_center"]
         activity = (
-            unique_lines(report, "business_key", "delivery_date", "quantity_base_uom", *described_by)
-            .groupBy("business_key", months.number("delivery_date").alias("month"))
+            lines.groupBy("business_key", months.number("delivery_date").alias("month"))
             .agg(
                 F.count("*").alias("line_count"),
                 total("quantity_base_uom").alias("quantity"),

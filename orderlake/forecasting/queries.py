@@ -16,7 +16,7 @@ from orderlake.forecasting.new_series import forecast_new_series
 from orderlake.forecasting.smoothing import HORIZON
 from orderlake.functions.periods import Months
 from orderlake.operators.joins import not_matching
-from orderlake.plans.queries import demand_report, material_plant_attributes
+from orderlake.plans.queries import material_plant_attributes, unique_demand_lines
 from orderlake.plans.silver import PAIR
 from orderlake.settings import DEFAULT_RUN
 from orderlake.sources.delivery import ParquetDelivery
@@ -29,7 +29,7 @@ DEFAULT_LEARN_BEFORE = date(DEFAULT_YEAR, 1, 1)
 
 def _history(spark: SparkSession, data_dir: str, months: Months) -> DemandHistory:
     mara = ParquetDelivery(spark, data_dir)["mara"]
-    return DemandHistory.of(demand_report(spark, data_dir), mara, months)
+    return DemandHistory.of(unique_demand_lines(spark, data_dir), mara, months)
 
 
 def _backtest(spark: SparkSession, data_dir: str, months: Months, measure: str) -> DataFrame:
@@ -42,12 +42,12 @@ def intermittent_demand_forecast(
     spark: SparkSession, data_dir: str, months: Months = DEFAULT_HISTORY
 ) -> DataFrame:
     """Each series' monthly demand rate by Croston's method, which suits rare demand."""
-    return classic.croston(monthly_series(demand_report(spark, data_dir), months), months)
+    return classic.croston(monthly_series(unique_demand_lines(spark, data_dir), months), months)
 
 
 def baseline_forecast_accuracy(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """How far last month, last year and the twelve-month mean were off, per series."""
-    return classic.baseline_accuracy(monthly_series(demand_report(spark, data_dir)), year)
+    return classic.baseline_accuracy(monthly_series(unique_demand_lines(spark, data_dir)), year)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, months: Months = DEFAULT_HISTORY) -> DataFrame:
@@ -91,7 +91,7 @@ def new_series_forecast(spark: SparkSession, data_dir: str, months: Months = DEF
 
 def seasonal_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of series whose demand is spread alike over the year."""
-    series = monthly_series(demand_report(spark, data_dir))
+    series = monthly_series(unique_demand_lines(spark, data_dir))
     return seasons.cluster_profiles(seasons.seasonal_profiles(series))
 
 

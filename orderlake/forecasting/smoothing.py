@@ -45,33 +45,42 @@ def expected_demand(series: DataFrame, origin: int, earlier_origins: int = 0) ->
     `expected` is the mean demand of that month and `expected_lines` its mean number of lines.
     Months before a series' first line count as empty, since most late starters are rare and not new.
     """
-    seen_from = F.col("origin")
+    origins = F.lit(list(range(max(origin - earlier_origins, 1), origin + 1)))
 
-    def discounted(items: Column | str, value: Callable[[Column], tuple[Column, Column]]) -> Column:
-        def add(so_far: Column, item: Column) -> Column:
-            month, amount = value(item)
-            weight = F.when(month <= seen_from, F.pow(DECAY, seen_from - month)).otherwise(0)
-            return so_far + weight * amount
+    def with_exposure(end: Column) -> Column:
+        exposure = _discounted(F.sequence(F.lit(1), end), end, lambda month: (month, season(month)))
+        return F.struct(end.alias("origin"), exposure.alias("exposure"))
 
-        return F.aggregate(items, F.lit(0.0), add)
+    def level(measure: str) -> Column:
+        recent = _discounted("past", F.col("origin"), lambda past: (past["month"], past[measure]))
+        return recent / F.col("exposure")
 
-    exposure = discounted(F.sequence(F.lit(1), seen_from), lambda month: (month, season(month)))
-    scale = season(F.col("month")) / F.col("exposure")
+    pools = seasonal_factors(series, origin).withColumn("origins", F.transform(origins, with_exposure))
     return (
-        lookup(series, seasonal_factors(series, origin), ["pool"], nulls_match=True)
-        .withColumn("origin", F.explode(F.sequence(F.lit(max(origin - earlier_origins, 1)), F.lit(origin))))
-        .select(
-            "*",
-            exposure.alias("exposure"),
-            discounted("past", lambda past: (past["month"], past["demand"])).alias("demand"),
-            discounted("past", lambda past: (past["month"], past["line_count"])).alias("lines"),
-        )
-        .withColumn("month", F.explode(F.sequence(seen_from + 1, seen_from + HORIZON)))
+        lookup(series, pools, ["pool"], nulls_match=True)
+        .select("*", F.inline("origins"))
+        .withColumns({"level": level("demand"), "line_rate": level("line_count")})
+        .withColumn("month", F.explode(F.sequence(F.col("origin") + 1, F.col("origin") + HORIZON)))
         .select(
             *series.columns,
             "origin",
             "month",
-            (F.col("demand") * scale).alias("expected"),
-            (F.col("lines") * scale).alias("expected_lines"),
+            (F.col("level") * season(F.col("month"))).alias("expected"),
+            (F.col("line_rate") * season(F.col("month"))).alias("expected_lines"),
         )
     )
+
+
+def _discounted(
+    items: Column | str, end: Column, read: Callable[[Column], tuple[Column, Column]]
+) -> Column:
+    """The sum of an array's amounts up to month `end`, each discounted by its age.
+
+    `read` gives an item's month and amount.
+    """
+
+    def add(so_far: Column, item: Column) -> Column:
+        month, amount = read(item)
+        return F.when(month <= end, so_far + F.pow(DECAY, end - month) * amount).otherwise(so_far)
+
+    return F.aggregate(items, F.lit(0.0), add)

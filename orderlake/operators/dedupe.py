@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 from orderlake.operators.frames import others, quoted
 
 
+def first_of(columns: Sequence[str], prefer: Sequence[Column] = ()) -> Column:
+    """An aggregate: a struct with the columns of the group's first row, by `prefer` and then them.
+
+    Everything ascends and null columns come last; `prefer` must not be null.
+    """
+    ranking = [rank.alias(f"_prefer_{index}") for index, rank in enumerate(prefer)]
+    for index, name in enumerate(map(quoted, columns)):
+        ranking += [F.expr(f"{name} IS NULL AS _missing_{index}"), F.expr(name)]
+    return F.min(F.struct(*ranking))
+
+
 def first_per_key(
     rows: DataFrame,
     key: Sequence[str],
@@ -22,14 +33,11 @@ def first_per_key(
 ) -> DataFrame:
     """Keep each key's first row: by `prefer`, then by the other columns from left to right.
 
-    Everything ascends and null columns come last; `prefer` must not be null. Null keys form a
-    group like any other. `count_as` adds a column with the number of rows the key had.
+    Null keys form a group like any other. `count_as` adds the number of rows that the key had.
     """
-    ranking = [rank.alias(f"_prefer_{index}") for index, rank in enumerate(prefer)]
-    for index, name in enumerate(map(quoted, others(rows, *key))):
-        ranking += [F.expr(f"{name} IS NULL AS _missing_{index}"), F.expr(name)]
+    winner = first_of(others(rows, *key), prefer).alias("_winner")
     counts = [F.count("*").alias(count_as)] if count_as else []
-    winners = rows.groupBy(*key).agg(F.min(F.struct(*ranking)).alias("_winner"), *counts)
+    winners = rows.groupBy(*key).agg(winner, *counts)
     return _unpack(winners, rows.columns + ([count_as] if count_as else []))
 
 

@@ -1,7 +1,6 @@
 """Joins from a large table to a table with one row per key.
 
-Nothing here forces a broadcast: master tables grow with the business, so Spark decides from
-their measured size and shuffles them when they are too large.
+Master tables grow with the business, so none is broadcast unless its size has been measured.
 """
 
 from __future__ import annotations
@@ -12,6 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.frames import others, quoted
+from orderlake.sources.workspace import checkpoint
+
+MAX_BROADCAST_BYTES = 64 << 20
+# What a field takes in a Spark row besides its text: its slot, padding, or a wide decimal.
+_FIELD_BYTES = 16
 
 
 def lookup(
@@ -25,31 +29,42 @@ def lookup(
     """Add the other columns of `table` to `rows`, such that Spark can split a hot key.
 
     Adaptive execution splits an oversized partition only if both sides of the join come straight
-    from a shuffle. A table that was just reduced to one row per key is already partitioned by
-    that key, needs no shuffle, and so would leave all of a hot key's rows to one task. Joining on
-    `greatest(key, key)`, which is the key, hides that partitioning at the cost of shuffling the
-    smaller side once more.
+    from a shuffle. A table that was just reduced to one row per key needs none, and so would leave
+    all rows of a hot key to one task. Joining on the key's hash as well makes Spark shuffle that
+    smaller side once more. It also sorts faster than codes that all begin with the same zeros.
 
     `where` is a further join condition. The columns of `rows` keep their order.
     """
-    aliases = {name: f"_lookup_{index}" for index, name in enumerate(on)}
-    keys = [f"greatest({quoted(name)}, {quoted(name)}) AS {aliases[name]}" for name in on]
-    right = table.selectExpr(*keys, *map(quoted, others(table, *on)))
-    equals = "<=>" if nulls_match else "="
-    matches = F.expr(" AND ".join(f"{quoted(name)} {equals} {aliases[name]}" for name in on))
-    condition = matches if where is None else matches & where
-    return rows.join(right, condition, how).drop(*aliases.values())
+    if unlike := [name for name in on if rows.schema[name].dataType != table.schema[name].dataType]:
+        raise TypeError(f"the two sides of a lookup give different types to {', '.join(unlike)}")
+    keys = {quoted(name): f"_lookup_{index}" for index, name in enumerate(on)}
+    renamed = [f"{key} AS {alias}" for key, alias in keys.items()]
+    right = table.selectExpr(*renamed, *map(quoted, others(table, *on)))
 
+    same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(keys.values())})"
+    same_keys = [f"{key} {'<=>' if nulls_match else '='} {alias}" for key, alias in keys.items()]
+    matches = F.expr(" AND ".join([same_hash, *same_keys]))
+    return rows.join(right, matches if where is None else matches & where, how).drop(*keys.values())
 
-def matching(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], nulls_match: bool = False
-) -> DataFrame:
+
+def matching(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `table`, however often."""
-    return lookup(rows, table.select(*on).distinct(), on, "left_semi", nulls_match)
+    return lookup(rows, table.select(*on).distinct(), on, "left_semi")
 
 
-def not_matching(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], nulls_match: bool = False
-) -> DataFrame:
+def not_matching(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `table`."""
-    return lookup(rows, table.select(*on).distinct(), on, "left_anti", nulls_match)
+    return lookup(rows, table.select(*on).distinct(), on, "left_anti")
+
+
+def measured(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute a flat lookup table now, and mark it for broadcast if it turns out small enough.
+
+    Spark cannot estimate the size of a joined table. It would start to shuffle the large side of
+    a lookup before it learns that the other one is tiny.
+    """
+    computed = checkpoint(table)
+    texts = [f"ifnull(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = F.expr(" + ".join([f"{_FIELD_BYTES * len(table.columns)}L", *texts]))
+    size = computed.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(computed) if size <= max_bytes else computed

@@ -1 +1 @@
-"""The business logic of the layers, as lazy DataFrame plans that read and write nothing."""
+"""The business logic of the layers, as functions from DataFrames to DataFrames."""

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.amounts import UnitConversion
 from orderlake.functions.keys import business_key, surrogate_key
-from orderlake.operators.dedupe import first_per_key
 from orderlake.operators.frames import others
 from orderlake.operators.joins import lookup
 from orderlake.plans import silver
-from orderlake.plans.masters import ATTRIBUTE_COLUMNS, RATIO_KEY, Masters
+from orderlake.plans.masters import RATIO_KEY, Masters
 from orderlake.plans.silver import LINE, PAIR
 from orderlake.settings import Run, Scope
 from orderlake.sources.delivery import Tables
@@ -27,9 +26,6 @@ REPORT_COLUMNS = """
 """.split()
 PUBLISHED_KEY = "KEY"
 
-# Rows that agree on material and plant agree on these, so they never decide between two rows.
-_FIXED_BY_PAIR = {*ATTRIBUTE_COLUMNS, "business_key"} - set(PAIR)
-
 
 def in_scope(orders: DataFrame, scope: Scope) -> DataFrame:
     """The dated order lines of the scope's plants and order types."""
@@ -93,7 +89,8 @@ def demand_report(orders: DataFrame, masters: Masters) -> DataFrame:
 
 def report_from_silver(conformed: Tables, scope: Scope) -> DataFrame:
     """The report from the five conformed tables."""
-    return demand_report(in_scope(conformed["orders"], scope), Masters.from_silver(conformed))
+    masters = Masters.from_silver(conformed).computed()
+    return demand_report(in_scope(conformed["orders"], scope), masters)
 
 
 def report_from_extracts(tables: Tables, run: Run) -> DataFrame:
@@ -115,16 +112,3 @@ def to_stored(report: DataFrame, run: Run) -> DataFrame:
 def from_stored(stored: DataFrame) -> DataFrame:
     """The report columns of the published table."""
     return stored.withColumnRenamed(PUBLISHED_KEY, "business_key").select(*REPORT_COLUMNS)
-
-
-def unique_lines(report: DataFrame, *columns: str) -> DataFrame:
-    """One report row per `sk_demand`, so that repeated source rows do not inflate demand.
-
-    The first row by the report's columns wins, and `copies` counts its rivals and itself. Naming
-    `columns` gives the same values for those alone and keeps the rest out of the shuffle.
-    """
-    wanted = columns or (*REPORT_COLUMNS, "copies")
-    rivalling = [name for name in REPORT_COLUMNS if name not in _FIXED_BY_PAIR]
-    last = max(rivalling.index(name) for name in (*wanted, "plant") if name in rivalling)
-    needed = [name for name in REPORT_COLUMNS if name in wanted or name in rivalling[: last + 1]]
-    return first_per_key(report.select(*needed), ["sk_demand"], count_as="copies").select(*wanted)

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.dedupe import first_per_key
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import lookup, measured
 from orderlake.plans import silver
 from orderlake.plans.fields import conform
 from orderlake.plans.silver import PAIR
+from orderlake.session import for_each
 from orderlake.sources.delivery import Tables
 
 MATERIAL = ["material_number"]
@@ -39,8 +40,8 @@ def unique_materials_from_extracts(tables: Tables) -> DataFrame:
     The first combination of three tables' rows is the combination of their first rows.
     """
     at_plants, general, texts = silver.material_pieces(tables)
-    described = first_per_key(general, MATERIAL).join(first_per_key(texts, MATERIAL), MATERIAL, "full")
-    return lookup(unique_materials(at_plants), described, MATERIAL)
+    classified = lookup(unique_materials(at_plants), first_per_key(general, MATERIAL), MATERIAL)
+    return lookup(classified, first_per_key(texts, MATERIAL), MATERIAL)
 
 
 def material_groups(mara: DataFrame) -> DataFrame:
@@ -91,6 +92,11 @@ class Masters:
         ratios = unique_ratios(silver.uom_conversion(tables))
         return cls(attributes_from_extracts(tables, day), ratios)
 
+    def computed(self) -> Masters:
+        """Both tables computed once and measured, so that small ones spare the lines a shuffle."""
+        tables = for_each(self.ratios.sparkSession, measured, (self.attributes, self.ratios))
+        return Masters(*tables.values())
+
 
 def attributes_from_extracts(tables: Tables, day: date) -> DataFrame:
     """One row per material and plant with all that the report takes from the masters."""

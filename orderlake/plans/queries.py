@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.functions.amounts import UnitConversion
-from orderlake.plans import gold, masters, silver
+from orderlake.plans import gold, lines, masters, silver
 from orderlake.plans.silver import ITEM, PAIR
 from orderlake.settings import DEFAULT_RUN, Run
 from orderlake.sources.delivery import ParquetDelivery
@@ -67,4 +67,4 @@ def demand_report(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
 
 def unique_demand_lines(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The report with each order line once, and the number of copies that it had."""
-    return gold.unique_lines(demand_report(spark, data_dir, run))
+    return lines.unique_lines_from_extracts(ParquetDelivery(spark, data_dir), run)

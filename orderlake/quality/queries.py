@@ -17,6 +17,7 @@ from orderlake.settings import DEFAULT_RUN, Run
 from orderlake.sources.delivery import ParquetDelivery
 from orderlake.sources.extracts import EXTRACTS
 from orderlake.sources.store import Store
+from orderlake.sources.workspace import checkpoint
 
 # Plausibility rules of the kind that a caller adds to the standard checks.
 ORDER_CONDITIONS = {
@@ -60,8 +61,8 @@ def quality_log_history(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
         "silver": silver_quality_checks(spark, data_dir, run),
         "gold": gold_quality_checks(spark, data_dir, run),
     }
-    by_layer = stack(rows.withColumn("layer", F.lit(layer)) for layer, rows in results.items())
-    log_results(store, morning, "checks", results["silver"])
+    by_layer = checkpoint(stack(results[layer].withColumn("layer", F.lit(layer)) for layer in results))
+    log_results(store, morning, "checks", by_layer.where(F.col("layer") == "silver").drop("layer"))
     log_results(store, noon, "checks", by_layer)
     log_results(store, evening, "checks", by_layer.limit(0))
     return summarize_log(store, "layer")
