@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from orderlake.functions.amounts import total
 from orderlake.functions.periods import Months
 from orderlake.operators.joins import lookup
-from orderlake.plans.masters import MATERIAL, material_groups
-from orderlake.plans.silver import PAIR
+from orderlake.plans.masters import material_groups
+from orderlake.plans.silver import MATERIAL, PAIR
 from orderlake.sources.workspace import checkpoint
 
 

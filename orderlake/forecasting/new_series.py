@@ -16,8 +16,7 @@ from orderlake.functions.amounts import share, total
 from orderlake.functions.keys import business_key
 from orderlake.operators.joins import lookup
 from orderlake.plans import gold
-from orderlake.plans.masters import MATERIAL
-from orderlake.plans.silver import PAIR
+from orderlake.plans.silver import MATERIAL, PAIR
 from orderlake.settings import Scope
 from orderlake.sources.workspace import checkpoint
 

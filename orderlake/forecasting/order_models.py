@@ -23,8 +23,8 @@ from orderlake.operators.dedupe import sole_rows
 from orderlake.operators.joins import lookup
 from orderlake.plans import silver
 from orderlake.plans.fields import conform, fields
-from orderlake.plans.masters import MATERIAL, material_groups
-from orderlake.plans.silver import ITEM, PAIR
+from orderlake.plans.masters import material_groups
+from orderlake.plans.silver import ITEM, MATERIAL, PAIR
 from orderlake.sources.delivery import Tables
 from orderlake.sources.workspace import checkpoint
 

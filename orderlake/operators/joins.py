@@ -1,16 +1,17 @@
-"""Joins from a large table to a table with one row per key.
+"""Joins whose hot keys Spark can split between tasks.
 
 Master tables grow with the business, so none is broadcast unless its size has been measured.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.frames import others, quoted
+from orderlake.operators.frames import others, quoted, stack
 from orderlake.sources.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -29,9 +30,10 @@ def lookup(
     """Add the other columns of `table` to `rows`, such that Spark can split a hot key.
 
     Adaptive execution splits an oversized partition only if both sides of the join come straight
-    from a shuffle. A table that was just reduced to one row per key needs none, and so would leave
-    all rows of a hot key to one task. Joining on the key's hash as well makes Spark shuffle that
-    smaller side once more. It also sorts faster than codes that all begin with the same zeros.
+    from a shuffle. A table that was just grouped or joined by the key needs none, and so would
+    leave all rows of a hot key to one task. Joining also on a hash of the key, seeded differently
+    for each table, makes Spark shuffle that smaller side once more. The hash sorts faster, too,
+    than codes that all begin with the same zeros.
 
     `where` is a further join condition. The columns of `rows` keep their order.
     """
@@ -41,7 +43,8 @@ def lookup(
     renamed = [f"{key} AS {alias}" for key, alias in keys.items()]
     right = table.selectExpr(*renamed, *map(quoted, others(table, *on)))
 
-    same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(keys.values())})"
+    seed = zlib.crc32(",".join(table.columns).encode())
+    same_hash = " = ".join(f"xxhash64({seed}, {', '.join(side)})" for side in (keys, keys.values()))
     same_keys = [f"{key} {'<=>' if nulls_match else '='} {alias}" for key, alias in keys.items()]
     matches = F.expr(" AND ".join([same_hash, *same_keys]))
     return rows.join(right, matches if where is None else matches & where, how).drop(*keys.values())
@@ -57,6 +60,16 @@ def not_matching(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFr
     return lookup(rows, table.select(*on).distinct(), on, "left_anti")
 
 
+def left_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join to a table that may itself repeat a key any number of times.
+
+    Spark never splits the right side of a left join. Giving that side an empty row for each key
+    that it lacks turns the join into an inner one, which can be split on both sides.
+    """
+    lacking = not_matching(rows.select(*on).distinct(), table, on)
+    return lookup(rows, stack([table.dropna(subset=list(on)), lacking]), on, "inner", nulls_match=True)
+
+
 def measured(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute a flat lookup table now, and mark it for broadcast if it turns out small enough.
 

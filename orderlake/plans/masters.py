@@ -16,11 +16,10 @@ from orderlake.operators.dedupe import first_per_key
 from orderlake.operators.joins import lookup, measured
 from orderlake.plans import silver
 from orderlake.plans.fields import conform
-from orderlake.plans.silver import PAIR
+from orderlake.plans.silver import MATERIAL, PAIR
 from orderlake.session import for_each
 from orderlake.sources.delivery import Tables
 
-MATERIAL = ["material_number"]
 RATIO_KEY = ["material_number", "sales_uom"]
 
 ATTRIBUTE_COLUMNS = """

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.parsing import is_blank
 from orderlake.operators.dedupe import first_per_key
 from orderlake.operators.frames import valid_on
+from orderlake.operators.joins import left_join
 from orderlake.plans.fields import conform
 from orderlake.sources.delivery import Tables
 
@@ -27,9 +28,11 @@ PROFIT_CENTER_LANGUAGE = "P"
 
 TABLES = ("orders", "materials", "valuation", "uom_conversion", "profit_centers")
 
+# The keys that the tables are joined by.
 ITEM = ["order_number", "order_item"]
 LINE = [*ITEM, "schedule_line"]
-PAIR = ["material_number", "plant"]
+MATERIAL = ["material_number"]
+PAIR = [*MATERIAL, "plant"]
 
 # The published columns of an order line.
 ORDER_COLUMNS = """
@@ -106,7 +109,7 @@ def material_pieces(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
 def materials(tables: Tables) -> DataFrame:
     """Every material at a plant, with base unit, group, type and description where known."""
     at_plants, general, texts = material_pieces(tables)
-    return at_plants.join(general, "material_number", "left").join(texts, "material_number", "left")
+    return left_join(left_join(at_plants, general, MATERIAL), texts, MATERIAL)
 
 
 def valuation(tables: Tables) -> DataFrame:
