@@ -48,7 +48,7 @@ def report_incremental_update(
 ) -> DataFrame:
     """The stored report after two updates: by the changes sent until a time, then by the rest."""
     tables, store = ParquetDelivery(spark, data_dir), Store.scratch(spark)
-    standing = StandingData.prepare(tables, run)
+    standing = StandingData.from_extracts(tables, run)
     report = gold.demand_report(gold.orders_in_scope(tables, run.scope), standing.masters)
     store.replace(gold.REPORT_TABLE, gold.to_stored(report, run))
 
@@ -66,7 +66,7 @@ def report_run_diff(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     Items are matched as the surrogate key sees them, by their joined key parts.
     """
     tables = ParquetDelivery(spark, data_dir)
-    standing, changes = StandingData.prepare(tables, run), tables["vbap_changes"]
+    standing, changes = StandingData.from_extracts(tables, run), tables["vbap_changes"]
     item = F.concat_ws(KEY_SEPARATOR, *ITEM_KEY).alias("item")
     before = matching(tables["vbap"].select("*", item), changes.select(item), ["item"])
     old, new = (

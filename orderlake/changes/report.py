@@ -19,12 +19,10 @@ from orderlake.settings import Run, Scope
 from orderlake.sources.delivery import Tables
 from orderlake.sources.store import Store
 
-APPLIED_CHANGES_TABLE = "gold.demand_rpt_changes"
-
 
 @dataclass(frozen=True)
 class StandingData:
-    """All that the report needs besides the items: headers, first lines, masters and scope."""
+    """All that the report needs besides the items, with the masters computed once for all batches."""
 
     headers: DataFrame
     lines: DataFrame
@@ -32,8 +30,14 @@ class StandingData:
     scope: Scope
 
     @classmethod
-    def prepare(cls, extracts: Tables, run: Run) -> StandingData:
-        """As a run saw them. The master lookups are computed once, for all batches to come."""
+    def from_store(cls, store: Store, scope: Scope) -> StandingData:
+        """As the last refresh stored them."""
+        headers, _, lines = silver.order_pieces(store.layer("bronze"))
+        return cls(headers, lines, Masters.from_silver(store.layer("silver")).computed(), scope)
+
+    @classmethod
+    def from_extracts(cls, extracts: Tables, run: Run) -> StandingData:
+        """As a run over the extracts sees them."""
         headers, _, lines = silver.order_pieces(extracts)
         return cls(headers, lines, Masters.from_extracts(extracts, run.day).computed(), run.scope)
 
@@ -55,7 +59,9 @@ def update_report(
 
     The new rows get the time of `run`. Repeating a batch, also after a stop halfway, is harmless.
     """
-    applied = ItemTable(store, APPLIED_CHANGES_TABLE).merge(changes, batch)
+    # A refresh starts the report anew, so each of its editions has its own record of changes.
+    seen = ItemTable(store, f"{gold.REPORT_TABLE}_changes_{store.edition(gold.REPORT_TABLE)}")
+    applied = seen.merge(changes, batch)
     rows = gold.demand_report(standing.order_lines(applied.where(~is_delete())), standing.masters)
     touched = conform(applied, "vbap", *ITEM)
     store.upsert(gold.REPORT_TABLE, gold.to_stored(rows, run), batch, ITEM, removed=touched)

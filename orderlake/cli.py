@@ -1,0 +1,208 @@
+"""Prepare ERP sales orders for demand planning."""
+
+from __future__ import annotations
+
+import logging
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import UTC, datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake.catalog import named_queries
+from orderlake.changes import header_files
+from orderlake.jobs import follow_ups, overviews
+from orderlake.jobs.lease import StoreBusy
+from orderlake.jobs.refresh import refresh
+from orderlake.masking.export import MaskedExport
+from orderlake.masking.policy import MASTER_POLICY, ORDER_POLICY, Unmapped
+from orderlake.masking.stand_ins import DEFAULT_SEED
+from orderlake.plans import gold
+from orderlake.serving import reads
+from orderlake.serving.export import export_pages
+from orderlake.serving.records import record_json, validated
+from orderlake.serving.statements import run_statement
+from orderlake.session import build_session
+from orderlake.settings import DEFAULT_ORDER_TYPES, DEFAULT_PLANTS, Run, Scope
+from orderlake.sources.delivery import CsvDelivery, Delivery, ParquetDelivery
+from orderlake.sources.store import Store, TableNotFound
+from orderlake.streaming.jobs import STREAMS
+from orderlake.streaming.sink import Sink
+
+SHOWN_ROWS = 100
+DEFAULT_STAND_IN_ORDERS = 300
+
+Command = Callable[[SparkSession, Namespace], None]
+
+
+def run_refresh(spark: SparkSession, options: Namespace) -> None:
+    """Land a delivery, conform it and publish the report. The same run time resumes a stopped run."""
+    store, run = Store(spark, options.store), _run(options)
+    refresh(_delivery(spark, options), store, run)
+    _deliver(overviews.by_table(store, run).orderBy("table_name"))
+
+
+def run_update(spark: SparkSession, options: Namespace) -> None:
+    """Apply a Parquet feed of item changes to the published report."""
+    changes = ParquetDelivery(spark, options.source)["vbap_changes"]
+    follow_ups.apply_item_changes(Store(spark, options.store), changes, _run(options))
+
+
+def run_headers(spark: SparkSession, options: Namespace) -> None:
+    """Land a folder of order header files and merge them into the stored headers."""
+    parsed = header_files.parse_folder(spark, options.source)
+    follow_ups.take_header_files(Store(spark, options.store), parsed, Run(options.run_time))
+
+
+def run_forecast(spark: SparkSession, options: Namespace) -> None:
+    """Store the monthly series of the published report and their forecasts."""
+    follow_ups.publish_outlook(Store(spark, options.store), Run(options.run_time))
+
+
+def run_mask(spark: SparkSession, options: Namespace) -> None:
+    """Export pseudonymized masters with stand-in orders, or with the masked real ones."""
+    vault = Store(spark, options.vault)
+    export = MaskedExport.prepare(_delivery(spark, options), vault, options.out, options.real_orders)
+    salt = options.salt_file.read_text().strip() if options.salt_file else ""
+    policy = replace(MASTER_POLICY, unmapped=options.unmapped, salt=salt)
+    export.write_masters(policy)
+    if options.real_orders:
+        export.write_real_orders(replace(ORDER_POLICY, unmapped=options.unmapped))
+    else:
+        export.write_stand_in_orders(options.orders, Run(options.run_time).day, options.seed, policy)
+
+
+def run_page(spark: SparkSession, options: Namespace) -> None:
+    """Print one page of the published report as JSON."""
+    filters = reads.ReportFilter(options.plant, options.order_type, options.key)
+    print(reads.read_page(_report(spark, options), filters, options.page, options.page_size).to_json())
+
+
+def run_history(spark: SparkSession, options: Namespace) -> None:
+    """Print every record of one business key as a line of JSON, latest delivery first."""
+    history = validated(reads.key_history(_report(spark, options), options.key))
+    for (record,) in history.orderBy("row_position").select(record_json()).toLocalIterator():
+        print(record)
+
+
+def run_export(spark: SparkSession, options: Namespace) -> None:
+    """Write the whole published report as JSON pages."""
+    export_pages(_report(spark, options), options.out)
+
+
+def run_sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a statement over the stored tables, which are named like gold_demand_rpt."""
+    parameters = dict(pair.split("=", 1) for pair in options.param)
+    _deliver(run_statement(Store(spark, options.store), options.statement, parameters), options.out)
+
+
+def run_stream(spark: SparkSession, options: Namespace) -> None:
+    """Follow a Parquet delivery as files are added to it."""
+    sink = Sink(Store(spark, options.store), options.interval)
+    STREAMS[options.name](ParquetDelivery(spark, options.source), sink, _run(options)).awaitTermination()
+
+
+def run_query(spark: SparkSession, options: Namespace) -> None:
+    """Run a named query over a Parquet delivery."""
+    _deliver(named_queries()[options.name](spark, options.source), options.out)
+
+
+def _run(options: Namespace) -> Run:
+    return Run(options.run_time, Scope.parse(options.plants, options.order_types))
+
+
+def _delivery(spark: SparkSession, options: Namespace) -> Delivery:
+    return (ParquetDelivery if options.parquet else CsvDelivery)(spark, options.source)
+
+
+def _report(spark: SparkSession, options: Namespace) -> DataFrame:
+    return gold.from_stored(Store(spark, options.store).read(gold.REPORT_TABLE))
+
+
+def _deliver(result: DataFrame, folder: str | None = None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
+
+
+def _option(flag: str, **settings) -> ArgumentParser:
+    """An option that several commands share."""
+    holder = ArgumentParser(add_help=False)
+    holder.add_argument(flag, **settings)
+    return holder
+
+
+def build_parser() -> ArgumentParser:
+    """The commands and their options."""
+    parser = ArgumentParser("orderlake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(command: Command, *shared: ArgumentParser) -> ArgumentParser:
+        name, purpose = command.__name__.removeprefix("run_"), command.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
+        added.set_defaults(command=command)
+        return added
+
+    source = _option("--source", required=True, help="folder with the input")
+    parquet = _option("--parquet", action="store_true", help="the extracts are Parquet, not CSV")
+    store = _option("--store", required=True, help="folder of the table store")
+    out = _option("--out", required=True, help="new folder for the output")
+    result = _option("--out", help=f"write all rows here as Parquet instead of showing {SHOWN_ROWS}")
+    now = datetime.now(UTC).replace(microsecond=0)
+    time = _option("--run-time", type=datetime.fromisoformat, default=now, help="in UTC; default now")
+    scope = (
+        _option("--plants", default=",".join(DEFAULT_PLANTS), help="comma-separated"),
+        _option("--order-types", default=",".join(DEFAULT_ORDER_TYPES), help="comma-separated"),
+    )
+
+    add(run_refresh, source, parquet, store, time, *scope)
+    add(run_update, source, store, time, *scope)
+    add(run_headers, source, store, time)
+    add(run_forecast, store, time)
+
+    mask = add(run_mask, source, parquet, out, time)
+    mask.add_argument("--vault", required=True, help="private folder for the dictionary")
+    mask.add_argument("--unmapped", type=Unmapped, choices=list(Unmapped), default=Unmapped.NULL)
+    mask.add_argument("--salt-file", type=Path, help="local file with a secret for the hashes")
+    mask.add_argument("--real-orders", action="store_true")
+    mask.add_argument("--orders", type=int, default=DEFAULT_STAND_IN_ORDERS, help="how many to invent")
+    mask.add_argument("--seed", type=int, default=DEFAULT_SEED)
+
+    page = add(run_page, store)
+    for flag in ("--plant", "--order-type", "--key"):
+        page.add_argument(flag)
+    page.add_argument("--page", type=int, default=1)
+    page.add_argument("--page-size", type=int, default=reads.DEFAULT_PAGE_SIZE)
+
+    add(run_history, store).add_argument("key")
+    add(run_export, store, out)
+
+    sql = add(run_sql, store, result)
+    sql.add_argument("statement")
+    sql.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
+
+    stream = add(run_stream, source, store, time, *scope)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--interval", help="like '5 minutes'; without it, take what is there and end")
+
+    add(run_query, source, result).add_argument(
+        "name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s"
+    )
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit code."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("orderlake").setLevel(logging.INFO)
+    try:
+        options.command(build_session(), options)
+    except (StoreBusy, TableNotFound, reads.KeyNotFound, ValueError) as error:
+        print(f"orderlake: {error}", file=sys.stderr)
+        return 1
+    return 0

@@ -17,9 +17,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.forecasting.smoothing import expected_demand
+from orderlake.forecasting.history import DemandHistory
+from orderlake.forecasting.smoothing import HORIZON, expected_demand
 from orderlake.sources.workspace import checkpoint
 
+BACKTEST_TABLE = "gold.demand_backtest"
+OUTLOOK_TABLE = "gold.demand_outlook"
+
 REPLAYED_ORIGINS = 12
 UPPER_QUANTILE = 0.9
 VOLUME_SHARE = 0.95
@@ -32,6 +36,22 @@ _QUANTILES = np.linspace(0.5, UPPER_QUANTILE, 41).tolist()
 _RATIO_PLACES, _MAX_RATIO = 2, 100.0
 
 
+def outlook(history: DemandHistory) -> DataFrame:
+    """Every series' mean, point and upper forecast for the months that follow the history."""
+    end = history.months.count
+    return forecast_series(history.series_at(end), end).select(
+        "business_key", history.month_start(), "expected", "forecast", "upper_forecast"
+    )
+
+
+def backtest(history: DemandHistory) -> DataFrame:
+    """Both forecasts for the history's last months, made without them, beside the `actual`."""
+    origin = history.months.count - HORIZON
+    return history.with_actuals(forecast_series(history.series_at(origin), origin)).select(
+        "business_key", history.month_start(), "actual", "forecast", "upper_forecast"
+    )
+
+
 def forecast_series(series: DataFrame, origin: int) -> DataFrame:
     """Per series and `month` after `origin`: `expected`, `forecast` and `upper_forecast`."""
     actual = F.get(F.filter("past", lambda past: past["month"] == F.col("month")), 0)["demand"]

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.analytics.queries import DEFAULT_YEAR
 from orderlake.analytics.series import DEFAULT_HISTORY, monthly_series
-from orderlake.forecasting import classic, order_models, seasons
+from orderlake.forecasting import classic, model, order_models, seasons
 from orderlake.forecasting.hierarchy import coherent_forecasts
 from orderlake.forecasting.history import DemandHistory
-from orderlake.forecasting.model import forecast_series
 from orderlake.forecasting.new_series import forecast_new_series
 from orderlake.forecasting.smoothing import HORIZON
 from orderlake.functions.periods import Months
@@ -22,8 +21,6 @@ from orderlake.settings import DEFAULT_RUN
 from orderlake.sources.delivery import ParquetDelivery
 from orderlake.sources.store import Store
 
-BACKTEST_TABLE = "gold.demand_forecast_backtest"
-OUTLOOK_TABLE = "gold.demand_outlook"
 DEFAULT_LEARN_BEFORE = date(DEFAULT_YEAR, 1, 1)
 
 
@@ -32,12 +29,6 @@ def _history(spark: SparkSession, data_dir: str, months: Months) -> DemandHistor
     return DemandHistory.of(unique_demand_lines(spark, data_dir), mara, months)
 
 
-def _backtest(spark: SparkSession, data_dir: str, months: Months, measure: str) -> DataFrame:
-    history, origin = _history(spark, data_dir, months), months.count - HORIZON
-    tested = history.with_actuals(forecast_series(history.series_at(origin), origin))
-    return tested.select("business_key", history.month_start(), "actual", measure)
-
-
 def intermittent_demand_forecast(
     spark: SparkSession, data_dir: str, months: Months = DEFAULT_HISTORY
 ) -> DataFrame:
@@ -52,23 +43,21 @@ def baseline_forecast_accuracy(spark: SparkSession, data_dir: str, year: int = D
 
 def demand_forecast(spark: SparkSession, data_dir: str, months: Months = DEFAULT_HISTORY) -> DataFrame:
     """Store and return each series' forecast for the held-out months, beside what came."""
-    return Store.scratch(spark).replace(BACKTEST_TABLE, _backtest(spark, data_dir, months, "forecast"))
+    tested = model.backtest(_history(spark, data_dir, months)).drop("upper_forecast")
+    return Store.scratch(spark).replace(model.BACKTEST_TABLE, tested)
 
 
 def demand_upper_forecast(
     spark: SparkSession, data_dir: str, months: Months = DEFAULT_HISTORY
 ) -> DataFrame:
     """The level that demand should stay under nine times in ten, for the held-out months."""
-    return _backtest(spark, data_dir, months, "upper_forecast")
+    return model.backtest(_history(spark, data_dir, months)).drop("forecast")
 
 
 def demand_outlook(spark: SparkSession, data_dir: str, months: Months = DEFAULT_HISTORY) -> DataFrame:
     """Store and return the mean, point and upper forecast for the months after the history."""
-    history = _history(spark, data_dir, months)
-    outlook = forecast_series(history.series_at(months.count), months.count).select(
-        "business_key", history.month_start(), "expected", "forecast", "upper_forecast"
-    )
-    return Store.scratch(spark).replace(OUTLOOK_TABLE, outlook)
+    outlook = model.outlook(_history(spark, data_dir, months))
+    return Store.scratch(spark).replace(model.OUTLOOK_TABLE, outlook)
 
 
 def coherent_forecast_hierarchy(

@@ -26,6 +26,12 @@ class Months:
     first: date
     count: int
 
+    @classmethod
+    def before(cls, day: date, count: int) -> Months:
+        """The last `count` months that had ended by that day."""
+        year, month = divmod(day.year * 12 + day.month - 1 - count, 12)
+        return cls(date(year, month + 1, 1), count)
+
     def number(self, day: Column | str) -> Column:
         """The number of the day's month; below 1 or above `count` outside the span."""
         return (F.year(day) - self.first.year) * 12 + F.month(day) - (self.first.month - 1)

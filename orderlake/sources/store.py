@@ -3,12 +3,12 @@
 Every write goes to a new numbered folder of its table and counts only once a small marker file
 follows it:
 
-    gold/demand_rpt/_part=00000001/               the whole table
-    gold/demand_rpt/_part=00000002-2026-01-05/    a batch of changes to it
+    gold/demand_rpt/_part=00000001-replace/               the whole table
+    gold/demand_rpt/_part=00000002-batch-2026-01-05/      a batch of changes to it
 
 So readers never see half a table, a failed write changes nothing, a job may read the table that
 it is replacing, and a batch that is sent again is known by its label. A table has one writer at a
-time. The store never deletes; `superseded` lists the folders that a retention job may remove.
+time. The store never deletes; `superseded` lists the folders that a retention job may empty.
 """
 
 from __future__ import annotations
@@ -17,18 +17,22 @@ import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.operators.frames import stack
+from orderlake.operators.frames import quoted, stack
 from orderlake.operators.merge import newer_than, replace_keys
 from orderlake.session import for_each
 from orderlake.sources.files import Folder
 from orderlake.sources.workspace import fresh_folder
 
 _PART, _REMOVED, _MARKER = "_part", "_removed", "_complete.json"
+# A write replaces the table, adds a batch, or folds the batches so far into a whole copy.
+_REPLACE, _BATCH, _FOLD = "replace", "batch", "fold"
+
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*\.[A-Za-z]\w*")
 _BATCH_LABEL = re.compile(r"[\w.-]+")
 
@@ -37,21 +41,14 @@ class TableNotFound(LookupError):
     """No write of the table has been completed."""
 
 
-@dataclass(frozen=True)
-class _Part:
-    """One write. It holds the whole table if it has no batch label."""
-
-    number: int
-    batch: str = ""
-
-    @classmethod
-    def from_folder(cls, folder: str) -> _Part:
-        number, _, batch = folder.removeprefix(f"{_PART}=").partition("-")
-        return cls(int(number), batch)
+class _Part(NamedTuple):
+    number: str
+    kind: str
+    label: str = ""
 
     @property
-    def folder(self) -> str:
-        return f"{_PART}={self.number:08d}" + (f"-{self.batch}" if self.batch else "")
+    def name(self) -> str:
+        return "-".join(filter(None, self))
 
 
 class Store:
@@ -83,9 +80,13 @@ class Store:
         """Whether the table can be read."""
         return bool(self._parts(table))
 
+    def edition(self, table: str) -> int:
+        """A number that grows whenever the table is replaced, and only then."""
+        return next((int(part.number) for part in self._parts(table)), 0)
+
     def batches(self, table: str) -> set[str]:
-        """The labels of all batches that the table has taken."""
-        return {part.batch for part in self._parts(table) if part.batch}
+        """The labels of the batches that the table has taken since it was last replaced."""
+        return {part.label for part in self._parts(table) if part.kind == _BATCH}
 
     def layer(self, layer: str) -> Layer:
         """The tables of one layer, by their short names."""
@@ -94,26 +95,26 @@ class Store:
     def read(self, table: str, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was before it took the batch labelled `before`."""
         parts = self._parts(table)
-        labels = [part.batch for part in parts]
+        labels = [part.label for part in parts]
         parts = _live(parts[: labels.index(before)] if before in labels else parts)
         rows, key = self._load(table, parts)
-        if key:
-            is_base = F.col(_PART) == f"{parts[0].number:08d}"
+        if key and len(parts) > 1:
+            is_base = F.col(_PART) == parts[0].name
             rows = replace_keys(rows.where(is_base), rows.where(~is_base), key, _PART)
         return _visible(rows)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the table's data and schema, creating it if needed. Returns the stored rows."""
-        return self._write(table, rows, partition_by=partition_by)
+        return self._write(table, self._next_part(table, _REPLACE), rows, rows.schema)
 
     def append(
         self, table: str, rows: DataFrame, batch: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Add a batch unless the table has it. New columns are null in the earlier rows.
 
-        Returns the batch as stored.
+        All batches of a table must be partitioned alike. Returns the batch as stored.
         """
-        return self._write(table, rows, batch, partition_by=partition_by)
+        return self._add_batch(table, rows, batch, partition_by=partition_by)
 
     def upsert(
         self,
@@ -124,67 +125,81 @@ class Store:
         sequence: Sequence[str] = (),
         removed: DataFrame | None = None,
     ) -> DataFrame:
-        """Put `rows` in the place of all stored rows with their non-null keys, once per batch.
+        """Put `rows` in the place of all stored rows with their keys, once per batch.
 
-        With `sequence`, a row that is not newer than the stored one by those columns is ignored.
-        The keys in `removed` lose their stored rows even if `rows` brings no others.
-        Returns the rows that took effect.
+        Keys must not be null. With `sequence`, a row that is not newer than the stored one by
+        those columns is ignored. The keys in `removed` lose their stored rows even if `rows`
+        brings no others. Returns the rows that took effect.
         """
-        parts = self._parts(table)
-        if parts and batch not in {part.batch for part in parts}:
-            if sum(bool(part.batch) for part in _live(parts)) >= self.fold_after:
-                self.replace(table, self.read(table))
-                parts = self._parts(table)
-            if sequence:
-                rows = newer_than(rows, self._load(table, _live(parts))[0], key, sequence)
+        live = _live(self._parts(table))
+        if len(live) > self.fold_after:
+            folded, whole = self._next_part(table, _FOLD), self.read(table)
+            self._write(table, folded, whole, whole.schema, key)
+            live = [folded]
+        if live and sequence:
+            rows = newer_than(rows, self._load(table, live)[0], key, sequence)
         if removed is not None:
             rows = stack([rows, removed.select(*key, F.lit(True).alias(_REMOVED))])
-        return self._write(table, rows, batch, key)
+        return self._add_batch(table, rows, batch, key)
 
     def superseded(self, table: str) -> list[str]:
-        """The folders whose data files no new reader needs; markers still name past batches."""
+        """The folders whose data files no new reader needs. Their markers name past batches."""
         live = _live(self._parts(table))
-        started = self._parts(table, complete=False)
-        older = [part for part in started if live and part.number < live[-1].number]
+        older = [part for part in self._listed(table) if live and part < live[-1]]
         return [self._path(table, part) for part in older if part not in live]
 
+    def _add_batch(
+        self,
+        table: str,
+        rows: DataFrame,
+        label: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
+        if not _BATCH_LABEL.fullmatch(label):
+            raise ValueError(f"a batch label holds letters, digits, '.', '_' and '-': {label!r}")
+        parts, schema = self._parts(table), rows.schema
+        if taken := [part for part in parts if part.label == label]:
+            return _visible(self._load(table, taken)[0])
+        if parts:
+            stored_schema, stored_key = self._layout(table, parts[-1])
+            if parts[-1].kind != _REPLACE and stored_key != list(key):
+                raise ValueError(f"{table} takes batches by key {stored_key}, not {list(key)}")
+            schema = _widened(stored_schema, schema)
+        part = self._next_part(table, _BATCH, label)
+        return self._write(table, part, rows, schema, key, partition_by)
+
     def _write(
         self,
         table: str,
+        part: _Part,
         rows: DataFrame,
-        batch: str | None = None,
+        schema: StructType,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        schema = rows.schema
-        if batch is not None:
-            if not _BATCH_LABEL.fullmatch(batch):
-                raise ValueError(f"a batch label holds letters, digits, '.', '_' and '-': {batch!r}")
-            parts = self._parts(table)
-            if taken := [part for part in parts if part.batch == batch]:
-                return _visible(self._load(table, taken)[0])
-            if parts:
-                stored_schema, stored_key = self._layout(table, parts[-1])
-                if parts[-1].batch and stored_key != list(key):
-                    raise ValueError(f"{table} takes batches by key {stored_key}, not {list(key)}")
-                schema = _widened(stored_schema, schema)
-
-        started = self._parts(table, complete=False)
-        part = _Part(started[-1].number + 1 if started else 1, batch or "")
         rows.write.format(self.file_format).partitionBy(*partition_by).save(self._path(table, part))
         self._mark_complete(table, part, {"schema": schema.jsonValue(), "key": list(key)})
         return _visible(self._scan(table, [part], schema))
 
     def _mark_complete(self, table: str, part: _Part, layout: dict) -> None:
-        self.folder.publish(f"{_relative(table)}/{part.folder}/{_MARKER}", json.dumps(layout))
+        self.folder.publish(f"{_folder(table, part.name)}/{_MARKER}", json.dumps(layout))
 
     def _layout(self, table: str, part: _Part) -> tuple[StructType, list[str]]:
-        layout = json.loads(self.folder.read(f"{_relative(table)}/{part.folder}/{_MARKER}"))
+        layout = json.loads(self.folder.read(f"{_folder(table, part.name)}/{_MARKER}"))
         return StructType.fromJson(layout["schema"]), layout["key"]
 
-    def _parts(self, table: str, complete: bool = True) -> list[_Part]:
-        pattern = f"{_relative(table)}/{_PART}=*" + (f"/{_MARKER}" if complete else "")
-        return [_Part.from_folder(name.split("/")[2]) for name in self.folder.find(pattern)]
+    def _listed(self, table: str, holding: str = "") -> list[_Part]:
+        folders = (name.split("/")[2] for name in self.folder.find(_folder(table, "*") + holding))
+        return [_Part(*folder.removeprefix(f"{_PART}=").split("-", 2)) for folder in folders]
+
+    def _parts(self, table: str) -> list[_Part]:
+        """The completed writes since the table was last replaced."""
+        return _since_last(self._listed(table, f"/{_MARKER}"), _REPLACE)
+
+    def _next_part(self, table: str, kind: str, label: str = "") -> _Part:
+        number = max((int(part.number) for part in self._listed(table)), default=0) + 1
+        return _Part(f"{number:08d}", kind, label)
 
     def _load(self, table: str, parts: Sequence[_Part]) -> tuple[DataFrame, list[str]]:
         if not parts:
@@ -193,16 +208,14 @@ class Store:
         return self._scan(table, parts, schema), key
 
     def _scan(self, table: str, parts: Sequence[_Part], schema: StructType) -> DataFrame:
-        rows = self.spark.read.load(
-            [self._path(table, part) for part in parts],
-            self.file_format,
-            StructType(list(schema)).add(_PART, "string"),
-            basePath=f"{self.folder.path}/{_relative(table)}",
-        )
-        return rows.select(*schema.names, _PART)
+        paths = [self._path(table, part) for part in parts]
+        with_part = StructType(list(schema)).add(_PART, "string")
+        reader = self.spark.read.option("basePath", paths[0].rpartition("/")[0])
+        rows = reader.load(paths, self.file_format, with_part)
+        return rows.selectExpr(*map(quoted, with_part.names))
 
     def _path(self, table: str, part: _Part) -> str:
-        return f"{self.folder.path}/{_relative(table)}/{part.folder}"
+        return f"{self.folder.path}/{_folder(table, part.name)}"
 
 
 @dataclass(frozen=True)
@@ -224,15 +237,20 @@ class Layer:
         )
 
 
-def _relative(table: str) -> str:
+def _folder(table: str, part_name: str) -> str:
     if not _TABLE_NAME.fullmatch(table):
         raise ValueError(f"a table is named like 'silver.orders': {table!r}")
-    return table.replace(".", "/")
+    return f"{table.replace('.', '/')}/{_PART}={part_name}"
+
+
+def _since_last(parts: list[_Part], kind: str) -> list[_Part]:
+    starts = [index for index, part in enumerate(parts) if part.kind == kind]
+    return parts[max(starts, default=0) :]
 
 
-def _live(parts: Sequence[_Part]) -> Sequence[_Part]:
-    """The last whole write and the batches after it."""
-    return parts[max((index for index, part in enumerate(parts) if not part.batch), default=0) :]
+def _live(parts: list[_Part]) -> list[_Part]:
+    """The writes that a reader needs."""
+    return _since_last(parts, _FOLD)
 
 
 def _visible(rows: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def track_corrections(changes: DataFrame, standing: Tables, run: Run, sink: Sink
     items = ItemTable(sink.store, CORRECTED_ITEMS_TABLE)
     if not sink.store.exists(items.name):
         items.load(standing["vbap"])
-    fixed = StandingData.prepare(standing, run)
+    fixed = StandingData.from_extracts(standing, run)
 
     def correct(batch: DataFrame, label: str) -> None:
         applied = items.merge(batch, label)

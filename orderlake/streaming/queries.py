@@ -8,51 +8,47 @@ from orderlake.changes.header_files import REGISTER_TABLE
 from orderlake.changes.items import ItemTable
 from orderlake.settings import DEFAULT_RUN, Run
 from orderlake.sources.delivery import ParquetDelivery
-from orderlake.sources.extracts import ORDER_TABLES
 from orderlake.sources.store import Store
-from orderlake.streaming import demand, orders, quality
+from orderlake.streaming.demand import MONTHLY_DEMAND_TABLE, open_corrections
+from orderlake.streaming.jobs import STREAMS
+from orderlake.streaming.orders import ORDER_LINES_TABLE
+from orderlake.streaming.quality import HOURLY_CHECKS_TABLE
 from orderlake.streaming.sink import Sink
 
 
+def _drained(name: str, spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> Store:
+    store = Store.scratch(spark)
+    STREAMS[name](ParquetDelivery(spark, data_dir), Sink(store), run).awaitTermination()
+    return store
+
+
 def stream_file_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of header files after all have been landed from a stream."""
-    delivery, store = ParquetDelivery(spark, data_dir), Store.scratch(spark)
-    orders.land_header_files(delivery.stream("vbak_files"), Sink(store)).awaitTermination()
-    return store.read(REGISTER_TABLE)
+    return _drained("header-files", spark, data_dir).read(REGISTER_TABLE)
 
 
 def stream_item_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every item that the stream of changes has touched."""
-    delivery, store = ParquetDelivery(spark, data_dir), Store.scratch(spark)
-    orders.upsert_items(delivery.stream("vbap_changes"), Sink(store)).awaitTermination()
-    return ItemTable(store).changed()
+    return ItemTable(_drained("items", spark, data_dir)).changed()
 
 
 def stream_order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines assembled from streams of headers, items and schedule lines."""
-    delivery, store = ParquetDelivery(spark, data_dir), Store.scratch(spark)
-    streams = {name: delivery.stream(name) for name in ORDER_TABLES}
-    orders.assemble_order_lines(streams, Sink(store)).awaitTermination()
-    return store.read(orders.ORDER_LINES_TABLE)
+    return _drained("order-lines", spark, data_dir).read(ORDER_LINES_TABLE)
 
 
 def stream_monthly_demand(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Lines and quantity per series and month, totalled from a stream of schedule lines."""
-    delivery, store = ParquetDelivery(spark, data_dir), Store.scratch(spark)
-    demand.total_monthly_demand(delivery.stream("vbep"), delivery, run, Sink(store)).awaitTermination()
-    return store.read(demand.MONTHLY_DEMAND_TABLE)
+    return _drained("monthly-demand", spark, data_dir, run).read(MONTHLY_DEMAND_TABLE)
 
 
-def stream_demand_corrections(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def stream_demand_corrections(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """By how much the stream of changes has raised or lowered each series' monthly demand."""
-    delivery, store = ParquetDelivery(spark, data_dir), Store.scratch(spark)
-    changes = delivery.stream("vbap_changes")
-    demand.track_corrections(changes, delivery, run, Sink(store)).awaitTermination()
-    return demand.open_corrections(store)
+    return open_corrections(_drained("corrections", spark, data_dir, run))
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item checks for every hour of the stream of changes."""
-    delivery, store = ParquetDelivery(spark, data_dir), Store.scratch(spark)
-    quality.check_changes(delivery.stream("vbap_changes"), Sink(store)).awaitTermination()
-    return store.read(quality.HOURLY_CHECKS_TABLE)
+    return _drained("hourly-checks", spark, data_dir).read(HOURLY_CHECKS_TABLE)
