@@ -2,7 +2,8 @@
 
 Such a pair is likened to pairs that do sell, adjusted for how busy its plant is. But a pair
 without history is no typical pair: most stay idle. So the same likeness is drawn for the pairs
-that were idle a year ago, and the share of it that they have sold since scales the forecast.
+that were idle at earlier origins, and the share of it that they went on to sell, the *uptake*,
+scales the forecast. The longer a pair has been idle, the less is expected of it.
 """
 
 from __future__ import annotations
@@ -37,15 +38,17 @@ def forecast_new_series(
     `basis` names the likeness used, and `peer_demand` is what the pair would sell if it took off
     like its peers.
     """
-    listed = attributes.where(F.col("plant").isin(*scope.plants) & gold.has_organisation()).select(
-        *PAIR, "base_uom", business_key("segment_profit_center", "plant", *MATERIAL).alias("business_key")
-    )
-    pairs = checkpoint(_at_two_origins(lookup(listed, history.groups, MATERIAL), history, origin))
-    idle = checkpoint(_with_peer_rate(pairs))
+    key = business_key("segment_profit_center", "plant", *MATERIAL).alias("business_key")
+    reportable = attributes.where(F.col("plant").isin(*scope.plants) & gold.has_organisation())
+    listed = lookup(reportable.select(*PAIR, "base_uom", key), history.groups, MATERIAL)
+    idle = checkpoint(_with_peer_rate(checkpoint(_at_each_origin(listed, history, origin))))
+
+    # If orders come at unknown steady rates, n months without one put the likely rate near 1/n.
+    comparable = F.col("peer_rate") * HORIZON * origin / F.col("origin")
     uptake = (
         idle.where(F.col("origin") < origin)
         .groupBy("basis")
-        .agg(share(total("demand_since"), F.sum("peer_rate") * YEAR).alias("uptake"))
+        .agg(share(total("demand_after"), F.sum(comparable)).alias("uptake"))
     )
     seasons = seasonal_factors(history.series_at(origin), origin)
     now = idle.where(F.col("origin") == origin).withColumnRenamed("material_group", "pool")
@@ -64,41 +67,44 @@ def forecast_new_series(
     )
 
 
-def _at_two_origins(listed: DataFrame, history: DemandHistory, origin: int) -> DataFrame:
-    """Each pair as seen at `origin` and a year before, with its sales in the years around then."""
-    seen_from, month = F.col("origin"), F.col("month")
-    origins = F.explode(F.lit([origin - YEAR, origin]))
+def _at_each_origin(listed: DataFrame, history: DemandHistory, origin: int) -> DataFrame:
+    """Each pair as seen at `origin` and in each quarter of the year before, with its sales."""
+    origins = F.explode(F.lit(list(range(origin, max(origin - YEAR - 1, 0), -HORIZON))))
+    ahead = F.col("month") - F.col("origin")
 
-    def in_last_year(column: str) -> Column:
-        return total(F.when(month.between(seen_from - YEAR + 1, seen_from), F.col(column)))
+    def summed(column: str, first: int, last: int) -> Column:
+        return total(F.when(ahead.between(first, last), F.col(column)))
 
     sales = (
-        history.activity.where(month <= origin)
+        history.activity.where(F.col("month") <= origin)
         .withColumn("origin", origins)
         .groupBy(*PAIR, "origin")
         .agg(
-            F.bool_or(month <= seen_from).alias("established"),
-            in_last_year("line_count").alias("lines"),
-            in_last_year("demand").alias("demand"),
-            total(F.when(month > seen_from, F.col("demand"))).alias("demand_since"),
+            F.bool_or(ahead <= 0).alias("established"),
+            summed("line_count", 1 - YEAR, 0).alias("lines"),
+            summed("demand", 1 - YEAR, 0).alias("demand"),
+            summed("demand", 1, HORIZON).alias("demand_after"),
         )
     )
-    both = listed.withColumn("origin", origins)
-    return both.join(sales, [*PAIR, "origin"], "left").fillna({"established": False, "lines": 0})
+    seen = listed.withColumn("origin", origins).join(sales, [*PAIR, "origin"], "left")
+    return seen.fillna({"established": False, "lines": 0})
 
 
 def _with_peer_rate(pairs: DataFrame) -> DataFrame:
     """The idle pairs, with the monthly demand of their closest peers at their own plant's pace."""
-    # One made-up line per plant keeps the pace of a plant without sales above 0.
-    paces = pairs.groupBy("origin", "plant").agg(((F.sum("lines") + 1) / F.count("*")).alias("pace"))
-    paced = lookup(pairs, paces, ["origin", "plant"])
+    # One extra line per plant keeps the pace of a plant without sales above 0.
+    pace = ((F.sum("lines") + 1) / F.count("*")).alias("pace")
+    paced = lookup(pairs, pairs.groupBy("origin", "plant").agg(pace), ["origin", "plant"])
     peers, idle = paced.where("established"), paced.where(~F.col("established"))
+
+    def likeness(basis: str, rate: Column) -> Column:
+        return F.struct(F.lit(basis).alias("basis"), rate.alias("rate"))
+
+    rate = share(F.sum("demand"), F.sum("pace") * YEAR)
     for basis, key in LIKENESSES.items():
-        rates = peers.groupBy("origin", *key).agg(share(F.sum("demand"), F.sum("pace")).alias(f"by_{basis}"))
-        idle = lookup(idle, rates, ["origin", *key])
-    rates = {basis: F.col(f"by_{basis}") for basis in LIKENESSES}
-    closest = F.coalesce(
-        *(F.when(rate > 0, F.struct(F.lit(basis).alias("basis"), rate.alias("rate"))) for basis, rate in rates.items()),
-        F.struct(F.lit(NO_LIKENESS).alias("basis"), F.lit(0.0).alias("rate")),
-    )
-    return idle.withColumns({"basis": closest["basis"], "peer_rate": closest["rate"] * F.col("pace") / YEAR})
+        selling = F.when(rate > 0, likeness(basis, rate)).alias(f"by_{basis}")
+        idle = lookup(idle, peers.groupBy("origin", *key).agg(selling), ["origin", *key])
+    candidates = [f"by_{basis}" for basis in LIKENESSES]
+    closest = F.coalesce(*candidates, likeness(NO_LIKENESS, F.lit(0.0)))
+    peer_rate = closest["rate"] * F.col("pace")
+    return idle.withColumns({"basis": closest["basis"], "peer_rate": peer_rate})

@@ -29,11 +29,12 @@ def seasonal_profiles(series: DataFrame, min_demand_months: int = YEAR) -> DataF
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     """Give each profile a k-means `cluster_id` and its `distance` from its cluster's mean."""
     points = checkpoint(profiles).withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
-        assigned = points.withColumn("cluster_id", F.lit(0))
-    else:
+    varied = points.agg(F.min("profile") != F.max("profile")).first()[0]
+    if varied:
         model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points)
         assigned = model.transform(points)
+    else:
+        assigned = points.withColumn("cluster_id", F.lit(0))
 
     # The model's centers are one step behind its last assignment, so the means are taken anew.
     mean = F.array(*(F.avg(F.col("profile")[month]) for month in range(YEAR)))

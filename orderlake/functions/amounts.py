@@ -39,7 +39,8 @@ class UnitConversion:
     def _by_ratio(self) -> Column:
         # Rounding to three places comes before the cut, so 0.9996 counts as one unit.
         ratio = F.try_divide(self.numerator, self.denominator).try_cast("decimal(38,20)")
-        return (F.col(self.quantity) * ratio).try_cast("decimal(38,6)").try_cast("decimal(18,3)")
+        product = F.try_multiply(self.quantity, ratio).try_cast("decimal(38,6)")
+        return product.try_cast("decimal(18,3)")
 
 
 def line_value(price: Column, quantity: Column) -> Column:

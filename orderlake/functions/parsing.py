@@ -12,9 +12,13 @@ COMPACT_DATE_FORMAT = "yyyyMMdd"
 DECIMAL_PRECISION = 18
 
 # Spark's casts also accept year 0, digits of other scripts and outer control characters.
-# The exponent is limited because rounding a value like 1e-999999999 would stall a task.
 _COMPACT_DATE = r"\A(?!0000)[0-9]{8}\z"
-_DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?\s*+\z"
+_MANTISSA = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_DECIMAL = rf"\A\s*+[+-]?{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?\s*+\z"
+# The cast takes 0e50 for too large and would stall on rounding 1e-999999999; both are zero.
+_SCALED_ZERO = rf"(?=[0.]++[eE]){_MANTISSA}[eE][+-]?[0-9]++"
+_VANISHING = rf"{_MANTISSA}[eE]-0*+[0-9]{{5,}}"
+_EXTREME_ZERO = rf"\A\s*+[+-]?(?:{_SCALED_ZERO}|{_VANISHING})\s*+\z"
 
 
 def blank_to_null(text: Column | str) -> Column:
@@ -40,4 +44,5 @@ def format_compact_date(day: Column | str) -> Column:
 
 def parse_decimal(text: Column, scale: int) -> Column:
     """Decimal text rounded half away from zero; null if it is unreadable or too large."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast(f"decimal({DECIMAL_PRECISION},{scale})"))
+    number = F.when(text.rlike(_DECIMAL), text.try_cast(f"decimal({DECIMAL_PRECISION},{scale})"))
+    return F.coalesce(number, F.when(text.rlike(_EXTREME_ZERO), 0))

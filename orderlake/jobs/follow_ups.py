@@ -11,6 +11,7 @@ from orderlake.forecasting.history import DemandHistory
 from orderlake.forecasting.model import OUTLOOK_TABLE, outlook
 from orderlake.functions.periods import Months
 from orderlake.jobs.lease import exclusive
+from orderlake.operators.joins import not_matching
 from orderlake.plans import gold
 from orderlake.plans.lines import unique_lines
 from orderlake.settings import Run
@@ -35,9 +36,15 @@ def apply_item_changes(store: Store, changes: DataFrame, run: Run) -> None:
 
 
 def take_header_files(store: Store, parsed: DataFrame, run: Run) -> None:
-    """Land parsed header files and merge them into the headers, which start as the landed extract."""
+    """Land the parsed header files that are new, and merge them into the stored headers.
+
+    The headers start as the landed extract. Files may stay in their folder after they are taken.
+    """
     with exclusive(store.folder, f"header files {run.run_id}"):
         if not store.exists(header_files.HEADERS_TABLE):
             header_files.load_headers(store, store.read("bronze.vbak"))
-        header_files.land_files(store, parsed, run, run.run_id)
+        if store.exists(header_files.REGISTER_TABLE):
+            parsed = not_matching(parsed, store.read(header_files.REGISTER_TABLE), ["file_name"])
+        # The register is written last, so a file that it names has been taken in full.
         header_files.merge_headers(store, parsed, run.run_id)
+        header_files.land_files(store, parsed, run, run.run_id)

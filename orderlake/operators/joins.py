@@ -32,7 +32,7 @@ def lookup(
     Adaptive execution splits an oversized partition only if both sides of the join come straight
     from a shuffle. A table that was just grouped or joined by the key needs none, and so would
     leave all rows of a hot key to one task. Joining also on a hash of the key, seeded differently
-    for each table, makes Spark shuffle that smaller side once more. The hash sorts faster, too,
+    for each lookup, makes Spark shuffle that smaller side once more. The hash sorts faster, too,
     than codes that all begin with the same zeros.
 
     `where` is a further join condition. The columns of `rows` keep their order.
@@ -43,7 +43,7 @@ def lookup(
     renamed = [f"{key} AS {alias}" for key, alias in keys.items()]
     right = table.selectExpr(*renamed, *map(quoted, others(table, *on)))
 
-    seed = zlib.crc32(",".join(table.columns).encode())
+    seed = zlib.crc32(",".join(rows.columns + table.columns).encode())
     same_hash = " = ".join(f"xxhash64({seed}, {', '.join(side)})" for side in (keys, keys.values()))
     same_keys = [f"{key} {'<=>' if nulls_match else '='} {alias}" for key, alias in keys.items()]
     matches = F.expr(" AND ".join([same_hash, *same_keys]))
