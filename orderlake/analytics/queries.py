@@ -1,76 +1,77 @@
-"""Planning views of a folder of Parquet extracts."""
+"""Planning views of a folder of Parquet extracts, as a run on a given day sees them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.analytics import coverage, deliveries, series, successors, value
-from orderlake.analytics.series import DEFAULT_HISTORY
-from orderlake.functions.periods import Months
 from orderlake.plans import masters, silver
 from orderlake.plans.queries import demand_report, unique_demand_lines
+from orderlake.settings import DEFAULT_RUN, Run
 from orderlake.sources.delivery import ParquetDelivery
 from orderlake.sources.store import Store
 
-DEFAULT_YEAR = 2025
 
+def _series(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
+    return series.monthly_series(unique_demand_lines(spark, data_dir, run), run.history)
 
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.monthly_series(unique_demand_lines(spark, data_dir))
 
-
-def monthly_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_demand_series(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Store and return the gap-free monthly demand of every business key."""
-    return Store.scratch(spark).replace(series.SERIES_TABLE, _series(spark, data_dir))
+    return Store.scratch(spark).replace(series.SERIES_TABLE, _series(spark, data_dir, run))
 
 
-def demand_year_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_year_comparison(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Every month of every series beside its recent past and the year before."""
-    return series.year_comparison(_series(spark, data_dir))
+    return series.year_comparison(_series(spark, data_dir, run))
 
 
-def demand_pattern_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_pattern_classes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Whether each series is smooth, erratic, intermittent or lumpy."""
-    return series.pattern_classes(_series(spark, data_dir))
+    return series.pattern_classes(_series(spark, data_dir, run))
 
 
-def demand_outlier_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_outlier_months(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """One-off peaks in the series, each with the level that a forecast should see instead."""
-    return series.outlier_months(_series(spark, data_dir))
+    return series.outlier_months(_series(spark, data_dir, run))
 
 
-def demand_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_value_rollup(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each year's demand value at every level of the organisation."""
-    return value.value_rollup(unique_demand_lines(spark, data_dir))
+    return value.value_rollup(unique_demand_lines(spark, data_dir, run))
 
 
-def demand_by_historic_org(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_by_historic_org(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How much demand reorganisations have moved from one segment to another."""
     versions = silver.profit_center_versions(ParquetDelivery(spark, data_dir))
-    return value.by_historic_org(unique_demand_lines(spark, data_dir), versions)
+    return value.by_historic_org(unique_demand_lines(spark, data_dir, run), versions)
 
 
-def abc_value_classes(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The A, B and C series of each plant by a year's demand value."""
-    return value.abc_classes(unique_demand_lines(spark, data_dir), year)
+def abc_value_classes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The A, B and C series of each plant by last year's demand value."""
+    return value.abc_classes(unique_demand_lines(spark, data_dir, run), run.last_year)
 
 
-def top_customers_per_plant(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The ten customers with the most demand value in a year at each plant."""
-    return value.top_customers(unique_demand_lines(spark, data_dir), year)
+def top_customers_per_plant(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """The ten customers with the most demand value last year at each plant."""
+    return value.top_customers(unique_demand_lines(spark, data_dir, run), run.last_year)
 
 
-def weekly_scheduled_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_scheduled_demand(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Demand per series and week, following all deliveries of an item and not only its first."""
-    tables = ParquetDelivery(spark, data_dir)
+    tables, lines = ParquetDelivery(spark, data_dir), unique_demand_lines(spark, data_dir, run)
     ratios = masters.unique_ratios(silver.uom_conversion(tables))
-    return deliveries.weekly_demand(unique_demand_lines(spark, data_dir), tables["vbep"], ratios)
+    return deliveries.weekly_demand(lines, tables["vbep"], ratios)
 
 
-def open_order_book(spark: SparkSession, data_dir: str, months: Months = DEFAULT_HISTORY) -> DataFrame:
+def open_order_book(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """What each series had on order and not yet due at every month end."""
     headers = ParquetDelivery(spark, data_dir)["vbak"]
-    return deliveries.order_book(unique_demand_lines(spark, data_dir), headers, months)
+    return deliveries.order_book(unique_demand_lines(spark, data_dir, run), headers, run.history)
 
 
 def confirmation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,16 +91,17 @@ def material_successor_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def successor_demand_history(
-    spark: SparkSession, data_dir: str, history: Months = DEFAULT_HISTORY
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Monthly demand with the past of replaced materials credited to their successors."""
+    lines = unique_demand_lines(spark, data_dir, run)
     chains = material_successor_chains(spark, data_dir)
-    return successors.inherited_history(unique_demand_lines(spark, data_dir), chains, history)
+    return successors.inherited_history(lines, chains, run.history)
 
 
-def approx_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_report_coverage(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Estimated numbers of series, customers and orders in the report, by plant and year."""
-    return coverage.report_coverage(demand_report(spark, data_dir))
+    return coverage.report_coverage(demand_report(spark, data_dir, run))
 
 
 def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:

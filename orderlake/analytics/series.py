@@ -6,7 +6,6 @@ of the history, however many lines the series has.
 
 from __future__ import annotations
 
-from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -16,7 +15,6 @@ from orderlake.functions.amounts import share, total
 from orderlake.functions.periods import Months
 
 SERIES_TABLE = "gold.monthly_demand"
-DEFAULT_HISTORY = Months(date(2023, 1, 1), 36)
 
 # The limits of Syntetos, Boylan and Croston (2005) on the mean months between demands and on the
 # squared coefficient of variation of their sizes.
@@ -29,7 +27,7 @@ def by_month() -> WindowSpec:
     return Window.partitionBy("business_key").orderBy("month_start")
 
 
-def monthly_series(lines: DataFrame, history: Months = DEFAULT_HISTORY) -> DataFrame:
+def monthly_series(lines: DataFrame, history: Months) -> DataFrame:
     """Lines and quantity per business key and month, from its first month on and without gaps."""
     active = (
         lines.where(history.holds("delivery_date"))
@@ -38,8 +36,8 @@ def monthly_series(lines: DataFrame, history: Months = DEFAULT_HISTORY) -> DataF
     )
     in_order = Window.partitionBy("business_key").orderBy("active")
     until = F.lead("active", default=history.count + 1).over(in_order) - 1
-    filled = active.withColumn("until", until).withColumn("month", F.explode(F.sequence("active", "until")))
-    return filled.select(
+    spans = active.withColumn("until", until)
+    return spans.withColumn("month", F.explode(F.sequence("active", "until"))).select(
         "business_key",
         history.start(F.col("month")).alias("month_start"),
         *(
@@ -63,7 +61,8 @@ def year_comparison(series: DataFrame) -> DataFrame:
         F.lag("quantity", 12).over(months).alias("year_before"),
     )
     before = F.col("year_before")
-    return compared.withColumn("growth", F.when(before > 0, share(F.col("quantity") - before, before)))
+    growth = F.when(before > 0, share(F.col("quantity") - before, before))
+    return compared.withColumn("growth", growth)
 
 
 def pattern_classes(series: DataFrame) -> DataFrame:

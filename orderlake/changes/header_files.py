@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.csv_text import filled_lines, split_record, unquote
+from orderlake.functions.csv_text import filled_lines, split_record, unquote, without_line_end
 from orderlake.functions.parsing import blank_to_null
 from orderlake.operators.dedupe import first_per_key
 from orderlake.operators.frames import blanks_to_null
@@ -19,6 +19,7 @@ from orderlake.operators.joins import lookup
 from orderlake.plans.bronze import with_audit_columns
 from orderlake.settings import Run
 from orderlake.sources.extracts import EXTRACTS
+from orderlake.sources.provenance import SOURCE_FILE, line_place
 from orderlake.sources.store import Store
 from orderlake.sources.workspace import checkpoint
 
@@ -62,8 +63,8 @@ def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
             F.regexp_extract(name, r"(-?\d+)\.\w+$", 1).try_cast("bigint").alias("file_id"),
             F.col("_metadata.file_path").alias("file_name"),
             (F.expr(_EPOCH) + written * F.expr("INTERVAL 1 MICROSECOND")).alias("received_at"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+            line_place().alias("place"),
+            without_line_end("value").alias("line"),
         )
         .where(F.col("line") != "")
         .hint("rebalance")
@@ -106,8 +107,8 @@ def land_files(store: Store, parsed: DataFrame, run: Run, batch: str) -> None:
 
     A file without the key column lands nothing; it stays in the register and is warned of.
     """
-    records = with_audit_columns(parsed.where("is_record"), run, F.col("file_name"))
-    store.append(RECORDS_TABLE, records.drop("file_name", "status", "is_record"), batch)
+    records = parsed.where("is_record").withColumnRenamed("file_name", SOURCE_FILE)
+    store.append(RECORDS_TABLE, with_audit_columns(records.drop("status", "is_record"), run), batch)
     register = parsed.groupBy("file_id", "file_name", "status").agg(
         F.count_if("is_record").alias("record_count"),
         F.count_if(F.col("is_record") & F.col("vbeln").isNull()).alias("null_key_count"),
@@ -128,7 +129,8 @@ def load_headers(store: Store, vbak: DataFrame) -> None:
         "received_at": F.lit(None).cast("timestamp_ntz"),
         "file_id": F.lit(None).cast("bigint"),
     }
-    store.replace(HEADERS_TABLE, blanks_to_null(vbak.select(*HEADER_COLUMNS)).withColumns(never_received))
+    headers = blanks_to_null(vbak.select(*HEADER_COLUMNS))
+    store.replace(HEADERS_TABLE, headers.withColumns(never_received))
 
 
 def merge_headers(store: Store, parsed: DataFrame, batch: str) -> None:

@@ -56,7 +56,7 @@ def report_incremental_update(
     changes, early = tables["vbap_changes"], F.col("exported_at") < first.timestamp
     update_report(store, standing, changes.where(early), first.run_id, first)
     update_report(store, standing, changes.where(~early), second.run_id, second)
-    return gold.from_stored(store.read(gold.REPORT_TABLE))
+    return gold.published_report(store)
 
 
 def report_run_diff(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

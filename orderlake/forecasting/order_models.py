@@ -24,7 +24,7 @@ from orderlake.operators.joins import lookup
 from orderlake.plans import silver
 from orderlake.plans.fields import conform, fields
 from orderlake.plans.masters import material_groups
-from orderlake.plans.silver import ITEM, MATERIAL, PAIR
+from orderlake.plans.silver import ITEM, MATERIAL, ORDER, PAIR
 from orderlake.sources.delivery import Tables
 from orderlake.sources.workspace import checkpoint
 
@@ -44,19 +44,19 @@ def rejection_risk(tables: Tables, learn_before: date) -> DataFrame:
 
     Items and headers with a repeated key are left out, since their outcome is ambiguous.
     """
-    headers = conform(
-        tables["vbak"], "vbak", "order_number", "order_date", "order_type", "distribution_channel", "sales_org"
-    )
-    items = tables["vbap"].select(*fields("vbap", *ITEM, *PAIR), (~is_blank(F.col("abgru"))).alias("rejected"))
-    dated = sole_rows(headers, ["order_number"]).dropna(subset="order_date")
-    ordered = lookup(sole_rows(items, ITEM), dated, ["order_number"], "inner")
-    past, open_items = _split(ordered, tables["mara"], learn_before)
+    rejected = (~is_blank(F.col("abgru"))).alias("rejected")
+    items = sole_rows(tables["vbap"].select(*fields("vbap", *ITEM, *PAIR), rejected), ITEM)
+    headers = _sole_headers(tables, "order_type", "distribution_channel", "sales_org")
+    past, open_items = _split(lookup(items, headers, ORDER, "inner"), tables["mara"], learn_before)
 
     cells = past.groupBy(*REJECTION_CODES, F.col("rejected").cast("double").alias("label"))
     training, size = _training_set(cells.agg(F.count("*").alias("weight")), REJECTION_CODES)
     if size:
         learner = LogisticRegression(
-            weightCol="weight", regParam=_REJECTION_PENALTY / size, standardization=False, family="binomial"
+            family="binomial",
+            weightCol="weight",
+            regParam=_REJECTION_PENALTY / size,
+            standardization=False,
         )
         scored = learner.fit(training).transform(_hashed(open_items, REJECTION_CODES))
         risk = vector_to_array("probability")[1]
@@ -71,11 +71,7 @@ def lead_time_estimates(tables: Tables, learn_before: date) -> DataFrame:
     A material's mean deviation from the linear model is added to it. That is a table with a row
     per material and a join, where a coefficient for each would not fit into one model.
     """
-    days = F.datediff("delivery_date", "order_date")
-    lines = silver.orders(tables).select(
-        *ITEM, *PAIR, "order_date", "order_type", F.when(days.between(0, MAX_LEAD_DAYS), days).alias("actual_days")
-    )
-    past, open_lines = _split(sole_rows(lines, ITEM), tables["mara"], learn_before)
+    past, open_lines = _split(_sole_order_lines(tables), tables["mara"], learn_before)
     past = past.dropna(subset="actual_days")
 
     cells = past.groupBy(*LEAD_TIME_CODES).agg(
@@ -83,7 +79,9 @@ def lead_time_estimates(tables: Tables, learn_before: date) -> DataFrame:
     )
     training, size = _training_set(cells, LEAD_TIME_CODES)
     if size:
-        learner = LinearRegression(weightCol="weight", regParam=_LEAD_TIME_PENALTY / size, standardization=False)
+        learner = LinearRegression(
+            weightCol="weight", regParam=_LEAD_TIME_PENALTY / size, standardization=False
+        )
         model = learner.fit(training)
         miss = F.sum(F.col("actual_days") - F.col("prediction"))
         deviations = (
@@ -99,6 +97,27 @@ def lead_time_estimates(tables: Tables, learn_before: date) -> DataFrame:
     return scored.select(*ITEM, "actual_days", bounded.alias("estimated_days"))
 
 
+def _sole_headers(tables: Tables, *codes: str) -> DataFrame:
+    """The dated orders that have exactly one header."""
+    headers = conform(tables["vbak"], "vbak", *ORDER, "order_date", *codes)
+    return sole_rows(headers, ORDER).dropna(subset="order_date")
+
+
+def _sole_order_lines(tables: Tables) -> DataFrame:
+    """The order lines that occur once, with their `actual_days` to delivery where plausible.
+
+    A line repeats exactly if one of its three pieces does, so repeats go before they can multiply.
+    """
+    _, items, lines = silver.order_pieces(tables)
+    ordered = sole_rows(items.select(*ITEM, *PAIR), ITEM)
+    scheduled = sole_rows(lines.select(*ITEM, "delivery_date"), ITEM)
+    headers = _sole_headers(tables, "order_type")
+    days = F.datediff("delivery_date", "order_date")
+    return lookup(ordered.join(scheduled, ITEM), headers, ORDER, "inner").withColumn(
+        "actual_days", F.when(days.between(0, MAX_LEAD_DAYS), days)
+    )
+
+
 def _split(rows: DataFrame, mara: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     """The rows ordered before the day and those from it on, with their material groups."""
     grouped = checkpoint(lookup(rows, material_groups(mara), MATERIAL))

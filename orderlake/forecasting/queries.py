@@ -6,94 +6,95 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.analytics.queries import DEFAULT_YEAR
-from orderlake.analytics.series import DEFAULT_HISTORY, monthly_series
+from orderlake.analytics.series import monthly_series
 from orderlake.forecasting import classic, model, order_models, seasons
 from orderlake.forecasting.hierarchy import coherent_forecasts
 from orderlake.forecasting.history import DemandHistory
 from orderlake.forecasting.new_series import forecast_new_series
 from orderlake.forecasting.smoothing import HORIZON
-from orderlake.functions.periods import Months
 from orderlake.operators.joins import not_matching
 from orderlake.plans.queries import material_plant_attributes, unique_demand_lines
 from orderlake.plans.silver import PAIR
-from orderlake.settings import DEFAULT_RUN
+from orderlake.settings import DEFAULT_RUN, Run
 from orderlake.sources.delivery import ParquetDelivery
 from orderlake.sources.store import Store
 
-DEFAULT_LEARN_BEFORE = date(DEFAULT_YEAR, 1, 1)
 
+def _series(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
+    return monthly_series(unique_demand_lines(spark, data_dir, run), run.history)
 
-def _history(spark: SparkSession, data_dir: str, months: Months) -> DemandHistory:
+
+def _history(spark: SparkSession, data_dir: str, run: Run) -> DemandHistory:
     mara = ParquetDelivery(spark, data_dir)["mara"]
-    return DemandHistory.of(unique_demand_lines(spark, data_dir), mara, months)
+    return DemandHistory.of(unique_demand_lines(spark, data_dir, run), mara, run.history)
 
 
 def intermittent_demand_forecast(
-    spark: SparkSession, data_dir: str, months: Months = DEFAULT_HISTORY
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Each series' monthly demand rate by Croston's method, which suits rare demand."""
-    return classic.croston(monthly_series(unique_demand_lines(spark, data_dir), months), months)
+    return classic.croston(_series(spark, data_dir, run), run.history)
 
 
-def baseline_forecast_accuracy(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """How far last month, last year and the twelve-month mean were off, per series."""
-    return classic.baseline_accuracy(monthly_series(unique_demand_lines(spark, data_dir)), year)
+def baseline_forecast_accuracy(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """How far three naive forecasts were off in last year's months, per series."""
+    return classic.baseline_accuracy(_series(spark, data_dir, run), run.last_year)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, months: Months = DEFAULT_HISTORY) -> DataFrame:
+def demand_forecast(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Store and return each series' forecast for the held-out months, beside what came."""
-    tested = model.backtest(_history(spark, data_dir, months)).drop("upper_forecast")
+    tested = model.backtest(_history(spark, data_dir, run)).drop("upper_forecast")
     return Store.scratch(spark).replace(model.BACKTEST_TABLE, tested)
 
 
-def demand_upper_forecast(
-    spark: SparkSession, data_dir: str, months: Months = DEFAULT_HISTORY
-) -> DataFrame:
+def demand_upper_forecast(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The level that demand should stay under nine times in ten, for the held-out months."""
-    return model.backtest(_history(spark, data_dir, months)).drop("forecast")
+    return model.backtest(_history(spark, data_dir, run)).drop("forecast")
 
 
-def demand_outlook(spark: SparkSession, data_dir: str, months: Months = DEFAULT_HISTORY) -> DataFrame:
+def demand_outlook(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Store and return the mean, point and upper forecast for the months after the history."""
-    outlook = model.outlook(_history(spark, data_dir, months))
+    outlook = model.outlook(_history(spark, data_dir, run))
     return Store.scratch(spark).replace(model.OUTLOOK_TABLE, outlook)
 
 
 def coherent_forecast_hierarchy(
-    spark: SparkSession, data_dir: str, months: Months = DEFAULT_HISTORY
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
-    """Forecasts for the held-out months in which series add up to segments and those to the total."""
-    history = _history(spark, data_dir, months)
-    forecasts = coherent_forecasts(history, months.count - HORIZON)
+    """Held-out forecasts in which the series add up to their segments and those to the total."""
+    history = _history(spark, data_dir, run)
+    forecasts = coherent_forecasts(history, run.history.count - HORIZON)
     return forecasts.select("node_level", "node", history.month_start(), "actual", "forecast")
 
 
-def new_series_forecast(spark: SparkSession, data_dir: str, months: Months = DEFAULT_HISTORY) -> DataFrame:
+def new_series_forecast(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The coming months' demand for the listed materials that nobody has ordered at their plant."""
-    history, attributes = _history(spark, data_dir, months), material_plant_attributes(spark, data_dir)
-    undelivered = forecast_new_series(history, attributes, DEFAULT_RUN.scope, months.count)
+    history = _history(spark, data_dir, run)
+    attributes = material_plant_attributes(spark, data_dir, run)
+    undelivered = forecast_new_series(history, attributes, run.scope, run.history.count)
     return not_matching(undelivered, history.activity, PAIR).select(
         "business_key", *PAIR, history.month_start(), "basis", "peer_demand", "forecast"
     )
 
 
-def seasonal_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_profile_clusters(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Four groups of series whose demand is spread alike over the year."""
-    series = monthly_series(unique_demand_lines(spark, data_dir))
-    return seasons.cluster_profiles(seasons.seasonal_profiles(series))
+    return seasons.cluster_profiles(seasons.seasonal_profiles(_series(spark, data_dir, run)))
 
 
-def item_rejection_risk(
-    spark: SparkSession, data_dir: str, learn_before: date = DEFAULT_LEARN_BEFORE
-) -> DataFrame:
-    """Each recent item's probability of being rejected, beside whether it was."""
-    risks = order_models.rejection_risk(ParquetDelivery(spark, data_dir), learn_before)
+def item_rejection_risk(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The risk of rejection of each item ordered since last year began, beside what happened."""
+    risks = order_models.rejection_risk(ParquetDelivery(spark, data_dir), date(run.last_year, 1, 1))
     return risks.withColumnsRenamed({"order_number": "vbeln", "order_item": "posnr"})
 
 
 def delivery_lead_time_estimate(
-    spark: SparkSession, data_dir: str, learn_before: date = DEFAULT_LEARN_BEFORE
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
-    """Each recent line's estimated days to delivery, beside the actual ones where it has a date."""
-    return order_models.lead_time_estimates(ParquetDelivery(spark, data_dir), learn_before)
+    """The estimated and actual days to delivery of each line ordered since last year began."""
+    tables = ParquetDelivery(spark, data_dir)
+    return order_models.lead_time_estimates(tables, date(run.last_year, 1, 1))

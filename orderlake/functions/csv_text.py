@@ -16,6 +16,11 @@ def filled_lines(content: Column | str) -> Column:
     return F.array_remove(F.split(F.regexp_replace(content, r"\A\uFEFF", ""), r"\r?\n"), "")
 
 
+def without_line_end(line: Column | str) -> Column:
+    """A line that was cut at a line feed, without the carriage return before it."""
+    return F.regexp_replace(line, r"\r\z", "")
+
+
 def split_record(line: Column) -> Column:
     """The fields of one record, still quoted. Broken quoting falls back to plain commas."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)

@@ -1,33 +1,16 @@
-"""Jobs that work on a refreshed store."""
+"""Jobs that keep a store current between two refreshes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from orderlake.analytics.series import DEFAULT_HISTORY, SERIES_TABLE, monthly_series
 from orderlake.changes import header_files
 from orderlake.changes.report import StandingData, update_report
-from orderlake.forecasting.history import DemandHistory
-from orderlake.forecasting.model import OUTLOOK_TABLE, outlook
-from orderlake.functions.periods import Months
 from orderlake.jobs.lease import exclusive
 from orderlake.operators.joins import not_matching
-from orderlake.plans import gold
-from orderlake.plans.lines import unique_lines
 from orderlake.settings import Run
 from orderlake.sources.store import Store
 
-LINES_TABLE = "gold.demand_lines"
-
-
-def publish_outlook(store: Store, run: Run, history_months: int = DEFAULT_HISTORY.count) -> None:
-    """Store the report's unique lines, their monthly series and the forecasts from the run's month on."""
-    months = Months.before(run.day, history_months)
-    with exclusive(store.folder, f"outlook {run.run_id}"):
-        lines = store.replace(LINES_TABLE, unique_lines(gold.from_stored(store.read(gold.REPORT_TABLE))))
-        store.replace(SERIES_TABLE, monthly_series(lines, months))
-        store.replace(OUTLOOK_TABLE, outlook(DemandHistory.of(lines, store.read("bronze.mara"), months)))
-
 
 def apply_item_changes(store: Store, changes: DataFrame, run: Run) -> None:
     """Bring the published report up to date from changes, against the layers as they are stored."""

@@ -25,4 +25,4 @@ def gold_demand_report(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     store = Store.scratch(spark)
     store.layer("silver").replace(silver.conformed_tables(ParquetDelivery(spark, data_dir), run.day))
     stages.publish_report(store, run)
-    return gold.from_stored(store.read(gold.REPORT_TABLE))
+    return gold.published_report(store)

@@ -151,10 +151,8 @@ HASHED_PLANNERS_SQL = """
 SELECT * EXCLUDE (nfmat) REPLACE (if(dispo = '', '', sha256(dispo)[:12]) AS dispo) FROM marc
 """
 
-NAMELESS_PROFIT_CENTERS_SQL = """
-SELECT * REPLACE (NULL::VARCHAR AS verak, NULL::VARCHAR AS verak_user, NULL::VARCHAR AS name1,
-                  NULL::VARCHAR AS usnam)
-FROM cepc
+NAMELESS_MATERIALS_SQL = """
+SELECT * REPLACE (NULL::VARCHAR AS ernam, NULL::VARCHAR AS aenam) FROM mara
 """
 
 GENERIC_TEXTS_SQL = """

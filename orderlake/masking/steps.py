@@ -33,9 +33,10 @@ def hashed_planners(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy.hash_columns(ParquetDelivery(spark, data_dir)["marc"], MASTER_POLICY.hashed)
 
 
-def nameless_profit_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profit centers without the names of persons and users."""
-    return policy.clear_columns(ParquetDelivery(spark, data_dir).whole("cepc"), MASTER_POLICY.cleared)
+def nameless_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The materials without the names of the users who created and last changed them."""
+    materials = ParquetDelivery(spark, data_dir).whole("mara")
+    return policy.clear_columns(materials, MASTER_POLICY.cleared)
 
 
 def generic_texts(spark: SparkSession, data_dir: str) -> DataFrame:

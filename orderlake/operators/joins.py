@@ -29,11 +29,10 @@ def lookup(
 ) -> DataFrame:
     """Add the other columns of `table` to `rows`, such that Spark can split a hot key.
 
-    Adaptive execution splits an oversized partition only if both sides of the join come straight
-    from a shuffle. A table that was just grouped or joined by the key needs none, and so would
-    leave all rows of a hot key to one task. Joining also on a hash of the key, seeded differently
-    for each lookup, makes Spark shuffle that smaller side once more. The hash sorts faster, too,
-    than codes that all begin with the same zeros.
+    Adaptive execution splits an oversized partition only if the join has its shuffles to itself.
+    Where a grouping or another join by the same key comes just before or after, Spark shares one
+    shuffle between them, and all rows of a hot key stay in one task. Joining also on a hash of the
+    key, seeded differently for each lookup, rules that out.
 
     `where` is a further join condition. The columns of `rows` keep their order.
     """

@@ -24,11 +24,11 @@ _INDEX_BITS = 33
 def _sorted_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """The rows with `_slice` and `_place`, which both grow in the given order.
 
-    The last sort key tells identical rows apart, so that a large group of copies is cut too.
-    Range bounds come from a sample; the checkpoint fixes them for every later reader, also for
-    one that runs again after an executor is lost.
+    The last sort key is the partition that a row comes from. It cuts a large group of copies too,
+    and unlike a row id it is the same when a task runs again and gets its rows in another order.
+    Range bounds come from a sample; the checkpoint fixes them for every later reader.
     """
-    ordered = rows.withColumn("_place", F.monotonically_increasing_id()).orderBy(*order_by, "_place")
+    ordered = rows.withColumn("_place", F.spark_partition_id()).orderBy(*order_by, "_place")
     placed = checkpoint(ordered.withColumn("_place", F.monotonically_increasing_id()))
     return placed.withColumn("_slice", F.shiftright("_place", _INDEX_BITS).cast("int"))
 

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from orderlake.operators.frames import blanks_to_null
+from orderlake.operators.frames import blanks_to_null, others
 from orderlake.settings import Run
+from orderlake.sources.delivery import Delivery
+from orderlake.sources.provenance import SOURCE_FILE
 
 
-def with_audit_columns(rows: DataFrame, run: Run, source_file: Column) -> DataFrame:
-    """Stamp rows with the run time and the file that brought them."""
-    return rows.withColumns({"_ingested_at": run.timestamp, "_source_file": source_file})
+def with_audit_columns(rows: DataFrame, run: Run) -> DataFrame:
+    """Stamp rows that know their `_source_file` with the run time. Both columns come last."""
+    ingested_at = run.timestamp.alias("_ingested_at")
+    return rows.select(*others(rows, SOURCE_FILE), ingested_at, SOURCE_FILE)
 
 
-def landed(delivered: DataFrame, run: Run) -> DataFrame:
-    """A table read from a delivery's files, as it is stored. No row is dropped or merged."""
-    return blanks_to_null(with_audit_columns(delivered, run, F.col("_metadata.file_path")))
+def landed(delivery: Delivery, name: str, run: Run) -> DataFrame:
+    """A table of a delivery as it is stored. No row is dropped or merged."""
+    return with_audit_columns(blanks_to_null(delivery.traced(name)), run)

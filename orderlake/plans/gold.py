@@ -14,6 +14,7 @@ from orderlake.plans.masters import RATIO_KEY, Masters
 from orderlake.plans.silver import LINE, PAIR
 from orderlake.settings import Run, Scope
 from orderlake.sources.delivery import Tables
+from orderlake.sources.store import Store
 
 REPORT_TABLE = "gold.demand_rpt"
 
@@ -112,3 +113,8 @@ def to_stored(report: DataFrame, run: Run) -> DataFrame:
 def from_stored(stored: DataFrame) -> DataFrame:
     """The report columns of the published table."""
     return stored.withColumnRenamed(PUBLISHED_KEY, "business_key").select(*REPORT_COLUMNS)
+
+
+def published_report(store: Store) -> DataFrame:
+    """The report as a store holds it now."""
+    return from_stored(store.read(REPORT_TABLE))

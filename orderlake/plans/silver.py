@@ -1,7 +1,7 @@
 """The conformed layer: typed order lines and the four master tables that describe them.
 
 Repeated source rows are kept, and multiply in joins, so that the quality checks can count them.
-The functions take raw or landed extracts, as batches or as streams.
+The functions take raw or landed extracts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.parsing import is_blank
 from orderlake.operators.dedupe import first_per_key
 from orderlake.operators.frames import valid_on
-from orderlake.operators.joins import left_join
+from orderlake.operators.joins import left_join, lookup
 from orderlake.plans.fields import conform
 from orderlake.sources.delivery import Tables
 
@@ -29,7 +29,8 @@ PROFIT_CENTER_LANGUAGE = "P"
 TABLES = ("orders", "materials", "valuation", "uom_conversion", "profit_centers")
 
 # The keys that the tables are joined by.
-ITEM = ["order_number", "order_item"]
+ORDER = ["order_number"]
+ITEM = [*ORDER, "order_item"]
 LINE = [*ITEM, "schedule_line"]
 MATERIAL = ["material_number"]
 PAIR = [*MATERIAL, "plant"]
@@ -81,9 +82,9 @@ def join_pieces(headers: DataFrame, items: DataFrame, lines: DataFrame) -> DataF
     """Every combination of typed header, item and schedule line; orphans and null keys go.
 
     Items meet their lines first, by order and item, which spreads a very large order over all
-    tasks. Both joins read fresh shuffles, so adaptive execution can split a hot key in either.
+    tasks. Spark can split a hot key on either side of both joins.
     """
-    return items.join(lines, ITEM).join(headers, "order_number")
+    return lookup(lookup(items, lines, ITEM, "inner"), headers, ORDER, "inner")
 
 
 def as_order_lines(joined: DataFrame) -> DataFrame:

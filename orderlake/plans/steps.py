@@ -25,7 +25,7 @@ from orderlake.sources.extracts import EXTRACTS
 
 def stamped_headers(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The order headers as they land, with the run time and the name of their file."""
-    landed = bronze.landed(ParquetDelivery(spark, data_dir)["vbak"], run)
+    landed = bronze.landed(ParquetDelivery(spark, data_dir), "vbak", run)
     return landed.withColumn("_source_file", F.substring_index("_source_file", "/", -1))
 
 
@@ -76,9 +76,17 @@ def material_texts(spark: SparkSession, data_dir: str, language: str = silver.TE
     return silver.in_language(ParquetDelivery(spark, data_dir)["makt"], language)
 
 
-def versions_in_force(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """All profit center versions valid on the run date, before overlaps are settled."""
-    return valid_on(silver.profit_center_versions(ParquetDelivery(spark, data_dir)), run.day)
+def organisation_candidates(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Each listed material with every version of its profit center that is valid on the run date.
+
+    Where versions overlap, this shows those that the report had to choose between.
+    """
+    tables = ParquetDelivery(spark, data_dir)
+    listed = conform(tables["marc"], "marc", *PAIR, "profit_center").distinct()
+    versions = valid_on(silver.profit_center_versions(tables), run.day).distinct()
+    return lookup(listed, versions, ["profit_center"], "inner")
 
 
 def one_item_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

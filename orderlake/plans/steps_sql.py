@@ -12,6 +12,7 @@ from orderlake.plans.sql import (
     UNIQUE_MATERIALS_SQL,
     UNIQUE_PRICES_SQL,
     UNIQUE_RATIOS_SQL,
+    VERSIONS_IN_FORCE_SQL,
     cleaned,
     day,
     number,
@@ -40,6 +41,11 @@ ITEMS_IN_DEMAND_CATEGORIES_SQL = "SELECT * FROM vbap WHERE nullif(pstyv, '') <>
 
 MATERIAL_TEXTS_SQL = "SELECT mandt, matnr, spras, maktx FROM makt WHERE spras = 'E'"
 
+ORGANISATION_CANDIDATES_SQL = f"""
+SELECT DISTINCT matnr AS material_number, werks AS plant, versions.*
+FROM {cleaned("marc")} JOIN ({VERSIONS_IN_FORCE_SQL}) versions ON prctr = profit_center
+"""
+
 ONE_ITEM_PER_KEY_SQL = f"""
 SELECT *, count(*) OVER (PARTITION BY vbeln, posnr) AS copies FROM {cleaned("vbap")} item
 QUALIFY row_number() OVER (PARTITION BY vbeln, posnr ORDER BY item) = 1

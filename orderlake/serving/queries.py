@@ -35,7 +35,7 @@ def _store_with_report(spark: SparkSession, data_dir: str) -> Store:
 
 
 def _stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.from_stored(_store_with_report(spark, data_dir).read(gold.REPORT_TABLE))
+    return gold.published_report(_store_with_report(spark, data_dir))
 
 
 def report_page(

@@ -8,10 +8,14 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.functions.periods import Months
+
 # The plants and order types that count as demand unless a run names others.
 DEFAULT_PLANTS = ("PLNT-01", "PLNT-02", "PLNT-03", "PLNT-04", "PLNT-05", "PLNT-06")
 DEFAULT_ORDER_TYPES = ("ORD-TYPE-A", "ORD-TYPE-B", "ORD-TYPE-C")
 
+DEFAULT_HISTORY_MONTHS = 36
+
 
 def split_codes(text: str) -> tuple[str, ...]:
     """The entries of a comma-separated list, without outer white space or empty ones."""
@@ -40,6 +44,7 @@ class Run:
 
     started_at: datetime
     scope: Scope = Scope()
+    history_months: int = DEFAULT_HISTORY_MONTHS
 
     def __post_init__(self) -> None:
         if self.started_at.tzinfo is not None:
@@ -56,6 +61,16 @@ class Run:
         """The date on which master data must be valid."""
         return self.started_at.date()
 
+    @property
+    def history(self) -> Months:
+        """The months that demand series cover: the last ones that had ended by the run date."""
+        return Months.before(self.day, self.history_months)
+
+    @property
+    def last_year(self) -> int:
+        """The last calendar year that had ended by the run date."""
+        return self.day.year - 1
+
     @property
     def timestamp(self) -> Column:
         """The run time for audit columns, whatever the session's time zone."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,23 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.csv_text import ends_inside_quotes
 from orderlake.session import for_each
+from orderlake.sources.csv_records import IrregularCsv, read_records
 from orderlake.sources.extracts import Extract
+from orderlake.sources.provenance import SOURCE_FILE, with_source_file
 
 # Quotes are doubled, backslashes are ordinary text, and outer spaces belong to the value.
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Up to this size, one task reads a file faster than many can sort out its line breaks.
+MAX_UNSPLIT_BYTES = 1 << 30
+
+logger = logging.getLogger(__name__)
+
 
 class MissingKeyColumn(ValueError):
     """An export lacks a column of its table's key, so its rows cannot be identified."""
@@ -36,35 +43,56 @@ def read_csv(spark: SparkSession, path: str, line_breaks: bool | None = None) ->
     Empty fields are null, short records are padded and surplus fields are dropped. The files of a
     folder must share one header; the read fails rather than mix up their columns.
 
-    A file can be split between tasks only if none of its values holds a line break. Unless the
-    caller knows and passes `line_breaks`, a parallel scan finds out.
+    Spark can split a file between tasks only if none of its values holds a line break. A parallel
+    scan finds out, and very large files with line breaks are then split by `read_records`. Passing
+    `line_breaks` saves that scan; if it is true, each file is read by one task.
     """
-    if line_breaks is None:
-        line_breaks = spark.read.text(path).where(ends_inside_quotes(F.col("value"))).count() > 0
-    return spark.read.csv(
-        path, mode="PERMISSIVE", enforceSchema=False, multiLine=line_breaks, **_DIALECT
+    return read_traced_csv(spark, path, line_breaks).drop(SOURCE_FILE)
+
+
+def read_traced_csv(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
+    """The rows of `read_csv`, each with the path of its file in `_source_file`."""
+    unsplittable = _largest_file_with_line_breaks(spark, path) if line_breaks is None else 0
+    whole_files = line_breaks or unsplittable > 0
+    export = spark.read.csv(
+        path, header=True, enforceSchema=False, multiLine=whole_files, **_DIALECT
     )
+    if unsplittable > MAX_UNSPLIT_BYTES:
+        fields = F.from_csv("record", export.schema.toDDL(), _DIALECT)
+        try:
+            return read_records(spark, path).select(F.inline(F.array(fields)), SOURCE_FILE)
+        except IrregularCsv as reason:
+            logger.warning("%s is read with one task per file, since %s", path, reason)
+    return with_source_file(export)
+
 
+def _largest_file_with_line_breaks(spark: SparkSession, path: str) -> int:
+    """Its size in bytes, or 0 if no value holds a line break."""
+    broken_lines = spark.read.text(path).where(ends_inside_quotes(F.col("value")))
+    return broken_lines.agg(F.max("_metadata.file_size")).first()[0] or 0
 
-def pick_declared(export: DataFrame, extract: Extract) -> DataFrame:
-    """The declared columns, found by their exact upper-case names; an absent one is null."""
+
+def pick_declared(export: DataFrame, extract: Extract, *kept: str) -> DataFrame:
+    """The declared columns, found by their exact upper-case names, and then the `kept` ones.
+
+    An absent column is null, unless it is part of the key.
+    """
     present = set(export.columns)
     absent_keys = [name.upper() for name in extract.key if name.upper() not in present]
     if absent_keys:
         raise MissingKeyColumn(f"the {extract.name} export has no {', '.join(absent_keys)}")
-    return export.selectExpr(
-        *(
-            f"{name.upper() if name.upper() in present else 'string(NULL)'} AS {name}"
-            for name in extract.columns
-        )
-    )
+    declared = [
+        f"{name.upper() if name.upper() in present else 'string(NULL)'} AS {name}"
+        for name in extract.columns
+    ]
+    return export.selectExpr(*declared, *kept)
 
 
 def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write each table in the form of an ERP export. An existing export is never overwritten."""
 
     def write(name: str) -> None:
-        rows = tables[name]
-        rows.toDF(*map(str.upper, rows.columns)).write.csv(csv_path(folder, name), **_DIALECT)
+        export = tables[name].toDF(*map(str.upper, tables[name].columns))
+        export.write.csv(csv_path(folder, name), header=True, emptyValue="", **_DIALECT)
 
     for_each(spark, write, tables)

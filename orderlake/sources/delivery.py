@@ -7,8 +7,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources.csv_files import csv_path, pick_declared, read_csv
+from orderlake.sources.csv_files import csv_path, pick_declared, read_traced_csv
 from orderlake.sources.extracts import EXTRACTS, declared_schema
+from orderlake.sources.provenance import SOURCE_FILE, with_source_file
 
 # A micro-batch takes files up to this size, which bounds what one key can bring to a task.
 MAX_BATCH_BYTES = 16 << 30
@@ -32,13 +33,17 @@ class CsvDelivery:
         """The declared columns of a table."""
         return pick_declared(self._export(name), EXTRACTS[name])
 
+    def traced(self, name: str) -> DataFrame:
+        """The declared columns of a table, and each row's `_source_file`."""
+        return pick_declared(self._export(name), EXTRACTS[name], SOURCE_FILE)
+
     def whole(self, name: str) -> DataFrame:
         """Every column of a table, undeclared ones included, under lower-case names."""
-        export = self._export(name)
+        export = self._export(name).drop(SOURCE_FILE)
         return export.toDF(*map(str.lower, export.columns))
 
     def _export(self, name: str) -> DataFrame:
-        return read_csv(self.spark, csv_path(self.folder, name), self.line_breaks)
+        return read_traced_csv(self.spark, csv_path(self.folder, name), self.line_breaks)
 
 
 @dataclass(frozen=True)
@@ -52,6 +57,10 @@ class ParquetDelivery:
         """The declared columns of a table."""
         return self.spark.read.schema(declared_schema(name)).parquet(self._path(name))
 
+    def traced(self, name: str) -> DataFrame:
+        """The declared columns of a table, and each row's `_source_file`."""
+        return with_source_file(self[name])
+
     def whole(self, name: str) -> DataFrame:
         """Every column of a table, undeclared ones included."""
         return self.spark.read.parquet(self._path(name))
@@ -60,7 +69,8 @@ class ParquetDelivery:
         """The declared columns of a table as a stream that picks up files as they are added."""
         reader = self.spark.readStream.schema(declared_schema(name))
         # The file source takes a single file only through a glob pattern, hence the braces.
-        return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(self._path(f"{{{name}}}"))
+        files = self._path(f"{{{name}}}")
+        return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(files)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

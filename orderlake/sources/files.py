@@ -1,4 +1,4 @@
-"""Small marker files on any file system that Spark can write tables to. Nothing is ever deleted."""
+"""Small marker files on any file system that Spark can write tables to. Nothing is deleted."""
 
 from __future__ import annotations
 
@@ -12,14 +12,14 @@ class Folder:
     """A folder reached through the session's Hadoop configuration; names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(self.path).getFileSystem(configuration)
+        given = self._hadoop_path(path)
+        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._files.makeQualified(given).toString().rstrip("/")
 
     def contains(self, other: Folder) -> bool:
         """Whether the other folder is this one or lies inside it, however the two are spelled."""
-        return other._qualified().startswith(self._qualified())
+        return f"{other.path}/".startswith(f"{self.path}/")
 
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
@@ -68,8 +68,5 @@ class Folder:
         if not self._files.rename(self._locate(draft), self._locate(name)):
             raise OSError(f"could not publish {self.path}/{name}")
 
-    def _qualified(self) -> str:
-        return self._files.makeQualified(self._hadoop_path(self.path)).toString().rstrip("/") + "/"
-
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,23 +1,18 @@
-"""Named tables in a folder, written with Spark's own file writers.
+"""Named tables in a folder, written and read with Spark's own file formats.
 
-Every write goes to a new numbered folder of its table and counts only once a small marker file
-follows it:
+Spark's overwrite mode deletes a table before it writes the new one, and its append mode adds a
+repeated batch twice. So each write gets a folder of its own; see `orderlake.sources.writes`.
+Readers never see half a table, a failed write changes nothing, a job may read the table that it is
+replacing, and a batch that is sent again is known by its label.
 
-    gold/demand_rpt/_part=00000001-replace/               the whole table
-    gold/demand_rpt/_part=00000002-batch-2026-01-05/      a batch of changes to it
-
-So readers never see half a table, a failed write changes nothing, a job may read the table that
-it is replacing, and a batch that is sent again is known by its label. A table has one writer at a
-time. The store never deletes; `superseded` lists the folders that a retention job may empty.
+A table has one writer at a time. The store never deletes; `superseded` lists what may go.
 """
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,43 +23,40 @@ from orderlake.operators.merge import newer_than, replace_keys
 from orderlake.session import for_each
 from orderlake.sources.files import Folder
 from orderlake.sources.workspace import fresh_folder
-
-_PART, _REMOVED, _MARKER = "_part", "_removed", "_complete.json"
-# A write replaces the table, adds a batch, or folds the batches so far into a whole copy.
-_REPLACE, _BATCH, _FOLD = "replace", "batch", "fold"
-
-_TABLE_NAME = re.compile(r"[A-Za-z]\w*\.[A-Za-z]\w*")
-_BATCH_LABEL = re.compile(r"[\w.-]+")
+from orderlake.sources.writes import (
+    BATCH,
+    COMPACT,
+    REPLACE,
+    WRITE_COLUMN,
+    Layout,
+    TableWrites,
+    Write,
+    needed,
+    written_tables,
+)
+
+# Marks a row of a batch that only removes its key.
+_REMOVED = "_removed"
 
 
 class TableNotFound(LookupError):
     """No write of the table has been completed."""
 
 
-class _Part(NamedTuple):
-    number: str
-    kind: str
-    label: str = ""
-
-    @property
-    def name(self) -> str:
-        return "-".join(filter(None, self))
-
-
 class Store:
     """The tables under `root`, named like `silver.orders`.
 
-    An upsert writes only its own rows, and reading applies them. After `fold_after` upserts the
-    table is written whole again, which keeps reads cheap.
+    An upsert writes only its own rows, and reading applies them with a join. After `compact_after`
+    upserts the table is written whole again, which keeps that join small.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, file_format: str = "parquet", fold_after: int = 32
+        self, spark: SparkSession, root: str, file_format: str = "parquet", compact_after: int = 32
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.file_format = file_format
-        self.fold_after = fold_after
+        self.compact_after = compact_after
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -73,39 +65,39 @@ class Store:
 
     def tables(self) -> list[str]:
         """The names of all tables."""
-        markers = self.folder.find(f"*/*/{_PART}=*/{_MARKER}")
-        return sorted({".".join(marker.split("/")[:2]) for marker in markers})
+        return written_tables(self.folder)
+
+    def layer(self, layer: str) -> Layer:
+        """The tables of one layer, by their short names."""
+        return Layer(self, layer)
 
     def exists(self, table: str) -> bool:
         """Whether the table can be read."""
-        return bool(self._parts(table))
+        return bool(self._writes(table).completed())
 
     def edition(self, table: str) -> int:
         """A number that grows whenever the table is replaced, and only then."""
-        return next((int(part.number) for part in self._parts(table)), 0)
+        return next((write.number for write in self._writes(table).completed()), 0)
 
     def batches(self, table: str) -> set[str]:
         """The labels of the batches that the table has taken since it was last replaced."""
-        return {part.label for part in self._parts(table) if part.kind == _BATCH}
-
-    def layer(self, layer: str) -> Layer:
-        """The tables of one layer, by their short names."""
-        return Layer(self, layer)
+        return {write.label for write in self._writes(table).completed() if write.kind == BATCH}
 
     def read(self, table: str, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was before it took the batch labelled `before`."""
-        parts = self._parts(table)
-        labels = [part.label for part in parts]
-        parts = _live(parts[: labels.index(before)] if before in labels else parts)
-        rows, key = self._load(table, parts)
-        if key and len(parts) > 1:
-            is_base = F.col(_PART) == parts[0].name
-            rows = replace_keys(rows.where(is_base), rows.where(~is_base), key, _PART)
+        completed = self._completed(table)
+        writes = needed(list(takewhile(lambda write: write.label != before, completed)))
+        if not writes:
+            return self.read(table).limit(0)
+        rows, layout = self._load(table, writes)
+        if layout.key and len(writes) > 1:
+            is_base = F.col(WRITE_COLUMN) == writes[0].name
+            rows = replace_keys(rows.where(is_base), rows.where(~is_base), layout.key, WRITE_COLUMN)
         return _visible(rows)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the table's data and schema, creating it if needed. Returns the stored rows."""
-        return self._write(table, self._next_part(table, _REPLACE), rows, rows.schema)
+        return self._write(table, self._writes(table).following(REPLACE), rows, Layout(rows.schema))
 
     def append(
         self, table: str, rows: DataFrame, batch: str, partition_by: Sequence[str] = ()
@@ -114,7 +106,7 @@ class Store:
 
         All batches of a table must be partitioned alike. Returns the batch as stored.
         """
-        return self._add_batch(table, rows, batch, partition_by=partition_by)
+        return self._add_batch(table, rows, batch, Layout(rows.schema, partition_by=partition_by))
 
     def upsert(
         self,
@@ -131,91 +123,71 @@ class Store:
         those columns is ignored. The keys in `removed` lose their stored rows even if `rows`
         brings no others. Returns the rows that took effect.
         """
-        live = _live(self._parts(table))
-        if len(live) > self.fold_after:
-            folded, whole = self._next_part(table, _FOLD), self.read(table)
-            self._write(table, folded, whole, whole.schema, key)
-            live = [folded]
-        if live and sequence:
-            rows = newer_than(rows, self._load(table, live)[0], key, sequence)
+        stored = needed(self._writes(table).completed())
+        if len(stored) > self.compact_after:
+            self.compact(table)
+            stored = needed(self._completed(table))
+        if stored and sequence:
+            rows = newer_than(rows, self._load(table, stored)[0], key, sequence)
         if removed is not None:
             rows = stack([rows, removed.select(*key, F.lit(True).alias(_REMOVED))])
-        return self._add_batch(table, rows, batch, key)
+        return self._add_batch(table, rows, batch, Layout(rows.schema, key))
+
+    def compact(self, table: str) -> str:
+        """Bring the table into one folder of plain files, unless it is so, and return its path."""
+        writes, last = self._writes(table), self._completed(table)[-1]
+        if last.kind == BATCH:
+            whole = self.read(table)
+            layout = writes.layout(last)._replace(schema=whole.schema)
+            last = writes.following(COMPACT)
+            self._write(table, last, whole, layout)
+        return writes.path_of(last)
 
     def superseded(self, table: str) -> list[str]:
-        """The folders whose data files no new reader needs. Their markers name past batches."""
-        live = _live(self._parts(table))
-        older = [part for part in self._listed(table) if live and part < live[-1]]
-        return [self._path(table, part) for part in older if part not in live]
-
-    def _add_batch(
-        self,
-        table: str,
-        rows: DataFrame,
-        label: str,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> DataFrame:
-        if not _BATCH_LABEL.fullmatch(label):
-            raise ValueError(f"a batch label holds letters, digits, '.', '_' and '-': {label!r}")
-        parts, schema = self._parts(table), rows.schema
-        if taken := [part for part in parts if part.label == label]:
+        """The folders of older and failed writes, which no new reader of the table opens."""
+        writes, current = self._writes(table), needed(self._completed(table))
+        older = [write for write in writes.begun() if write < current[-1]]
+        return [writes.path_of(write) for write in older if write not in current]
+
+    def _writes(self, table: str) -> TableWrites:
+        return TableWrites(self.folder, table)
+
+    def _completed(self, table: str) -> list[Write]:
+        if completed := self._writes(table).completed():
+            return completed
+        raise TableNotFound(f"{table} is not in {self.folder.path}")
+
+    def _add_batch(self, table: str, rows: DataFrame, label: str, layout: Layout) -> DataFrame:
+        writes = self._writes(table)
+        write, completed = writes.following(BATCH, label), writes.completed()
+        if taken := [earlier for earlier in completed if earlier.label == label]:
             return _visible(self._load(table, taken)[0])
-        if parts:
-            stored_schema, stored_key = self._layout(table, parts[-1])
-            if parts[-1].kind != _REPLACE and stored_key != list(key):
-                raise ValueError(f"{table} takes batches by key {stored_key}, not {list(key)}")
-            schema = _widened(stored_schema, schema)
-        part = self._next_part(table, _BATCH, label)
-        return self._write(table, part, rows, schema, key, partition_by)
-
-    def _write(
-        self,
-        table: str,
-        part: _Part,
-        rows: DataFrame,
-        schema: StructType,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> DataFrame:
-        rows.write.format(self.file_format).partitionBy(*partition_by).save(self._path(table, part))
-        self._mark_complete(table, part, {"schema": schema.jsonValue(), "key": list(key)})
-        return _visible(self._scan(table, [part], schema))
-
-    def _mark_complete(self, table: str, part: _Part, layout: dict) -> None:
-        self.folder.publish(f"{_folder(table, part.name)}/{_MARKER}", json.dumps(layout))
-
-    def _layout(self, table: str, part: _Part) -> tuple[StructType, list[str]]:
-        layout = json.loads(self.folder.read(f"{_folder(table, part.name)}/{_MARKER}"))
-        return StructType.fromJson(layout["schema"]), layout["key"]
-
-    def _listed(self, table: str, holding: str = "") -> list[_Part]:
-        folders = (name.split("/")[2] for name in self.folder.find(_folder(table, "*") + holding))
-        return [_Part(*folder.removeprefix(f"{_PART}=").split("-", 2)) for folder in folders]
-
-    def _parts(self, table: str) -> list[_Part]:
-        """The completed writes since the table was last replaced."""
-        return _since_last(self._listed(table, f"/{_MARKER}"), _REPLACE)
-
-    def _next_part(self, table: str, kind: str, label: str = "") -> _Part:
-        number = max((int(part.number) for part in self._listed(table)), default=0) + 1
-        return _Part(f"{number:08d}", kind, label)
-
-    def _load(self, table: str, parts: Sequence[_Part]) -> tuple[DataFrame, list[str]]:
-        if not parts:
-            raise TableNotFound(f"{table} is not in {self.folder.path}")
-        schema, key = self._layout(table, parts[-1])
-        return self._scan(table, parts, schema), key
-
-    def _scan(self, table: str, parts: Sequence[_Part], schema: StructType) -> DataFrame:
-        paths = [self._path(table, part) for part in parts]
-        with_part = StructType(list(schema)).add(_PART, "string")
-        reader = self.spark.read.option("basePath", paths[0].rpartition("/")[0])
-        rows = reader.load(paths, self.file_format, with_part)
-        return rows.selectExpr(*map(quoted, with_part.names))
-
-    def _path(self, table: str, part: _Part) -> str:
-        return f"{self.folder.path}/{_folder(table, part.name)}"
+        if completed:
+            stored = writes.layout(completed[-1])
+            if completed[-1].kind != REPLACE and stored.key != list(layout.key):
+                raise ValueError(f"{table} takes batches by key {stored.key}, not {layout.key}")
+            layout = layout._replace(schema=_widened(stored.schema, layout.schema))
+        return self._write(table, write, rows, layout)
+
+    def _write(self, table: str, write: Write, rows: DataFrame, layout: Layout) -> DataFrame:
+        path = self._writes(table).path_of(write)
+        rows.write.format(self.file_format).partitionBy(*layout.partition_by).save(path)
+        self._mark_complete(table, write, layout)
+        return _visible(self._scan(table, [write], layout.schema))
+
+    def _mark_complete(self, table: str, write: Write, layout: Layout) -> None:
+        self._writes(table).complete(write, layout)
+
+    def _load(self, table: str, writes: Sequence[Write]) -> tuple[DataFrame, Layout]:
+        layout = self._writes(table).layout(writes[-1])
+        return self._scan(table, writes, layout.schema), layout
+
+    def _scan(self, table: str, writes: Sequence[Write], schema: StructType) -> DataFrame:
+        stored = self._writes(table)
+        with_write = StructType(list(schema)).add(WRITE_COLUMN, "string")
+        reader = self.spark.read.option("basePath", stored.path)
+        rows = reader.load(list(map(stored.path_of, writes)), self.file_format, with_write)
+        return rows.selectExpr(*map(quoted, with_write.names))
 
 
 @dataclass(frozen=True)
@@ -237,26 +209,10 @@ class Layer:
         )
 
 
-def _folder(table: str, part_name: str) -> str:
-    if not _TABLE_NAME.fullmatch(table):
-        raise ValueError(f"a table is named like 'silver.orders': {table!r}")
-    return f"{table.replace('.', '/')}/{_PART}={part_name}"
-
-
-def _since_last(parts: list[_Part], kind: str) -> list[_Part]:
-    starts = [index for index, part in enumerate(parts) if part.kind == kind]
-    return parts[max(starts, default=0) :]
-
-
-def _live(parts: list[_Part]) -> list[_Part]:
-    """The writes that a reader needs."""
-    return _since_last(parts, _FOLD)
-
-
 def _visible(rows: DataFrame) -> DataFrame:
     if _REMOVED in rows.columns:
         rows = rows.where(F.col(_REMOVED).isNull())
-    return rows.drop(_PART, _REMOVED)
+    return rows.drop(WRITE_COLUMN, _REMOVED)
 
 
 def _widened(stored: StructType, arriving: StructType) -> StructType:

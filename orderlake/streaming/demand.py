@@ -15,11 +15,11 @@ from orderlake.changes.report import StandingData
 from orderlake.functions.amounts import total
 from orderlake.functions.periods import month_start
 from orderlake.operators.frames import stack
-from orderlake.operators.joins import matching
+from orderlake.operators.joins import lookup, matching
 from orderlake.plans import gold, silver
 from orderlake.plans.fields import conform
 from orderlake.plans.masters import Masters
-from orderlake.plans.silver import ITEM
+from orderlake.plans.silver import ITEM, ORDER
 from orderlake.settings import Run
 from orderlake.sources.delivery import Tables
 from orderlake.sources.store import Store
@@ -52,9 +52,12 @@ def total_monthly_demand(vbep: DataFrame, standing: Tables, run: Run, sink: Sink
             .count()
         )
         amounts = (
-            arrived.join(per_item, ITEM)
+            lookup(arrived, per_item, ITEM, "inner")
             .groupBy(*SERIES_MONTH)
-            .agg(*(F.sum(F.col("count") * F.col(name)).alias(name) for name in ("line_count", "quantity")))
+            .agg(
+                F.sum(F.col("count") * F.col("line_count")).alias("line_count"),
+                F.sum(F.col("count") * F.col("quantity")).alias("quantity"),
+            )
         )
         add_to_totals(store, MONTHLY_DEMAND_TABLE, amounts, label, SERIES_MONTH)
 
@@ -64,15 +67,16 @@ def total_monthly_demand(vbep: DataFrame, standing: Tables, run: Run, sink: Sink
 def _demand_per_item(standing: Tables, run: Run) -> DataFrame:
     """Per item and series, the report rows and the quantity that one schedule line gives."""
     headers, items, _ = silver.order_pieces(gold.narrowed_to(standing, run.scope))
+    ordered = lookup(items, headers, ORDER, "inner")
     return (
-        gold.as_demand(items.join(headers, "order_number"), Masters.from_extracts(standing, run.day))
+        gold.as_demand(ordered, Masters.from_extracts(standing, run.day))
         .groupBy(*ITEM, "business_key")
         .agg(F.count("*").alias("line_count"), total("quantity_base_uom").alias("quantity"))
     )
 
 
 def track_corrections(changes: DataFrame, standing: Tables, run: Run, sink: Sink) -> StreamingQuery:
-    """Keep, per series and month, how far item changes have moved demand from the published report.
+    """Keep, per series and month, how far item changes have moved demand from the report.
 
     A change that overtakes an item's state withdraws that state's report rows and adds its own.
     Late and repeated changes overtake nothing, and a change that is undone cancels out.
@@ -88,7 +92,9 @@ def track_corrections(changes: DataFrame, standing: Tables, run: Run, sink: Sink
             -1: matching(items.current(before=label), applied, ITEM_KEY),
             +1: applied.where(~is_delete()),
         }
-        signed = stack(rows.select(*ITEM_COLUMNS, F.lit(sign).alias("sign")) for sign, rows in states.items())
+        signed = stack(
+            rows.select(*ITEM_COLUMNS, F.lit(sign).alias("sign")) for sign, rows in states.items()
+        )
         amounts = (
             gold.as_demand(fixed.order_lines(signed, "sign"), fixed.masters)
             .groupBy("business_key", month_start("delivery_date").alias("month_start"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -10,14 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.changes import header_files
 from orderlake.changes.items import ItemTable
+from orderlake.operators.frames import stack
+from orderlake.operators.joins import matching
 from orderlake.plans import silver
-from orderlake.plans.silver import ITEM
 from orderlake.settings import Run
 from orderlake.sources.delivery import Tables
 from orderlake.streaming.sink import Sink
 
 ORDER_LINES_TABLE = "live.order_lines"
-DEFAULT_ORDER_SPREAD = 4
+ORDER_PIECES_TABLE = "live.order_pieces"
+
+PIECES = ("header", "item", "line")
 
 
 def land_header_files(files: DataFrame, sink: Sink) -> StreamingQuery:
@@ -35,21 +39,40 @@ def upsert_items(changes: DataFrame, sink: Sink) -> StreamingQuery:
     return sink.start("item_changes", changes, ItemTable(sink.store).merge)
 
 
-def assemble_order_lines(
-    streams: Tables, sink: Sink, order_spread: int = DEFAULT_ORDER_SPREAD
-) -> StreamingQuery:
+def assemble_order_lines(streams: Tables, sink: Sink) -> StreamingQuery:
     """Append an order line as soon as its header, item and first schedule line have all come.
 
-    Only pieces that can become a line are kept as state. Spark cannot split a hot key in a join of
-    streams, so an order's items are salted over `order_spread` keys, with a copy of the header
-    under each. The spread is part of the stored state and must stay the same across restarts.
+    A piece may wait for any time, so all are kept. Spark's join of streams would hold them as
+    state, with all rows of a key in one task. Here they are kept in a table, and each micro-batch
+    is a batch join, in which Spark can split a very large order or a group of copies.
     """
-    headers, items, lines = silver.order_pieces(streams)
-    salts = F.explode(F.sequence(F.lit(0), F.lit(order_spread - 1)))
-    joined = (
-        items.dropna(subset=ITEM)
-        .join(lines.dropna(subset=ITEM), ITEM)
-        .withColumn("salt", F.pmod(F.hash("order_item"), F.lit(order_spread)))
-        .join(headers.dropna(subset="order_number").withColumn("salt", salts), ["order_number", "salt"])
+    typed = dict(zip(PIECES, silver.order_pieces(streams)))
+    columns = {piece: rows.columns for piece, rows in typed.items()}
+    pieces = stack(rows.withColumn("piece", F.lit(piece)) for piece, rows in typed.items())
+
+    def assemble(batch: DataFrame, label: str) -> None:
+        arrived = sink.store.append(ORDER_PIECES_TABLE, batch, label)
+        earlier = _of_same_orders(sink.store.read(ORDER_PIECES_TABLE, before=label), arrived)
+        sink.store.append(ORDER_LINES_TABLE, _completed_lines(earlier, arrived, columns), label)
+
+    return sink.start("order_lines", pieces.dropna(subset=silver.ORDER), assemble)
+
+
+def _of_same_orders(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Order numbers grow with time, so their range lets the scan skip the files of old orders."""
+    first, last = arrived.agg(F.min("order_number"), F.max("order_number")).first()
+    in_range = earlier.where(F.col("order_number").between(first, last))
+    return matching(in_range, arrived, silver.ORDER)
+
+
+def _completed_lines(
+    earlier: DataFrame, arrived: DataFrame, columns: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """The order lines of which at least one piece has just arrived."""
+    known = stack([earlier, arrived.withColumn("is_new", F.lit(True))])
+    sides = (
+        known.where(F.col("piece") == piece).selectExpr(*columns[piece], f"is_new AS new_{piece}")
+        for piece in PIECES
     )
-    return sink.start_stateful("order_lines", silver.as_order_lines(joined), ORDER_LINES_TABLE)
+    has_new_piece = F.coalesce(*(f"new_{piece}" for piece in PIECES))
+    return silver.as_order_lines(silver.join_pieces(*sides).where(has_new_piece))

@@ -11,33 +11,53 @@ from orderlake.operators.frames import fan_out
 from orderlake.plans.fields import fields
 from orderlake.quality.rules import status
 from orderlake.quality.suites import item_rules
-from orderlake.streaming.sink import Sink
+from orderlake.sources.store import Store
+from orderlake.streaming.sink import Sink, add_to_totals
 
 HOURLY_CHECKS_TABLE = "live.hourly_checks"
 
+HOUR_CHECK = ["window_start", "check_name"]
 
-def hourly_checks(changes: DataFrame) -> DataFrame:
-    """The item rules' results per hour of `changed_at`, counting a repeated change once.
 
-    Deletes carry no values to check. On a stream, the state is one id per change and one row of
-    counts per hour.
+def check_changes(changes: DataFrame, sink: Sink) -> StreamingQuery:
+    """Count each change once, under the hour in which it happened, however late it comes.
+
+    Deletes carry no values to check.
     """
-    rules = {f"fails_{index}": rule for index, rule in enumerate(item_rules())}
-    per_hour = (
+    rules = item_rules()
+    outcomes = (
         changes.where(~is_delete())
         .select("change_id", "changed_at", *fields("vbap"))
-        .select("change_id", "changed_at", *(rule.fails().alias(flag) for flag, rule in rules.items()))
-        .dropDuplicates(["change_id"])
-        .groupBy(F.window("changed_at", "1 hour"))
-        .agg(F.count("*").alias("change_count"), *(F.count_if(flag).alias(flag) for flag in rules))
-    )
-    results = fan_out({"check_name": rule.name, "fail_count": F.col(flag)} for flag, rule in rules.items())
-    return per_hour.select(F.col("window.start").alias("window_start"), "change_count", results).select(
-        "window_start", "check_name", "change_count", "fail_count", status()
+        .select("change_id", "changed_at", *(rule.fails().alias(rule.name) for rule in rules))
     )
 
+    def count(batch: DataFrame, label: str) -> None:
+        per_hour = batch.groupBy(F.window("changed_at", "1 hour")).agg(
+            F.count("*").alias("change_count"),
+            *(F.count_if(rule.name).alias(rule.name) for rule in rules),
+        )
+        per_check = per_hour.select(
+            F.col("window.start").alias("window_start"),
+            "change_count",
+            fan_out({"check_name": rule.name, "fail_count": F.col(rule.name)} for rule in rules),
+        )
+        add_to_totals(sink.store, HOURLY_CHECKS_TABLE, per_check, label, HOUR_CHECK)
 
-def check_changes(changes: DataFrame, sink: Sink) -> StreamingQuery:
-    """Store the hourly results, and revise an hour whenever a late change falls into it."""
-    key = ["window_start", "check_name"]
-    return sink.start_stateful("hourly_checks", hourly_checks(changes), HOURLY_CHECKS_TABLE, key)
+    return sink.start_stateful("hourly_checks", first_sightings(outcomes), count)
+
+
+def hourly_results(store: Store) -> DataFrame:
+    """Each hour's result for each item rule, as far as its changes have arrived."""
+    counts = store.read(HOURLY_CHECKS_TABLE)
+    return counts.select(*HOUR_CHECK, "change_count", "fail_count", status())
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """A stream's different rows, each in the micro-batch that first brings it, in update mode.
+
+    `dropDuplicates` would send all copies of a row to one task. An aggregate merges them before
+    the shuffle. On a stream, `current_timestamp` is fixed per micro-batch and so can name it.
+    """
+    batches = rows.withColumn("_batch", F.current_timestamp()).groupBy(*rows.columns)
+    only_in_this_batch = (F.min("_batch") == F.max("_batch")).alias("_is_new")
+    return batches.agg(only_in_this_batch).where("_is_new").drop("_is_new")

@@ -12,7 +12,7 @@ from orderlake.sources.store import Store
 from orderlake.streaming.demand import MONTHLY_DEMAND_TABLE, open_corrections
 from orderlake.streaming.jobs import STREAMS
 from orderlake.streaming.orders import ORDER_LINES_TABLE
-from orderlake.streaming.quality import HOURLY_CHECKS_TABLE
+from orderlake.streaming.quality import hourly_results
 from orderlake.streaming.sink import Sink
 
 
@@ -51,4 +51,4 @@ def stream_demand_corrections(
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item checks for every hour of the stream of changes."""
-    return _drained("hourly-checks", spark, data_dir).read(HOURLY_CHECKS_TABLE)
+    return hourly_results(_drained("hourly-checks", spark, data_dir))

@@ -16,6 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.operators.frames import others
 from orderlake.operators.joins import lookup
 from orderlake.sources.store import Store
+from orderlake.sources.workspace import checkpoint
+
+BatchWriter = Callable[[DataFrame, str], object]
 
 
 @dataclass(frozen=True)
@@ -30,11 +33,7 @@ class Sink:
     interval: str | None = None
 
     def start(
-        self,
-        name: str,
-        rows: DataFrame,
-        write: Callable[[DataFrame, str], object],
-        output_mode: str = "append",
+        self, name: str, rows: DataFrame, write: BatchWriter, output_mode: str = "append"
     ) -> StreamingQuery:
         """Call `write` with each micro-batch and its label. Progress is kept beside the tables."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -46,28 +45,22 @@ class Sink:
             .start()
         )
 
-    def start_stateful(
-        self, name: str, rows: DataFrame, table: str, key: Sequence[str] = ()
-    ) -> StreamingQuery:
-        """Append a stateful stream's rows to a table, or with a `key` upsert its updates."""
-
-        def write(batch: DataFrame, label: str) -> None:
-            if label in self.store.batches(table):
-                # Spark saves the state only as the rows are read, also when it repeats a batch.
-                batch.write.format("noop").mode("append").save()
-            elif key:
-                self.store.upsert(table, batch, label, key)
-            else:
-                self.store.append(table, batch, label)
+    def start_stateful(self, name: str, rows: DataFrame, write: BatchWriter) -> StreamingQuery:
+        """The same for the updates of an aggregated stream.
 
-        return self.start(name, rows, write, "update" if key else "append")
+        Spark saves the state only as a batch is read, and `write` skips a batch that the store
+        already has. So every batch is read into a checkpoint first.
+        """
+        return self.start(name, rows, lambda new, label: write(checkpoint(new), label), "update")
 
 
-def add_to_totals(store: Store, table: str, amounts: DataFrame, batch: str, key: Sequence[str]) -> None:
+def add_to_totals(
+    store: Store, table: str, amounts: DataFrame, batch: str, key: Sequence[str]
+) -> None:
     """Add a batch's amounts, one row per key, to the stored totals of those keys."""
     if store.exists(table):
         measures = others(amounts, *key)
         stored = store.read(table).select(*key, F.struct(*measures).alias("stored"))
-        sums = {name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0)) for name in measures}
+        sums = {name: F.col(name) + F.zeroifnull(F.col("stored")[name]) for name in measures}
         amounts = lookup(amounts, stored, key).withColumns(sums).drop("stored")
     store.upsert(table, amounts, batch, key)

@@ -8,7 +8,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.analytics.series import DEFAULT_HISTORY
 from orderlake.analytics.sql import MONTHLY_DEMAND_SERIES_SQL
 from orderlake.forecasting import model, queries
 from orderlake.forecasting.hierarchy import coherent_forecasts
@@ -16,7 +15,7 @@ from orderlake.forecasting.history import DemandHistory
 from orderlake.forecasting.new_series import forecast_new_series
 from orderlake.plans.queries import material_plant_attributes, unique_demand_lines
 from orderlake.plans.sql import SILVER_ORDERS_SQL
-from orderlake.settings import Scope
+from orderlake.settings import DEFAULT_RUN, Scope
 from orderlake.sources.delivery import ParquetDelivery
 from tests.compare import assert_same_rows, duck, rows_of
 from tests.deliveries import SCHEMAS, header, item, line, one_order, read_table
@@ -37,7 +36,7 @@ LEARNED = [
 @pytest.fixture(scope="module")
 def history(spark, medium_dir):
     mara = ParquetDelivery(spark, medium_dir)["mara"]
-    return DemandHistory.of(unique_demand_lines(spark, medium_dir), mara, DEFAULT_HISTORY)
+    return DemandHistory.of(unique_demand_lines(spark, medium_dir), mara, DEFAULT_RUN.history)
 
 
 @pytest.fixture(scope="module")

@@ -77,7 +77,7 @@ def test_series_need_no_python_cross_join_hash_or_text(spark, small_dir, plan_of
 
 def test_requests_filter_the_stored_report_at_its_scan(spark, small_dir, store, plan_of):
     store.replace(gold.REPORT_TABLE, gold.to_stored(demand_report(spark, small_dir), DEFAULT_RUN))
-    report = gold.from_stored(store.read(gold.REPORT_TABLE))
+    report = gold.published_report(store)
     plan = plan_of(ReportFilter(plant="P", business_key="K").apply(report))
     assert "EqualTo(plant,P)" in plan and "EqualTo(KEY,K)" in plan
 

@@ -13,7 +13,7 @@ from orderlake.serving.export import export_pages, read_pages
 from orderlake.serving.queries import report_json_export
 from orderlake.serving.reads import KeyNotFound, ReportFilter, key_history, read_page
 from orderlake.serving.sql import ROW_POSITION
-from orderlake.serving.statements import run_statement
+from orderlake.serving.statements import publish_views, run_statement
 from orderlake.settings import DEFAULT_RUN
 from orderlake.sources.store import Store
 from tests.compare import duck, rows_of
@@ -28,7 +28,7 @@ def published(spark, rough_dir):
 
 @pytest.fixture(scope="module")
 def report(published):
-    return gold.from_stored(published.read(gold.REPORT_TABLE))
+    return gold.published_report(published)
 
 
 @pytest.fixture(scope="module")
@@ -112,3 +112,17 @@ def test_statements_take_named_and_positional_values(published, positioned):
     expected = [(sum(row[5] >= day for row in positioned),)]
     assert rows_of(run_statement(published, count + ":day", {"day": day})) == expected
     assert rows_of(run_statement(published, count + "?", [day])) == expected
+
+
+def test_a_view_shows_a_table_as_it_was_last_published(spark, store):
+    def shown():
+        return rows_of(spark.newSession().sql("SELECT id FROM shop.numbers"))
+
+    numbers = spark.range(6)
+    store.replace("shop.numbers", numbers.where("id < 2"))
+    publish_views(store, store.tables())
+    added, removed = (numbers.where(f"id = {number}").select("id") for number in (5, 0))
+    store.upsert("shop.numbers", added, "change", ["id"], removed=removed)
+    assert shown() == [(0,), (1,)]
+    publish_views(store, store.tables())
+    assert shown() == [(1,), (5,)]

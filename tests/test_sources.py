@@ -1,14 +1,19 @@
+import csv
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.plans import bronze
+from orderlake.settings import DEFAULT_RUN
+from orderlake.sources import csv_files
 from orderlake.sources.csv_files import MissingKeyColumn, export_csv, read_csv
 from orderlake.sources.delivery import CsvDelivery
 from orderlake.sources.store import Store, TableNotFound
 from orderlake.sources.workspace import shared_folder
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.deliveries import AWKWARD_TEXTS
 
 TABLE = "layer.table"
@@ -65,6 +70,42 @@ def test_a_large_file_without_quoted_line_breaks_is_split(spark, tmp_path, confi
     assert rows.select(F.spark_partition_id()).distinct().count() > 5
 
 
+@pytest.fixture
+def very_large_files(monkeypatch, configure, many_partitions):
+    """Makes a file of a few kilobytes count as too large for one task."""
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 0)
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_with_quoted_line_breaks_is_split(spark, tmp_path, very_large_files, line_end):
+    texts = [*AWKWARD_TEXTS, "\n", '\n\n"a",\n""\n', "A,B\nA,B", "long\n" * 5_000, None]
+    records = [(one, other) for one in texts for other in texts]
+    with open(tmp_path / "large.csv", "w", encoding="utf-8-sig", newline="") as file:
+        ragged = [("short",), (), ("too", "long", "surplus")]
+        csv.writer(file, lineterminator=line_end).writerows([("A", "B"), *records, *ragged])
+    rows = read_csv(spark, str(tmp_path / "large.csv"))
+    assert rows.columns == ["A", "B"]
+    assert_same_rows(rows.collect(), [*records, ("short", None), ("too", "long")])
+    assert rows.select(F.spark_partition_id()).distinct().count() > 5
+
+
+@pytest.mark.parametrize("odd_values", [['12" pipe'], ['12" pipe', '3" hose']])
+def test_stray_quotes_merge_no_records(spark, tmp_path, very_large_files, caplog, odd_values):
+    strays = "".join(f"2,{value}\n" for value in odd_values)
+    (tmp_path / "large.csv").write_text(f'A,B\n1,"two\nlines"\n{strays}3,plain\n')
+    rows = read_csv(spark, str(tmp_path / "large.csv"))
+    assert [text for _, text in rows_of(rows)] == ["two\nlines", *odd_values, "plain"]
+    assert "one task per file" in caplog.text
+
+
+def test_split_records_land_with_the_name_of_their_file(spark, tmp_path, very_large_files):
+    (tmp_path / "MAKT.csv").write_text('MATNR,SPRAS,MAKTX\nM1,E,"two\nlines"\nM2,E,one\n')
+    landed = bronze.landed(CsvDelivery(spark, str(tmp_path)), "makt", DEFAULT_RUN)
+    source = f"file:{tmp_path}/MAKT.csv"
+    assert rows_of(landed, "maktx", "_source_file") == [("one", source), ("two\nlines", source)]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
 def test_replace_swaps_data_and_schema(spark, tmp_path, frame, file_format):
     store = Store(spark, str(tmp_path), file_format)
@@ -108,9 +149,9 @@ def test_a_batch_may_change_neither_a_type_nor_the_key(store, frame):
         store.upsert(TABLE, frame(), "second", ["key"])
 
 
-@pytest.mark.parametrize("fold_after", [1, 32])
-def test_upsert_replaces_and_removes_whole_keys(store, frame, fold_after):
-    store.fold_after = fold_after
+@pytest.mark.parametrize("compact_after", [1, 32])
+def test_upsert_replaces_and_removes_whole_keys(store, frame, compact_after):
+    store.compact_after = compact_after
     store.replace(TABLE, frame(("a", 0), ("a", 0), ("b", 0), ("c", 0), (None, 0)))
     edition = store.edition(TABLE)
     store.upsert(TABLE, frame(("a", 1), ("d", 1), ("d", 1)), "one", ["key"])
@@ -134,7 +175,35 @@ def test_replacing_forgets_batches_and_only_lists_the_old_folders(store, frame):
     store.append(TABLE, frame(("b", 2)), "one")
     (old,) = store.superseded(TABLE)
     assert rows_of(store.read(TABLE)) == [("b", 2)]
-    assert list(Path(old).glob("*.parquet"))
+    assert list(Path(old.removeprefix("file:")).glob("*.parquet"))
+
+
+def test_a_compacted_table_is_plain_files_and_needs_no_older_folder(spark, store, frame, tmp_path):
+    store.replace(TABLE, frame(("a", 0), ("b", 0)))
+    store.upsert(TABLE, frame(("a", 1)), "one", ["key"], removed=frame(("b", 0)))
+    path = store.compact(TABLE)
+    assert store.compact(TABLE) == path
+    assert rows_of(spark.read.parquet(path)) == [("a", 1)]
+
+    old = [Path(folder).name for folder in store.superseded(TABLE)]
+    shutil.copytree(tmp_path / "store", tmp_path / "lean", ignore=shutil.ignore_patterns(*old))
+    lean = Store(spark, str(tmp_path / "lean"))
+    lean.upsert(TABLE, frame(("c", 2)), "two", ["key"])
+    assert len(old) == 2 and lean.batches(TABLE) == {"one", "two"}
+    assert rows_of(lean.read(TABLE)) == [("a", 1), ("c", 2)]
+
+
+def test_compacting_keeps_the_partitions_that_later_batches_have(store, frame):
+    store.append(TABLE, frame(("007", 1)), "one", partition_by=["key"])
+    store.compact(TABLE)
+    store.append(TABLE, frame(("b", 2)), "two", partition_by=["key"])
+    assert rows_of(store.read(TABLE)) == [("007", 1), ("b", 2)]
+
+
+def test_a_table_was_empty_before_its_first_batch(store, frame):
+    store.append(TABLE, frame(("a", 1)), "one")
+    before = store.read(TABLE, before="one")
+    assert (before.columns, rows_of(before)) == (["key", "version"], [])
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

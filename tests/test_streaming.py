@@ -19,8 +19,8 @@ from tests.header_files import landed_by_hand, read_by_hand
 class StoppingStore(Store):
     """Fails right after its next completed write, before the stream can record the batch."""
 
-    def _mark_complete(self, table, part, layout):
-        super()._mark_complete(table, part, layout)
+    def _mark_complete(self, table, write, layout):
+        super()._mark_complete(table, write, layout)
         raise OSError("made-up stop")
 
 
@@ -83,14 +83,14 @@ def test_monthly_totals(feed, store, rough_dir):
 
 
 def test_corrections(feed, store, rough_dir):
-    store.fold_after = 1
+    store.compact_after = 1
     feed("corrections", "vbap_changes")
     assert_matches_sql(demand.open_corrections(store), sql.DEMAND_CORRECTIONS_SQL, rough_dir)
 
 
 def test_hourly_checks(feed, store, rough_dir):
     feed("hourly-checks", "vbap_changes")
-    assert_matches_sql(store.read(quality.HOURLY_CHECKS_TABLE), sql.HOURLY_CHECKS_SQL, rough_dir)
+    assert_matches_sql(quality.hourly_results(store), sql.HOURLY_CHECKS_SQL, rough_dir)
 
 
 def test_state_survives_a_repeated_batch_and_a_running_stream_revises_old_hours(spark, store, tmp_path):
@@ -109,5 +109,5 @@ def test_state_survives_a_repeated_batch_and_a_running_stream_revises_old_hours(
         running.processAllAvailable()
     finally:
         running.stop()
-    plants = store.read(quality.HOURLY_CHECKS_TABLE).where("check_name = 'not_null:plant'")
+    plants = quality.hourly_results(store).where("check_name = 'not_null:plant'")
     assert rows_of(plants, "change_count", "status") == [(1, "PASS"), (2, "WARN")]
