@@ -21,7 +21,7 @@ _QUANTILE_ACCURACY = 1_000
 
 
 def weekly_demand(lines: DataFrame, vbep: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Base units per series and week, with each schedule line of a reported item in its own week."""
+    """Base units per series and week, with each schedule line of an item in its own week."""
     scheduled = conform(vbep, "vbep", *LINE, "delivery_date", "scheduled_qty").dropna()
     items = lines.select(*ITEM, *RATIO_KEY, "base_uom", "business_key")
     due = lookup(first_per_key(scheduled, LINE), lookup(items, ratios, RATIO_KEY), ITEM, "inner")
@@ -70,7 +70,8 @@ def confirmations(vbap: DataFrame, vbep: DataFrame) -> DataFrame:
         .dropna()
         .where(F.col("scheduled_qty") > 0)
     )
-    plants = first_per_key(conform(silver.demand_items(vbap), "vbap", *ITEM, "plant").dropna(), ITEM)
+    placed = conform(silver.demand_items(vbap), "vbap", *ITEM, "plant").dropna()
+    plants = first_per_key(placed, ITEM)
     return (
         lookup(first_per_key(requested, LINE), plants, ITEM, "inner")
         .groupBy("plant", month_start("delivery_date").alias("month_start"))

@@ -38,9 +38,12 @@ FROM (
                AS last_3_months,
            sum(e.quantity) FILTER (datediff('month', e.month_start, s.month_start) < 12)::BIGINT
                AS last_12_months,
-           sum(e.quantity) FILTER (year(e.month_start) = year(s.month_start))::BIGINT AS year_to_date,
-           max(e.quantity) FILTER (datediff('month', e.month_start, s.month_start) = 12) AS year_before
-    FROM series s JOIN series e ON e.business_key = s.business_key AND e.month_start <= s.month_start
+           sum(e.quantity) FILTER (year(e.month_start) = year(s.month_start))::BIGINT
+               AS year_to_date,
+           max(e.quantity) FILTER (datediff('month', e.month_start, s.month_start) = 12)
+               AS year_before
+    FROM series s
+    JOIN series e ON e.business_key = s.business_key AND e.month_start <= s.month_start
     GROUP BY 1, 2, 3)
 """
 
@@ -128,7 +131,8 @@ _CONVERTED_SCHEDULE_LINES = with_base_quantity(
     SELECT business_key, s.delivery_date, scheduled_qty, sales_uom, base_uom, numerator, denominator
     FROM (SELECT order_number, order_item, delivery_date, scheduled_qty
           FROM ({TYPED_SCHEDULE_LINES_SQL})
-          WHERE schedule_line IS NOT NULL AND delivery_date IS NOT NULL AND scheduled_qty IS NOT NULL
+          WHERE schedule_line IS NOT NULL AND delivery_date IS NOT NULL
+            AND scheduled_qty IS NOT NULL
           QUALIFY row_number() OVER (PARTITION BY order_number, order_item, schedule_line
                                      ORDER BY delivery_date, scheduled_qty) = 1) s
     JOIN ({UNIQUE_DEMAND_LINES_SQL}) USING (order_number, order_item)

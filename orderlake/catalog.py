@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,6 @@ def named_queries() -> dict[str, Query]:
     return {
         name: function
         for module in modules
-        for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
+        for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
         if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
     }

@@ -42,12 +42,14 @@ def parse_contents(files: DataFrame) -> DataFrame:
     """Parse files held in a table: `file_id`, `file_name`, `received_at` and the whole `content`.
 
     Returns a row per record, with its file and the file's `status`. Every file also has one row
-    with `is_record` false, so that files without records are not lost from sight.
+    with `is_record` false, so that files without records are not lost from sight. The result is
+    checkpointed: it has several readers, and Spark would parse anew for each of their filters.
     """
     cut = files.select(*FILE, filled_lines("content").alias("lines"))
     located = _with_positions(cut, F.get("lines", 0))
     lines = located.select(*FILE, "positions", F.posexplode_outer("lines").alias("place", "line"))
-    return _pick_fields(lines, is_record=F.coalesce(F.col("place") > 0, F.lit(False)))
+    is_record = F.coalesce(F.col("place") > 0, F.lit(False))
+    return checkpoint(_pick_fields(lines.hint("rebalance"), is_record))
 
 
 def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +76,7 @@ def parse_folder(spark: SparkSession, folder: str) -> DataFrame:
         "file_name", "positions", F.col("header.place").alias("header_place")
     )
     paired = lookup(lines, headers, ["file_name"], "inner")
-    return _pick_fields(paired, is_record=F.col("place") != F.col("header_place"))
+    return checkpoint(_pick_fields(paired, is_record=F.col("place") != F.col("header_place")))
 
 
 def _with_positions(files: DataFrame, header: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.dedupe import latest_per_key
 from orderlake.operators.frames import blanks_to_null, stack
-from orderlake.operators.joins import not_matching
+from orderlake.operators.joins import lookup, measured, not_matching
 from orderlake.operators.ordering import scan_in_order
 from orderlake.plans.fields import fields
 from orderlake.session import together
@@ -72,7 +72,8 @@ class ItemTable:
             "changed_at": F.lit(None).cast("timestamp_ntz"),
             "change_id": F.lit(None).cast("bigint"),
         }
-        self.store.replace(self.name, blanks_to_null(vbap.select(*ITEM_COLUMNS)).withColumns(unchanged))
+        items = blanks_to_null(vbap.select(*ITEM_COLUMNS))
+        self.store.replace(self.name, items.withColumns(unchanged))
 
     def merge(self, changes: DataFrame, batch: str) -> DataFrame:
         """Merge a batch once, and return the changes that overtook what was stored."""
@@ -99,10 +100,21 @@ class ItemTable:
                 sent = F.col("exported_at")
                 self.merge(changes.where((sent >= start) & (sent < end)), batch)
 
-    def current(self, before: str | None = None) -> DataFrame:
-        """The items that exist now, or did before a batch, with the `change_id` that made each."""
-        stored = self.store.read(self.name, before)
-        return stored.where(~is_delete()).select(*ITEM_COLUMNS, "change_id")
+    def current(self) -> DataFrame:
+        """The items that exist now, with the `change_id` that made each."""
+        return self.store.read(self.name).where(~is_delete()).select(*ITEM_COLUMNS, "change_id")
+
+    def overtaken(self, applied: DataFrame, batch: str, vbap: DataFrame) -> DataFrame:
+        """What the items were before a batch's `applied` changes.
+
+        For an item that had never changed, that is its rows in the extract `vbap`.
+        """
+        touched = measured(applied.select(*ITEM_KEY))
+        stored, extracted = (
+            lookup(items, touched, ITEM_KEY, "left_semi")
+            for items in (self.store.read(self.name, before=batch), vbap)
+        )
+        return apply_changes(extracted, stored)
 
     def changed(self) -> DataFrame:
         """Every item that has ever changed, with its last change and main values."""

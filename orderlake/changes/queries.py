@@ -11,11 +11,12 @@ from orderlake.changes import header_files, items
 from orderlake.changes.items import ITEM_KEY, ItemTable
 from orderlake.changes.report import StandingData, diff_reports, update_report
 from orderlake.functions.keys import KEY_SEPARATOR
-from orderlake.operators.joins import matching
+from orderlake.operators.joins import lookup, measured
 from orderlake.plans import gold
 from orderlake.settings import DEFAULT_RUN, Run
 from orderlake.sources.delivery import ParquetDelivery
 from orderlake.sources.store import Store
+from orderlake.sources.workspace import checkpoint
 
 
 def header_files_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +69,7 @@ def report_run_diff(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     tables = ParquetDelivery(spark, data_dir)
     standing, changes = StandingData.from_extracts(tables, run), tables["vbap_changes"]
     item = F.concat_ws(KEY_SEPARATOR, *ITEM_KEY).alias("item")
-    before = matching(tables["vbap"].select("*", item), changes.select(item), ["item"])
-    old, new = (
-        gold.demand_report(standing.order_lines(vbap), standing.masters)
-        for vbap in (before, items.apply_changes(before, changes))
-    )
-    return diff_reports(old, new)
+    touched = measured(changes.select(item).distinct())
+    before = checkpoint(lookup(tables["vbap"].select("*", item), touched, ["item"], "left_semi"))
+    rows = checkpoint(standing.signed_rows(before, items.apply_changes(before, changes)))
+    return diff_reports(old=rows.where(F.col("sign") < 0), new=rows.where(F.col("sign") > 0))

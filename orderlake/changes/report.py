@@ -7,22 +7,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.changes.items import ItemTable, is_delete
-from orderlake.operators.joins import matching
+from orderlake.changes.items import ITEM_COLUMNS, ItemTable, is_delete
+from orderlake.operators.frames import stack
+from orderlake.operators.joins import lookup, matching, measured
 from orderlake.plans import gold, silver
 from orderlake.plans.fields import conform, fields
 from orderlake.plans.gold import REPORT_COLUMNS
 from orderlake.plans.lines import unique_lines
 from orderlake.plans.masters import Masters
-from orderlake.plans.silver import ITEM
+from orderlake.plans.silver import ITEM, ORDER
 from orderlake.settings import Run, Scope
 from orderlake.sources.delivery import Tables
 from orderlake.sources.store import Store
+from orderlake.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True)
 class StandingData:
-    """All that the report needs besides the items, with the masters computed once for all batches."""
+    """All that the report needs besides the items. Masters are computed once for all batches."""
 
     headers: DataFrame
     lines: DataFrame
@@ -41,15 +43,26 @@ class StandingData:
         headers, _, lines = silver.order_pieces(extracts)
         return cls(headers, lines, Masters.from_extracts(extracts, run.day).computed(), run.scope)
 
-    def order_lines(self, vbap: DataFrame, *carried: str) -> DataFrame:
-        """The order lines in scope for some raw items, keeping the items' `carried` columns.
+    def report_rows(self, vbap: DataFrame, *carried: str) -> DataFrame:
+        """The report rows of some raw items, keeping the items' `carried` columns.
 
-        Headers are cut down to the items' orders first. For a small batch both large tables are
-        then only scanned, not shuffled.
+        Headers and schedule lines are cut down to those of the items first. Where the items' keys
+        are few enough to broadcast, both large tables are then only scanned, not shuffled.
         """
         items = silver.demand_items(vbap).select(*carried, *fields("vbap"))
-        headers = matching(self.headers, items, ["order_number"])
-        return gold.in_scope(silver.join_pieces(headers, items, self.lines), self.scope)
+        keys = measured(items.select(*ITEM).distinct())
+        lines = lookup(self.lines, keys, ITEM, "left_semi")
+        headers = matching(self.headers, keys, ORDER)
+        orders = gold.in_scope(silver.join_pieces(headers, items, lines), self.scope)
+        return gold.demand_report(orders, self.masters, *carried)
+
+    def signed_rows(self, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+        """In one pass, the report rows of two sets of raw items, with a `sign` of -1 and +1."""
+        signed = stack(
+            items.select(*ITEM_COLUMNS, F.lit(sign).alias("sign"))
+            for sign, items in {-1: withdrawn, +1: added}.items()
+        )
+        return self.report_rows(checkpoint(signed), "sign")
 
 
 def update_report(
@@ -62,7 +75,7 @@ def update_report(
     # A refresh starts the report anew, so each of its editions has its own record of changes.
     seen = ItemTable(store, f"{gold.REPORT_TABLE}_changes_{store.edition(gold.REPORT_TABLE)}")
     applied = seen.merge(changes, batch)
-    rows = gold.demand_report(standing.order_lines(applied.where(~is_delete())), standing.masters)
+    rows = standing.report_rows(applied.where(~is_delete()))
     touched = conform(applied, "vbap", *ITEM)
     store.upsert(gold.REPORT_TABLE, gold.to_stored(rows, run), batch, ITEM, removed=touched)
 

@@ -65,7 +65,7 @@ def forecast_series(series: DataFrame, origin: int) -> DataFrame:
             "month",
             "expected",
             F.least(F.greatest(band, F.lit(0)), F.lit(_BANDS - 1)).alias("band"),
-            F.when(ratio > _MAX_RATIO, _MAX_RATIO).otherwise(F.round(ratio, _RATIO_PLACES)).alias("ratio"),
+            _limited(ratio).alias("ratio"),
         )
     )
     ahead = F.col("month") > origin
@@ -79,6 +79,10 @@ def forecast_series(series: DataFrame, origin: int) -> DataFrame:
     )
 
 
+def _limited(ratio: Column) -> Column:
+    return F.when(ratio > _MAX_RATIO, _MAX_RATIO).otherwise(F.round(ratio, _RATIO_PLACES))
+
+
 def _multipliers(cases: DataFrame, ahead: Column) -> tuple[list[float], list[float]]:
     """Per band, what the expected demand is multiplied by for the point and the upper forecast."""
     replayed = F.when(~ahead, F.col("ratio"))

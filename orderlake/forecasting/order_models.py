@@ -126,7 +126,7 @@ def _split(rows: DataFrame, mara: DataFrame, day: date) -> tuple[DataFrame, Data
 
 
 def _training_set(cells: DataFrame, codes: Sequence[str]) -> tuple[DataFrame, int]:
-    """The weighted combinations as features, in a fixed order, and the items that they stand for."""
+    """The weighted combinations as features, in a fixed order, and their number of items."""
     fixed = checkpoint(cells.sortWithinPartitions(*cells.columns))
     return _hashed(fixed, codes), fixed.agg(total("weight")).first()[0]
 

@@ -24,14 +24,17 @@ SEASON_PRIOR_LINES = 10
 
 def seasonal_factors(series: DataFrame, origin: int) -> DataFrame:
     """Per `pool`, twelve `seasons`: each calendar month's lines over an average month's."""
-    per_season = [F.sum(F.when(F.col("month") % YEAR == s, F.col("line_count"))) for s in range(YEAR)]
+    per_season = [
+        F.sum(F.when(F.col("month") % YEAR == s, F.col("line_count"))) for s in range(YEAR)
+    ]
     occurrences = [sum(month % YEAR == s for month in range(1, origin + 1)) for s in range(YEAR)]
     factors = [
         (F.coalesce(lines, F.lit(0)) + SEASON_PRIOR_LINES)
         / (F.sum("line_count") * (seen / origin) + SEASON_PRIOR_LINES)
         for lines, seen in zip(per_season, occurrences)
     ]
-    return series.select("pool", F.inline("past")).groupBy("pool").agg(F.array(*factors).alias("seasons"))
+    pools = series.select("pool", F.inline("past")).groupBy("pool")
+    return pools.agg(F.array(*factors).alias("seasons"))
 
 
 def season(month: Column) -> Column:
@@ -43,7 +46,7 @@ def expected_demand(series: DataFrame, origin: int, earlier_origins: int = 0) ->
     """For each row with `pool` and `past`, one row per `origin` and following `month`.
 
     `expected` is the mean demand of that month and `expected_lines` its mean number of lines.
-    Months before a series' first line count as empty, since most late starters are rare and not new.
+    Months before a series' first line count as empty, since most late starters are rare, not new.
     """
     origins = F.lit(list(range(max(origin - earlier_origins, 1), origin + 1)))
 
@@ -55,7 +58,8 @@ def expected_demand(series: DataFrame, origin: int, earlier_origins: int = 0) ->
         recent = _discounted("past", F.col("origin"), lambda past: (past["month"], past[measure]))
         return recent / F.col("exposure")
 
-    pools = seasonal_factors(series, origin).withColumn("origins", F.transform(origins, with_exposure))
+    exposures = F.transform(origins, with_exposure)
+    pools = seasonal_factors(series, origin).withColumn("origins", exposures)
     return (
         lookup(series, pools, ["pool"], nulls_match=True)
         .select("*", F.inline("origins"))

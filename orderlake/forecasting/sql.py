@@ -6,7 +6,8 @@ CROSTON_FORECAST_SQL = f"""
 WITH series AS ({MONTHLY_DEMAND_SERIES_SQL}),
 demands AS (
     SELECT business_key, quantity,
-           datediff('month', lag(month_start, 1, DATE '2022-12-01') OVER in_order, month_start) AS gap,
+           datediff('month', lag(month_start, 1, DATE '2022-12-01') OVER in_order, month_start)
+               AS gap,
            if(row_number() OVER in_order = 1, 1, 0.1)
                * pow(0.9, count(*) OVER (PARTITION BY business_key) - row_number() OVER in_order)
                AS weight

@@ -12,8 +12,8 @@ from orderlake.jobs.progress import Progress
 from orderlake.jobs.refresh import STAGES, Stage
 from orderlake.operators.frames import constant_rows, row_counts, stack
 from orderlake.plans.gold import REPORT_TABLE
-from orderlake.quality.extract_audits import column_profile
 from orderlake.quality.log import LOG_TABLE, tallies
+from orderlake.quality.profile import column_profile
 from orderlake.settings import Run
 from orderlake.sources.extracts import EXTRACTS
 from orderlake.sources.store import Store
@@ -58,8 +58,7 @@ def landed_columns(store: Store) -> DataFrame:
         f"bronze.{name}": store.layer("bronze")[name].select(*extract.columns)
         for name, extract in EXTRACTS.items()
     }
-    measures = ["row_count", "null_count", "total_length"]
-    return column_profile(landed).select("table_name", "column_name", *measures)
+    return column_profile(landed, ["row_count", "null_count", "total_length"])
 
 
 def published_scope(store: Store) -> DataFrame:

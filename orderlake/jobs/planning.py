@@ -19,7 +19,7 @@ LINES_TABLE = "gold.demand_lines"
 
 
 def publish_planning_tables(store: Store, run: Run) -> None:
-    """Store the report's unique lines, their monthly series, and the views and forecasts of both."""
+    """Store the report's unique lines, their monthly series, and the views and forecasts."""
     with exclusive(store.folder, f"planning {run.run_id}"):
         lines = store.replace(LINES_TABLE, unique_lines(gold.published_report(store)))
         monthly = store.replace(series.SERIES_TABLE, series.monthly_series(lines, run.history))

@@ -23,6 +23,7 @@ def silver_refresh(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -
 def gold_demand_report(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Run the gold stage on the stored conformed tables, and read the report that it published."""
     store = Store.scratch(spark)
-    store.layer("silver").replace(silver.conformed_tables(ParquetDelivery(spark, data_dir), run.day))
+    conformed = silver.conformed_tables(ParquetDelivery(spark, data_dir), run.day)
+    store.layer("silver").replace(conformed)
     stages.publish_report(store, run)
     return gold.published_report(store)

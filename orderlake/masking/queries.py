@@ -60,7 +60,8 @@ def unmapped_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifiers in use that the masters do not define, which masking would leak or lose."""
     delivery = ParquetDelivery(spark, data_dir)
     tables = {name: delivery.whole(name) for name in BORROWING_COLUMNS}
-    return dictionary.unmapped_values(tables, BORROWING_COLUMNS, master_identifiers(spark, data_dir))
+    known = master_identifiers(spark, data_dir)
+    return dictionary.unmapped_values(tables, BORROWING_COLUMNS, known)
 
 
 def masked_order_export(spark: SparkSession, data_dir: str) -> DataFrame:

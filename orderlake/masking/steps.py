@@ -25,7 +25,8 @@ def order_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenized_plant_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The materials at plants with tokens for their identifiers, and nothing else changed."""
     marc = ParquetDelivery(spark, data_dir)["marc"]
-    return policy.replace_by_tokens(marc, pseudonym_dictionary(spark, data_dir), MASTER_POLICY.tokens)
+    tokens = pseudonym_dictionary(spark, data_dir)
+    return policy.replace_by_tokens(marc, tokens, MASTER_POLICY.tokens)
 
 
 def hashed_planners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def generic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shifted_order_dates(spark: SparkSession, data_dir: str, days: int = 364) -> DataFrame:
     """Each order's date moved by whole weeks, which hides the period and keeps the weekday."""
     shifted = format_compact_date(F.date_add(parse_compact_date(F.col("erdat")), days))
-    return ParquetDelivery(spark, data_dir)["vbak"].select("vbeln", "erdat", shifted.alias("shifted"))
+    headers = ParquetDelivery(spark, data_dir)["vbak"]
+    return headers.select("vbeln", "erdat", shifted.alias("shifted"))
 
 
 def _invented(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

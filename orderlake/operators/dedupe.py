@@ -1,14 +1,14 @@
 """One whole row per key, chosen by a rule and not by the order of the input.
 
-The choice is an aggregate. Each task reduces its own rows first, so a key that fills a third of
-the table sends one row per task through the shuffle.
+Each task reduces its own rows first, so a key that fills a third of the table sends one row per
+task through the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.frames import others, quoted
@@ -41,6 +41,17 @@ def first_per_key(
     return _unpack(winners, rows.columns + ([count_as] if count_as else []))
 
 
+def first_by(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Keep each key's first row, for rows whose other columns follow from `key` and `order_by`.
+
+    Those columns are not compared, so Spark leaves the unused ones out of the shuffle. It applies
+    a limit on the row number in every task before the shuffle, which makes hot keys harmless.
+    """
+    in_order = Window.partitionBy(*key).orderBy(*map(F.asc_nulls_last, order_by))
+    ranked = rows.withColumn("_rank", F.row_number().over(in_order))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
 def sole_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is complete and occurs only once."""
     counted = first_per_key(rows.dropna(subset=list(key)), key, count_as="_copies")

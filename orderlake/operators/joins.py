@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.frames import others, quoted, stack
 from orderlake.sources.workspace import checkpoint
 
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 128 << 20
 # What a field takes in a Spark row besides its text: its slot, padding, or a wide decimal.
 _FIELD_BYTES = 16
 
@@ -66,7 +66,8 @@ def left_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame
     that it lacks turns the join into an inner one, which can be split on both sides.
     """
     lacking = not_matching(rows.select(*on).distinct(), table, on)
-    return lookup(rows, stack([table.dropna(subset=list(on)), lacking]), on, "inner", nulls_match=True)
+    completed = stack([table.dropna(subset=list(on)), lacking])
+    return lookup(rows, completed, on, "inner", nulls_match=True)
 
 
 def measured(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -76,7 +77,8 @@ def measured(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFram
     a lookup before it learns that the other one is tiny.
     """
     computed = checkpoint(table)
-    texts = [f"ifnull(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
+    text_columns = [quoted(name) for name, kind in table.dtypes if kind == "string"]
+    texts = [f"ifnull(octet_length({name}), 0)" for name in text_columns]
     row_bytes = F.expr(" + ".join([f"{_FIELD_BYTES * len(table.columns)}L", *texts]))
     size = computed.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(computed) if size <= max_bytes else computed

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2^14 registers take 8 KB and give a standard error of 0.8%.
-_REGISTER_BITS = 14
+REGISTER_BITS = 14
 
 
 def distinct_sketch(column: Column | str) -> Column:
     """An aggregate that sketches the different non-null values; `hll_union_agg` merges sketches."""
-    return F.hll_sketch_agg(column, _REGISTER_BITS)
+    return F.hll_sketch_agg(column, REGISTER_BITS)
 
 
-def distinct_estimate(sketch: Column) -> Column:
+def distinct_estimate(sketch: Column | str) -> Column:
     """The number of different values in a sketch, the same for any order of the rows.
 
     A sketch that was never merged estimates from its order of insertion. Merging it with itself

@@ -67,7 +67,7 @@ def with_attributes(orders: DataFrame, attributes: DataFrame) -> DataFrame:
 
 
 def with_masters(orders: DataFrame, masters: Masters) -> DataFrame:
-    """Both lookups. The wide attributes come last, so they never pass through a shuffle of lines."""
+    """Both lookups. The wide attributes come last, so they are never shuffled with the lines."""
     return with_attributes(with_ratio(orders, masters.ratios), masters.attributes)
 
 
@@ -82,10 +82,10 @@ def as_demand(orders: DataFrame, masters: Masters) -> DataFrame:
     )
 
 
-def demand_report(orders: DataFrame, masters: Masters) -> DataFrame:
-    """The report rows for order lines that are in scope. Repeated lines stay."""
+def demand_report(orders: DataFrame, masters: Masters, *carried: str) -> DataFrame:
+    """The report rows for order lines in scope, with their `carried` columns. Repeats stay."""
     identified = as_demand(orders, masters).withColumn("sk_demand", surrogate_key(*LINE))
-    return identified.select(*REPORT_COLUMNS)
+    return identified.select(*REPORT_COLUMNS, *carried)
 
 
 def report_from_silver(conformed: Tables, scope: Scope) -> DataFrame:

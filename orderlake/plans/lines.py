@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.keys import KEY_SEPARATOR, surrogate_key
-from orderlake.operators.dedupe import first_of, first_per_key
-from orderlake.operators.frames import others
+from orderlake.operators.dedupe import first_by, first_of, first_per_key
 from orderlake.operators.joins import lookup
 from orderlake.plans import gold, silver
 from orderlake.plans.gold import REPORT_COLUMNS
 from orderlake.plans.masters import Masters
-from orderlake.plans.silver import ITEM, LINE, PAIR
+from orderlake.plans.silver import ITEM, LINE, ORDER, PAIR
 from orderlake.settings import Run
 from orderlake.sources.delivery import Tables
 
-# The report columns that come from the item and from the header, in the report's order.
+# The report columns that come from the item and from the header, in the report's order. Those from
+# the masters follow material and plant, so they never decide which row is first.
 _FROM_ITEM = [*PAIR, "item_category", "sales_uom", "quantity_base_uom", "order_qty"]
 _FROM_HEADER = ["order_type", "sales_org", "distribution_channel", "customer_number"]
 
@@ -42,37 +42,25 @@ def unique_lines_from_extracts(tables: Tables, run: Run) -> DataFrame:
         first_of(_FROM_HEADER).alias("header"), F.count("*").alias("headers")
     )
     first_lines = (
-        lines.dropna(subset="delivery_date")
-        .groupBy(*ITEM)
-        .agg(F.min("delivery_date").alias("delivery_date"), F.count("*").alias("lines"))
+        lines.groupBy(*ITEM)
+        .agg(F.min("delivery_date").alias("delivery_date"), F.count("delivery_date").alias("lines"))
+        .where(F.col("lines") > 0)
         .withColumn("schedule_line", F.lit(silver.FIRST_SCHEDULE_LINE))
     )
-    dated = _first_items(items, Masters.from_extracts(tables, run.day)).join(first_lines, ITEM)
+    demand = gold.as_demand(items, Masters.from_extracts(tables, run.day))
+    # Spark drops this count and its join from a query that does not use `copies`.
+    item_counts = demand.groupBy(*ITEM).agg(F.count("*").alias("items"))
+    first_items = first_by(demand, ITEM, _FROM_ITEM).join(item_counts, ITEM, "left")
+
     copies = F.col("headers") * F.col("items") * F.col("lines")
     unique = (
-        lookup(dated, first_headers, ["order_number"], "inner")
-        .select("*", "item.*", "header.*", surrogate_key(*LINE).alias("sk_demand"))
+        lookup(first_items.join(first_lines, ITEM), first_headers, ORDER, "inner")
+        .select("*", "header.*", surrogate_key(*LINE).alias("sk_demand"))
         .select(*REPORT_COLUMNS, copies.alias("copies"))
     )
     return _merge_namesakes(unique) if _keys_can_collide(tables["vbap"]) else unique
 
 
-def _first_items(items: DataFrame, masters: Masters) -> DataFrame:
-    # The master's values follow material and plant. As aggregates of their own, those that a
-    # query does not use stay out of the shuffle.
-    looked_up = [*others(masters.attributes, *PAIR), "business_key"]
-    pair = F.struct(*PAIR)
-    return (
-        gold.as_demand(items, masters)
-        .groupBy(*ITEM)
-        .agg(
-            first_of(_FROM_ITEM).alias("item"),
-            F.count("*").alias("items"),
-            *(F.min_by(name, pair).alias(name) for name in looked_up),
-        )
-    )
-
-
 def _keys_can_collide(vbap: DataFrame) -> bool:
     """Order `a|b` item `c` has the surrogate key of order `a` item `b|c`; it takes such an item."""
     return vbap.where(F.col("posnr").contains(KEY_SEPARATOR)).count() > 0

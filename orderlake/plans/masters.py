@@ -66,9 +66,12 @@ def with_organisation(rows: DataFrame, profit_centers: DataFrame) -> DataFrame:
     return lookup(rows, organisation, ["profit_center"])
 
 
-def plant_attributes(pairs: DataFrame, valuation: DataFrame, profit_centers: DataFrame) -> DataFrame:
+def plant_attributes(
+    pairs: DataFrame, valuation: DataFrame, profit_centers: DataFrame
+) -> DataFrame:
     """Unique materials with price and organisation. A failed lookup leaves nulls."""
-    return with_organisation(with_price(pairs, valuation), profit_centers).select(*ATTRIBUTE_COLUMNS)
+    priced = with_price(pairs, valuation)
+    return with_organisation(priced, profit_centers).select(*ATTRIBUTE_COLUMNS)
 
 
 @dataclass(frozen=True)

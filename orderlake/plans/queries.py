@@ -36,7 +36,9 @@ def silver_profit_centers(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     return silver.profit_centers(ParquetDelivery(spark, data_dir), run.day)
 
 
-def material_plant_attributes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def material_plant_attributes(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """All that the report looks up for a material and plant, in one row."""
     return masters.attributes_from_extracts(ParquetDelivery(spark, data_dir), run.day)
 

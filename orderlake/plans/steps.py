@@ -46,13 +46,15 @@ def typed_schedule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery date text, how often it occurs, and the day that it is read as."""
-    texts = ParquetDelivery(spark, data_dir)["vbep"].groupBy("edatu").agg(F.count("*").alias("row_count"))
+    lines = ParquetDelivery(spark, data_dir)["vbep"]
+    texts = lines.groupBy("edatu").agg(F.count("*").alias("row_count"))
     return texts.select("*", *fields("vbep", "delivery_date"))
 
 
 def quantity_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order quantity text, how often it occurs, and the number that it is read as."""
-    texts = ParquetDelivery(spark, data_dir)["vbap"].groupBy("kwmeng").agg(F.count("*").alias("row_count"))
+    items = ParquetDelivery(spark, data_dir)["vbap"]
+    texts = items.groupBy("kwmeng").agg(F.count("*").alias("row_count"))
     return texts.select("*", *fields("vbap", "order_qty"))
 
 
@@ -71,7 +73,9 @@ def items_in_demand_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.without_categories(ParquetDelivery(spark, data_dir)["vbap"])
 
 
-def material_texts(spark: SparkSession, data_dir: str, language: str = silver.TEXT_LANGUAGE) -> DataFrame:
+def material_texts(
+    spark: SparkSession, data_dir: str, language: str = silver.TEXT_LANGUAGE
+) -> DataFrame:
     """The raw material texts in one language."""
     return silver.in_language(ParquetDelivery(spark, data_dir)["makt"], language)
 
@@ -129,7 +133,9 @@ def lines_with_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return masters.with_price(lines, silver.valuation(ParquetDelivery(spark, data_dir)))
 
 
-def lines_with_organisation(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def lines_with_organisation(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Each order line with the master's profit center and that center's segment and department."""
     lines = lines_with_material(spark, data_dir).select(*ITEM, "profit_center")
     centers = silver.profit_centers(ParquetDelivery(spark, data_dir), run.day)
@@ -163,7 +169,8 @@ def series_names(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
 
 def line_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surrogate key of every schedule line, to trace a report row back to its source."""
-    return typed_schedule_lines(spark, data_dir).select(*LINE, surrogate_key(*LINE).alias("sk_demand"))
+    lines = typed_schedule_lines(spark, data_dir)
+    return lines.select(*LINE, surrogate_key(*LINE).alias("sk_demand"))
 
 
 def item_values(spark: SparkSession, data_dir: str) -> DataFrame:

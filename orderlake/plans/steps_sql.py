@@ -115,6 +115,7 @@ FROM ({TYPED_SCHEDULE_LINES_SQL})
 
 ITEM_VALUES_SQL = f"""
 SELECT order_number, order_item, net_value,
-       if(abs(exact) % 0.02 = 0.005, trunc(exact, 2), round(exact, 2))::DECIMAL(38, 2) AS computed_value
+       if(abs(exact) % 0.02 = 0.005, trunc(exact, 2), round(exact, 2))::DECIMAL(38, 2)
+           AS computed_value
 FROM (SELECT *, net_price::DECIMAL(20, 2) * order_qty AS exact FROM ({TYPED_ITEMS_SQL}))
 """

@@ -5,7 +5,6 @@ Each one aggregates a table before it meets another, so a hot key costs one row
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,10 +12,11 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.amounts import total
 from orderlake.functions.parsing import is_blank
-from orderlake.operators.frames import blanks_to_null, constant_rows, fan_out, quoted, stack
-from orderlake.operators.sketches import distinct_estimate, distinct_sketch
+from orderlake.operators.frames import blanks_to_null, constant_rows, fan_out, stack
+from orderlake.operators.joins import lookup, measured
 from orderlake.plans.fields import FIELDS, Text, conform
 from orderlake.plans.silver import active_items
+from orderlake.session import for_each
 from orderlake.sources.delivery import Tables
 from orderlake.sources.extracts import EXTRACTS, Extract
 
@@ -43,23 +43,23 @@ LINKS = (
 
 def repeated_keys(tables: Tables) -> DataFrame:
     """The keys with several rows. One variant means plain copies; more mean a conflict."""
-    found = stack(_repeated_keys(tables[name], extract) for name, extract in EXTRACTS.items())
+    spark = tables["vbak"].sparkSession
+    per_table = for_each(spark, lambda name: _repeated_keys(tables[name], EXTRACTS[name]), EXTRACTS)
+    found = stack(per_table.values())
     key_parts = sorted(name for name in found.columns if name.startswith("key_"))
     return found.select("table_name", *key_parts, "row_count", "variants")
 
 
-def _repeated_keys(rows: DataFrame, extract: Extract) -> DataFrame:
-    # A digest stands for the row, which keeps its free text out of the shuffle.
-    content = F.unhex(F.sha2(F.to_json(F.array(*extract.columns)), 256))
-    key = [f"key_{place}" for place in range(1, len(extract.key) + 1)]
+def _repeated_keys(delivered: DataFrame, extract: Extract) -> DataFrame:
+    """The keys are counted on their own first, so that only repeated rows are shuffled whole."""
+    rows, key = blanks_to_null(delivered.select(*extract.columns)), extract.key
+    repeated = rows.groupBy(*key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
     return (
-        blanks_to_null(rows)
-        .select(*extract.key, content)
-        .toDF(*key, "content")
-        .groupBy(*key)
-        .agg(F.count("*").alias("row_count"), F.count_distinct("content").alias("variants"))
-        .where(F.col("row_count") > 1)
-        .withColumn("table_name", F.lit(extract.name))
+        lookup(rows, measured(repeated), key, "inner", nulls_match=True)
+        .distinct()
+        .groupBy(*key, "row_count")
+        .agg(F.lit(extract.name).alias("table_name"), F.count("*").alias("variants"))
+        .withColumnsRenamed({name: f"key_{place}" for place, name in enumerate(key, 1)})
     )
 
 
@@ -92,9 +92,14 @@ def unreadable_values(tables: Tables) -> DataFrame:
     counted = cells.groupBy("table_name", "column_name", "readable", lost).count()
     every_column = constant_rows(
         cells.sparkSession,
-        [{"table_name": table, "column_name": field.source} for table in typed for field in typed[table]],
+        [
+            {"table_name": table, "column_name": field.source}
+            for table, columns in typed.items()
+            for field in columns
+        ],
     )
     rows, is_lost = F.col("count"), F.col("lost").isNotNull()
+    commonest_first = F.when(is_lost, F.struct(-rows, "lost"))
     return (
         stack([counted, every_column])
         .groupBy("table_name", "column_name")
@@ -102,7 +107,7 @@ def unreadable_values(tables: Tables) -> DataFrame:
             total(F.when(~F.col("readable") & ~is_lost, rows)).alias("missing_count"),
             total(F.when(F.col("readable"), rows)).alias("readable_count"),
             total(F.when(is_lost, rows)).alias("unreadable_count"),
-            F.min_by("lost", F.when(is_lost, F.struct(-rows, "lost"))).alias("commonest_unreadable"),
+            F.min_by("lost", commonest_first).alias("commonest_unreadable"),
         )
     )
 
@@ -145,34 +150,3 @@ def unbalanced_orders(tables: Tables) -> DataFrame:
     )
     difference = (F.col("header_value") - F.col("item_value")).cast("decimal(38,2)")
     return per_order.withColumn("difference", difference).where(F.col("difference") != 0)
-
-
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per text column: rows, nulls, lengths in code points and an estimate of distinct values.
-
-    Each table is read once. Select only the measures you need, and Spark computes only those.
-    """
-    place = ["table_name", "column_name"]
-    cells = stack(
-        blanks_to_null(rows)
-        .unpivot([], list(map(quoted, rows.columns)), "column_name", "text")
-        .withColumns({"table_name": F.lit(name), "is_cell": F.lit(True)})
-        for name, rows in tables.items()
-    )
-    every_column = constant_rows(
-        cells.sparkSession,
-        [dict(zip(place, (name, column))) for name in tables for column in tables[name].columns],
-    )
-    length = F.length("text")
-    return (
-        stack([cells, every_column])
-        .groupBy(*place)
-        .agg(
-            F.count("is_cell").alias("row_count"),
-            (F.count("is_cell") - F.count("text")).alias("null_count"),
-            F.min(length).alias("min_length"),
-            F.max(length).alias("max_length"),
-            total(length).alias("total_length"),
-            distinct_estimate(distinct_sketch("text")).alias("distinct_estimate"),
-        )
-    )

@@ -12,7 +12,9 @@ from orderlake.plans import gold, masters, silver
 from orderlake.plans.silver import ITEM, PAIR
 from orderlake.quality import extract_audits, report_audits, suites
 from orderlake.quality.log import log_results, summarize_log
+from orderlake.quality.profile import column_profile
 from orderlake.quality.rules import Rule, evaluate, failing_rows
+from orderlake.session import for_each
 from orderlake.settings import DEFAULT_RUN, Run
 from orderlake.sources.delivery import ParquetDelivery
 from orderlake.sources.extracts import EXTRACTS
@@ -54,14 +56,16 @@ def custom_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_log_history(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """A day in the quality log: the second of three runs adds a column, the third has no results."""
+    """A day in the quality log: the second of three runs adds a column, the third logs nothing."""
     store = Store.scratch(spark)
     morning, noon, evening = (Run(run.started_at + timedelta(hours=hours)) for hours in (0, 6, 12))
     results = {
         "silver": silver_quality_checks(spark, data_dir, run),
         "gold": gold_quality_checks(spark, data_dir, run),
     }
-    by_layer = checkpoint(stack(results[layer].withColumn("layer", F.lit(layer)) for layer in results))
+    by_layer = checkpoint(
+        stack(checks.withColumn("layer", F.lit(layer)) for layer, checks in results.items())
+    )
     log_results(store, morning, "checks", by_layer.where(F.col("layer") == "silver").drop("layer"))
     log_results(store, noon, "checks", by_layer)
     log_results(store, evening, "checks", by_layer.limit(0))
@@ -98,9 +102,9 @@ def header_value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, lengths and distinct values of every delivered column, undeclared ones included."""
-    delivery = ParquetDelivery(spark, data_dir)
-    tables = {name: delivery.whole(name) for name in EXTRACTS}
-    return extract_audits.column_profile(tables).drop("total_length")
+    tables = for_each(spark, ParquetDelivery(spark, data_dir).whole, EXTRACTS)
+    measures = ["row_count", "null_count", "min_length", "max_length", "distinct_estimate"]
+    return column_profile(tables, measures)
 
 
 def report_loss_funnel(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -113,7 +113,8 @@ FROM (
 """
 
 TALLIES = """
-    count(*) FILTER (status = 'PASS') AS pass_count, count(*) FILTER (status = 'WARN') AS warn_count,
+    count(*) FILTER (status = 'PASS') AS pass_count,
+    count(*) FILTER (status = 'WARN') AS warn_count,
     coalesce(sum(fail_count), 0)::BIGINT AS fail_total
 """
 
@@ -149,7 +150,11 @@ REPEATED_KEY_REPORT_SQL = union(
 
 _TYPED_COLUMNS = {
     "vbak": {"erdat": day("erdat"), "netwr": number("netwr", 2)},
-    "vbap": {"kwmeng": number("kwmeng", 3), "netpr": number("netpr", 2), "netwr": number("netwr", 2)},
+    "vbap": {
+        "kwmeng": number("kwmeng", 3),
+        "netpr": number("netpr", 2),
+        "netwr": number("netwr", 2),
+    },
     "vbep": {"edatu": day("edatu"), "bmeng": number("bmeng", 3)},
     "mbew": {"verpr": number("verpr", 4), "stprs": number("stprs", 4)},
     "marm": {"umrez": number("umrez", 6), "umren": number("umren", 6)},

@@ -93,7 +93,7 @@ def report_sql_query(
 ) -> DataFrame:
     """A plant's demand from a day on, by a statement that is run once per plant value.
 
-    The last default value would widen the statement if it were pasted in; bound, it matches nothing.
+    The last default value would widen the statement if pasted in; bound, it matches nothing.
     """
     store = _store_with_report(spark, data_dir)
     return stack(

@@ -1,4 +1,4 @@
-"""The single parts of a request, each as a query over the report of a folder of Parquet extracts."""
+"""The single parts of a request, each as a query over the report of a folder of extracts."""
 
 from __future__ import annotations
 
@@ -35,7 +35,8 @@ def matching_date_range(
     spark: SparkSession, data_dir: str, filters: ReportFilter = MAIN_PLANT_ORDERS
 ) -> DataFrame:
     """The first and the last delivery that match a request."""
-    return summary(filtered_report(spark, data_dir, filters)).select("first_delivery", "last_delivery")
+    matches = filtered_report(spark, data_dir, filters)
+    return summary(matches).select("first_delivery", "last_delivery")
 
 
 def validated_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.changes.items import ITEM_COLUMNS, ITEM_KEY, ItemTable, is_delete
+from orderlake.changes.items import ItemTable, is_delete
 from orderlake.changes.report import StandingData
 from orderlake.functions.amounts import total
 from orderlake.functions.periods import month_start
-from orderlake.operators.frames import stack
-from orderlake.operators.joins import lookup, matching
+from orderlake.operators.joins import lookup
 from orderlake.plans import gold, silver
 from orderlake.plans.fields import conform
 from orderlake.plans.masters import Masters
@@ -82,21 +81,13 @@ def track_corrections(changes: DataFrame, standing: Tables, run: Run, sink: Sink
     Late and repeated changes overtake nothing, and a change that is undone cancels out.
     """
     items = ItemTable(sink.store, CORRECTED_ITEMS_TABLE)
-    if not sink.store.exists(items.name):
-        items.load(standing["vbap"])
     fixed = StandingData.from_extracts(standing, run)
 
     def correct(batch: DataFrame, label: str) -> None:
         applied = items.merge(batch, label)
-        states = {
-            -1: matching(items.current(before=label), applied, ITEM_KEY),
-            +1: applied.where(~is_delete()),
-        }
-        signed = stack(
-            rows.select(*ITEM_COLUMNS, F.lit(sign).alias("sign")) for sign, rows in states.items()
-        )
+        overtaken = items.overtaken(applied, label, standing["vbap"])
         amounts = (
-            gold.as_demand(fixed.order_lines(signed, "sign"), fixed.masters)
+            fixed.signed_rows(withdrawn=overtaken, added=applied.where(~is_delete()))
             .groupBy("business_key", month_start("delivery_date").alias("month_start"))
             .agg(
                 F.sum("sign").alias("line_delta"),

@@ -6,12 +6,14 @@ from orderlake.plans.sql import DEMAND_REPORT_SQL, number
 LATEST_ITEM_STATES_SQL = f"""
 SELECT vbeln, posnr, change_id, changed_at, change_type = 'D' AS is_deleted,
        if(is_deleted, NULL, matnr) AS matnr, if(is_deleted, NULL, werks) AS werks,
-       if(is_deleted, NULL, abgru) AS abgru, if(is_deleted, NULL, {number("kwmeng", 3)}) AS order_qty
+       if(is_deleted, NULL, abgru) AS abgru,
+       if(is_deleted, NULL, {number("kwmeng", 3)}) AS order_qty
 FROM ({DECIDING_CHANGES_SQL})
 """
 
 MONTHLY_TOTALS_SQL = f"""
-SELECT business_key, date_trunc('month', delivery_date)::DATE AS month_start, count(*) AS line_count,
+SELECT business_key, date_trunc('month', delivery_date)::DATE AS month_start,
+       count(*) AS line_count,
        coalesce(sum(quantity_base_uom), 0)::BIGINT AS quantity
 FROM ({DEMAND_REPORT_SQL}) GROUP BY ALL
 """

@@ -101,7 +101,7 @@ def one_order(**replaced: list[dict]) -> dict[str, list[dict]]:
 
 
 def roughened(folder: str) -> dict[str, list[dict]]:
-    """A delivery with holes, copies, conflicting keys and hand-picked oddities, in shuffled order."""
+    """A delivery with holes, copies, conflicting keys and hand-picked oddities, shuffled."""
     dice = random.Random(7)
     tables = {name: read_table(folder, name) for name in SCHEMAS}
     for name, extract in EXTRACTS.items():

@@ -20,11 +20,14 @@ def read_by_hand(content: str | None) -> tuple[str, list[tuple]]:
 
     def declared(fields: list[str]) -> tuple:
         first_of_each_name = dict(reversed(list(zip(names, fields))))
-        return tuple(first_of_each_name.get(name.upper()) or None for name in EXTRACTS["vbak"].columns)
+        columns = map(str.upper, EXTRACTS["vbak"].columns)
+        return tuple(first_of_each_name.get(name) or None for name in columns)
 
     return "landed", list(map(declared, records))
 
 
 def landed_by_hand(files: list[dict]) -> list[tuple]:
     """Every record of the files, after its file's id."""
-    return [(file["file_id"], *record) for file in files for record in read_by_hand(file["content"])[1]]
+    return [
+        (file["file_id"], *record) for file in files for record in read_by_hand(file["content"])[1]
+    ]

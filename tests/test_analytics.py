@@ -69,7 +69,8 @@ def test_coverage_estimates_are_close(spark, medium_dir):
                count(DISTINCT customer_number), count(DISTINCT order_number)
         FROM ({DEMAND_REPORT_SQL}) GROUP BY CUBE (plant, delivery_year)
     """).fetchall()
-    found = {row[:3]: row[3:] for row in queries.approx_report_coverage(spark, medium_dir).collect()}
+    estimates = queries.approx_report_coverage(spark, medium_dir)
+    found = {row[:3]: row[3:] for row in estimates.collect()}
     assert found == {row[:3]: pytest.approx(row[3:], rel=0.05, abs=2) for row in exact}
 
 
@@ -80,7 +81,8 @@ def test_lead_time_quantiles_have_the_right_rank(spark, medium_dir):
         FROM (SELECT *, delivery_date - order_date AS days FROM ({SILVER_ORDERS_SQL}))
         WHERE plant IS NOT NULL AND order_type IS NOT NULL AND days IS NOT NULL GROUP BY ALL
     """).fetchall()
-    found = {row[:2]: row[2:] for row in queries.approx_lead_time_quantiles(spark, medium_dir).collect()}
+    estimates = queries.approx_lead_time_quantiles(spark, medium_dir)
+    found = {row[:2]: row[2:] for row in estimates.collect()}
     assert len(found) == len(groups)
     for plant, order_type, days in groups:
         count, *estimates = found[plant, order_type]

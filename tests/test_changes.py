@@ -22,9 +22,11 @@ def test_a_folder_lands_as_its_files_read_one_by_one(spark, rough_dir, store, tm
         (inbox / file["file_name"]).write_bytes((file["content"] or "").encode())
 
     for _ in range(2):
-        header_files.land_files(store, header_files.parse_folder(spark, str(inbox)), DEFAULT_RUN, "day")
+        parsed = header_files.parse_folder(spark, str(inbox))
+        header_files.land_files(store, parsed, DEFAULT_RUN, "day")
     assert_same_rows(header_files.landed_records(store).collect(), landed_by_hand(files))
-    assert (4, "no_key_column") in rows_of(store.read(header_files.REGISTER_TABLE), "file_id", "status")
+    register = store.read(header_files.REGISTER_TABLE)
+    assert (4, "no_key_column") in rows_of(register, "file_id", "status")
     assert store.read(header_files.RECORDS_TABLE).columns[-2:] == ["_ingested_at", "_source_file"]
 
 
@@ -118,7 +120,8 @@ def three_items(deliver):
 
 
 def test_an_update_touches_only_its_items_and_applies_again_after_a_refresh(three_items, store):
-    standing, update = StandingData.from_extracts(three_items, DEFAULT_RUN), Run(datetime(2026, 1, 3))
+    standing = StandingData.from_extracts(three_items, DEFAULT_RUN)
+    update = Run(datetime(2026, 1, 3))
     report = gold.to_stored(gold.report_from_extracts(three_items, DEFAULT_RUN), DEFAULT_RUN)
     expected = [("kept", DEFAULT_RUN.started_at), ("reinstated", update.started_at)]
     for batches in (["first", "first", "sent-again"], ["first"]):

@@ -89,10 +89,12 @@ def test_held_out_months_and_row_layout_change_no_forecast(history, other_future
 
 def test_the_hierarchy_adds_up_and_meets_the_total(history, other_future):
     nodes = coherent_forecasts(history, SEPTEMBER).toPandas()
-    series, segments, total = (nodes[nodes.node_level == name] for name in ("series", "segment", "total"))
+    levels = ("series", "segment", "total")
+    series, segments, total = (nodes[nodes.node_level == name] for name in levels)
     segment_of = dict(rows_of(history.activity, "business_key", "segment_profit_center"))
     summed = series.groupby([series.node.map(segment_of), "month"]).forecast.sum()
-    assert summed.to_dict() == pytest.approx(segments.set_index(["node", "month"]).forecast.to_dict())
+    by_segment = segments.set_index(["node", "month"]).forecast
+    assert summed.to_dict() == pytest.approx(by_segment.to_dict())
     by_month = segments.groupby("month").forecast.sum().to_dict()
     assert by_month == pytest.approx(total.set_index("month").forecast.to_dict())
     assert total.forecast.sum() == pytest.approx(total.actual.sum(), rel=0.15)
@@ -109,15 +111,15 @@ def test_new_series_are_forecast_better_than_by_their_peers(spark, medium_dir, h
     )
     assert tested.actual.sum() > 0 and (tested.forecast >= 0).all()
     assert 0.5 < tested.forecast.sum() / tested.actual.sum() < 2
-    misses = {name: ((tested[name] - tested.actual) ** 2).mean() for name in ("forecast", "peer_demand")}
+    misses = (tested[["forecast", "peer_demand"]].sub(tested.actual, axis=0) ** 2).mean()
     assert misses["forecast"] < 0.7 * misses["peer_demand"]
 
 
 def test_a_new_pair_borrows_from_its_material_elsewhere(spark, deliver):
     tables = one_order()
+    unordered = [("M1", "PLNT-02"), ("M2", "PLNT-01"), ("M3", "PLNT-01"), ("M1", "X")]
     tables["marc"] += [
-        dict(matnr=material, werks=plant, prctr="P1")
-        for material, plant in [("M1", "PLNT-02"), ("M2", "PLNT-01"), ("M3", "PLNT-01"), ("M1", "X")]
+        dict(matnr=material, werks=plant, prctr="P1") for material, plant in unordered
     ]
     tables["mara"] += [dict(matnr="M2", meins="ST", matkl="G1"), dict(matnr="M3", meins="KG")]
     forecasts = queries.new_series_forecast(spark, deliver(**tables).folder)
@@ -129,7 +131,8 @@ def test_a_new_pair_borrows_from_its_material_elsewhere(spark, deliver):
 
 
 def test_clusters_are_tighter_than_the_whole(spark, medium_dir, quantities):
-    clusters = queries.seasonal_profile_clusters(spark, medium_dir).toPandas().set_index("business_key")
+    clustered = queries.seasonal_profile_clusters(spark, medium_dir)
+    clusters = clustered.toPandas().set_index("business_key")
     demand = quantities[(quantities > 0).sum(axis=1) >= 12].clip(lower=0).astype(float)
     profiles = demand.T.groupby(demand.columns.month).sum().T.div(demand.sum(axis=1), axis=0)
     means = profiles.groupby(clusters.cluster_id).transform("mean")
@@ -169,7 +172,8 @@ def test_recent_outcomes_change_no_estimate(spark, rough_dir, deliver):
     for query, (table, outcome, shown) in outcomes.items():
         rows = [row if row["vbeln"] in earlier else row | outcome for row in tables[table]]
         altered = deliver(**tables | {table: rows}).folder
-        assert_same_rows(*(query(spark, folder).drop(shown).collect() for folder in (rough_dir, altered)))
+        estimates = (query(spark, folder).drop(shown).collect() for folder in (rough_dir, altered))
+        assert_same_rows(*estimates)
 
 
 @pytest.mark.parametrize("query", LEARNED)
@@ -177,7 +181,9 @@ def test_models_cope_with_no_data(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize("query", [query for query in LEARNED if query is not queries.new_series_forecast])
+@pytest.mark.parametrize(
+    "query", [query for query in LEARNED if query is not queries.new_series_forecast]
+)
 def test_models_cope_with_one_series_and_missing_codes(spark, deliver, query):
     days = [f"{date(2024 + month // 12, month % 12 + 1, 9):%Y%m%d}" for month in range(6, 19)]
     tables = one_order(

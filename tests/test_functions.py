@@ -36,7 +36,8 @@ def compute(spark):
 
 
 def test_only_eight_digits_naming_a_real_day_are_a_date(compute):
-    unreadable = ["00000000", "00000101", "20240230", "2024011", "05.03.2024", " 20240101", "20240101\n", "", None]
+    no_real_day = ["00000000", "00000101", "20240230"]
+    unreadable = [*no_real_day, "2024011", "05.03.2024", " 20240101", "20240101\n", "", None]
     read = compute(parse_compact_date(F.col("text")), TEXT, ["20240229", "99991231", *unreadable])
     assert read == [date(2024, 2, 29), date(9999, 12, 31)] + [None] * len(unreadable)
 
@@ -48,7 +49,8 @@ def test_decimals_round_half_away_from_zero(compute):
 
 
 def test_unreadable_decimals_become_null(compute):
-    texts = ["1,5", "5-", "n/a", "NaN", ".", "1e", "١٢", "\x011", "1e15", "999999999999999.9995", ""]
+    too_large = ["1e15", "999999999999999.9995"]
+    texts = ["1,5", "5-", "n/a", "NaN", ".", "1e", "١٢", "\x011", "", *too_large]
     assert set(compute(parse_decimal(F.col("text"), 3), TEXT, texts)) == {None}
 
 

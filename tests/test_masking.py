@@ -37,7 +37,7 @@ def test_the_manifest_sorts_plant_tokens_as_text(spark):
 
 
 def test_values_without_a_token_are_kept_dropped_or_refused(spark):
-    dictionary = spark.createDataFrame([("d", "a", "T1")], "domain string, real_value string, token string")
+    dictionary = spark.createDataFrame([("d", "a", "T1")], ["domain", "real_value", "token"])
     rows = spark.createDataFrame([("a",), ("b",), (None,)], "code string")
 
     def masked(unmapped):
@@ -78,7 +78,8 @@ def test_masked_real_orders_join_as_before(spark, rough_dir):
     export = queries.scratch_export(raw, real_orders=True)
     export.write_real_orders()
     unmasked = ["order_item", "delivery_date", "order_qty", "order_type"]
-    assert rows_of(silver.orders(export.written()), *unmasked) == rows_of(silver.orders(raw), *unmasked)
+    masked, real = silver.orders(export.written()), silver.orders(raw)
+    assert rows_of(masked, *unmasked) == rows_of(real, *unmasked)
 
 
 def test_without_any_valuation_every_pair_is_used(deliver):
@@ -100,14 +101,18 @@ def test_stand_in_orders_follow_their_rules(spark, medium_dir):
 
     for row in items:
         offer = offers[row.material_number, row.plant]
-        assert row.profit_center == tokens.get(("profit_center", offer.profit_center), offer.profit_center)
+        center = offer.profit_center
+        assert row.profit_center == tokens.get(("profit_center", center), center)
         assert all(row[name] == offer[name] for name in ("sales_uom", "base_uom", "unit_price"))
-        assert row.net_value == (row.unit_price * row.order_qty).quantize(Decimal("0.01"), ROUND_HALF_EVEN)
+        exact_value = row.unit_price * row.order_qty
+        assert row.net_value == exact_value.quantize(Decimal("0.01"), ROUND_HALF_EVEN)
         assert 2023 <= row.order_date.year <= 2025 and row.schedule_line == "0001"
     assert {row.order_qty for row in items} == set(range(1, 501))
-    assert {row.delivery_date - date(2026, 1, 1) for row in items} == set(map(timedelta, range(14, 181)))
+    waits = {row.delivery_date - date(2026, 1, 1) for row in items}
+    assert waits == set(map(timedelta, range(14, 181)))
     assert {row.customer_number for row in items} == {f"CUST-{n:04d}" for n in range(1, 51)}
-    assert {row.sales_org for row in items} == {tokens[key] for key in tokens if key[0] == "sales_org"}
+    sales_orgs = {token for (domain, _), token in tokens.items() if domain == "sales_org"}
+    assert {row.sales_org for row in items} == sales_orgs
 
     sizes = Counter(row.order_number for row in items)
     order_count = len(read_table(medium_dir, "vbak"))
@@ -124,7 +129,8 @@ def test_stand_in_tables_built_apart_fit_together(spark, small_dir):
         "vbep": steps.invented_schedule_lines(spark, small_dir),
     }
     assert all(tables[name].columns == list(EXTRACTS[name].columns) for name in tables)
-    complete = silver.orders(tables).where("confirmed_qty = order_qty AND delivery_date > order_date")
+    lines = silver.orders(tables)
+    complete = lines.where("confirmed_qty = order_qty AND delivery_date > order_date")
     assert complete.count() == tables["vbap"].count() > 0
 
 
@@ -139,7 +145,13 @@ def test_a_shareable_data_set_runs_and_shows_no_real_identifier(spark, small_dir
     for link in LINKS[:3]:
         assert orphans(store.layer("bronze"), link).first()["orphan_rows"] == 0
 
-    shown = {value for _, record in rows_of(export.records(EXTRACTS)) for value in record.split("|")}
+    records = rows_of(export.records(EXTRACTS), "record")
+    shown = {value for (record,) in records for value in record.split("|")}
     secret = {"marc": ("matnr", "nfmat", "prctr", "dispo"), "makt": ("maktx",), "cepc": ("verak",)}
-    real = {row[name] for table in secret for row in read_table(small_dir, table) for name in secret[table]}
+    real = {
+        row[name]
+        for table, columns in secret.items()
+        for row in read_table(small_dir, table)
+        for name in columns
+    }
     assert shown & real <= {""}

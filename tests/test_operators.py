@@ -15,7 +15,8 @@ from tests.compare import rows_of
 
 @pytest.fixture
 def repeats(spark):
-    rows = [("a", None, 1), ("a", "x", 9), ("a", "y", 2), (None, "z", 3), (None, "z", 4), ("b", None, None)]
+    repeated = [("a", None, 1), ("a", "x", 9), ("a", "y", 2), (None, "z", 3), (None, "z", 4)]
+    rows = [*repeated, ("b", None, None)]
     return spark.createDataFrame(rows, "key string, text string, number int")
 
 
@@ -47,7 +48,8 @@ def test_lookup_refuses_keys_of_different_types(spark):
 
 def test_left_join_equals_the_plain_one(spark, repeats):
     table = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), ("c", 3)], "key string, more int")
-    assert rows_of(left_join(repeats, table, ["key"])) == rows_of(repeats.join(table, "key", "left"))
+    plain = repeats.join(table, "key", "left")
+    assert rows_of(left_join(repeats, table, ["key"])) == rows_of(plain)
 
 
 @pytest.fixture

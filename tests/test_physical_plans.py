@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from orderlake.analytics.queries import demand_year_comparison, top_customers_per_plant
 from orderlake.operators.joins import left_join, lookup, measured
-from orderlake.plans import gold
+from orderlake.plans import gold, silver
 from orderlake.plans.masters import Masters
 from orderlake.plans.queries import demand_report
+from orderlake.plans.silver import ITEM
 from orderlake.serving.queries import report_summary
 from orderlake.serving.reads import ReportFilter
 from orderlake.settings import DEFAULT_RUN
@@ -60,7 +61,8 @@ def largest_task(frame: DataFrame) -> int:
 
 def test_report_filters_reach_the_scans(spark, small_dir, plan_of):
     pushed = " ".join(re.findall(r"PushedFilters: .*", plan_of(demand_report(spark, small_dir))))
-    for condition in ("In(werks", "In(auart", "EqualTo(etenr,0001)", "EqualTo(spras,E)", "IsNull(abgru)"):
+    scope = ("In(werks", "In(auart")
+    for condition in (*scope, "EqualTo(etenr,0001)", "EqualTo(spras,E)", "IsNull(abgru)"):
         assert condition in pushed
 
 
@@ -75,6 +77,12 @@ def test_series_need_no_python_cross_join_hash_or_text(spark, small_dir, plan_of
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|md5|maktx", plan)
 
 
+def test_series_reduce_copies_of_an_item_before_the_shuffle(spark, small_dir, plan_of):
+    plan = plan_of(demand_year_comparison(spark, small_dir))
+    assert "row_number(), 1, Partial" in plan
+    assert plan.count("vbap.parquet") == 1
+
+
 def test_requests_filter_the_stored_report_at_its_scan(spark, small_dir, store, plan_of):
     store.replace(gold.REPORT_TABLE, gold.to_stored(demand_report(spark, small_dir), DEFAULT_RUN))
     report = gold.published_report(store)
@@ -108,3 +116,10 @@ def test_a_hot_key_is_split_against_the_result_of_another_lookup(large_cluster,
 def test_a_left_join_splits_a_hot_key_on_its_right_side(large_cluster, hot_lines):
     key = ["material_number"]
     assert largest_task(left_join(hot_lines.select(key).distinct(), hot_lines, key)) < ROWS / 10
+
+
+def test_a_hot_order_is_split_even_if_its_lines_are_grouped_next(large_cluster, hot_lines):
+    items = hot_lines.selectExpr("material_number AS order_number", "order_number AS order_item")
+    headers = items.select("order_number").distinct()
+    joined = silver.join_pieces(headers, items, items.withColumn("due", F.lit(1)))
+    assert largest_task(joined.groupBy(*ITEM).count()) < ROWS / 10

@@ -35,7 +35,8 @@ def report(published):
 def positioned(rough_dir):
     """All report rows with their positions, in order, from DuckDB."""
     connection = duck(rough_dir)
-    return connection.sql(f"SELECT {ROW_POSITION}, * FROM ({DEMAND_REPORT_SQL}) ORDER BY 1").fetchall()
+    statement = f"SELECT {ROW_POSITION}, * FROM ({DEMAND_REPORT_SQL}) ORDER BY 1"
+    return connection.sql(statement).fetchall()
 
 
 def as_record(row: tuple) -> dict:
@@ -49,10 +50,13 @@ def test_the_default_page_is_the_first_fifty_records(report, positioned):
     assert json.loads(read_page(report).to_json()) == expected
 
 
-def test_shallow_and_deep_pages_give_each_row_once(report, positioned, many_partitions, monkeypatch):
+def test_shallow_and_deep_pages_give_each_row_once(
+    report, positioned, many_partitions, monkeypatch
+):
     monkeypatch.setattr(reads, "MAX_TOP_K", 1_000)
     pages = range(1, len(positioned) // 500 + 2)
-    served = [row for page in pages for row in rows_of(read_page(report, page=page, page_size=500).items)]
+    requests = (read_page(report, page=page, page_size=500) for page in pages)
+    served = [row for page in requests for row in rows_of(page.items)]
     assert len(positioned) > 1_000 and served == positioned
 
 

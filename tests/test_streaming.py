@@ -93,14 +93,18 @@ def test_hourly_checks(feed, store, rough_dir):
     assert_matches_sql(quality.hourly_results(store), sql.HOURLY_CHECKS_SQL, rough_dir)
 
 
-def test_state_survives_a_repeated_batch_and_a_running_stream_revises_old_hours(spark, store, tmp_path):
+def test_state_survives_a_repeated_batch_and_a_running_stream_revises_old_hours(
+    spark, store, tmp_path
+):
     def send(number: int, *changes: dict) -> None:
-        write_table(tmp_path / "vbap_changes.parquet" / f"{number}.parquet", "vbap_changes", list(changes))
+        file = tmp_path / "vbap_changes.parquet" / f"{number}.parquet"
+        write_table(file, "vbap_changes", list(changes))
 
     send(1, change(1, "U", 1), change(2, "U", 30))
     changes = ParquetDelivery(spark, str(tmp_path)).stream("vbap_changes")
     with pytest.raises(Exception, match="made-up stop"):
-        quality.check_changes(changes, Sink(StoppingStore(spark, store.folder.path))).awaitTermination()
+        stopping = Sink(StoppingStore(spark, store.folder.path))
+        quality.check_changes(changes, stopping).awaitTermination()
 
     running = quality.check_changes(changes, Sink(store, interval="100 milliseconds"))
     try:
