@@ -14,6 +14,9 @@ from orderlake.plans.masters import material_groups
 from orderlake.plans.silver import MATERIAL, PAIR
 from orderlake.sources.workspace import checkpoint
 
+# A month's lines are learned from as if they were at most this many times the series' usual line.
+PEAK_FACTOR = 20
+
 
 def past_months() -> Column:
     """An aggregate: the group's months in order, as `past`. The calendar bounds its length."""
@@ -55,7 +58,7 @@ class DemandHistory:
         """The series begun by `origin`, with their `past` and their material group as `pool`."""
         series = self.known_at(origin).groupBy("business_key")
         described = series.agg(past_months(), F.min("material_number").alias("material_number"))
-        return lookup(described, self.groups, MATERIAL).select(
+        return lookup(_without_peaks(described), self.groups, MATERIAL).select(
             "business_key", F.col("material_group").alias("pool"), "past"
         )
 
@@ -67,3 +70,17 @@ class DemandHistory:
     def month_start(self) -> Column:
         """The first day of a row's `month`."""
         return self.months.start(F.col("month")).alias("month_start")
+
+
+def _without_peaks(series: DataFrame) -> DataFrame:
+    """Level one-off peaks in `past`, so that a mistyped quantity is not forecast for months."""
+    with_demand = F.filter("past", lambda month: month["demand"] > 0)
+    sizes = F.transform(with_demand, lambda month: month["demand"] / month["line_count"])
+    usual_size = F.get(F.sort_array(sizes), ((F.size(with_demand) - 1) / 2).cast("int"))
+
+    def levelled(month: Column) -> Column:
+        limit = (PEAK_FACTOR * F.col("usual_size") * month["line_count"]).try_cast("bigint")
+        return month.withField("demand", F.least(month["demand"], limit))
+
+    sized = series.withColumn("usual_size", usual_size)
+    return sized.withColumn("past", F.transform("past", levelled)).drop("usual_size")

@@ -45,10 +45,12 @@ def forecast_new_series(
 
     # If orders come at unknown steady rates, n months without one put the likely rate near 1/n.
     comparable = F.col("peer_rate") * HORIZON * origin / F.col("origin")
+    # One extra pair that takes off like its peers keeps a few idle ones from ruling out all demand.
+    sold, extra_pair = total("demand_after"), F.avg(comparable)
     uptake = (
         idle.where(F.col("origin") < origin)
         .groupBy("basis")
-        .agg(share(total("demand_after"), F.sum(comparable)).alias("uptake"))
+        .agg(share(sold + extra_pair, F.sum(comparable) + extra_pair).alias("uptake"))
     )
     seasons = seasonal_factors(history.series_at(origin), origin)
     now = idle.where(F.col("origin") == origin).withColumnRenamed("material_group", "pool")

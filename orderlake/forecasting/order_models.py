@@ -68,14 +68,16 @@ def rejection_risk(tables: Tables, learn_before: date) -> DataFrame:
 def lead_time_estimates(tables: Tables, learn_before: date) -> DataFrame:
     """The `estimated_days` to delivery of lines ordered from `learn_before` on, dated or not.
 
-    A material's mean deviation from the linear model is added to it. That is a table with a row
-    per material and a join, where a coefficient for each would not fit into one model.
+    A material's usual deviation from the linear model is added to it. That is a table with a row
+    per material and a join, where a coefficient for each would not fit into one model. Both parts
+    learn from medians, which a standing order with far-off deliveries hardly moves. An exact
+    median of whole days needs only a count per day.
     """
     past, open_lines = _split(_sole_order_lines(tables), tables["mara"], learn_before)
     past = past.dropna(subset="actual_days")
 
     cells = past.groupBy(*LEAD_TIME_CODES).agg(
-        (F.sum("actual_days") / F.count("*")).alias("label"), F.count("*").alias("weight")
+        F.median("actual_days").alias("label"), F.count("*").alias("weight")
     )
     training, size = _training_set(cells, LEAD_TIME_CODES)
     if size:
@@ -83,11 +85,12 @@ def lead_time_estimates(tables: Tables, learn_before: date) -> DataFrame:
             weightCol="weight", regParam=_LEAD_TIME_PENALTY / size, standardization=False
         )
         model = learner.fit(training)
-        miss = F.sum(F.col("actual_days") - F.col("prediction"))
+        miss = F.median(F.col("actual_days") - F.rint("prediction"))
+        trust = F.count("*") / (F.count("*") + _MATERIAL_PRIOR_LINES)
         deviations = (
             model.transform(_hashed(past, LEAD_TIME_CODES))
             .groupBy(*MATERIAL)
-            .agg((miss / (F.count("*") + _MATERIAL_PRIOR_LINES)).alias("deviation"))
+            .agg((miss * trust).alias("deviation"))
         )
         scored = model.transform(_hashed(lookup(open_lines, deviations, MATERIAL), LEAD_TIME_CODES))
         estimate = F.col("prediction") + F.coalesce("deviation", F.lit(0.0))

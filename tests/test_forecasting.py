@@ -87,6 +87,17 @@ def test_held_out_months_and_row_layout_change_no_forecast(history, other_future
     assert one == other
 
 
+def test_a_mistyped_quantity_hardly_moves_the_forecast(history):
+    sizes = history.activity.groupBy("business_key").count()
+    key = sizes.where("count BETWEEN 20 AND 30").agg(F.min("business_key")).first()[0]
+    in_series = F.col("business_key") == key
+    last = history.known_at(SEPTEMBER).where(in_series).agg(F.max("month")).first()[0]
+    demand = F.when(in_series & (F.col("month") == last), 10**12).otherwise(F.col("demand"))
+    mistyped = replace(history, activity=history.activity.withColumn("demand", demand))
+    calm, shaken = (model.backtest(past).toPandas().forecast.sum() for past in (history, mistyped))
+    assert shaken == pytest.approx(calm, rel=0.05)
+
+
 def test_the_hierarchy_adds_up_and_meets_the_total(history, other_future):
     nodes = coherent_forecasts(history, SEPTEMBER).toPandas()
     levels = ("series", "segment", "total")
@@ -162,6 +173,23 @@ def test_lead_times_beat_the_median(spark, medium_dir):
     assert missed < 0.55 * (lines.actual_days - median).abs().mean()
 
 
+def test_a_standing_order_does_not_set_the_lead_time(spark, deliver):
+    usual = [(f"O{number}", "000010") for number in range(40)]
+    standing = [("standing", f"{number:06d}") for number in range(20)]
+    earlier_headers = [header(vbeln, erdat="20240101") for vbeln in dict(usual + standing)]
+    tables = one_order(
+        vbak=[*earlier_headers, header("new")],
+        vbap=[item(*key) for key in usual + standing] + [item("new")],
+        vbep=[
+            *(line(*key, edatu="20240111") for key in usual),
+            *(line(*key, edatu="20241201") for key in standing),
+            line("new", edatu=None),
+        ],
+    )
+    (row,) = queries.delivery_lead_time_estimate(spark, deliver(**tables).folder).collect()
+    assert row.estimated_days == pytest.approx(10, abs=0.5)
+
+
 def test_recent_outcomes_change_no_estimate(spark, rough_dir, deliver):
     tables = {name: read_table(rough_dir, name) for name in SCHEMAS}
     earlier = {row["vbeln"] for row in tables["vbak"] if (row["erdat"] or "") < "2025"}

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.chains import follow_chains
-from orderlake.operators.dedupe import first_per_key, latest_per_key, sole_rows
+from orderlake.operators.dedupe import first_by, first_per_key, latest_per_key, sole_rows
 from orderlake.operators.joins import left_join, lookup
 from orderlake.operators.ordering import number_rows, scan_in_order
 from orderlake.operators.sampling import seeded_sample
@@ -25,6 +25,12 @@ def test_first_per_key_keeps_one_whole_row_with_nulls_last(repeats):
     assert rows_of(kept) == [("a", "x", 9, 3), ("b", None, None, 1), (None, "z", 3, 2)]
 
 
+def test_first_by_orders_by_the_named_columns_only(repeats):
+    kept = first_by(repeats, ["key"], ["number"])
+    assert rows_of(kept) == [("a", None, 1), ("b", None, None), (None, "z", 3)]
+    assert ("a", "x", 9) in rows_of(first_by(repeats, ["key"], ["text"]))
+
+
 def test_latest_per_key_follows_the_sequence(repeats):
     kept = latest_per_key(repeats, ["key"], ["number"])
     assert rows_of(kept) == [("a", "x", 9), ("b", None, None), (None, "z", 4)]
