@@ -70,14 +70,15 @@ def update_report(
 ) -> None:
     """Replace the stored report rows of the items that a batch changes, and only those.
 
-    The new rows get the time of `run`. Repeating a batch, also after a stop halfway, is harmless.
+    The new rows get the time of `run`. Repeating a batch is harmless, and a batch that was stopped
+    halfway is finished by the next call, whatever label that has.
     """
     # A refresh starts the report anew, so each of its editions has its own record of changes.
     seen = ItemTable(store, f"{gold.REPORT_TABLE}_changes_{store.edition(gold.REPORT_TABLE)}")
-    applied = seen.merge(changes, batch)
-    rows = standing.report_rows(applied.where(~is_delete()))
-    touched = conform(applied, "vbap", *ITEM)
-    store.upsert(gold.REPORT_TABLE, gold.to_stored(rows, run), batch, ITEM, removed=touched)
+    seen.merge(changes, batch)
+    for label, applied in store.pending(seen.name, gold.REPORT_TABLE).items():
+        rows = gold.to_stored(standing.report_rows(applied.where(~is_delete())), run)
+        store.upsert(gold.REPORT_TABLE, rows, label, ITEM, removed=conform(applied, "vbap", *ITEM))
 
 
 def diff_reports(old: DataFrame, new: DataFrame) -> DataFrame:

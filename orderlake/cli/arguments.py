@@ -24,7 +24,7 @@ def build_parser() -> ArgumentParser:
     """The parser for all commands; the chosen one's function ends up in `command`."""
     options_of = {
         commands.run_refresh: [_extracts, _store, _clock, _scope],
-        commands.run_update: [_source, _store, _clock, _scope],
+        commands.run_update: [_source, _store, _clock],
         commands.run_headers: [_source, _store, _clock],
         commands.run_plan: [_store, _clock],
         commands.run_mask: [_extracts, _output, _clock, _masking],

@@ -44,7 +44,7 @@ def run_refresh(spark: SparkSession, options: Namespace) -> None:
 def run_update(spark: SparkSession, options: Namespace) -> None:
     """Apply a Parquet feed of item changes to the published report."""
     changes = ParquetDelivery(spark, options.source)["vbap_changes"]
-    follow_ups.apply_item_changes(Store(spark, options.store), changes, _run(options))
+    follow_ups.apply_item_changes(Store(spark, options.store), changes, Run(options.run_time))
 
 
 def run_headers(spark: SparkSession, options: Namespace) -> None:

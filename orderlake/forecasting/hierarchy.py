@@ -63,11 +63,12 @@ def _reconcile(own: DataFrame) -> DataFrame:
     within_segment = own.groupBy("segment", "month").agg(
         share(blended_segments, sum_of(SERIES)).alias("segment_scale")
     )
-    overall = own.groupBy("month").agg(
+    one_per_month = own.groupBy("month").agg(
         share((blended_segments + sum_of(TOTAL)) / 2, blended_segments).alias("total_scale")
     )
     series = own.where(F.col("node_level") == SERIES)
     scaled = F.col("expected") * F.col("segment_scale") * F.col("total_scale")
-    return lookup(lookup(series, within_segment, ["segment", "month"]), overall, ["month"]).select(
+    in_segments = lookup(series, within_segment, ["segment", "month"])
+    return in_segments.join(F.broadcast(one_per_month), "month").select(
         "business_key", "segment", "month", F.coalesce(scaled, F.lit(0.0)).alias("forecast")
     )

@@ -47,7 +47,7 @@ def forecast_new_series(
     comparable = F.col("peer_rate") * HORIZON * origin / F.col("origin")
     # One extra pair that takes off like its peers keeps a few idle ones from ruling out all demand.
     sold, extra_pair = total("demand_after"), F.avg(comparable)
-    uptake = (
+    one_per_basis = F.broadcast(
         idle.where(F.col("origin") < origin)
         .groupBy("basis")
         .agg(share(sold + extra_pair, F.sum(comparable) + extra_pair).alias("uptake"))
@@ -56,7 +56,7 @@ def forecast_new_series(
     now = idle.where(F.col("origin") == origin).withColumnRenamed("material_group", "pool")
     peer_demand = F.col("peer_rate") * season(F.col("month"))
     return (
-        lookup(lookup(now, uptake, ["basis"]), seasons, ["pool"], nulls_match=True)
+        lookup(now.join(one_per_basis, "basis", "left"), seasons, ["pool"], nulls_match=True)
         .withColumn("month", F.explode(F.sequence(F.lit(origin + 1), F.lit(origin + HORIZON))))
         .select(
             "business_key",

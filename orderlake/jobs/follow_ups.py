@@ -7,27 +7,39 @@ from pyspark.sql import DataFrame
 from orderlake.changes import header_files
 from orderlake.changes.report import StandingData, update_report
 from orderlake.jobs.lease import exclusive
-from orderlake.operators.joins import not_matching
+from orderlake.jobs.refresh import refreshed_scope
+from orderlake.operators.joins import matching, not_matching
 from orderlake.settings import Run
 from orderlake.sources.store import Store
 
+# The names of the header files, under the batch that takes each.
+ASSIGNED_FILES_TABLE = "feeds.header_files_assigned"
+
 
 def apply_item_changes(store: Store, changes: DataFrame, run: Run) -> None:
-    """Bring the published report up to date from changes, against the layers as they are stored."""
+    """Bring the report up to date from changes, with the layers and scope of the last refresh."""
     with exclusive(store.folder, f"update {run.run_id}"):
-        update_report(store, StandingData.from_store(store, run.scope), changes, run.run_id, run)
+        standing = StandingData.from_store(store, refreshed_scope(store))
+        update_report(store, standing, changes, run.run_id, run)
 
 
 def take_header_files(store: Store, parsed: DataFrame, run: Run) -> None:
     """Land the parsed header files that are new, and merge them into the stored headers.
 
-    The headers start as the landed extract. Files may stay in their folder after they are taken.
+    The headers start as the landed extract. Files may stay in their folder after they are taken:
+    each is assigned to one batch first, and a later run finishes a batch that was stopped.
     """
     with exclusive(store.folder, f"header files {run.run_id}"):
         if not store.exists(header_files.HEADERS_TABLE):
             header_files.load_headers(store, store.read("bronze.vbak"))
-        if store.exists(header_files.REGISTER_TABLE):
-            parsed = not_matching(parsed, store.read(header_files.REGISTER_TABLE), ["file_name"])
-        # The register is written last, so a file that it names has been taken in full.
-        header_files.merge_headers(store, parsed, run.run_id)
-        header_files.land_files(store, parsed, run, run.run_id)
+        new_files = parsed.select("file_name").distinct()
+        if store.exists(ASSIGNED_FILES_TABLE):
+            new_files = not_matching(new_files, store.read(ASSIGNED_FILES_TABLE), ["file_name"])
+        store.append(ASSIGNED_FILES_TABLE, new_files, run.run_id)
+
+        # The register is written last, so a batch that it has is complete.
+        unfinished = store.pending(ASSIGNED_FILES_TABLE, header_files.REGISTER_TABLE)
+        for batch, names in unfinished.items():
+            files = matching(parsed, names, ["file_name"])
+            header_files.merge_headers(store, files, batch)
+            header_files.land_files(store, files, run, batch)

@@ -34,7 +34,7 @@ def by_table(store: Store, run: Run, stages: Sequence[Stage] = STAGES) -> DataFr
 
 def by_stage(store: Store, run: Run) -> DataFrame:
     """For each stage of a finished run, its attempts, stored rows and logged checks."""
-    attempts = {stage: Progress(store.folder, run.run_id).attempts(stage.name) for stage in STAGES}
+    attempts = {stage: Progress(store.folder, run).attempts(stage.name) for stage in STAGES}
     owners = [
         {"table_name": table, "stage": stage.name, "attempts": attempts[stage]}
         for stage in STAGES

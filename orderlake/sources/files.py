@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from py4j.protocol import Py4JJavaError
@@ -63,7 +64,7 @@ class Folder:
 
     def publish(self, name: str, text: str) -> None:
         """Write a file that readers see whole or not at all."""
-        draft = f"{name}.{uuid.uuid4().hex}"
+        draft = posixpath.join(posixpath.dirname(name), f"draft-{uuid.uuid4().hex}")
         self.write(draft, text)
         if not self._files.rename(self._locate(draft), self._locate(name)):
             raise OSError(f"could not publish {self.path}/{name}")

@@ -83,6 +83,18 @@ class Store:
         """The labels of the batches that the table has taken since it was last replaced."""
         return {write.label for write in self._writes(table).completed() if write.kind == BATCH}
 
+    def pending(self, source: str, target: str) -> dict[str, DataFrame]:
+        """By label and in order, the batches that `source` has taken and `target` has not.
+
+        A job that writes one table after the other finds here what a stop has left half done.
+        """
+        done = self.batches(target)
+        return {
+            write.label: _visible(self._load(source, [write])[0])
+            for write in self._writes(source).completed()
+            if write.kind == BATCH and write.label not in done
+        }
+
     def read(self, table: str, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was before it took the batch labelled `before`."""
         completed = self._completed(table)

@@ -5,10 +5,12 @@ import pytest
 from orderlake.changes import header_files, queries
 from orderlake.changes.items import ItemTable, version_history
 from orderlake.changes.report import StandingData, update_report
+from orderlake.jobs.follow_ups import take_header_files
 from orderlake.plans import gold
 from orderlake.settings import DEFAULT_RUN, Run
 from tests.compare import assert_same_rows, rows_of
 from tests.deliveries import change, header, header_file, item, line, one_order, read_table
+from tests.faults import StoppingStore
 from tests.header_files import landed_by_hand, read_by_hand
 
 
@@ -65,6 +67,22 @@ def test_a_late_header_file_does_not_undo_a_newer_one(deliver, store):
     assert rows_of(store.read(header_files.REJECTED_TABLE), "kunnr") == [("nobody",)]
 
 
+def test_a_later_run_finishes_stopped_header_files_without_doubling(deliver, store):
+    def take(into, day):
+        files = [header_file(number, f"VBELN,KUNNR\nO{number},C\n,C") for number in range(day)]
+        parsed = header_files.parse_contents(deliver(vbak_files=files)["vbak_files"])
+        take_header_files(into, parsed, Run(datetime(2026, 1, day)))
+
+    store.replace("bronze.vbak", deliver()["vbak"])
+    with pytest.raises(OSError, match="made-up stop"):
+        take(StoppingStore(store, header_files.RECORDS_TABLE), day=1)
+    take(store, day=2)
+    landed = rows_of(header_files.landed_records(store), "file_id", "vbeln")
+    assert landed == [(0, "O0"), (0, None), (1, "O1"), (1, None)]
+    for table in (header_files.REGISTER_TABLE, header_files.REJECTED_TABLE):
+        assert rows_of(store.read(table), "file_id") == [(0,), (1,)]
+
+
 def test_late_changes_neither_overwrite_nor_revive(deliver, store):
     changes = [
         change(1, "U", 3, posnr="updated", kwmeng="3"),
@@ -129,3 +147,14 @@ def test_an_update_touches_only_its_items_and_applies_again_after_a_refresh(thre
         for batch in batches:
             update_report(store, standing, three_items["vbap_changes"], batch, update)
         assert rows_of(store.read(gold.REPORT_TABLE), "order_item", "_processed_at") == expected
+
+
+def test_a_later_update_finishes_a_stopped_one(three_items, store):
+    standing = StandingData.from_extracts(three_items, DEFAULT_RUN)
+    report = gold.report_from_extracts(three_items, DEFAULT_RUN)
+    store.replace(gold.REPORT_TABLE, gold.to_stored(report, DEFAULT_RUN))
+    changes = three_items["vbap_changes"]
+    with pytest.raises(OSError, match="made-up stop"):
+        update_report(StoppingStore(store), standing, changes, "monday", DEFAULT_RUN)
+    update_report(store, standing, changes, "tuesday", DEFAULT_RUN)
+    assert rows_of(gold.published_report(store), "order_item") == [("kept",), ("reinstated",)]

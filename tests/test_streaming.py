@@ -13,17 +13,10 @@ from orderlake.streaming.jobs import STREAMS
 from orderlake.streaming.sink import Sink
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.deliveries import SCHEMAS, change, read_table, write_table
+from tests.faults import StoppingStore
 from tests.header_files import landed_by_hand, read_by_hand
 
 
-class StoppingStore(Store):
-    """Fails right after its next completed write, before the stream can record the batch."""
-
-    def _mark_complete(self, table, write, layout):
-        super()._mark_complete(table, write, layout)
-        raise OSError("made-up stop")
-
-
 @pytest.fixture
 def feed(spark, rough_dir, store, tmp_path):
     """Sends the streamed tables' shuffled rows in two parts, with a stop during the second."""
@@ -45,7 +38,7 @@ def feed(spark, rough_dir, store, tmp_path):
         drain(store)
         send(1)
         with pytest.raises(Exception, match="made-up stop"):
-            drain(StoppingStore(spark, store.folder.path))
+            drain(StoppingStore(store))
         drain(store)
 
     return run
@@ -103,7 +96,7 @@ def test_state_survives_a_repeated_batch_and_a_running_stream_revises_old_hours(
     send(1, change(1, "U", 1), change(2, "U", 30))
     changes = ParquetDelivery(spark, str(tmp_path)).stream("vbap_changes")
     with pytest.raises(Exception, match="made-up stop"):
-        stopping = Sink(StoppingStore(spark, store.folder.path))
+        stopping = Sink(StoppingStore(store))
         quality.check_changes(changes, stopping).awaitTermination()
 
     running = quality.check_changes(changes, Sink(store, interval="100 milliseconds"))
