@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.analytics import coverage, deliveries, series, successors, value
+from orderlake.analytics import coverage, deliveries, returns, series, successors, value
 from orderlake.plans import masters, silver
 from orderlake.plans.queries import demand_report, unique_demand_lines
 from orderlake.settings import DEFAULT_RUN, Run
@@ -74,6 +76,13 @@ def open_order_book(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     return deliveries.order_book(unique_demand_lines(spark, data_dir, run), headers, run.history)
 
 
+def return_rates(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """How much of each series' yearly demand came back, and so overstates what was used."""
+    scope = replace(run.scope, order_types=run.scope.order_types + returns.RETURN_ORDER_TYPES)
+    lines = unique_demand_lines(spark, data_dir, replace(run, scope=scope))
+    return returns.yearly_returns(lines, run.history)
+
+
 def confirmation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when supply fell short: the share of fully confirmed schedule lines."""
     tables = ParquetDelivery(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from orderlake.plans.sql import (
     DEMAND_ITEMS_SQL,
+    ORDER_TYPES,
     PROFIT_CENTER_VERSIONS_SQL,
     SILVER_ORDERS_SQL,
     TYPED_SCHEDULE_LINES_SQL,
@@ -200,3 +201,17 @@ FROM ({UNIQUE_DEMAND_LINES_SQL})
 JOIN ({MATERIAL_SUCCESSOR_CHAINS_SQL}) c USING (material_number, plant)
 WHERE {_IN_HISTORY} GROUP BY 1, 2, 3, 4
 """
+
+_LINES_WITH_RETURNS = UNIQUE_DEMAND_LINES_SQL.replace(
+    ORDER_TYPES, "('ORD-TYPE-A', 'ORD-TYPE-B', 'ORD-TYPE-C', 'ORD-TYPE-R')"
+)
+
+RETURN_RATES_SQL = f"""
+SELECT business_key, year(delivery_date)::INT AS delivery_year,
+       coalesce(sum(quantity_base_uom) FILTER (order_type <> 'ORD-TYPE-R'), 0)::BIGINT
+           AS ordered_quantity,
+       coalesce(-sum(quantity_base_uom) FILTER (order_type = 'ORD-TYPE-R'), 0)::BIGINT
+           AS returned_quantity,
+       if(ordered_quantity > 0, returned_quantity / ordered_quantity, NULL) AS return_rate
+FROM ({_LINES_WITH_RETURNS}) WHERE {_IN_HISTORY} GROUP BY 1, 2
+"""

@@ -38,7 +38,7 @@ def build_parser() -> ArgumentParser:
         commands.run_query: [_query, _source, _clock, _scope, _result],
     }
     parser = ArgumentParser("orderlake", description="Prepare ERP orders for demand planning.")
-    _assignments(parser, "--conf", "a Spark setting, which goes before the recommended ones")
+    _assignments(parser, "--conf", "a Spark setting; it overrides the recommended ones")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command, option_groups in options_of.items():
         subparser = subparsers.add_parser(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.analytics.series import monthly_series
 from orderlake.forecasting import classic, model, order_models, seasons
+from orderlake.forecasting.consumption import net_of_bookings
 from orderlake.forecasting.hierarchy import coherent_forecasts
 from orderlake.forecasting.history import DemandHistory
 from orderlake.forecasting.new_series import forecast_new_series
@@ -60,6 +61,12 @@ def demand_outlook(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -
     return Store.scratch(spark).replace(model.OUTLOOK_TABLE, outlook)
 
 
+def demand_plan(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """What to supply in the coming months: booked orders, and the forecast that they leave open."""
+    history = _history(spark, data_dir, run)
+    return net_of_bookings(model.outlook(history), history)
+
+
 def coherent_forecast_hierarchy(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:

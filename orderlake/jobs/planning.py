@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from orderlake.analytics import deliveries, series, value
 from orderlake.forecasting import classic, model
+from orderlake.forecasting.consumption import PLAN_TABLE, net_of_bookings
 from orderlake.forecasting.history import DemandHistory
 from orderlake.jobs.lease import exclusive
 from orderlake.plans import gold, silver
@@ -31,6 +32,8 @@ def _from_lines(store: Store, lines: DataFrame, run: Run) -> dict[str, DataFrame
     landed = store.layer("bronze")
     ratios = unique_ratios(store.read("silver.uom_conversion"))
     versions = silver.profit_center_versions(landed)
+    history = DemandHistory.of(lines, landed["mara"], run.history)
+    outlook = model.outlook(history)
     return {
         "gold.weekly_demand": deliveries.weekly_demand(lines, landed["vbep"], ratios),
         "gold.order_book": deliveries.order_book(lines, landed["vbak"], run.history),
@@ -38,7 +41,8 @@ def _from_lines(store: Store, lines: DataFrame, run: Run) -> dict[str, DataFrame
         "gold.value_by_historic_org": value.by_historic_org(lines, versions),
         "gold.abc_classes": value.abc_classes(lines, run.last_year),
         "gold.top_customers": value.top_customers(lines, run.last_year),
-        model.OUTLOOK_TABLE: model.outlook(DemandHistory.of(lines, landed["mara"], run.history)),
+        model.OUTLOOK_TABLE: outlook,
+        PLAN_TABLE: net_of_bookings(outlook, history),
     }
 
 

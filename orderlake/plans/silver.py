@@ -87,10 +87,14 @@ def join_pieces(headers: DataFrame, items: DataFrame, lines: DataFrame) -> DataF
     return lookup(lookup(items, lines, ITEM, "inner"), headers, ORDER, "inner")
 
 
+def with_base_unit(joined: DataFrame) -> DataFrame:
+    """Add the `base_uom` of joined pieces: the item's, or else the schedule line's."""
+    return joined.withColumn("base_uom", F.coalesce("item_base_uom", "line_base_uom"))
+
+
 def as_order_lines(joined: DataFrame) -> DataFrame:
-    """Joined pieces in their published form. The item's base unit goes before the line's."""
-    base_uom = F.coalesce("item_base_uom", "line_base_uom")
-    return joined.withColumn("base_uom", base_uom).select(*ORDER_COLUMNS)
+    """Joined pieces in their published form."""
+    return with_base_unit(joined).select(*ORDER_COLUMNS)
 
 
 def orders(tables: Tables) -> DataFrame:

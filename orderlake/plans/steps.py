@@ -105,6 +105,12 @@ def joined_schedule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.as_order_lines(silver.join_pieces(*pieces))
 
 
+def stated_base_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base units that each order line's item and schedule line state, and the one it takes."""
+    joined = silver.join_pieces(*silver.order_pieces(ParquetDelivery(spark, data_dir)))
+    return silver.with_base_unit(joined).select(*ITEM, "item_base_uom", "line_base_uom", "base_uom")
+
+
 def orders_in_scope(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The dated order lines of the run's plants and order types."""
     return gold.orders_in_scope(ParquetDelivery(spark, data_dir), run.scope)

@@ -2,6 +2,7 @@
 
 from orderlake.plans.silver import ORDER_COLUMNS
 from orderlake.plans.sql import (
+    DEMAND_ITEMS_SQL,
     IN_SCOPE,
     MATERIAL_PLANT_ATTRIBUTES_SQL,
     SILVER_ORDERS_SQL,
@@ -58,6 +59,15 @@ JOIN ({TYPED_SCHEDULE_LINES_SQL}) USING (order_number)
 JOIN ({TYPED_ITEMS_SQL}) USING (order_number, order_item)
 """
 
+STATED_BASE_UNITS_SQL = f"""
+SELECT order_number, order_item, item_base_uom, line_base_uom,
+       coalesce(item_base_uom, line_base_uom) AS base_uom
+FROM ({TYPED_HEADERS_SQL})
+JOIN ({DEMAND_ITEMS_SQL}) USING (order_number)
+JOIN ({TYPED_SCHEDULE_LINES_SQL}) USING (order_number, order_item)
+WHERE schedule_line = '0001'
+"""
+
 ORDERS_IN_SCOPE_SQL = f"SELECT * FROM ({SILVER_ORDERS_SQL}) WHERE {IN_SCOPE}"
 
 _LINES = f"(SELECT order_number, order_item, material_number, plant FROM ({SILVER_ORDERS_SQL}))"

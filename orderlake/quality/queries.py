@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.frames import blanks_to_null, stack
 from orderlake.plans import gold, masters, silver
 from orderlake.plans.silver import ITEM, PAIR
-from orderlake.quality import extract_audits, report_audits, suites
+from orderlake.quality import extract_audits, report_audits, spelling, suites
 from orderlake.quality.log import log_results, summarize_log
 from orderlake.quality.profile import column_profile
 from orderlake.quality.rules import Rule, evaluate, failing_rows
@@ -95,6 +95,11 @@ def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(extract_audits.orphans(tables, link) for link in extract_audits.LINKS)
 
 
+def misspelt_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The materials, plants and units on items that no master knows, with the likely right one."""
+    return spelling.unknown_codes(ParquetDelivery(spark, data_dir))
+
+
 def header_value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose header and items disagree in value, as in a cut or doubled extract."""
     return extract_audits.unbalanced_orders(ParquetDelivery(spark, data_dir))

@@ -260,3 +260,20 @@ ORDER_MASTER_CONFLICTS_SQL = union(
     """
     for name in ("profit_center", "purchasing_group", "base_uom")
 )
+
+MISSPELT_CODES_SQL = """
+WITH known AS (
+    SELECT 'matnr' AS column_name, matnr AS code FROM marc UNION SELECT 'werks', werks FROM marc
+    UNION SELECT 'vrkme', meinh FROM marm UNION SELECT 'vrkme', meins FROM mara
+), used AS (
+    SELECT column_name, code, count(*) AS item_rows
+    FROM (UNPIVOT vbap ON matnr, werks, vrkme INTO NAME column_name VALUE code)
+    ANTI JOIN known USING (column_name, code) WHERE code <> '' GROUP BY ALL
+)
+SELECT used.*, count(known.code) AS candidates,
+       if(candidates = 1, min(known.code), NULL) AS suggestion
+FROM used LEFT JOIN known
+    ON known.column_name = used.column_name AND known.code <> ''
+   AND ltrim(upper(trim(known.code, ' ')), '0') = ltrim(upper(trim(used.code, ' ')), '0')
+GROUP BY 1, 2, 3
+"""

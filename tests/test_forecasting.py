@@ -25,6 +25,7 @@ SEPTEMBER = 33
 LEARNED = [
     queries.demand_forecast,
     queries.demand_outlook,
+    queries.demand_plan,
     queries.coherent_forecast_hierarchy,
     queries.new_series_forecast,
     queries.seasonal_profile_clusters,
@@ -141,6 +142,23 @@ def test_a_new_pair_borrows_from_its_material_elsewhere(spark, deliver):
     }
 
 
+def test_bookings_use_up_the_forecast_and_are_planned_in_full(spark, deliver):
+    past = {f"2025{month:02d}15": ("M1", "100") for month in range(1, 13)}
+    orders = past | {"20260115": ("M1", "5"), "20260215": ("M1", "900"), "20260315": ("M2", "7")}
+    tables = one_order(
+        vbak=[header(day) for day in orders],
+        vbap=[item(day, matnr=material, kwmeng=size) for day, (material, size) in orders.items()],
+        vbep=[line(day, edatu=day) for day in orders],
+    )
+    tables["marc"] += [dict(matnr="M2", werks="PLNT-01", prctr="P1")]
+    plan = queries.demand_plan(spark, deliver(**tables).folder)
+    january, february, march, new_series = (row[2:] for row in rows_of(plan))
+    assert january == (january[0], 5, january[0] - 5, january[0]) and 5 < january[0] < 200
+    assert february[1:] == (900, 0, 900)
+    assert march == (march[0], 0, march[0], march[0]) and march[0] > 0
+    assert new_series == (0, 7, 0, 7)
+
+
 def test_clusters_are_tighter_than_the_whole(spark, medium_dir, quantities):
     clustered = queries.seasonal_profile_clusters(spark, medium_dir)
     clusters = clustered.toPandas().set_index("business_key")

@@ -10,7 +10,7 @@ from orderlake.quality.rules import Rule, Unique, check_table, evaluate, not_nul
 from orderlake.settings import DEFAULT_RUN
 from orderlake.sources.extracts import EXTRACTS
 from tests.compare import rows_of
-from tests.deliveries import SCHEMAS, read_table
+from tests.deliveries import SCHEMAS, item, one_order, read_table
 
 
 @pytest.fixture
@@ -57,6 +57,19 @@ def test_failed_lines_explain_the_warnings(spark, rough_dir):
     assert listed == Counter(dict(rows_of(warned, "check_name", "fail_count")))
 
 
+def test_a_code_is_suggested_only_if_no_other_looks_as_alike(spark, deliver):
+    listed = ["000123", "ab", "AB"]
+    tables = one_order(
+        marc=[dict(matnr=code, werks="PLNT-01") for code in listed],
+        vbap=[item(matnr=code) for code in (*listed, "123 ", "123 ", "Ab", "1230", "", None)],
+    )
+    assert rows_of(queries.misspelt_codes(spark, deliver(**tables).folder)) == [
+        ("matnr", "123 ", 2, 1, "000123"),
+        ("matnr", "1230", 1, 0, None),
+        ("matnr", "Ab", 1, 2, None),
+    ]
+
+
 @pytest.mark.parametrize("delivery", ["rough_dir", "empty_dir"])
 def test_column_profile_equals_counting_by_hand(spark, request, delivery):
     folder = request.getfixturevalue(delivery)
