@@ -38,8 +38,8 @@ def parse_compact_date(text: Column) -> Column:
 
 
 def format_compact_date(day: Column | str) -> Column:
-    """A date as the export writes it."""
-    return F.date_format(day, COMPACT_DATE_FORMAT)
+    """A date as the export writes it; null for one that eight digits cannot name."""
+    return F.when(F.year(day).between(1, 9999), F.date_format(day, COMPACT_DATE_FORMAT))
 
 
 def parse_decimal(text: Column, scale: int) -> Column:

@@ -160,5 +160,6 @@ SELECT * REPLACE (concat('Product ', matnr) AS maktx, concat('Product ', matnr)
 """
 
 SHIFTED_ORDER_DATES_SQL = f"""
-SELECT vbeln, erdat, strftime(({day("erdat")}) + 364, '%Y%m%d') AS shifted FROM vbak
+SELECT vbeln, erdat, if(year(moved) <= 9999, strftime(moved, '%Y%m%d'), NULL) AS shifted
+FROM (SELECT *, {day("erdat")} + 364 AS moved FROM vbak)
 """

@@ -81,10 +81,11 @@ def order_pieces(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
 def join_pieces(headers: DataFrame, items: DataFrame, lines: DataFrame) -> DataFrame:
     """Every combination of typed header, item and schedule line; orphans and null keys go.
 
-    Items meet their lines first, by order and item, which spreads a very large order over all
-    tasks. Spark can split a hot key on either side of both joins.
+    The narrow lines meet their headers first. The wide items are then shuffled only once, by order
+    and item, which spreads a very large order evenly over the tasks that write the result.
+    Spark can split a hot key on either side of both joins.
     """
-    return lookup(lookup(items, lines, ITEM, "inner"), headers, ORDER, "inner")
+    return lookup(items, lookup(lines, headers, ORDER, "inner"), ITEM, "inner")
 
 
 def with_base_unit(joined: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ def day(column: str) -> str:
 
 def number(column: str, scale: int) -> str:
     """SQL that reads decimal text."""
-    pattern = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+    pattern = r"[[:space:]]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[[:space:]]*"
     return (
         f"CASE WHEN regexp_full_match({column}, '{pattern}') "
         f"THEN TRY_CAST({column} AS DECIMAL(18, {scale})) END"

@@ -120,6 +120,7 @@ def roughened(folder: str) -> dict[str, list[dict]]:
 def _oddities() -> dict[str, list[dict]]:
     keys = [("a|b", "c"), ("a", "b|c"), *((text, "000010") for text in AWKWARD_TEXTS)]
     quantities = ["999999999999999.999", "-0.0005", "1e3", " +.5 ", "1.", "١٢", "0x10", "-7"]
+    quantities += ["\v3\f", "0" * 50 + "7"]
     tables = one_order(
         vbak=[header(vbeln, kunnr=vbeln, bstnk=vbeln) for vbeln, _ in keys],
         vbap=[
@@ -147,6 +148,7 @@ def _oddities() -> dict[str, list[dict]]:
     )
     links = {"L1": "L2", "L2": "L1", "L3": "L1", "L4": "L4", "K1": "K2", "K2": "M1", "K3": "gone"}
     tables["marc"] += [dict(matnr=old, werks="PLNT-01", nfmat=new) for old, new in links.items()]
+    tables["vbak"] += [header("first day", erdat="00010101"), header("last day", erdat="99991231")]
     tables["marc"] += [dict(matnr="M1", werks=None)]
     tables["mbew"] += [dict(matnr="M1", bwkey="", verpr="n/a")]
     tables["mara"] += [dict(matnr=text) for text in AWKWARD_TEXTS]

@@ -118,7 +118,13 @@ def test_a_left_join_splits_a_hot_key_on_its_right_side(large_cluster, hot_lines
     assert largest_task(left_join(hot_lines.select(key).distinct(), hot_lines, key)) < ROWS / 10
 
 
-def test_a_hot_order_is_split_even_if_its_lines_are_grouped_next(large_cluster, hot_lines):
+def test_a_hot_key_is_split_even_if_its_rows_are_grouped_next(large_cluster, hot_lines):
+    key = ["material_number"]
+    joined = lookup(hot_lines, hot_lines.select(key).distinct(), key, "inner")
+    assert largest_task(joined.groupBy(*key, "order_number").count()) < ROWS / 10
+
+
+def test_a_hot_order_is_spread_over_the_tasks_that_get_its_lines(large_cluster, hot_lines):
     items = hot_lines.selectExpr("material_number AS order_number", "order_number AS order_item")
     headers = items.select("order_number").distinct()
     joined = silver.join_pieces(headers, items, items.withColumn("due", F.lit(1)))
