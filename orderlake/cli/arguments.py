@@ -14,7 +14,7 @@ from orderlake.masking.policy import Unmapped
 from orderlake.masking.stand_ins import DEFAULT_SEED
 from orderlake.plans.gold import REPORT_TABLE
 from orderlake.serving.reads import DEFAULT_PAGE_SIZE
-from orderlake.settings import DEFAULT_ORDER_TYPES, DEFAULT_PLANTS
+from orderlake.settings import DEFAULT_HISTORY_MONTHS, DEFAULT_ORDER_TYPES, DEFAULT_PLANTS
 from orderlake.streaming.jobs import STREAMS
 
 DEFAULT_STAND_IN_ORDERS = 300
@@ -26,7 +26,7 @@ def build_parser() -> ArgumentParser:
         commands.run_refresh: [_extracts, _store, _clock, _scope],
         commands.run_update: [_source, _store, _clock],
         commands.run_headers: [_source, _store, _clock],
-        commands.run_plan: [_store, _clock],
+        commands.run_plan: [_store, _clock, _history],
         commands.run_mask: [_extracts, _output, _clock, _masking],
         commands.run_page: [_store, _request],
         commands.run_history: [_store, _business_key],
@@ -99,6 +99,15 @@ def _scope(parser: ArgumentParser) -> None:
         parser.add_argument(flag, default=",".join(codes), help="by default %(default)s")
 
 
+def _history(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--history-months",
+        type=int,
+        default=DEFAULT_HISTORY_MONTHS,
+        help="how many months before the run the series cover; by default %(default)s",
+    )
+
+
 def _output(parser: ArgumentParser) -> None:
     parser.add_argument("--out", required=True, help="new folder for the output")
 

@@ -55,7 +55,8 @@ def run_headers(spark: SparkSession, options: Namespace) -> None:
 
 def run_plan(spark: SparkSession, options: Namespace) -> None:
     """Store the monthly series, planning views and forecasts of the published report."""
-    publish_planning_tables(Store(spark, options.store), Run(options.run_time))
+    run = Run(options.run_time, history_months=options.history_months)
+    publish_planning_tables(Store(spark, options.store), run)
 
 
 def run_mask(spark: SparkSession, options: Namespace) -> None:

@@ -47,6 +47,8 @@ class Run:
     history_months: int = DEFAULT_HISTORY_MONTHS
 
     def __post_init__(self) -> None:
+        if self.history_months < 1:
+            raise ValueError(f"a history needs at least one month, not {self.history_months}")
         if self.started_at.tzinfo is not None:
             in_utc = self.started_at.astimezone(UTC).replace(tzinfo=None)
             object.__setattr__(self, "started_at", in_utc)

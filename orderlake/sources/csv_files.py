@@ -22,8 +22,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Up to this size, one task reads a file faster than many can sort out its line breaks.
-MAX_UNSPLIT_BYTES = 1 << 30
+# Sorting out a file's line breaks is some twenty times the work of reading it. That pays once the
+# file has splits for many more tasks than that; below this size one task needs a few minutes.
+MAX_UNSPLIT_BYTES = 8 << 30
 
 logger = logging.getLogger(__name__)
 

@@ -90,7 +90,7 @@ class Store:
         """
         done = self.batches(target)
         return {
-            write.label: _visible(self._load(source, [write])[0])
+            write.label: _visible(self._load(source, [write]))
             for write in self._writes(source).completed()
             if write.kind == BATCH and write.label not in done
         }
@@ -101,11 +101,12 @@ class Store:
         writes = needed(list(takewhile(lambda write: write.label != before, completed)))
         if not writes:
             return self.read(table).limit(0)
-        rows, layout = self._load(table, writes)
-        if layout.key and len(writes) > 1:
-            is_base = F.col(WRITE_COLUMN) == writes[0].name
-            rows = replace_keys(rows.where(is_base), rows.where(~is_base), layout.key, WRITE_COLUMN)
-        return _visible(rows)
+        schema, key, _ = self._writes(table).layout(writes[-1])
+        if not key or len(writes) == 1:
+            return _visible(self._scan(table, writes, schema))
+        # Scanned apart, the changes have a size of their own, and small ones shuffle no base row.
+        base, changes = self._scan(table, writes[:1], schema), self._scan(table, writes[1:], schema)
+        return _visible(replace_keys(base, changes, key, WRITE_COLUMN))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the table's data and schema, creating it if needed. Returns the stored rows."""
@@ -140,7 +141,7 @@ class Store:
             self.compact(table)
             stored = needed(self._completed(table))
         if stored and sequence:
-            rows = newer_than(rows, self._load(table, stored)[0], key, sequence)
+            rows = newer_than(rows, self._load(table, stored), key, sequence)
         if removed is not None:
             rows = stack([rows, removed.select(*key, F.lit(True).alias(_REMOVED))])
         return self._add_batch(table, rows, batch, Layout(rows.schema, key))
@@ -173,7 +174,7 @@ class Store:
         writes = self._writes(table)
         write, completed = writes.following(BATCH, label), writes.completed()
         if taken := [earlier for earlier in completed if earlier.label == label]:
-            return _visible(self._load(table, taken)[0])
+            return _visible(self._load(table, taken))
         if completed:
             stored = writes.layout(completed[-1])
             if completed[-1].kind != REPLACE and stored.key != list(layout.key):
@@ -190,9 +191,8 @@ class Store:
     def _mark_complete(self, table: str, write: Write, layout: Layout) -> None:
         self._writes(table).complete(write, layout)
 
-    def _load(self, table: str, writes: Sequence[Write]) -> tuple[DataFrame, Layout]:
-        layout = self._writes(table).layout(writes[-1])
-        return self._scan(table, writes, layout.schema), layout
+    def _load(self, table: str, writes: Sequence[Write]) -> DataFrame:
+        return self._scan(table, writes, self._writes(table).layout(writes[-1]).schema)
 
     def _scan(self, table: str, writes: Sequence[Write], schema: StructType) -> DataFrame:
         stored = self._writes(table)

@@ -174,3 +174,10 @@ def test_scope_lists_lose_outer_space_and_empty_entries():
 def test_a_run_time_with_a_zone_becomes_utc():
     run = Run(datetime(2025, 12, 31, 23, tzinfo=timezone(timedelta(hours=-3))))
     assert (run.run_id, run.day) == ("20260101T020000Z", date(2026, 1, 1))
+
+
+def test_a_run_looks_back_on_whole_months_and_years():
+    run = Run(datetime(2026, 3, 20), history_months=4)
+    assert (run.history, run.last_year) == (Months(date(2025, 11, 1), 4), 2025)
+    with pytest.raises(ValueError, match="one month"):
+        Run(run.started_at, history_months=0)

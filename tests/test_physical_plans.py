@@ -90,6 +90,15 @@ def test_requests_filter_the_stored_report_at_its_scan(spark, small_dir, store,
     assert "EqualTo(plant,P)" in plan and "EqualTo(KEY,K)" in plan
 
 
+def test_reading_a_slightly_changed_table_shuffles_none_of_its_old_rows(
+    store, hot_lines, configure, plan_of
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    store.replace("shop.lines", hot_lines)
+    store.upsert("shop.lines", hot_lines.limit(3), "change", ["order_number"])
+    assert "SortMergeJoin" not in plan_of(store.read("shop.lines"))
+
+
 def test_top_customers_are_cut_before_the_shuffle(spark, small_dir, many_partitions, plan_of):
     assert "row_number(), 10, Partial" in plan_of(top_customers_per_plant(spark, small_dir))
 

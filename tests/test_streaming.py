@@ -12,7 +12,7 @@ from orderlake.streaming import demand, orders, quality, queries, sql
 from orderlake.streaming.jobs import STREAMS
 from orderlake.streaming.sink import Sink
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.deliveries import SCHEMAS, change, read_table, write_table
+from tests.deliveries import SCHEMAS, change, header, item, line, read_table, write_table
 from tests.faults import StoppingStore
 from tests.header_files import landed_by_hand, read_by_hand
 
@@ -70,6 +70,18 @@ def test_order_lines(feed, store, rough_dir):
     assert_matches_sql(store.read(orders.ORDER_LINES_TABLE), SILVER_ORDERS_SQL, rough_dir)
 
 
+def test_a_line_waits_for_its_last_piece_and_repeats_with_each_further_one(spark, store, tmp_path):
+    arrivals = [("vbep", line()), ("vbap", item()), ("vbak", header())] * 2
+    for table, _ in arrivals:
+        (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+    source, counts = ParquetDelivery(spark, str(tmp_path)), []
+    for number, (table, row) in enumerate(arrivals):
+        write_table(tmp_path / f"{table}.parquet" / f"{number}.parquet", table, [row])
+        STREAMS["order-lines"](source, Sink(store), DEFAULT_RUN).awaitTermination()
+        counts.append(store.read(orders.ORDER_LINES_TABLE).count())
+    assert counts == [0, 0, 1, 2, 4, 8]
+
+
 def test_monthly_totals(feed, store, rough_dir):
     feed("monthly-demand", "vbep")
     assert_matches_sql(store.read(demand.MONTHLY_DEMAND_TABLE), sql.MONTHLY_TOTALS_SQL, rough_dir)
