@@ -3,24 +3,37 @@
 from __future__ import annotations
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import orderlake
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (
+    "analytics.queries",
+    "changes.queries",
+    "forecasting.queries",
+    "jobs.queries",
+    "masking.queries",
+    "masking.steps",
+    "plans.queries",
+    "plans.steps",
+    "quality.queries",
+    "quality.steps",
+    "serving.queries",
+    "serving.steps",
+    "sources.steps",
+    "streaming.queries",
+)
+
 
 def named_queries() -> dict[str, Query]:
-    """The queries of every package's `queries` and `steps` modules, by function name."""
-    found = pkgutil.walk_packages(orderlake.__path__, "orderlake.")
-    modules = [module.name for module in found if module.name.endswith((".queries", ".steps"))]
+    """The queries over the ERP extracts, by function name."""
+    modules = [import_module(f"orderlake.{name}") for name in _MODULES]
     return {
         name: function
         for module in modules
-        for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
     }
