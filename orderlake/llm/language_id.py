@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
 Each language is a suffix automaton of some labelled text. A document is cut into the longest
-phrases that occur in that text. Naming a phrase costs the logarithm of the text's length, which
-puts languages with little and much text on one scale, and the cheapest language wins.
+phrases that occur in that text. A phrase costs the logarithm of the text's length and a bit for its
+end, which puts languages with little and much text on one scale, and the cheapest language wins.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def fit_languages(
     ]
     return LanguageModel(
         [row.language for row in learned],
-        np.log2([row.size + ALPHABET for row in learned]),
+        1 + np.log2([row.size + ALPHABET for row in learned]),
         labelled.sparkSession.sparkContext.broadcast(automata),
     )
 
