@@ -1,8 +1,7 @@
 """Best-fit packing of documents into training sequences, keeping conflicting ones apart.
 
 Only documents longer than a sequence are cut. The pieces are dealt by hash into shards of bounded
-size, so a hot source or a large group of copies is spread evenly, and each shard is packed alone,
-longest piece first.
+size, so a hot source or a large group of copies is spread evenly, and each shard is packed alone.
 """
 
 from __future__ import annotations
@@ -107,8 +106,7 @@ def best_fit(
 
 
 def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
-    ties = [(name, "ascending") for name in ("id", "token_start", "source", "cluster_id")]
-    pieces = shard.drop_columns("shard").sort_by([("n_tokens", "descending"), *ties])
+    pieces = _in_packing_order(shard.drop_columns("shard"))
     sizes = pieces["n_tokens"].to_pylist()
     bins, offsets = best_fit(
         sizes, _bitmaps(pieces["source"]), _bitmaps(pieces["cluster_id"]), capacity
@@ -120,6 +118,19 @@ def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
     return pieces
 
 
+def _in_packing_order(pieces: pa.Table) -> pa.Table:
+    """Longest first, but the commonest source before all others.
+
+    Its pieces need a bin each in any case. Coming last, its short ones would find the others full.
+    """
+    ties = [(name, "ascending") for name in ("id", "token_start", "source", "cluster_id")]
+    longest_first = pieces.sort_by([("n_tokens", "descending"), *ties])
+    sources = longest_first["source"].to_pylist()
+    counts = Counter(source for source in sources if source is not None)
+    commonest = max(counts, key=counts.get, default=None)
+    return longest_first.take(np.argsort([source != commonest for source in sources], kind="stable"))
+
+
 def _bitmaps(labels: pa.ChunkedArray) -> list[int]:
     """A bit for each label that could conflict, since it is not null and occurs more than once."""
     labels = labels.to_pylist()
