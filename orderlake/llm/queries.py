@@ -2,17 +2,36 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.chat_rotation import rotate_perspectives
 from orderlake.llm.decontamination import benchmark_matches, contamination_report, index_documents
+from orderlake.llm.embedding_dedup import near_duplicate_vectors
 from orderlake.llm.language_id import fit_languages, language_of
+from orderlake.llm.licences import scan_licences, standard_licences
 from orderlake.llm.minhash import MinHash, near_duplicate_texts
 from orderlake.llm.packing import pack_documents
+from orderlake.llm.tables import stored
 from orderlake.llm.token_counts import count_tokens, token_count, tokenizer_file
+from orderlake.llm.url_filter import ALLOW, BLOCK, judge_urls
+from orderlake.llm.warc_reader import read_warc
+from orderlake.llm.warc_writer import PAGE_ID_FIELD, write_warc
+from orderlake.operators.frames import constant_rows, stack
+from orderlake.operators.joins import lookup
+from orderlake.sources.workspace import fresh_folder
 
 TOKENIZER = "piece_bpe_32k.model"
 
+URL_RULES = [
+    {"host": "net", "path": "/", "verdict": BLOCK},
+    {"host": "example.net", "path": "/en/", "verdict": ALLOW},
+    {"host": "example.com", "path": "/de/", "verdict": BLOCK},
+    {"host": "org", "path": "/fr/", "verdict": ALLOW},
+]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -29,11 +48,47 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("doc_id", "held_out", "found.*")
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard licence that each document is a copy of, and those that its lines declare."""
+    return scan_licences(read_table(spark, data_dir, "documents"), standard_licences(spark))
+
+
+def chat_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a masked training text from the view of each of its speakers."""
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return judge_urls(read_table(spark, data_dir, "pages"), constant_rows(spark, URL_RULES))
+
+
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, at 80% of their four-word shingles."""
     return near_duplicate_texts(read_table(spark, data_dir, "documents"), MinHash(shingle_words=4))
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and describe each by what the archives give back.
+
+    Sizes and digests are computed from the payloads read; a revisit gets those of its response.
+    """
+    folder = fresh_folder(spark, "archives")
+    write_warc(read_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
+    described = read_warc(spark, folder).selectExpr(
+        f"bigint(fields['{PAGE_ID_FIELD.lower()}']) AS page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+        "record_type",
+        "coalesce(fields['warc-refers-to'], fields['warc-record-id']) AS response_id",
+    )
+    records = stored(described, "records")
+    responses = records.where("record_type = 'response'")
+    originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
+    return stack([responses, lookup(revisits, originals, ["response_id"])]).drop("response_id")
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word passages of the benchmark."""
     postings = index_documents(read_table(spark, data_dir, "documents"))
@@ -41,6 +96,11 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination_report(postings, matches)
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group of near duplicates, at a cosine of 0.9."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds 4,096 tokens."""
     return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER))
