@@ -55,7 +55,7 @@ def byte_matrix(codes: pa.Array) -> np.ndarray:
 
 
 def mix(numbers: np.ndarray) -> np.ndarray:
-    """A fixed pseudo-random permutation of the unsigned 64-bit integers (SplitMix64's finaliser)."""
+    """A fixed pseudo-random permutation of unsigned 64-bit integers (SplitMix64's finaliser)."""
     numbers = (numbers ^ (numbers >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     numbers = (numbers ^ (numbers >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return numbers ^ (numbers >> np.uint64(31))

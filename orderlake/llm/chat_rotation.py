@@ -18,7 +18,7 @@ _ZERO_WIDTH_SPACE = "\u200b"
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """The markers around a turn (ChatML's by default), and two speakers that are no participants."""
+    """The markers around a turn (ChatML's by default), and two speakers without a perspective."""
 
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"
@@ -66,7 +66,7 @@ def rotate_perspectives(
         F.size("blocks").alias("n_turns"),
         F.expr(r"array_join(transform(blocks, it -> it.head || it.body || '\n'), '') AS text"),
         _loss_spans(F.col("blocks")).alias("loss_spans"),
-        F.expr("aggregate(blocks, 0L, (n, it) -> n + if(it.own, length(it.body), 0)) AS n_loss_chars"),
+        F.aggregate("blocks", F.lit(0).cast("bigint"), _add_own_length).alias("n_loss_chars"),
     )
 
 
@@ -88,7 +88,8 @@ def _views(turns: DataFrame, template: ChatTemplate, part_chars: int) -> DataFra
     counted = scan_in_order(long.distinct(), ["id"], ["turn"], {"through": size})
     part = F.floor((F.col("through") - size) / part_chars).alias("part")
     cast = long.select("id", F.col("turn.speaker").alias("perspective")).distinct()
-    parts = lookup(counted.groupBy("id", part).agg(in_order), cast, ["id"], "inner", nulls_match=True)
+    parts = counted.groupBy("id", part).agg(in_order)
+    parts = lookup(parts, cast, ["id"], "inner", nulls_match=True)
     views = whole.select("*", speakers).unionByName(parts)
     return views.where(F.col("perspective") != template.system)
 
@@ -116,12 +117,17 @@ def _defused(text: Column, template: ChatTemplate) -> Column:
     return text
 
 
+def _add_own_length(so_far: Column, block: Column) -> Column:
+    return so_far + F.when(block["own"], F.length(block["body"])).otherwise(0)
+
+
 def _loss_spans(blocks: Column) -> Column:
     def add(so_far: Column, block: Column) -> Column:
         start = so_far["length"] + F.length(block["head"])
         end = start + F.length(block["body"])
         span = F.struct(start.alias("start"), end.alias("end"))
-        spans = F.when(block["own"], F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
+        extended = F.array_append(so_far["spans"], span)
+        spans = F.when(block["own"], extended).otherwise(so_far["spans"])
         return F.struct((end + 1).alias("length"), spans.alias("spans"))
 
     nothing = F.from_json(

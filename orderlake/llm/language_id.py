@@ -59,7 +59,9 @@ def fit_languages(
     rank = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
     ranked = examples.select("language", "draw").distinct().withColumn("rank", rank)
     last_draws = broadcast_if_small(
-        ranked.where(F.col("rank") <= sample_rows).groupBy("language").agg(F.max("draw").alias("last"))
+        ranked.where(F.col("rank") <= sample_rows)
+        .groupBy("language")
+        .agg(F.max("draw").alias("last"))
     )
     if (count := last_draws.count()) > MAX_LANGUAGES:
         raise ValueError(f"{label} has {count} values; at most {MAX_LANGUAGES} can be learned")

@@ -6,6 +6,8 @@ spellings. A canonical form leaves these out, so finding the copies is a hash jo
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def standard_licences(spark: SparkSession) -> DataFrame:
     """A catalogue of `licence` and `text`: short licences, titled or not, and one-line notices."""
     records = [{"licence": licence, "text": text} for licence, text in TEXTS.items()]
     for licence, names in NAMES.items():
-        for name in (article + name for name in [licence, *names] for article in ("", "a ", "the ")):
+        for name in map("".join, product(["", "a ", "the "], [licence, *names])):
             texts = [f"{opening} {name}" for opening in NOTICE_OPENINGS]
             texts += [f"{name}\n{TEXTS[licence]}"] if licence in TEXTS else []
             records += [{"licence": licence, "text": text} for text in texts]

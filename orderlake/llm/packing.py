@@ -128,12 +128,14 @@ def _in_packing_order(pieces: pa.Table) -> pa.Table:
     sources = longest_first["source"].to_pylist()
     counts = Counter(source for source in sources if source is not None)
     commonest = max(counts, key=counts.get, default=None)
-    return longest_first.take(np.argsort([source != commonest for source in sources], kind="stable"))
+    comes_later = [source != commonest for source in sources]
+    return longest_first.take(np.argsort(comes_later, kind="stable"))
 
 
 def _bitmaps(labels: pa.ChunkedArray) -> list[int]:
     """A bit for each label that could conflict, since it is not null and occurs more than once."""
     labels = labels.to_pylist()
-    repeated = [label for label, count in Counter(labels).items() if count > 1 and label is not None]
+    counts = Counter(label for label in labels if label is not None)
+    repeated = [label for label, count in counts.items() if count > 1]
     bits = {label: 1 << place for place, label in enumerate(repeated)}
     return [bits.get(label, 0) for label in labels]

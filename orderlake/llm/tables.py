@@ -18,7 +18,7 @@ def column(name: str) -> Column:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once into the shared folder, as Parquet, so that readers can skip columns."""
+    """Compute the rows once into the shared folder, as Parquet, so readers can skip columns."""
     spark = rows.sparkSession
     path = fresh_folder(spark, purpose)
     rows.write.parquet(path)
@@ -26,5 +26,5 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a flat table now. Joins broadcast it if it is measured as small, else they shuffle."""
+    """Compute a flat table now. Joins broadcast it if it measures small, else they shuffle."""
     return measured(table, MAX_BROADCAST_BYTES)

@@ -69,7 +69,8 @@ def _folded(host: Column) -> Column:
 
 def _usable(rules: DataFrame) -> DataFrame:
     """The rules that some URL could fit."""
-    stated = rules.select(_folded(F.col("host")).alias("host"), "path", "verdict").fillna("", "path")
+    host = _folded(F.col("host")).alias("host")
+    stated = rules.select(host, "path", "verdict").fillna("", "path")
     return stated.where(
         F.col("host").rlike(r"\A[^/]+\z")
         & F.col("path").rlike(r"\A(/|\z)")

@@ -120,7 +120,8 @@ def _list_candidates(
             for found in re.finditer(re.escape(magic), archive.read(range_bytes + len(magic) - 1)):
                 offset = start + found.start()
                 if record := read_record(archive, offset, size, compressed):
-                    rows.append(dict(path=path, size=size, offset=offset, successor=record.successor))
+                    place = {"path": path, "size": size, "offset": offset}
+                    rows.append(place | {"successor": record.successor})
         # A chain that breaks inside the range has no exit.
         for row in reversed(rows):
             leaves = row["successor"] >= start + range_bytes

@@ -48,7 +48,7 @@ def render(fields: Mapping[str, object], block: bytes, gzip_level: int | None) -
 
 
 def read_record(archive: BinaryIO, offset: int, size: int, compressed: bool) -> Record | None:
-    """The record at an offset of an archive of `size` bytes, or None if no whole one starts there."""
+    """The record at an offset of an archive of `size` bytes; None if no whole one starts there."""
     archive.seek(offset)
     if compressed:
         return _read_member(_GzipMember(archive))

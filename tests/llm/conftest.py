@@ -31,7 +31,8 @@ def table(spark):
         fields = to_arrow_schema(StructType.fromDDL(schema))
         records = [dict(zip(fields.names, row)) for row in rows]
         frame = spark.createDataFrame(pa.Table.from_pylist(records, fields)).repartition(3)
-        return frame.withColumns({name: F.lit("x") for name in CLASHING if name not in fields.names})
+        extra = [name for name in CLASHING if name not in fields.names]
+        return frame.withColumns(dict.fromkeys(extra, F.lit("x")))
 
     return build
 

@@ -33,12 +33,14 @@ def test_odd_rows_and_a_crowd_around_the_threshold(table):
     draws = np.random.default_rng(0)
     centre = draws.normal(size=16)
     vectors = [*(centre + 0.35 * draws.normal(size=(90, 16))), *draws.normal(size=(90, 16))]
-    vectors += [centre] * 20 + [centre * 1e300, centre * 1e-300, -centre, centre[:8], centre[:8] * 2]
+    vectors += [centre] * 20 + [centre * 1e300, centre * 1e-300, -centre]
+    vectors += [centre[:8], centre[:8] * 2]
     rows = [(100 + number, vector.tolist()) for number, vector in enumerate(vectors)]
     rows += [rows[0], (None, centre.tolist()), (1, None), (2, []), (3, [0.0] * 16), (4, [0.0] * 16)]
     for number, odd in enumerate([None, math.nan, math.inf] * 2):
         rows.append((10 + number, [odd, *centre[1:]]))
-    found = near_duplicate_vectors(table(SCHEMA, rows), recall=1 - 1e-7, bucket_size=1, block_size=16)
+    frame = table(SCHEMA, rows)
+    found = near_duplicate_vectors(frame, recall=1 - 1e-7, bucket_size=1, block_size=16)
     assert_same_rows(found.collect(), groups_by_hand(rows))
 
 

@@ -34,7 +34,8 @@ def test_all_tokens_are_placed_once_without_conflicts_in_any_row_order(table):
     draws = random.Random(0)
     sources = ["hot"] * 5 + [None, *"abcdefghi"]
     rows = [(n, draws.randint(1, 150), draws.choice(sources), n // 3 or None) for n in range(600)]
-    rows += [rows[0], (None, 70, "a", 1), (700, 10_000, "a", 1), (701, 0, "a", 1), (702, None, None, None)]
+    rows += [rows[0], (None, 70, "a", 1), (700, 10_000, "a", 1)]
+    rows += [(701, 0, "a", 1), (702, None, None, None)]
     documents = table(SCHEMA, rows)
     pieces = pack_documents(documents, capacity=100, shard_pieces=300)
 

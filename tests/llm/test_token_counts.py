@@ -14,8 +14,8 @@ from orderlake.llm.token_counts import count_tokens, tokenizer_file
 from tests.compare import assert_same_rows
 from tests.llm.conftest import prose
 
-AWKWARD = [" ", " ", " ", "  ", "\n", "\t", "\r\n", "\0", "\x7f", " ", " ", "\u3000", "▁"]
-AWKWARD += "the The 's ing 123 é \u0301 я 日本 😀 . ... <s> </s> <unk> <|endoftext|>".split()
+AWKWARD = [" ", " ", " ", "  ", "\n", "\t", "\r\n", "\0", "\x7f", "\xa0", "\u2003", "\u3000"]
+AWKWARD += "▁ the The 's ing 123 é \u0301 я 日本 😀 . ... <s> </s> <unk> <|endoftext|>".split()
 
 
 def counts_by_hand(documents, name):

@@ -4,7 +4,6 @@ import re
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlake.llm.bloom_cascade import build_cascade
 from orderlake.llm.queries import URL_RULES
@@ -29,16 +28,18 @@ def verdicts_by_hand(pages, rules):
 
 @pytest.mark.parametrize("max_cascade_bytes", [1 << 20, 0])
 def test_the_longest_rule_decides(table, max_cascade_bytes):
-    hosts = "net NET Example.net a.b.example.net badexample.net example.com x.org É.org net:80 u@net .net net."
+    hosts = "net NET Example.net a.b.example.net badexample.net example.com x.org É.org"
+    hosts += " net:80 u@net .net net."
     paths = ["", "/", "/en", "/en/", "/EN/x", "/en/a?b", "/de/#/", "/fr/" + "x" * 100_000, "?/en/"]
     urls = [f"http://{host}{path}" for host, path in product(hosts.split(), paths)]
     pages = list(enumerate([*urls, None, "", "example.net/", "://", "a://b?c://net/"]))
     pages += [pages[1], (None, "x://net/")]
     rules = [tuple(rule.values()) for rule in URL_RULES] * 2
-    rules += [("x.org", "", "block"), ("example.com", "/e", "allow"), ("example.com", "/e", "block")]
+    rules += [("x.org", "", "block"), *(("example.com", "/e", it) for it in ("allow", "block"))]
     useless = [(None, "/", "block"), ("", "/", "block"), ("ne", "t/", "allow"), ("org", "/", None)]
 
-    found = judge_urls(table(PAGES, pages), table(RULES, rules + useless), max_cascade_bytes=max_cascade_bytes)
+    listed = table(RULES, rules + useless)
+    found = judge_urls(table(PAGES, pages), listed, max_cascade_bytes=max_cascade_bytes)
     assert_same_rows(found.collect(), verdicts_by_hand(pages, rules))
     assert ("Join" in found._jdf.queryExecution().toString()) == (max_cascade_bytes == 0)
 

@@ -1,4 +1,4 @@
-"""Round trips through WARC archives. The forged and the damaged records are made up for the tests."""
+"""Round trips through WARC archives. The forged and damaged records are made up for the tests."""
 
 import gzip
 import random
@@ -38,7 +38,7 @@ def test_records_quoted_in_a_payload_are_not_records(spark, table, tmp_path, gzi
 
 def test_large_equal_payloads_revisit_the_last_page(spark, table, tmp_path):
     large, small = "é" * 500, "x" * 999
-    pages = [(1, "a", large), (5, None, large), (3, "c", large), (3, "c", large), (None, "d", large)]
+    pages = [(1, "a", large), (5, None, large), *[(3, "c", large)] * 2, (None, "d", large)]
     pages += [(5, None, large), (6, "e", small), (7, "f", small), (8, "g", None), (9, "h", "")]
     table("page_id long, url string, html string", pages).write.parquet(f"{tmp_path}/pages.parquet")
     found = queries.warc_round_trip(spark, str(tmp_path)).collect()
