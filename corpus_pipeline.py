@@ -32,7 +32,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop every row with ten consecutive words of a benchmark item, or all of a shorter one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
