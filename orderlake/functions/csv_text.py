@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 _OPEN_QUOTED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'({_OPEN_QUOTED}"|[^,]*+),'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_QUOTED}"|(?!")[^,]*+),)*+{_OPEN_QUOTED}\z'
+_CONTINUES_QUOTED = r'\A(?:[^"]++|"")*+(?:\z|"\z|",)'
 
 
 def filled_lines(content: Column | str) -> Column:
@@ -17,8 +18,8 @@ def filled_lines(content: Column | str) -> Column:
 
 
 def without_line_end(line: Column | str) -> Column:
-    """A line that was cut at a line feed, without the carriage return before it."""
-    return F.regexp_replace(line, r"\r\z", "")
+    """A line or record without its last line end."""
+    return F.regexp_replace(line, r"(?:\r\n?|\n)\z", "")
 
 
 def split_record(line: Column) -> Column:
@@ -36,3 +37,8 @@ def unquote(field: Column) -> Column:
 def ends_inside_quotes(line: Column) -> Column:
     """Whether the line's last field opens a quote and leaves it open for the next line."""
     return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
+
+
+def continues_quoted(line: Column) -> Column:
+    """Whether the line can be more of a quoted value: if it closes that, the field ends there."""
+    return ~line.contains('"') | line.rlike(_CONTINUES_QUOTED)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.csv_text import ends_inside_quotes
 from orderlake.session import for_each
-from orderlake.sources.csv_records import IrregularCsv, read_records
+from orderlake.sources.csv_records import as_records
 from orderlake.sources.extracts import Extract
 from orderlake.sources.provenance import SOURCE_FILE, with_source_file
 
@@ -22,12 +21,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Sorting out a file's line breaks is some twenty times the work of reading it. That pays once the
-# file has splits for many more tasks than that; below this size one task needs a few minutes.
-MAX_UNSPLIT_BYTES = 8 << 30
-
-logger = logging.getLogger(__name__)
-
 
 class MissingKeyColumn(ValueError):
     """An export lacks a column of its table's key, so its rows cannot be identified."""
@@ -38,39 +31,45 @@ def csv_path(folder: str, table: str) -> str:
     return f"{folder}/{table.upper()}.csv"
 
 
-def read_csv(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Every column as text, under its header name, without the byte-order mark.
 
-    Empty fields are null, short records are padded and surplus fields are dropped. The files of a
-    folder must share one header; the read fails rather than mix up their columns.
+    Empty fields are null, short records are padded, and surplus fields and blank lines are dropped.
+    The files of a folder must share one header; the read fails rather than mix up their columns.
 
-    Spark can split a file between tasks only if none of its values holds a line break. A parallel
-    scan finds out, and very large files with line breaks are then split by `read_records`. Passing
-    `line_breaks` saves that scan; if it is true, each file is read by one task.
+    Every file is split between tasks, whatever its size. Spark's reader can do that only if no
+    value holds a line break, so a parallel scan finds the other files, and `as_records` reads them.
+    A sender's promise that there are no `line_breaks` saves that scan.
     """
     return read_traced_csv(spark, path, line_breaks).drop(SOURCE_FILE)
 
 
-def read_traced_csv(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
+def read_traced_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """The rows of `read_csv`, each with the path of its file in `_source_file`."""
-    unsplittable = _largest_file_with_line_breaks(spark, path) if line_breaks is None else 0
-    whole_files = line_breaks or unsplittable > 0
-    export = spark.read.csv(
-        path, header=True, enforceSchema=False, multiLine=whole_files, **_DIALECT
-    )
-    if unsplittable > MAX_UNSPLIT_BYTES:
-        fields = F.from_csv("record", export.schema.toDDL(), _DIALECT)
-        try:
-            return read_records(spark, path).select(F.inline(F.array(fields)), SOURCE_FILE)
-        except IrregularCsv as reason:
-            logger.warning("%s is read with one task per file, since %s", path, reason)
-    return with_source_file(export)
-
-
-def _largest_file_with_line_breaks(spark: SparkSession, path: str) -> int:
-    """Its size in bytes, or 0 if no value holds a line break."""
-    broken_lines = spark.read.text(path).where(ends_inside_quotes(F.col("value")))
-    return broken_lines.agg(F.max("_metadata.file_size")).first()[0] or 0
+    export = spark.read.csv(path, header=True, enforceSchema=False, **_DIALECT)
+    if not (files := _files_with_open_quotes(spark, path) if line_breaks else []):
+        return with_source_file(export)
+    is_listed = F.col("_metadata.file_path").isin(files)
+    fields = F.from_csv("record", export.schema.toDDL(), _DIALECT)
+    records = as_records(spark.read.text(path, lineSep="\n").where(is_listed))
+    parsed = records.withColumn("fields", fields)
+    _require_header(parsed.where("is_header"), path)
+    rejoined = parsed.where("NOT is_header").select(F.inline(F.array("fields")), SOURCE_FILE)
+    return with_source_file(export.where(~is_listed)).union(rejoined)
+
+
+def _files_with_open_quotes(spark: SparkSession, path: str) -> list[str]:
+    """The files in which some line ends inside a quoted value."""
+    open_lines = spark.read.text(path).where(ends_inside_quotes(F.col("value")))
+    return [file for (file,) in open_lines.select("_metadata.file_path").distinct().collect()]
+
+
+def _require_header(headers: DataFrame, path: str) -> None:
+    """Fail unless the parsed headers are the one that Spark takes the column names from."""
+    expected = [name or None for name in headers.sparkSession.read.csv(path, **_DIALECT).first()]
+    for file, names in headers.select(SOURCE_FILE, "fields").collect():
+        if [name or None for name in names] != expected:
+            raise ValueError(f"{file} has the header {list(names)}, not {expected}")
 
 
 def pick_declared(export: DataFrame, extract: Extract, *kept: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.sources.csv_files import csv_path, pick_declared, read_traced_csv
 from orderlake.sources.extracts import EXTRACTS, declared_schema
+from orderlake.sources.files import Folder
 from orderlake.sources.provenance import SOURCE_FILE, with_source_file
 
 # A micro-batch takes files up to this size, which bounds what one key can bring to a task.
@@ -27,7 +29,7 @@ class CsvDelivery:
 
     spark: SparkSession
     folder: str
-    line_breaks: bool | None = None
+    line_breaks: bool = True
 
     def __getitem__(self, name: str) -> DataFrame:
         """The declared columns of a table."""
@@ -72,6 +74,12 @@ class ParquetDelivery:
         files = self._path(f"{{{name}}}")
         return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(files)
 
+    def fingerprint(self, *names: str) -> str:
+        """A short text that changes whenever a file of the tables is added, replaced or removed."""
+        folder = Folder(self.spark, self.folder)
+        files = [folder.listing(f"{name}.parquet") for name in names]
+        return hashlib.sha256(repr(files).encode()).hexdigest()[:16]
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -32,6 +32,14 @@ class Folder:
         found = self._files.globStatus(self._locate(pattern)) or []
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def listing(self, name: str) -> list[tuple[str, int, int]]:
+        """The path, size and time of writing of a file, or of all files under a folder."""
+        entries, found = self._files.listFiles(self._locate(name), True), []
+        while entries.hasNext():
+            entry = entries.next()
+            found.append((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
+        return sorted(found)
+
     def modified_at(self, name: str) -> float:
         """When a file was last written, in seconds since the epoch."""
         return self._files.getFileStatus(self._locate(name)).getModificationTime() / 1000
