@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from orderlake.masking.stand_ins import DEFAULT_SEED
+from orderlake.masking.steps import drawn_shift
 from orderlake.plans.sql import SILVER_VALUATION_SQL, cleaned, day
 
 
@@ -155,11 +157,13 @@ NAMELESS_MATERIALS_SQL = """
 SELECT * REPLACE (NULL::VARCHAR AS ernam, NULL::VARCHAR AS aenam) FROM mara
 """
 
-GENERIC_TEXTS_SQL = """
-SELECT * REPLACE (concat('Product ', matnr) AS maktx, concat('Product ', matnr) AS maktg) FROM makt
+GENERIC_TEXTS_SQL = f"""
+WITH tokens AS ({PSEUDONYM_DICTIONARY_SQL})
+SELECT * REPLACE (concat('Product ', matnr) AS maktx, concat('Product ', matnr) AS maktg)
+FROM (SELECT * REPLACE ({token_of("material", "makt.matnr")} AS matnr) FROM makt)
 """
 
 SHIFTED_ORDER_DATES_SQL = f"""
-SELECT vbeln, erdat, if(year(moved) <= 9999, strftime(moved, '%Y%m%d'), NULL) AS shifted
-FROM (SELECT *, {day("erdat")} + 364 AS moved FROM vbak)
+SELECT vbeln, if(year(moved) <= 9999, strftime(moved, '%Y%m%d'), NULL) AS shifted
+FROM (SELECT *, {day("erdat")} + {drawn_shift(DEFAULT_SEED)} AS moved FROM vbak)
 """

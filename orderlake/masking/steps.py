@@ -5,16 +5,21 @@ They let a privacy officer see what one rule does before a whole data set is rel
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.parsing import format_compact_date, parse_compact_date
 from orderlake.masking import dictionary, policy, stand_ins
-from orderlake.masking.policy import MASTER_POLICY
+from orderlake.masking.policy import MASTER_POLICY, Unmapped
 from orderlake.masking.queries import pseudonym_dictionary
 from orderlake.settings import DEFAULT_RUN
 from orderlake.sources.delivery import ParquetDelivery
 
+# By how many weeks order dates may be moved, both ends included.
+SHIFT_WEEKS = (1, 520)
+
 
 def order_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered, zero-padded token of every order and customer."""
@@ -41,16 +46,25 @@ def nameless_materials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The material texts with the product names replaced."""
+    """The material texts with the material's token for both its number and its product name."""
     texts = ParquetDelivery(spark, data_dir).whole("makt")
-    return policy.describe_by_material(texts, MASTER_POLICY.described)
+    tokens = pseudonym_dictionary(spark, data_dir)
+    masked = policy.replace_by_tokens(texts, tokens, MASTER_POLICY.tokens, Unmapped.NULL)
+    return policy.describe_by_material(masked, MASTER_POLICY.described)
+
+
+def drawn_shift(seed: int) -> int:
+    """The days by which a seed moves all dates: whole weeks, which keeps weekdays and intervals."""
+    return 7 * random.Random(f"shift:{seed}").randint(*SHIFT_WEEKS)
 
 
-def shifted_order_dates(spark: SparkSession, data_dir: str, days: int = 364) -> DataFrame:
-    """Each order's date moved by whole weeks, which hides the period and keeps the weekday."""
-    shifted = format_compact_date(F.date_add(parse_compact_date(F.col("erdat")), days))
+def shifted_order_dates(
+    spark: SparkSession, data_dir: str, seed: int = stand_ins.DEFAULT_SEED
+) -> DataFrame:
+    """Each order's date moved by a drawn number of weeks; a secret seed hides the period."""
+    shifted = F.date_add(parse_compact_date(F.col("erdat")), drawn_shift(seed))
     headers = ParquetDelivery(spark, data_dir)["vbak"]
-    return headers.select("vbeln", "erdat", shifted.alias("shifted"))
+    return headers.select("vbeln", format_compact_date(shifted).alias("shifted"))
 
 
 def _invented(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -61,7 +75,10 @@ def _invented(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def invented_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many stand-in headers as there are real ones, in the form of the ERP's export."""
-    return _invented(spark, data_dir, "vbak")
+    tables = ParquetDelivery(spark, data_dir)
+    sales_orgs = dictionary.domain_values(tables, {"mvke": {"vkorg": "sales_org"}}).count()
+    count, seed = tables["vbak"].count(), stand_ins.DEFAULT_SEED
+    return stand_ins.as_extract(stand_ins.invent_headers(spark, count, sales_orgs, seed), "vbak")
 
 
 def invented_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,3 +155,25 @@ def test_a_shareable_data_set_runs_and_shows_no_real_identifier(spark, small_dir
         for name in columns
     }
     assert shown & real <= {""}
+
+
+def test_generic_texts_show_no_real_material_number(spark, deliver):
+    texts = [dict(matnr=number, spras="E", maktx="Pump", maktg="PUMP") for number in ("HX-1", "")]
+    masked = steps.generic_texts(spark, deliver(makt=texts).folder)
+    assert rows_of(masked, "matnr", "maktx", "maktg") == [
+        ("MAT-000001", "Product MAT-000001", "Product MAT-000001"),
+        (None, "Product ", "Product "),
+    ]
+
+
+def test_shifted_dates_keep_weekdays_and_intervals_but_show_no_real_date(spark, deliver):
+    real = [date(2025, 1, 10), date(2025, 3, 1)]
+    folder = deliver(vbak=[header(erdat=f"{day:%Y%m%d}") for day in real]).folder
+    shifts = set()
+    for seed in range(3):
+        shifted = steps.shifted_order_dates(spark, folder, seed)
+        assert shifted.columns == ["vbeln", "shifted"]
+        (shift,) = {date.fromisoformat(new) - old for (_, new), old in zip(rows_of(shifted), real)}
+        assert shift.days > 0 and shift.days % 7 == 0
+        shifts.add(shift)
+    assert len(shifts) == 3
