@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderlake.functions.amounts import share, total
@@ -21,6 +21,8 @@ SERIES_TABLE = "gold.monthly_demand"
 INTERVAL_LIMIT = Fraction("1.32")
 VARIATION_LIMIT = Fraction("0.49")
 
+_HALF_BITS = 32
+
 
 def by_month() -> WindowSpec:
     """A series' months in time order."""
@@ -69,25 +71,24 @@ def pattern_classes(series: DataFrame) -> DataFrame:
     """Class each series by how often it has demand and how much the size of that demand varies.
 
     The limits are compared in whole numbers, so a series that lies exactly on one is classed
-    right. Doubles take over only where the squares outgrow 38 digits.
+    right. Squares of quantities can outgrow 38 digits, so each is split into a high and a low half.
     """
-    size = F.when(F.col("quantity") > 0, F.col("quantity").cast("decimal(19,0)"))
+    size = F.when(F.col("quantity") > 0, F.col("quantity"))
+    high = F.shiftright(size, _HALF_BITS).cast("decimal(10,0)")
+    low = size.bitwiseAND(2**_HALF_BITS - 1).cast("decimal(10,0)")
+    halves = [(high, high), (high * 2, low), (low, low)]
     sums = series.groupBy("business_key").agg(
         F.count("*").cast("int").alias("month_count"),
         F.count(size).cast("int").alias("demand_months"),
-        F.sum(size).alias("sizes"),
-        F.try_sum(size * size).alias("squares"),
-        F.try_divide(F.var_pop(size), F.pow(F.avg(size), 2)).alias("rough_cv"),
+        F.sum(size.cast("decimal(19,0)")).alias("sizes"),
+        F.array(*(F.count(size) * F.sum(one * other) for one, other in halves)).alias("squares"),
+        F.array(*(F.sum(one) * F.sum(other) for one, other in halves)).alias("squared"),
     )
     months, demands = F.col("month_count"), F.col("demand_months")
-    fits = F.col("sizes") < 10**17
-    squared_total = F.when(fits, F.col("sizes") * F.col("sizes"))
-    excess = F.when(fits, demands * F.col("squares")) - squared_total
     often = months * INTERVAL_LIMIT.denominator < demands * INTERVAL_LIMIT.numerator
-    steady = F.coalesce(
-        excess * VARIATION_LIMIT.denominator < squared_total * VARIATION_LIMIT.numerator,
-        F.col("rough_cv") < float(VARIATION_LIMIT),
-    )
+    steady = _excess_over(1 + VARIATION_LIMIT)[0] < 0
+    top, middle, bottom = (digit.cast("double") for digit in _excess_over(Fraction(1)))
+    excess = (top * 2**_HALF_BITS + middle) * 2**_HALF_BITS + bottom
     pattern = (
         F.when(demands == 0, "none")
         .when(often, F.when(steady, "smooth").otherwise("erratic"))
@@ -98,11 +99,25 @@ def pattern_classes(series: DataFrame) -> DataFrame:
         "month_count",
         "demand_months",
         share(months, demands).alias("mean_interval"),
-        F.coalesce(share(excess, squared_total), "rough_cv").alias("squared_cv"),
+        share(excess, F.pow("sizes", 2)).alias("squared_cv"),
         pattern.alias("demand_pattern"),
     )
 
 
+def _excess_over(ratio: Fraction) -> list[Column]:
+    """A positive multiple of `squares - ratio * squared`, in three digits of base 2 ** 32.
+
+    The lower two digits are never negative, so the first has the sign of the whole.
+    """
+    digits, carry = [], F.lit(0)
+    for place in (2, 1, 0):
+        squares, squared = F.col("squares")[place], F.col("squared")[place]
+        amount = squares * ratio.denominator - squared * ratio.numerator + carry
+        digits.insert(0, F.pmod(amount, F.lit(2**_HALF_BITS)) if place else amount)
+        carry = ((amount - digits[0]) / 2**_HALF_BITS).cast("decimal(38,0)")
+    return digits
+
+
 def outlier_months(series: DataFrame, min_demand_months: int = 12, spreads: int = 5) -> DataFrame:
     """The months that lie more than `spreads` median distances above their series' median.
 

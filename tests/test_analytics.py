@@ -31,6 +31,8 @@ def test_pattern_limits_are_exact_and_survive_huge_quantities(as_series):
         returns_only=[-3, 0],
         huge=[9 * 10**18, 1, 0] * 12,
         huge_and_equal=[9 * 10**18] * 36,
+        huge_on_limit=[3 * 10**17, 17 * 10**17],
+        huge_under_limit=[3 * 10**17 + 1, 17 * 10**17],
         nearly_huge=[2_700_000_000_000_000] * 36,
     )
     assert dict(rows_of(series.pattern_classes(shapes), "business_key", "demand_pattern")) == {
@@ -40,6 +42,8 @@ def test_pattern_limits_are_exact_and_survive_huge_quantities(as_series):
         "returns_only": "none",
         "huge": "lumpy",
         "huge_and_equal": "smooth",
+        "huge_on_limit": "erratic",
+        "huge_under_limit": "smooth",
         "nearly_huge": "smooth",
     }
 
