@@ -35,12 +35,23 @@ def _sorted_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFra
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, with a single shuffle."""
+    return numbered_slices(rows, order_by, name)[0]
+
+
+def numbered_slices(
+    rows: DataFrame, order_by: Sequence[Column | str], name: str
+) -> tuple[DataFrame, list[int]]:
+    """The numbered rows, which lie in order, and the number that each partition starts with.
+
+    The list ends with the number after the last row.
+    """
     sliced = _sorted_slices(rows, order_by)
     sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    slice_start = F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), F.col("_slice"))
+    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
+    starts = list(accumulate(in_order, initial=1))
+    slice_start = F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), F.col("_slice"))
     index_in_slice = F.col("_place").bitwiseAND((1 << _INDEX_BITS) - 1)
-    return sliced.withColumn(name, slice_start + index_in_slice).drop("_slice", "_place")
+    return sliced.withColumn(name, slice_start + index_in_slice).drop("_slice", "_place"), starts
 
 
 def scan_in_order(

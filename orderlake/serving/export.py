@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.serving.reads import MAX_PAGE_SIZE, in_serving_order
-from orderlake.serving.records import page_json, validated
+from orderlake.operators.ordering import numbered_slices
+from orderlake.serving.reads import MAX_PAGE_SIZE, serving_order
+from orderlake.serving.records import page_json, page_object, record_json, validated
 
 _PAGE_OUTLINE = "page int, total bigint, items array<struct<sk_demand: string>>"
 
@@ -14,12 +20,29 @@ _PAGE_OUTLINE = "page int, total bigint, items array<struct<sk_demand: string>>"
 def export_pages(report: DataFrame, folder: str, page_size: int = MAX_PAGE_SIZE) -> None:
     """Write the pages that an unfiltered request would get into a new folder, one per line.
 
-    A record that lacks a required field fails the export before anything is written.
+    A record that lacks a required field fails the export before anything is written. The sort
+    leaves the rows in page order, so only pages that span two partitions are shuffled again.
     """
-    positioned = in_serving_order(validated(report))
-    page = F.expr(f"(row_position - 1) div {page_size:d} + 1").alias("page")
-    body = page_json(report.count(), F.col("page"), page_size).alias("body")
-    positioned.select("*", page).groupBy("page").agg(body).select("body").write.text(folder)
+    positioned, starts = numbered_slices(validated(report), serving_order(), "row_position")
+    total, page = starts[-1] - 1, F.col("page")
+    paged = positioned.withColumn("page", F.expr(f"(row_position - 1) div {page_size:d} + 1"))
+    spanning = page.isin([(start - 1) // page_size + 1 for start in starts[1:-1]])
+
+    gathered = paged.where(spanning).groupBy("page").agg(page_json(total, page, page_size))
+    in_place = _joined_in_place(paged.where(~spanning).select("page", record_json()))
+    bodies = in_place.select(page_object(total, page, page_size, F.col("items")))
+    bodies.union(gathered.drop("page")).write.text(folder)
+
+
+def _joined_in_place(records: DataFrame) -> DataFrame:
+    """Each `page` with its records as `items`, for rows that lie page by page in a partition."""
+
+    def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for page, run in groupby(rows, itemgetter(0)):
+            yield pa.record_batch({"page": [page], "items": [",".join(map(itemgetter(1), run))]})
+
+    return records.mapInArrow(join_runs, "page long, items string")
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:

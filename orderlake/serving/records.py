@@ -44,10 +44,15 @@ def record_json() -> Column:
 def page_json(total: int, page: Column, page_size: int) -> Column:
     """An aggregate over one page's rows: its JSON object, with the items by `row_position`."""
     records = F.collect_list(F.struct("row_position", record_json().alias("record")))
+    return page_object(total, page, page_size, F.array_join(F.sort_array(records)["record"], ","))
+
+
+def page_object(total: int, page: Column, page_size: int, items: Column) -> Column:
+    """A page's JSON object around its records, which are already joined by commas."""
     return F.concat(
         F.lit(f'{{"total":{total},"page":'),
         page.cast("string"),
         F.lit(f',"page_size":{page_size},"items":['),
-        F.array_join(F.sort_array(records)["record"], ","),
+        items,
         F.lit("]}"),
     )
