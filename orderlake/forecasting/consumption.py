@@ -1,7 +1,8 @@
 """Netting a forecast against the orders that are already booked for its months.
 
 Booked orders are part of the forecast demand and do not come on top of it. So supply is planned
-for the larger of the two, and only the rest of the forecast is still open.
+for the larger of the two, and only the rest of the forecast is still open. It is the mean, since
+the point forecast is 0 for slow sellers, which would leave them without supply.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ def net_of_bookings(outlook: DataFrame, history: DemandHistory) -> DataFrame:
         "business_key", history.month_start(), F.col("demand").alias("booked")
     )
     series_month = ["business_key", "month_start"]
-    both = outlook.join(bookings, series_month, "full").fillna(0, ["forecast", "booked"])
+    means = outlook.select(*series_month, F.col("expected").alias("forecast"))
+    both = means.join(bookings, series_month, "full").fillna(0, ["forecast", "booked"])
     planned = F.greatest("forecast", "booked")
     return both.select(
         *series_month,

@@ -3,7 +3,8 @@
 How demand scatters around its expected value depends mostly on how often a series is ordered: a
 rare one is 0 in most months and many times its mean in the others. So the expected values of the
 last year are replayed, series are banded by their expected number of lines, and each band learns
-the quantiles of actual over expected demand.
+the quantiles of actual over expected demand. A band with little evidence leans on all bands
+together, and they in turn on an exponential distribution, which assumes nothing but the mean.
 
 The upper forecast is a fixed quantile. For the point forecast the median would have the least
 absolute error, but medians of rare series are 0 and together miss half the volume. The least
@@ -13,6 +14,8 @@ meets `VOLUME_SHARE` of the expected total.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +33,12 @@ VOLUME_SHARE = 0.95
 
 # Bands double in width, from at most one line in eight months to eight lines a month and more.
 _LOWEST_BAND, _BANDS = -4, 8
-_MIN_BAND_CASES = 20
-_QUANTILES = np.linspace(0.5, UPPER_QUANTILE, 41).tolist()
-# Ratios are rounded and limited, which bounds the memory of their exact quantiles.
-_RATIO_PLACES, _MAX_RATIO = 2, 100.0
+_QUANTILES = np.linspace(0.5, UPPER_QUANTILE, 41)
+# Ratios are counted on a logarithmic scale with so many steps per unit. However large they get,
+# that makes a few thousand counts per band, and counts do not depend on the layout of the rows.
+_STEPS = 200
+# With this many different ratios, about two thirds of a band's quantiles are its own.
+_EVIDENCE_SCALE = 10
 
 
 def outlook(history: DemandHistory) -> DataFrame:
@@ -65,7 +70,7 @@ def forecast_series(series: DataFrame, origin: int) -> DataFrame:
             "month",
             "expected",
             F.least(F.greatest(band, F.lit(0)), F.lit(_BANDS - 1)).alias("band"),
-            _limited(ratio).alias("ratio"),
+            F.round(F.log1p(ratio) * _STEPS).cast("int").alias("step"),
         )
     )
     ahead = F.col("month") > origin
@@ -79,23 +84,31 @@ def forecast_series(series: DataFrame, origin: int) -> DataFrame:
     )
 
 
-def _limited(ratio: Column) -> Column:
-    return F.when(ratio > _MAX_RATIO, _MAX_RATIO).otherwise(F.round(ratio, _RATIO_PLACES))
-
-
 def _multipliers(cases: DataFrame, ahead: Column) -> tuple[list[float], list[float]]:
     """Per band, what the expected demand is multiplied by for the point and the upper forecast."""
-    replayed = F.when(~ahead, F.col("ratio"))
-    bands = cases.groupBy("band").agg(
-        F.count(replayed).alias("cases"),
-        F.percentile(replayed, _QUANTILES).alias("quantiles"),
+    counted = cases.groupBy("band", F.when(~ahead, F.col("step")).alias("step")).agg(
+        F.count("*").alias("cases"),
         # A decimal sum does not depend on the order of its terms.
         F.sum(F.when(ahead, F.col("expected")).otherwise(0).cast("decimal(28,3)")).alias("volume"),
     )
-    quantiles, volumes = np.ones((_BANDS, len(_QUANTILES))), np.zeros(_BANDS)
-    for band in bands.collect():
-        volumes[band["band"]] = band["volume"]
-        if band["cases"] >= _MIN_BAND_CASES:
-            quantiles[band["band"]] = band["quantiles"]
+    steps, volumes = [Counter() for _ in range(_BANDS)], np.zeros(_BANDS)
+    for row in counted.collect():
+        volumes[row.band] += float(row.volume)
+        if row.step is not None:
+            steps[row.band][row.step] = row.cases
+    pooled = _quantiles(sum(steps, Counter()), prior=-np.log1p(-_QUANTILES))
+    quantiles = np.array([_quantiles(own, prior=pooled) for own in steps])
     best = np.abs(volumes @ quantiles - VOLUME_SHARE * volumes.sum()).argmin()
     return quantiles[:, best].tolist(), quantiles[:, -1].tolist()
+
+
+def _quantiles(cases: Counter, prior: np.ndarray) -> np.ndarray:
+    """The quantiles of ratios counted by step, drawn smoothly toward `prior` where they are few.
+
+    Evidence is the number of different steps, so copies of a series add none.
+    """
+    if not cases:
+        return prior
+    steps, counts = np.array(sorted(cases.items())).T
+    own = np.expm1(steps[np.searchsorted(np.cumsum(counts) / counts.sum(), _QUANTILES)] / _STEPS)
+    return own + (prior - own) * np.exp(-len(cases) / _EVIDENCE_SCALE)

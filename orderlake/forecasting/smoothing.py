@@ -1,7 +1,8 @@
-"""Expected demand: a series' exponentially smoothed level times the season of its pool.
+"""Expected demand: a series' smoothed rate of lines, times its usual line, times the season.
 
 Most series are too sparse to show a season of their own, so the factors are learned per *pool* of
 similar series. They come from numbers of order lines, which no single huge order can distort.
+Nor can one distort the usual line, which is found by rank.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ HORIZON = 3
 DECAY = 0.9
 # A pool needs about this many lines in a calendar month for its own season to count by half.
 SEASON_PRIOR_LINES = 10
+# Line sizes are skewed to the right, so their mean lies near this quantile and not the median.
+USUAL_LINE_QUANTILE = 2 / 3
 
 
 def seasonal_factors(series: DataFrame, origin: int) -> DataFrame:
@@ -54,27 +57,33 @@ def expected_demand(series: DataFrame, origin: int, earlier_origins: int = 0) ->
         exposure = _discounted(F.sequence(F.lit(1), end), end, lambda month: (month, season(month)))
         return F.struct(end.alias("origin"), exposure.alias("exposure"))
 
-    def level(measure: str) -> Column:
-        recent = _discounted("past", F.col("origin"), lambda past: (past["month"], past[measure]))
-        return recent / F.col("exposure")
-
+    lines = _discounted("past", F.col("origin"), lambda past: (past["month"], past["line_count"]))
+    expected_lines = F.col("line_rate") * season(F.col("month"))
     exposures = F.transform(origins, with_exposure)
     pools = seasonal_factors(series, origin).withColumn("origins", exposures)
     return (
         lookup(series, pools, ["pool"], nulls_match=True)
         .select("*", F.inline("origins"))
-        .withColumns({"level": level("demand"), "line_rate": level("line_count")})
+        .withColumns({"line_rate": lines / F.col("exposure"), "line_size": _usual_line()})
         .withColumn("month", F.explode(F.sequence(F.col("origin") + 1, F.col("origin") + HORIZON)))
         .select(
             *series.columns,
             "origin",
             "month",
-            (F.col("level") * season(F.col("month"))).alias("expected"),
-            (F.col("line_rate") * season(F.col("month"))).alias("expected_lines"),
+            (expected_lines * F.col("line_size")).alias("expected"),
+            expected_lines.alias("expected_lines"),
         )
     )
 
 
+def _usual_line() -> Column:
+    """The usual demand per line among a row's months up to its `origin`; 0 if there are none."""
+    known = F.filter("past", lambda past: past["month"] <= F.col("origin"))
+    sizes = F.sort_array(F.transform(known, lambda past: past["demand"] / past["line_count"]))
+    rank = F.floor((F.size(known) - 1) * USUAL_LINE_QUANTILE).cast("int")
+    return F.zeroifnull(F.get(sizes, rank))
+
+
 def _discounted(
     items: Column | str, end: Column, read: Callable[[Column], tuple[Column, Column]]
 ) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.analytics.sql import MONTHLY_DEMAND_SERIES_SQL
 from orderlake.forecasting import model, queries
+from orderlake.forecasting.consumption import net_of_bookings
 from orderlake.forecasting.hierarchy import coherent_forecasts
 from orderlake.forecasting.history import DemandHistory
 from orderlake.forecasting.new_series import forecast_new_series
@@ -99,6 +100,28 @@ def test_a_mistyped_quantity_hardly_moves_the_forecast(history):
     assert shaken == pytest.approx(calm, rel=0.05)
 
 
+def test_a_short_erratic_series_gets_a_margin_that_its_copy_does_not_move(spark):
+    past = [(30 + age, 1, demand) for age, demand in enumerate([5, 900, 20, 400, 10, 700, 60])]
+    month = "struct<month: int, line_count: long, demand: long>"
+    schema = f"business_key string, pool string, past array<{month}>"
+    alone, with_copy = (
+        model.forecast_series(spark.createDataFrame([(key, "G", past) for key in keys], schema), 36)
+        .where("business_key = 'a' AND month = 37")
+        .first()
+        for keys in ("a", "ab")
+    )
+    assert alone.upper_forecast > 2 * alone.expected > 0
+    assert with_copy.upper_forecast == pytest.approx(alone.upper_forecast, rel=0.15)
+
+
+def test_the_plan_covers_the_expected_demand_of_slow_sellers(history):
+    outlook = model.outlook(history)
+    plan = net_of_bookings(outlook, history).drop("forecast")
+    both = plan.join(outlook, ["business_key", "month_start"])
+    slow = both.where("forecast < expected / 10").toPandas()
+    assert slow.expected.sum() > 0 and (slow.planned_demand >= slow.expected).all()
+
+
 def test_the_hierarchy_adds_up_and_meets_the_total(history, other_future):
     nodes = coherent_forecasts(history, SEPTEMBER).toPandas()
     levels = ("series", "segment", "total")
