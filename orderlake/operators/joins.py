@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from orderlake.operators.frames import others, quoted, stack
 from orderlake.sources.workspace import checkpoint
@@ -43,9 +44,14 @@ def lookup(
     right = table.selectExpr(*renamed, *map(quoted, others(table, *on)))
 
     seed = zlib.crc32(",".join(rows.columns + table.columns).encode())
-    same_hash = " = ".join(f"xxhash64({seed}, {', '.join(side)})" for side in (keys, keys.values()))
-    same_keys = [f"{key} {'<=>' if nulls_match else '='} {alias}" for key, alias in keys.items()]
-    matches = F.expr(" AND ".join([same_hash, *same_keys]))
+    if [rows.schema[name].dataType for name in on] == [LongType()] and not nulls_match:
+        # Flipping bits disguises a number as well, and Spark joins fastest on a single one.
+        conditions = [f"({key} ^ {seed}L) = ({alias} ^ {seed}L)" for key, alias in keys.items()]
+    else:
+        hashes = (f"xxhash64({seed}, {', '.join(side)})" for side in (keys, keys.values()))
+        equals = "<=>" if nulls_match else "="
+        conditions = [" = ".join(hashes), *(f"{key} {equals} {alias}" for key, alias in keys.items())]
+    matches = F.expr(" AND ".join(conditions))
     return rows.join(right, matches if where is None else matches & where, how).drop(*keys.values())
 
 
