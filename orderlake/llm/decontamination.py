@@ -6,23 +6,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.positional_index import (
-    DOCUMENT,
-    as_term,
-    document_lengths,
     find_phrases,
-    words_of,
+    identity_of,
+    indexed_rows,
+    terms_of,
     write_index,
 )
-from orderlake.llm.tables import broadcast_if_small, column, stored
-from orderlake.operators.joins import lookup
+from orderlake.llm.tables import broadcast_if_small
+from orderlake.operators.joins import lookup, matching
 from orderlake.sources.workspace import fresh_folder
 
 WINDOW_WORDS = 10
 
 
-def index_documents(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The postings of an index that is needed for this session only."""
-    return write_index(documents, fresh_folder(documents.sparkSession, "postings"), key, text)
+def index_documents(
+    documents: DataFrame,
+    benchmark: DataFrame | None = None,
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """The postings of an index for this session; one built for a `benchmark` serves only that."""
+    vocabulary = None
+    if benchmark is not None:
+        vocabulary = benchmark.select(F.explode(terms_of(F.col("text"))).alias("term"))
+    folder = fresh_folder(documents.sparkSession, "postings")
+    return write_index(documents, folder, vocabulary, key, text)
 
 
 def benchmark_matches(
@@ -34,15 +42,13 @@ def benchmark_matches(
     without words match nothing, and repeated items count once. Returns `item_id` with the columns
     of `find_phrases`; a `slop` above 0 adds proximity matches to the exact ones.
     """
-    windows = stored(_windows(benchmark, window_words), "windows")
-    numbered = windows.select("terms").distinct()
-    phrases = stored(numbered.withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")
-    items = lookup(windows, phrases, ["terms"], "inner").drop("terms")
-    return lookup(find_phrases(postings, phrases, slop), items, ["phrase_id"], "inner")
+    windows = _windows(benchmark, window_words).withColumn("phrase_id", F.xxhash64("terms"))
+    found = find_phrases(postings, windows.drop("item_id").distinct(), slop)
+    return lookup(found, windows.drop("terms").distinct(), ["phrase_id"], "inner")
 
 
 def contamination_report(postings: DataFrame, matches: DataFrame) -> DataFrame:
-    """For every indexed row: `doc_id`, `n_words`, `n_hit`, `n_items`, `items_sha256`, `contaminated`.
+    """Per indexed row: `doc_id`, `n_words`, `n_hit`, `n_items`, `items_sha256`, `contaminated`.
 
     `n_hit` counts the words inside any match, once each. The digest is of the matched item ids,
     sorted as text and joined by commas; an item with a null id hits words but is not listed.
@@ -51,17 +57,17 @@ def contamination_report(postings: DataFrame, matches: DataFrame) -> DataFrame:
     null id are each judged on their own text. An empty corpus gives no rows, and an empty
     benchmark no hits.
     """
-    before = Window.partitionBy(*DOCUMENT).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     uncovered = F.col("end") - F.greatest("start", F.max("end").over(before))
     hits = (
         matches.withColumn("new_words", F.greatest(uncovered, F.lit(0)))
-        .groupBy(*DOCUMENT)
+        .groupBy("row")
         .agg(
             F.sum("new_words").alias("n_hit"),
             F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
         )
     )
-    return lookup(document_lengths(postings), hits, DOCUMENT, nulls_match=True).selectExpr(
+    return lookup(indexed_rows(postings), hits, ["row"]).selectExpr(
         "doc_id",
         "n_words",
         "ifnull(n_hit, 0) AS n_hit",
@@ -80,24 +86,27 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows, with all their columns, whose text holds no window of a benchmark item."""
-    matches = benchmark_matches(index_documents(documents, key, text), benchmark, window_words, slop)
-    leaked = broadcast_if_small(matches.select(*DOCUMENT).distinct())
-    packed = documents.select(
-        column(key).cast("bigint").alias("doc_id"),
-        F.xxhash64(column(text)).alias("version"),
-        F.struct("*").alias("row"),
+    postings = index_documents(documents, benchmark, key, text)
+    matches = benchmark_matches(postings, benchmark, window_words, slop)
+    leaked = matching(indexed_rows(postings), matches, ["row"]).select("doc_id", "version")
+    packed = documents.select(identity_of(key, text).alias("id"), F.struct("*").alias("columns"))
+    clean = lookup(
+        packed.select("id.*", "columns"),
+        broadcast_if_small(leaked),
+        leaked.columns,
+        "left_anti",
+        nulls_match=True,
     )
-    return lookup(packed, leaked, DOCUMENT, "left_anti", nulls_match=True).select("row.*")
+    return clean.select("columns.*")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    items = benchmark.select("item_id", F.transform(words_of(F.col("text")), as_term).alias("words"))
-    firsts = f"explode(sequence(1, greatest(1, size(words) - {window_words} + 1))) AS first"
+    firsts = f"explode(sequence(1, greatest(1, size(terms) - {window_words} + 1))) AS first"
     return (
-        items.where("size(words) > 0")
+        benchmark.select("item_id", terms_of(F.col("text")).alias("terms"))
         .selectExpr("*", firsts)
-        .selectExpr("item_id", f"slice(words, first, {window_words}) AS terms")
-        .distinct()
+        .selectExpr("item_id", f"slice(terms, first, {window_words}) AS terms")
+        .where("size(terms) > 0")
     )

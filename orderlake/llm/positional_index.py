@@ -1,9 +1,8 @@
 """A positional inverted index and phrase search on it, in DataFrame operations alone.
 
-The index is sharded by document: each task writes the postings of its own texts, grouped by term,
-so building it takes no shuffle. A search starts from the list of each phrase's rarest term and
-intersects it with that of the second rarest. The long lists of common terms are read only for the
-documents that are left.
+The index is sharded by document: each task writes the postings of its own texts, so building it
+takes no shuffle. A search starts from the list of each phrase's rarest term and intersects it with
+that of the second rarest. The long lists of common terms count only in the documents that are left.
 """
 
 from __future__ import annotations
@@ -13,99 +12,121 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.tables import broadcast_if_small, column
+from orderlake.llm.tables import MAX_BROADCAST_BYTES, broadcast_if_small, column, stored
 from orderlake.operators.joins import lookup
-from orderlake.sources.workspace import checkpoint
 
-# ASCII letters and digits, and everything outside ASCII.
-WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
-# `version` is a hash of the text. It keeps apart texts whose ids are equal or null.
-DOCUMENT = ["doc_id", "version"]
-
-_POSTING_SCHEMA = "term string, doc_id long, version long, position int"
-# The term after a document's last word. No word is empty, so its list gives the lengths.
+# Everything in ASCII but letters and digits.
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
+_POSTING_SCHEMA = "term long, row long, position int, document struct<doc_id: long, version: long>"
+# An empty word follows a row's last one. Its list names the documents and gives their lengths.
 _END = ""
+_MAX_VOCABULARY = MAX_BROADCAST_BYTES // 16
 
 
-def words_of(text: Column) -> Column:
-    """The words of a text as they are written; null has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+def terms_of(text: Column) -> Column:
+    """The 64-bit hashes of a text's words, with A-Z in lower case; null has none."""
+    return F.transform(_words(_folded(text)), lambda word: F.xxhash64(word))
 
 
-def as_term(word: Column) -> Column:
-    """A word with A-Z in lower case. `lower` is much faster, but would change other letters too."""
-    is_ascii = F.octet_length(word) == F.length(word)
-    folded = F.translate(word, ascii_uppercase, ascii_lowercase)
-    return F.when(is_ascii, F.lower(word)).otherwise(folded)
+def identity_of(key: str, text: str) -> Column:
+    """A struct of `doc_id` and `version`, a hash that tells apart texts with equal or null ids."""
+    version = F.xxhash64(column(text)).alias("version")
+    return F.struct(column(key).cast("bigint").alias("doc_id"), version)
 
 
 def write_index(
-    documents: DataFrame, path: str, key: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    path: str,
+    vocabulary: DataFrame | None = None,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
-    """Store a posting for every word of every text in a new folder, and return the postings."""
-    tokens = documents.select(
-        column(key).cast("bigint").alias("doc_id"),
-        F.xxhash64(column(text)).alias("version"),
-        F.array_append(words_of(column(text)), _END).alias("words"),
-    ).select(*DOCUMENT, F.posexplode_outer("words").alias("position", "word"))
-    postings = tokens.select(as_term(F.col("word")).alias("term"), *DOCUMENT, "position")
-    # Sorting by a number rather than by the text lets Spark use its radix sort.
-    postings.sortWithinPartitions(F.hash("term")).write.parquet(path, compression="zstd")
+    """Store a posting for every word of every text in a new folder, and return the postings.
+
+    If all searches will keep to the `term` values of a `vocabulary`, the lists of other terms are
+    not stored. A vocabulary too large to broadcast would save little, and is not applied.
+    """
+    is_end = F.col("word") == _END
+    words = F.posexplode_outer(F.array_append(_words(F.col("text")), _END))
+    postings = (
+        documents.select(identity_of(key, text), _folded(column(text)))
+        .toDF("document", "text")
+        .withColumn("row", F.monotonically_increasing_id())
+        .select("row", "document", words.alias("position", "word"))
+        .withColumns({"term": F.xxhash64("word"), "document": F.when(is_end, F.col("document"))})
+        .drop("word")
+    )
+    if vocabulary is not None:
+        end = documents.sparkSession.range(1).select(F.xxhash64(F.lit(_END)))
+        wanted = stored(vocabulary.select("term").union(end).distinct(), "vocabulary")
+        if wanted.count() <= _MAX_VOCABULARY:
+            postings = _lists_of(postings, F.broadcast(wanted))
+    postings.write.parquet(path)
     return read_index(documents.sparkSession, path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """The postings of a stored index: `term`, `doc_id`, `version` and `position`, from 0."""
+    """The postings of a stored index: `term`, the number of the `row`, and `position`, from 0."""
     return spark.read.schema(_POSTING_SCHEMA).parquet(path)
 
 
-def document_lengths(postings: DataFrame) -> DataFrame:
-    """`doc_id`, `version` and `n_words` for every indexed row."""
-    ends = postings.where(F.col("term") == _END)
-    return ends.select(*DOCUMENT, F.col("position").cast("bigint").alias("n_words"))
+def indexed_rows(postings: DataFrame) -> DataFrame:
+    """`row`, `doc_id`, `version` and `n_words` for every indexed row."""
+    ends = postings.where(F.col("term") == F.xxhash64(F.lit(_END)))
+    return ends.selectExpr("row", "document.*", "bigint(position) AS n_words")
 
 
 def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Every occurrence of phrases that are given as a unique `phrase_id` and an array of `terms`.
+    """Every occurrence of phrases that are given as a unique `phrase_id` and their `terms`.
 
     A phrase occurs where its terms follow in order with at most `slop` other words among them.
-    Returns `phrase_id`, `doc_id`, `version`, the word positions `start` and `end` (exclusive), and
-    `gaps`, the fewest other words from that start. Exact matches have no gaps.
+    Returns `phrase_id`, `row`, the word positions `start` and `end` (exclusive), and `gaps`, the
+    fewest other words from that start. Exact matches have no gaps.
     """
     if slop < 0:
         raise ValueError("slop must not be negative")
-    terms = _by_rarity(postings, phrases)
-    shifts = F.explode(F.sequence(F.lit(0), F.lit(slop))).alias("shift")
+    probes = broadcast_if_small(
+        _by_rarity(postings, phrases).selectExpr("*", f"explode(sequence(0, {slop:d})) AS shift")
+    )
+    starts = lookup(postings, probes.where("rarity = 1"), ["term"], "inner").selectExpr(
+        "phrase_id", "row", "position - offset - shift AS start"
+    )
+    seconded = _intersect(starts, probes.where("rarity = least(2, length)"), postings)
+    starts = stored(seconded.select(*starts.columns).distinct(), "starts")
+    remaining = broadcast_if_small(starts.select("row").distinct())
+    return _in_order(_intersect(starts, probes, lookup(postings, remaining, ["row"], "left_semi")))
 
-    def probes(condition: str) -> DataFrame:
-        return broadcast_if_small(terms.where(condition).select("*", shifts))
 
-    rarest, second, every = probes("rarity = 1"), probes("rarity = least(2, length)"), probes("true")
-    starts = lookup(postings, rarest, ["term"], "inner").selectExpr(
-        "phrase_id", *DOCUMENT, "position - offset - shift AS start"
-    )
-    starts = checkpoint(_intersect(starts, second, postings).select(*starts.columns).distinct())
-    remaining = broadcast_if_small(starts.select(*DOCUMENT).distinct())
-    nearby = lookup(postings, remaining, DOCUMENT, "left_semi", nulls_match=True)
-    return _in_order(_intersect(starts, every, nearby))
+def _words(folded: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(folded, F.lit("")), _BETWEEN_WORDS), "")
+
+
+def _folded(text: Column) -> Column:
+    """A-Z in lower case. `lower` changes other letters too, and `translate` is slow on texts."""
+
+    def lower_first(piece: Column) -> Column:
+        first = F.translate(F.left(piece, F.lit(1)), ascii_uppercase, ascii_lowercase)
+        return F.concat(first, F.substr(piece, F.lit(2)))
+
+    by_capitals = F.array_join(F.transform(F.split(text, "(?=[A-Z])"), lower_first), "")
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_capitals)
 
 
 def _by_rarity(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     """Each phrase's terms with their `offset` in it and their `rarity`, 1 for the shortest list."""
-    terms = phrases.select(
-        "phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
+    terms = broadcast_if_small(
+        phrases.selectExpr(
+            "phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)"
+        )
     )
     frequencies = _lists_of(postings, terms).groupBy("term").count()
     rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-    ranked = lookup(terms, frequencies, ["term"]).withColumn(
-        "rarity", F.row_number().over(rarest_first)
-    )
-    return checkpoint(ranked.drop("count"))
+    counted = lookup(terms, frequencies, ["term"])
+    return counted.withColumn("rarity", F.row_number().over(rarest_first)).drop("count")
 
 
 def _lists_of(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    vocabulary = broadcast_if_small(terms.select("term").distinct())
-    return lookup(postings, vocabulary, ["term"], "left_semi")
+    return lookup(postings, terms.select("term"), ["term"], "left_semi")
 
 
 def _intersect(starts: DataFrame, probes: DataFrame, postings: DataFrame) -> DataFrame:
@@ -113,8 +134,7 @@ def _intersect(starts: DataFrame, probes: DataFrame, postings: DataFrame) -> Dat
     wanted = lookup(starts, probes, ["phrase_id"], "inner").withColumn(
         "position", F.expr("start + offset + shift")
     )
-    place = [*DOCUMENT, "position", "term"]
-    return lookup(wanted, _lists_of(postings, probes), place, "left_semi", nulls_match=True)
+    return lookup(wanted, _lists_of(postings, probes), ["row", "position", "term"], "left_semi")
 
 
 def _in_order(found: DataFrame) -> DataFrame:
@@ -130,10 +150,8 @@ def _in_order(found: DataFrame) -> DataFrame:
     """
     return (
         found.where("offset > 0 OR shift = 0")
-        .groupBy("phrase_id", *DOCUMENT, "start", "length")
+        .groupBy("phrase_id", "row", "start", "length")
         .agg(F.expr(walk).alias("walk"))
         .where("walk.matched = length")
-        .selectExpr(
-            "phrase_id", *DOCUMENT, "start", "start + length + walk.gaps AS end", "walk.gaps"
-        )
+        .selectExpr("phrase_id", "row", "start", "start + length + walk.gaps AS end", "walk.gaps")
     )

@@ -91,9 +91,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word passages of the benchmark."""
-    postings = index_documents(read_table(spark, data_dir, "documents"))
-    matches = benchmark_matches(postings, read_table(spark, data_dir, "benchmark"))
-    return contamination_report(postings, matches)
+    benchmark = read_table(spark, data_dir, "benchmark")
+    postings = index_documents(read_table(spark, data_dir, "documents"), benchmark)
+    return contamination_report(postings, benchmark_matches(postings, benchmark))
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,9 +54,9 @@ def test_the_report_equals_a_scan_and_runs_no_python(texts, table):
         (11, None),
         (12, ""),
     ]
-    postings = index_documents(texts(documents))
-    matches = benchmark_matches(postings, table("item_id long, text string", items))
-    report = contamination_report(postings, matches)
+    benchmark = table("item_id long, text string", items)
+    postings = index_documents(texts(documents), benchmark)
+    report = contamination_report(postings, benchmark_matches(postings, benchmark))
     assert_same_rows(report.collect(), report_by_hand(documents, items))
     assert not re.search("Python|Pandas|Cartesian", report._jdf.queryExecution().toString())
 
@@ -75,7 +75,8 @@ def test_proximity_matches_are_all_ordered_occurrences_within_the_slop(texts, ta
                     expected[key] = min(gaps, expected.get(key, gaps))
 
     postings = index_documents(texts(documents))
-    asked = table("phrase_id long, text string", phrases).withColumn("terms", terms_of(F.col("text")))
+    written = table("phrase_id long, text string", phrases)
+    asked = written.withColumn("terms", terms_of(F.col("text")))
     found = find_phrases(postings, asked, slop).join(indexed_rows(postings), "row")
     assert rows_of(found, "phrase_id", "doc_id", "start", "gaps") == sorted(
         (*key, gaps) for key, gaps in expected.items()
@@ -84,7 +85,7 @@ def test_proximity_matches_are_all_ordered_occurrences_within_the_slop(texts, ta
 
 def test_empty_tables(texts, table):
     for documents, items in [([], [(1, "some words")]), ([(1, "some words")], [])]:
-        postings = index_documents(texts(documents))
-        matches = benchmark_matches(postings, table("item_id long, text string", items))
-        report = contamination_report(postings, matches)
+        benchmark = table("item_id long, text string", items)
+        postings = index_documents(texts(documents), benchmark)
+        report = contamination_report(postings, benchmark_matches(postings, benchmark))
         assert_same_rows(report.collect(), report_by_hand(documents, items))
