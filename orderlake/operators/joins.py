@@ -50,7 +50,8 @@ def lookup(
     else:
         hashes = (f"xxhash64({seed}, {', '.join(side)})" for side in (keys, keys.values()))
         equals = "<=>" if nulls_match else "="
-        conditions = [" = ".join(hashes), *(f"{key} {equals} {alias}" for key, alias in keys.items())]
+        same_keys = (f"{key} {equals} {alias}" for key, alias in keys.items())
+        conditions = [" = ".join(hashes), *same_keys]
     matches = F.expr(" AND ".join(conditions))
     return rows.join(right, matches if where is None else matches & where, how).drop(*keys.values())
 
@@ -65,15 +66,21 @@ def not_matching(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFr
     return lookup(rows, table.select(*on).distinct(), on, "left_anti")
 
 
-def left_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left join to a table that may itself repeat a key any number of times.
+def left_join(rows: DataFrame, tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+    """Left joins to tables that may themselves repeat a key any number of times.
 
     Spark never splits the right side of a left join. Giving that side an empty row for each key
-    that it lacks turns the join into an inner one, which can be split on both sides.
+    that it lacks turns the join into an inner one, which can be split on both sides. One pass over
+    the keys of all tables finds which lack which.
     """
-    lacking = not_matching(rows.select(*on).distinct(), table, on)
-    completed = stack([table.dropna(subset=list(on)), lacking])
-    return lookup(rows, completed, on, "inner", nulls_match=True)
+    tables = [table.dropna(subset=list(on)) for table in tables]
+    sides = enumerate([rows, *tables])
+    keys = (side.select(*on, F.lit(1 << bit).alias("_in")) for bit, side in sides)
+    presence = stack(keys).groupBy(*on).agg(F.bit_or("_in").alias("_in"))
+    for bit, table in enumerate(tables, 1):
+        lacking = presence.where(f"bit_get(_in, 0) > bit_get(_in, {bit})").select(*on)
+        rows = lookup(rows, stack([table, lacking]), on, "inner", nulls_match=True)
+    return rows
 
 
 def measured(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -86,5 +93,6 @@ def measured(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFram
     text_columns = [quoted(name) for name, kind in table.dtypes if kind == "string"]
     texts = [f"ifnull(octet_length({name}), 0)" for name in text_columns]
     row_bytes = F.expr(" + ".join([f"{_FIELD_BYTES * len(table.columns)}L", *texts]))
-    size = computed.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(computed) if size <= max_bytes else computed
+    packed = computed.coalesce(table.sparkSession.sparkContext.defaultParallelism)
+    size = packed.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(packed) if size <= max_bytes else computed

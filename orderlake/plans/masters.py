@@ -37,10 +37,13 @@ def unique_materials_from_extracts(tables: Tables) -> DataFrame:
     """The rows of `unique_materials(silver.materials(tables))`, without multiplying repeats.
 
     The first combination of three tables' rows is the combination of their first rows.
+    No key is hot once all three are unique, so plain joins can share their shuffles.
     """
     at_plants, general, texts = silver.material_pieces(tables)
-    classified = lookup(unique_materials(at_plants), first_per_key(general, MATERIAL), MATERIAL)
-    return lookup(classified, first_per_key(texts, MATERIAL), MATERIAL)
+    pairs = unique_materials(at_plants)
+    for table in (general, texts):
+        pairs = pairs.join(first_per_key(table, MATERIAL), MATERIAL, "left")
+    return pairs
 
 
 def material_groups(mara: DataFrame) -> DataFrame:
@@ -53,11 +56,15 @@ def unique_ratios(uom_conversion: DataFrame) -> DataFrame:
     return first_per_key(uom_conversion.withColumnRenamed("alt_uom", "sales_uom"), RATIO_KEY)
 
 
-def with_price(rows: DataFrame, valuation: DataFrame) -> DataFrame:
-    """Add `unit_price`, always the moving average, and `valuation_class`."""
+def unique_prices(valuation: DataFrame) -> DataFrame:
+    """One `unit_price`, always the moving average, and `valuation_class` per material and plant."""
     prices = first_per_key(valuation.drop("price_control"), PAIR)
-    unit_price = F.col("moving_avg_price").alias("unit_price")
-    return lookup(rows, prices.select(*PAIR, unit_price, "valuation_class"), PAIR)
+    return prices.select(*PAIR, F.col("moving_avg_price").alias("unit_price"), "valuation_class")
+
+
+def with_price(rows: DataFrame, valuation: DataFrame) -> DataFrame:
+    """Add the price and the valuation class of each row's material and plant."""
+    return lookup(rows, unique_prices(valuation), PAIR)
 
 
 def with_organisation(rows: DataFrame, profit_centers: DataFrame) -> DataFrame:
@@ -70,7 +77,7 @@ def plant_attributes(
     pairs: DataFrame, valuation: DataFrame, profit_centers: DataFrame
 ) -> DataFrame:
     """Unique materials with price and organisation. A failed lookup leaves nulls."""
-    priced = with_price(pairs, valuation)
+    priced = pairs.join(unique_prices(valuation), PAIR, "left")
     return with_organisation(priced, profit_centers).select(*ATTRIBUTE_COLUMNS)
 
 

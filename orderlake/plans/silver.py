@@ -115,7 +115,7 @@ def material_pieces(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
 def materials(tables: Tables) -> DataFrame:
     """Every material at a plant, with base unit, group, type and description where known."""
     at_plants, general, texts = material_pieces(tables)
-    return left_join(left_join(at_plants, general, MATERIAL), texts, MATERIAL)
+    return left_join(at_plants, [general, texts], MATERIAL)
 
 
 def valuation(tables: Tables) -> DataFrame:

@@ -55,7 +55,7 @@ def test_lookup_refuses_keys_of_different_types(spark):
 def test_left_join_equals_the_plain_one(spark, repeats):
     table = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), ("c", 3)], "key string, more int")
     plain = repeats.join(table, "key", "left")
-    assert rows_of(left_join(repeats, table, ["key"])) == rows_of(plain)
+    assert rows_of(left_join(repeats, [table], ["key"])) == rows_of(plain)
 
 
 @pytest.fixture

@@ -10,7 +10,7 @@ from orderlake.analytics.queries import demand_year_comparison, top_customers_pe
 from orderlake.operators.joins import left_join, lookup, measured
 from orderlake.plans import gold, silver
 from orderlake.plans.masters import Masters
-from orderlake.plans.queries import demand_report
+from orderlake.plans.queries import demand_report, material_plant_attributes, silver_materials
 from orderlake.plans.silver import ITEM
 from orderlake.serving.queries import report_summary
 from orderlake.serving.reads import ReportFilter
@@ -103,6 +103,20 @@ def test_top_customers_are_cut_before_the_shuffle(spark, small_dir, many_partiti
     assert "row_number(), 10, Partial" in plan_of(top_customers_per_plant(spark, small_dir))
 
 
+@pytest.mark.parametrize(
+    "query, shuffles", [(silver_materials, 5), (material_plant_attributes, 9), (demand_report, 18)]
+)
+def test_shuffles_without_any_broadcast(spark, small_dir, configure, plan_of, query, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    assert len(re.findall(r"\) Exchange", plan_of(query(spark, small_dir)))) <= shuffles
+
+
+def test_a_hot_number_is_split_like_any_other_key(spark, large_cluster):
+    numbers = spark.range(ROWS, numPartitions=8)
+    rows = numbers.selectExpr("md5(string(id)) AS text", "if(id % 3 = 0, 0, id) AS n")
+    assert largest_task(lookup(rows, rows.groupBy("n").count(), ["n"])) < ROWS / 10
+
+
 def test_a_table_is_broadcast_only_under_its_size_limit(spark, large_cluster, plan_of):
     table = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 1_000))
     small, large = (measured(table, limit) for limit in (200_000, 100_000))
@@ -124,7 +138,7 @@ def test_a_hot_key_is_split_against_the_result_of_another_lookup(large_cluster,
 
 def test_a_left_join_splits_a_hot_key_on_its_right_side(large_cluster, hot_lines):
     key = ["material_number"]
-    assert largest_task(left_join(hot_lines.select(key).distinct(), hot_lines, key)) < ROWS / 10
+    assert largest_task(left_join(hot_lines.select(key).distinct(), [hot_lines], key)) < ROWS / 10
 
 
 def test_a_hot_key_is_split_even_if_its_rows_are_grouped_next(large_cluster, hot_lines):
