@@ -6,7 +6,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.analytics import coverage, deliveries, returns, series, successors, value
+from orderlake.analytics import (
+    baskets,
+    coverage,
+    deliveries,
+    prices,
+    returns,
+    series,
+    successors,
+    value,
+)
 from orderlake.plans import masters, silver
 from orderlake.plans.queries import demand_report, unique_demand_lines
 from orderlake.settings import DEFAULT_RUN, Run
@@ -83,6 +92,23 @@ def return_rates(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     return returns.yearly_returns(lines, run.history)
 
 
+def materials_ordered_together(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    min_shared: int = baskets.MIN_SHARED_ORDERS,
+) -> DataFrame:
+    """The pairs of materials that share orders more often than chance would have it."""
+    return baskets.ordered_together(unique_demand_lines(spark, data_dir, run), min_shared)
+
+
+def price_elasticity(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """How strongly the ordered quantities of each material group respond to price."""
+    tables = ParquetDelivery(spark, data_dir)
+    groups = masters.material_groups(tables["mara"])
+    return prices.elasticities(silver.orders(tables), groups, run.scope.order_types)
+
+
 def confirmation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when supply fell short: the share of fully confirmed schedule lines."""
     tables = ParquetDelivery(spark, data_dir)

@@ -215,3 +215,46 @@ SELECT business_key, year(delivery_date)::INT AS delivery_year,
        if(ordered_quantity > 0, returned_quantity / ordered_quantity, NULL) AS return_rate
 FROM ({_LINES_WITH_RETURNS}) WHERE {_IN_HISTORY} GROUP BY 1, 2
 """
+
+MATERIALS_ORDERED_TOGETHER_SQL = f"""
+WITH members AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY material_number) AS orders,
+           count(DISTINCT order_number) OVER () AS baskets
+    FROM (SELECT DISTINCT order_number, material_number FROM ({UNIQUE_DEMAND_LINES_SQL})))
+SELECT a.material_number, b.material_number AS companion_material, count(*) AS shared_orders,
+       a.orders AS material_orders, b.orders AS companion_orders, count(*) / a.orders AS confidence,
+       count(*) / a.orders / (b.orders / a.baskets) AS lift
+FROM members a JOIN members b USING (order_number)
+WHERE a.material_number <> b.material_number
+GROUP BY 1, 2, a.orders, b.orders, a.baskets
+HAVING count(*) >= 5 AND count(*) * a.baskets > a.orders * b.orders
+"""
+
+PRICE_ELASTICITY_SQL = f"""
+WITH sole AS (
+    SELECT * FROM ({SILVER_ORDERS_SQL})
+    QUALIFY count(*) OVER (PARTITION BY order_number, order_item) = 1),
+centred AS (
+    SELECT material_number, [material_number, plant, sales_uom_vbap, item_currency] AS cell,
+           ln(net_price) - avg(ln(net_price)) OVER cells AS x,
+           ln(order_qty) - avg(ln(order_qty)) OVER cells AS y
+    FROM sole
+    WHERE order_type IN {ORDER_TYPES} AND order_qty > 0 AND net_price > 0
+      AND material_number || plant || sales_uom_vbap || item_currency IS NOT NULL
+    WINDOW cells AS (PARTITION BY material_number, plant, sales_uom_vbap, item_currency)
+    QUALIFY count(DISTINCT net_price) OVER cells > 1),
+fitted AS (
+    SELECT *, sum(x * y) OVER alike / sum(x * x) OVER alike AS slope
+    FROM centred
+    LEFT JOIN (SELECT matnr AS material_number, min(matkl) AS material_group
+               FROM {cleaned("mara")} GROUP BY 1) USING (material_number)
+    WINDOW alike AS (PARTITION BY material_group)),
+estimates AS (
+    SELECT material_group, count(DISTINCT cell) AS cell_count, count(*) AS line_count, slope,
+           sqrt(sum(pow(y - slope * x, 2)) / nullif(line_count - cell_count - 1, 0) / sum(x * x))
+               AS spread
+    FROM fitted GROUP BY material_group, slope)
+SELECT material_group, cell_count, line_count, if(abs(slope) <= 0.0001, 0, slope) AS elasticity,
+       if(spread <= 0.0001, 0, spread) AS standard_error
+FROM estimates
+"""
