@@ -1,7 +1,7 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+"""Connected components by connecting, shortcutting and altering (Liu and Tarjan, 2019).
 
-Both steps are a minimum per node, which tasks reduce before the shuffle, and a join that Spark can
-split. No task has to hold a component or the neighbours of a node.
+A pass is a minimum per node, which tasks reduce before the shuffle, and two joins that Spark can
+split. No task has to hold a component or the neighbours of a node, and edges never multiply.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.tables import stored
 from orderlake.operators.joins import lookup
-from orderlake.sources.workspace import checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,41 +18,36 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The smallest node of a component has no row. Links with a null or twice one node are ignored.
     """
-    edges = checkpoint(
-        links.toDF("one", "other")
-        .where("one != other")
-        .selectExpr("greatest(one, other) AS node", "least(one, other) AS parent")
-        .distinct()
-    )
-    while not _only_stars(edges):
-        edges = checkpoint(_large_star(_small_star(edges)))
-    return edges.toDF("node", "component")
+    while True:
+        edges = stored(_downward(links), "edges")
+        forest = stored(_parents(edges), "parents")
+        if forest.where("NOT is_leaf").count() == 0:
+            return forest.selectExpr("node", "parent AS component")
+        links = _moved_up(edges, forest.drop("is_leaf"))
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the `component` of each row's `node`; a node without links is its own."""
-    return lookup(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
-
+    found = lookup(rows, components, ["node"])
+    return found.withColumn("component", F.coalesce("component", "node"))
 
-def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
 
+def _downward(links: DataFrame) -> DataFrame:
+    proper = links.toDF("one", "other").where("one != other")
+    return proper.selectExpr("greatest(one, other) AS node", "least(one, other) AS smaller")
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang every node, and all its smaller neighbours, on the smallest of them."""
-    return lookup(edges, _least_parents(edges), ["node"], "inner").selectExpr(
-        "if(parent = least, node, parent) AS node", "least AS parent"
-    )
 
+def _parents(edges: DataFrame) -> DataFrame:
+    """The smallest neighbour of each node that has a smaller one; a leaf has no other neighbour."""
+    ends = edges.selectExpr("stack(2, node, smaller, smaller, node) AS (node, neighbour)")
+    is_leaf = F.min("neighbour") == F.max("neighbour")
+    nodes = ends.groupBy("node").agg(F.min("neighbour").alias("parent"), is_leaf.alias("is_leaf"))
+    return nodes.where("parent < node")
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang the larger neighbours of every node on its smallest neighbour."""
-    onward = lookup(edges, _least_parents(edges).toDF("parent", "least"), ["parent"])
-    return onward.selectExpr("node", "coalesce(least, parent) AS parent").distinct()
 
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has no other edge."""
-    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
-    degrees = ends.groupBy("node").agg(F.expr("any(has_parent) AND count(*) > 1 AS inside"))
-    return degrees.where("inside").count() == 0
+def _moved_up(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Hang each node on its grandparent, and move all other edges to the parents of their ends."""
+    with_parent = lookup(edges, parents, ["node"], "inner")
+    return lookup(with_parent, parents.toDF("smaller", "above"), ["smaller"]).selectExpr(
+        "if(smaller = parent, node, parent)", "coalesce(above, smaller)"
+    )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.batches import byte_matrix, values
 from orderlake.llm.components import connected_components, with_component
-from orderlake.llm.tables import column, stored
+from orderlake.llm.tables import broadcast_if_small, column, stored
 from orderlake.llm.tiles import SEAT, map_tiles, merge_labels, seat_in_tiles
 from orderlake.operators.joins import lookup
 
@@ -99,11 +99,10 @@ def near_duplicate_vectors(
     members, nodes = _distinct_vectors(rows)
     planes = Hyperplanes.sized(nodes.count(), min_cosine, recall, bucket_size)
 
-    hashed = nodes.mapInArrow(partial(_hash, planes), "node long, sketch binary, buckets array<long>")
-    entries = stored(hashed, "sketches").selectExpr(
-        "explode(buckets) AS bucket", "node", "sketch", "1 AS weight", "false AS settled"
+    hashed = nodes.mapInArrow(
+        partial(_hash, planes), "node long, sketch binary, buckets array<long>"
     )
-    seats = seat_in_tiles(entries, block_size)
+    seats = _seats(stored(hashed, "sketches"), block_size)
     suspects = map_tiles(seats, partial(_screen, planes), seats.select(SEAT).schema)
     verified = map_tiles(
         lookup(suspects, nodes, ["node"], "inner"),
@@ -129,13 +128,25 @@ def _distinct_vectors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     digested = usable.withColumn("digest", F.unhex(F.md5(F.col("vector").cast("string"))))
     ids = stored(digested.groupBy("id").agg(F.max("digest").alias("digest")), "digests")
     classes = stored(
-        ids.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "classes"
+        ids.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies")),
+        "classes",
     )
     firsts = lookup(digested.withColumnRenamed("id", "node"), classes, ["node", "digest"], "inner")
     nodes = stored(firsts.drop("digest").distinct(), "vectors")
     return lookup(ids, classes, ["digest"], "inner").drop("digest"), nodes
 
 
+def _seats(hashed: DataFrame, block_size: int) -> DataFrame:
+    """Each node with its sketch in the tiles of its buckets; most buckets are a single tile."""
+    entries = hashed.selectExpr("explode(buckets) AS bucket", "node", "sketch")
+    sizes = entries.groupBy("bucket").count()
+    crowded = broadcast_if_small(sizes.where(F.col("count") > block_size))
+    members = lookup(entries, crowded, ["bucket"]).selectExpr(
+        "*", "ifnull(count, 1) AS open_weight", "0 AS settled_weight", "false AS settled"
+    )
+    return seat_in_tiles(members, block_size, "sketch")
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length in doubles, scaled by powers of two so that no square overflows."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -154,7 +165,7 @@ def _hash(planes: Hyperplanes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             sketches = np.packbits(signs[:, :_SKETCH_BITS], axis=1)
             buckets = planes.keys(signs) | tables | (length.as_py() << _LENGTH_BIT)
             yield pa.record_batch(
-                {"node": alike["node"], "sketch": list(map(bytes, sketches)), "buckets": list(buckets)}
+                dict(node=alike["node"], sketch=list(map(bytes, sketches)), buckets=list(buckets))
             )
 
 
@@ -189,7 +200,7 @@ def _screen(planes: Hyperplanes, tile: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _verify(planes: Hyperplanes, tile: pa.RecordBatch) -> pa.RecordBatch:
-    """For each seat with new links: how many vectors they reach, and the least node they lead to."""
+    """For each seat with new links: how many vectors they reach, and the least node beyond."""
     left, right = _sides(tile)
     node, copies = values(tile, "node", "copies")
     matrix = _matrix(tile["vector"])

@@ -28,12 +28,13 @@ from orderlake.llm.shingles import probe_ranks, shingle_sets, signature
 from orderlake.llm.tables import broadcast_if_small, column, stored
 from orderlake.llm.tiles import SEAT, map_tiles, merge_labels, seat_in_tiles
 from orderlake.operators.joins import lookup
-from orderlake.sources.workspace import checkpoint
 
 # A bucket's number has its band in the lowest byte.
 _BAND_MASK = 0xFF
 # A text weighs one in its block, and one more for so many shingles.
 _SHINGLES_PER_WEIGHT = 500
+# Stars get blocks this many times smaller, since a hub gathers spokes from all its bands.
+_STAR_SPLIT = 8
 
 
 @dataclass(frozen=True)
@@ -86,23 +87,16 @@ def near_duplicate_texts(
         ),
         "signatures",
     )
-    firsts = signed.dropna().groupBy("fingerprint").agg(F.min("id").alias("node"))
-    placed = stored(
-        lookup(signed, firsts, ["fingerprint"], where=F.col("id").isNotNull()).selectExpr(
-            "id",
-            "n_shingles",
-            "coalesce(node, id) AS node",
-            "if(node = id, signature, NULL) AS signature",
-        ),
-        "nodes",
-    )
-    nodes = placed.dropna(subset="signature").drop("id")
+    first = F.min("id").alias("node")
+    nodes = stored(signed.dropna().groupBy(signed.columns[1:]).agg(first), "nodes")
     components = _link_nodes(nodes, texts.toDF("node", "text"), method)
-    return with_component(placed.drop("signature"), components).select(
+    by_set = with_component(nodes, components).select("fingerprint", "component")
+    component = F.coalesce("component", "id")
+    return lookup(signed, by_set, ["fingerprint"], where=F.col("id").isNotNull()).select(
         F.col("id").alias(key),
         "n_shingles",
-        F.col("component").alias("component_id"),
-        F.expr("id <=> component AS kept"),
+        component.alias("component_id"),
+        F.col("id").eqNullSafe(component).alias("kept"),
     )
 
 
@@ -129,23 +123,22 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, method: MinHash) -> DataFram
     members = stored(_bucket_members(nodes, method), "buckets")
     involved = broadcast_if_small(members.select("node").distinct())
     texts = stored(lookup(texts, involved, ["node"], "left_semi").distinct(), "candidates")
-    signatures = lookup(nodes.drop("n_shingles"), involved, ["node"], "left_semi").distinct()
+    signatures = lookup(nodes.select("node", "signature"), involved, ["node"], "left_semi")
 
     def confirmed(seats: DataFrame) -> DataFrame:
         with_texts = lookup(seats, texts, ["node"], "inner")
         return map_tiles(with_texts, partial(_confirm, method), "node long, component long")
 
     by_stars = connected_components(confirmed(_star_seats(members, method)))
-    seats = _straggler_seats(members, by_stars, method).select(*SEAT, "component")
+    seats = _straggler_seats(members, by_stars, method)
     suspects = map_tiles(
         lookup(seats, signatures, ["node"], "inner"), partial(_screen, method), seats.schema
     )
-    missed = checkpoint(confirmed(suspects))
-    return by_stars if missed.isEmpty() else connected_components(by_stars.union(missed))
+    return connected_components(by_stars.union(confirmed(suspects)))
 
 
 def _bucket_members(nodes: DataFrame, method: MinHash) -> DataFrame:
-    """`bucket`, `node`, `weight` and `hub` for the buckets that hold more than one node."""
+    """`bucket`, `node`, `weight`, `hub` and `total` weight, for buckets of more than one node."""
     width = method.band_bins
     banded = nodes.selectExpr("*", f"explode(sequence(0, {method.bands - 1})) AS band").selectExpr(
         f"(xxhash64(substring(signature, band * {width} + 1, {width})) & {~_BAND_MASK}) | band"
@@ -153,31 +146,44 @@ def _bucket_members(nodes: DataFrame, method: MinHash) -> DataFrame:
         "node",
         f"1 + n_shingles div {_SHINGLES_PER_WEIGHT} AS weight",
     )
-    ends = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    return lookup(banded, ends.where("hub < last").drop("last"), ["bucket"], "inner")
+    shared = (
+        banded.groupBy("bucket")
+        .agg(F.min("node").alias("hub"), F.sum("weight").alias("total"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    return lookup(banded, shared.drop("n"), ["bucket"], "inner")
 
 
 def _star_seats(members: DataFrame, method: MinHash) -> DataFrame:
-    """Each hub facing its spokes from all bands; a hub with many spokes is in several tiles."""
-    spokes = members.selectExpr("hub AS bucket", "node", "weight", "node != hub AS settled")
-    seats = seat_in_tiles(spokes.distinct(), method.block_weight)
-    return seats.where("left_block != right_block").withColumn("component", F.col("node"))
+    """Each hub facing each of its spokes once; a hub with many spokes is in several tiles."""
+    stars = (
+        members.groupBy("hub", "node")
+        .agg(F.max("total").alias("settled_weight"), F.lit(1).alias("open_weight"))
+        .selectExpr("*", "hub AS bucket", "node != hub AS settled", "node AS component")
+    )
+    seats = seat_in_tiles(stars, math.ceil(method.block_weight / _STAR_SPLIT), "component")
+    return seats.where("left_block != right_block")
 
 
 def _straggler_seats(members: DataFrame, components: DataFrame, method: MinHash) -> DataFrame:
-    """The spokes of buckets that still hold several components; the largest one is settled."""
-    spokes = checkpoint(with_component(members.where("node != hub").drop("hub"), components))
+    """The spokes of buckets that still hold several components; the heaviest one is settled."""
+    spokes = with_component(members.where("node != hub"), components)
+    spokes = stored(spokes.drop("hub", "total"), "spokes")
+    heaviest = F.max(F.struct("weight", "component"))
     divided = (
         spokes.groupBy("bucket", "component")
-        .agg(F.count("*").alias("size"))
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("bucket")
-        .agg(F.expr("max(struct(size, component)).component AS largest"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    open_spokes = lookup(spokes, divided, ["bucket"], "inner").selectExpr(
-        "bucket", "node", "component", "weight", "component = largest AS settled"
+        .agg(
+            heaviest["component"].alias("heaviest"),
+            heaviest["weight"].alias("settled_weight"),
+            (F.sum("weight") - heaviest["weight"]).alias("open_weight"),
+        )
+        .where("open_weight > 0")
     )
-    return seat_in_tiles(open_spokes, method.block_weight)
+    left_open = lookup(spokes, divided, ["bucket"], "inner")
+    settled = F.col("component") == F.col("heaviest")
+    return seat_in_tiles(left_open.withColumn("settled", settled), method.block_weight, "component")
 
 
 def _sign(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

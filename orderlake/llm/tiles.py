@@ -11,11 +11,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.llm.batches import runs
-from orderlake.operators.joins import lookup
 
 TILE = ["bucket", "left_block", "right_block"]
 SEAT = [*TILE, "on_left", "on_right", "node"]
@@ -23,29 +21,34 @@ SEAT = [*TILE, "on_left", "on_right", "node"]
 _OUTPUT_ROWS = 4096
 
 
-def seat_in_tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Repeat each member for every tile that it is in, with the columns of `SEAT`.
+def seat_in_tiles(members: DataFrame, block_weight: int, *carried: str) -> DataFrame:
+    """Repeat each member for every tile that it is in, with the `SEAT` and `carried` columns.
 
-    Members have `bucket`, `node`, `weight` and `settled`. Blocks weigh about `block_weight` at
-    most. Settled members need not meet each other: a huge bucket with a few unsettled members costs
-    only its size. In the tile of a block with itself, members are on both sides.
+    Members have `bucket`, `node` and `settled`, and their bucket's `open_weight` and
+    `settled_weight`. Settled members need not meet each other, so a huge bucket with a few open
+    members costs only its size. In the tile of a block with itself, members are on both sides.
     """
-    sizes = members.groupBy("bucket").agg(
-        F.expr(f"ceil(sum(if(settled, 0, weight)) / {block_weight}) AS open_blocks"),
-        F.expr(f"ceil(sum(if(settled, weight, 0)) / {block_weight}) AS settled_blocks"),
-    )
-    placed = lookup(members, sizes.where("open_blocks > 0"), ["bucket"], "inner").selectExpr(
-        "*",
-        "if(settled, open_blocks + pmod(xxhash64(node), settled_blocks),"
-        " pmod(xxhash64(node), open_blocks)) AS block",
-        "explode(sequence(0L, open_blocks + if(settled, 0, settled_blocks) - 1)) AS partner",
-    )
-    return placed.selectExpr(
-        *(name for name in members.columns if name not in ("weight", "settled")),
-        "least(block, partner) AS left_block",
-        "greatest(block, partner) AS right_block",
-        "block <= partner AS on_left",
-        "block >= partner AS on_right",
+    return (
+        members.selectExpr(
+            "*",
+            f"ceil(open_weight / {block_weight}) AS open_blocks",
+            f"ceil(settled_weight / {block_weight}) AS settled_blocks",
+        )
+        .selectExpr(
+            "*",
+            "if(settled, open_blocks + pmod(xxhash64(node), settled_blocks),"
+            " pmod(xxhash64(node), open_blocks)) AS block",
+            "explode(sequence(0L, open_blocks + if(settled, 0, settled_blocks) - 1)) AS partner",
+        )
+        .selectExpr(
+            "bucket",
+            "least(block, partner) AS left_block",
+            "greatest(block, partner) AS right_block",
+            "block <= partner AS on_left",
+            "block >= partner AS on_right",
+            "node",
+            *carried,
+        )
     )
 
 

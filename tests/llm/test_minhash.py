@@ -97,10 +97,10 @@ def test_components_of_long_chains_hubs_and_loops(table):
 
 
 def test_tiles_bring_together_once_all_who_are_not_both_settled(table):
-    members = [(7, node, 1, node >= 30) for node in range(100)] + [(8, 1, 1, True)]
-    frame = table("bucket long, node long, weight long, settled boolean", members)
+    members = [(7, node, node >= 30, 30, 70) for node in range(100)]
+    schema = "bucket long, node long, settled boolean, open_weight long, settled_weight long"
     tiles = {}
-    for seat in seat_in_tiles(frame.select("bucket", "node", "weight", "settled"), 10).collect():
+    for seat in seat_in_tiles(table(schema, members), 10).collect():
         tiles.setdefault((seat.bucket, seat.left_block, seat.right_block), []).append(seat)
     met = sorted(
         tuple(sorted((a.node, b.node)))
