@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.dedupe import latest_per_key
 from orderlake.operators.frames import blanks_to_null, stack
-from orderlake.operators.joins import lookup, measured, not_matching
+from orderlake.operators.joins import not_matching
 from orderlake.operators.ordering import scan_in_order
+from orderlake.operators.touched import Touched
 from orderlake.plans.fields import fields
 from orderlake.session import together
 from orderlake.sources.extracts import EXTRACTS
@@ -109,12 +110,9 @@ class ItemTable:
 
         For an item that had never changed, that is its rows in the extract `vbap`.
         """
-        touched = measured(applied.select(*ITEM_KEY))
-        stored, extracted = (
-            lookup(items, touched, ITEM_KEY, "left_semi")
-            for items in (self.store.read(self.name, before=batch), vbap)
-        )
-        return apply_changes(extracted, stored)
+        touched = Touched.by(applied, ITEM_KEY)
+        stored = self.store.read(self.name, before=batch, narrow=touched.among)
+        return apply_changes(touched.among(vbap), stored)
 
     def changed(self) -> DataFrame:
         """Every item that has ever changed, with its last change and main values."""

@@ -7,15 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.changes.items import ITEM_COLUMNS, ItemTable, is_delete
+from orderlake.changes.items import ITEM_COLUMNS, ITEM_KEY, ItemTable, is_delete
 from orderlake.operators.frames import stack
-from orderlake.operators.joins import lookup, matching, measured
+from orderlake.operators.touched import Touched
 from orderlake.plans import gold, silver
 from orderlake.plans.fields import conform, fields
 from orderlake.plans.gold import REPORT_COLUMNS
 from orderlake.plans.lines import unique_lines
 from orderlake.plans.masters import Masters
-from orderlake.plans.silver import ITEM, ORDER
+from orderlake.plans.silver import ITEM
 from orderlake.settings import Run, Scope
 from orderlake.sources.delivery import Tables
 from orderlake.sources.store import Store
@@ -26,33 +26,32 @@ from orderlake.sources.workspace import checkpoint
 class StandingData:
     """All that the report needs besides the items. Masters are computed once for all batches."""
 
-    headers: DataFrame
-    lines: DataFrame
+    vbak: DataFrame
+    vbep: DataFrame
     masters: Masters
     scope: Scope
 
     @classmethod
     def from_store(cls, store: Store, scope: Scope) -> StandingData:
         """As the last refresh stored them."""
-        headers, _, lines = silver.order_pieces(store.layer("bronze"))
-        return cls(headers, lines, Masters.from_silver(store.layer("silver")).computed(), scope)
+        landed, masters = store.layer("bronze"), Masters.from_silver(store.layer("silver"))
+        return cls(landed["vbak"], landed["vbep"], masters.computed(), scope)
 
     @classmethod
     def from_extracts(cls, extracts: Tables, run: Run) -> StandingData:
         """As a run over the extracts sees them."""
-        headers, _, lines = silver.order_pieces(extracts)
-        return cls(headers, lines, Masters.from_extracts(extracts, run.day).computed(), run.scope)
+        masters = Masters.from_extracts(extracts, run.day)
+        return cls(extracts["vbak"], extracts["vbep"], masters.computed(), run.scope)
 
     def report_rows(self, vbap: DataFrame, *carried: str) -> DataFrame:
         """The report rows of some raw items, keeping the items' `carried` columns.
 
-        Headers and schedule lines are cut down to those of the items first. Where the items' keys
-        are few enough to broadcast, both large tables are then only scanned, not shuffled.
+        Headers and schedule lines are cut down to those of the items at their scans.
         """
         items = silver.demand_items(vbap).select(*carried, *fields("vbap"))
-        keys = measured(items.select(*ITEM).distinct())
-        lines = lookup(self.lines, keys, ITEM, "left_semi")
-        headers = matching(self.headers, keys, ORDER)
+        touched = Touched.by(silver.demand_items(vbap), ITEM_KEY)
+        headers = conform(touched.among(self.vbak, ITEM_KEY[:1]), "vbak")
+        lines = conform(touched.among(silver.first_lines(self.vbep)), "vbep")
         orders = gold.in_scope(silver.join_pieces(headers, items, lines), self.scope)
         return gold.demand_report(orders, self.masters, *carried)
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
+from orderlake.operators.touched import Touched
+from orderlake.sources.workspace import checkpoint
 
 
 def newer_than(
@@ -17,20 +19,23 @@ def newer_than(
 
     A stored row without a sequence is older than any arrival.
     """
-    newest = (
-        stored.where(F.col(sequence[0]).isNotNull())
-        .groupBy(*key)
-        .agg(F.max(F.struct(*sequence)).alias("_stored"))
-    )
+    arrivals = checkpoint(arrivals)
+    rivals = Touched.by(arrivals, key).among(stored.where(F.col(sequence[0]).isNotNull()))
+    newest = rivals.groupBy(*key).agg(F.max(F.struct(*sequence)).alias("_stored"))
     overtaken = F.struct(*sequence) <= F.col("_stored")
     return lookup(arrivals, newest, key, "left_anti", where=overtaken)
 
 
+def of_last_batch(changes: DataFrame, key: Sequence[str], batch: str) -> DataFrame:
+    """For each key, all its rows of the last `batch` that has any."""
+    last = changes.groupBy(*key).agg(F.max(batch).alias(batch))
+    return lookup(changes, last, [*key, batch], "left_semi")
+
+
 def replace_keys(base: DataFrame, changes: DataFrame, key: Sequence[str], batch: str) -> DataFrame:
     """For each changed key the rows of its last `batch`, and the base rows of all other keys.
 
     A key may have several rows on either side. Base rows with a null key are never replaced.
     """
-    last = changes.groupBy(*key).agg(F.max(batch).alias(batch))
-    untouched = lookup(base, last.drop(batch), key, "left_anti")
-    return untouched.unionByName(lookup(changes, last, [*key, batch], "left_semi"))
+    untouched = lookup(base, changes.select(*key).distinct(), key, "left_anti")
+    return untouched.unionByName(of_last_batch(changes, key, batch))

@@ -10,7 +10,8 @@ A table has one writer at a time. The store never deletes; `superseded` lists wh
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from itertools import takewhile
 
@@ -19,24 +20,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.operators.frames import quoted, stack
-from orderlake.operators.merge import newer_than, replace_keys
+from orderlake.operators.merge import newer_than, of_last_batch, replace_keys
+from orderlake.operators.touched import clustered
 from orderlake.session import for_each
 from orderlake.sources.files import Folder
 from orderlake.sources.workspace import fresh_folder
 from orderlake.sources.writes import (
     BATCH,
     COMPACT,
+    FOLD,
     REPLACE,
     WRITE_COLUMN,
     Layout,
     TableWrites,
     Write,
+    last_tier,
     needed,
     written_tables,
 )
 
 # Marks a row of a batch that only removes its key.
-_REMOVED = "_removed"
+REMOVED = "_removed"
 
 
 class TableNotFound(LookupError):
@@ -46,23 +50,36 @@ class TableNotFound(LookupError):
 class Store:
     """The tables under `root`, named like `silver.orders`.
 
-    An upsert writes only its own rows, and reading applies them with a join. After `compact_after`
-    upserts the table is written whole again, which keeps that join small.
+    A batch writes only its own rows, and reading applies upserts with a join. Every `fold_after`
+    batches are folded into one folder, and so are that many folds. So folders stay few, a row is
+    rewritten only a few times, and no batch rewrites the whole table.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, file_format: str = "parquet", compact_after: int = 32
+        self, spark: SparkSession, root: str, file_format: str = "parquet", fold_after: int = 32
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.file_format = file_format
-        self.compact_after = compact_after
+        self.fold_after = fold_after
+        self._guards: tuple[Callable[[], None], ...] = ()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
         """An empty store in the cluster's shared checkpoint folder."""
         return cls(spark, fresh_folder(spark, "store"))
 
+    def guarded(self, guard: Callable[[], None]) -> Store:
+        """The same store, but no write is completed once `guard` raises an error."""
+        store = copy(self)
+        store._guards = (*self._guards, guard)
+        return store
+
+    def require_writable(self) -> None:
+        """Raise the error of a guard that objects."""
+        for guard in self._guards:
+            guard()
+
     def tables(self) -> list[str]:
         """The names of all tables."""
         return written_tables(self.folder)
@@ -79,6 +96,11 @@ class Store:
         """A number that grows whenever the table is replaced, and only then."""
         return next((write.number for write in self._writes(table).completed()), 0)
 
+    def version(self, table: str) -> tuple[Layout, list[str]]:
+        """The table's layout, and in order the folders that make it up now."""
+        writes, current = self._writes(table), needed(self._completed(table))
+        return writes.layout(current[-1]), list(map(writes.path_of, current))
+
     def batches(self, table: str) -> set[str]:
         """The labels of the batches that the table has taken since it was last replaced."""
         return {write.label for write in self._writes(table).completed() if write.kind == BATCH}
@@ -95,18 +117,26 @@ class Store:
             if write.kind == BATCH and write.label not in done
         }
 
-    def read(self, table: str, before: str | None = None) -> DataFrame:
-        """The table as it is now, or as it was before it took the batch labelled `before`."""
+    def read(
+        self,
+        table: str,
+        before: str | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The table as it is now, or as it was before it took the batch labelled `before`.
+
+        `narrow` picks rows by their key. It comes before the upserts are applied, to spare work.
+        """
         completed = self._completed(table)
         writes = needed(list(takewhile(lambda write: write.label != before, completed)))
         if not writes:
             return self.read(table).limit(0)
         schema, key, _ = self._writes(table).layout(writes[-1])
         if not key or len(writes) == 1:
-            return _visible(self._scan(table, writes, schema))
+            return _visible(narrow(self._scan(table, writes, schema)))
         # Scanned apart, the changes have a size of their own, and small ones shuffle no base row.
         base, changes = self._scan(table, writes[:1], schema), self._scan(table, writes[1:], schema)
-        return _visible(replace_keys(base, changes, key, WRITE_COLUMN))
+        return _visible(replace_keys(narrow(base), narrow(changes), key, WRITE_COLUMN))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the table's data and schema, creating it if needed. Returns the stored rows."""
@@ -137,19 +167,17 @@ class Store:
         brings no others. Returns the rows that took effect.
         """
         stored = needed(self._writes(table).completed())
-        if len(stored) > self.compact_after:
-            self.compact(table)
-            stored = needed(self._completed(table))
         if stored and sequence:
             rows = newer_than(rows, self._load(table, stored), key, sequence)
         if removed is not None:
-            rows = stack([rows, removed.select(*key, F.lit(True).alias(_REMOVED))])
-        return self._add_batch(table, rows, batch, Layout(rows.schema, key))
+            rows = stack([rows, removed.select(*key, F.lit(True).alias(REMOVED))])
+        by_key = rows.sortWithinPartitions(*key)
+        return self._add_batch(table, by_key, batch, Layout(rows.schema, key))
 
     def compact(self, table: str) -> str:
         """Bring the table into one folder of plain files, unless it is so, and return its path."""
         writes, last = self._writes(table), self._completed(table)[-1]
-        if last.kind == BATCH:
+        if last.kind in (BATCH, FOLD):
             whole = self.read(table)
             layout = writes.layout(last)._replace(schema=whole.schema)
             last = writes.following(COMPACT)
@@ -171,8 +199,8 @@ class Store:
         raise TableNotFound(f"{table} is not in {self.folder.path}")
 
     def _add_batch(self, table: str, rows: DataFrame, label: str, layout: Layout) -> DataFrame:
-        writes = self._writes(table)
-        write, completed = writes.following(BATCH, label), writes.completed()
+        writes, completed = self._writes(table), self._folded(table)
+        write = writes.following(BATCH, label)
         if taken := [earlier for earlier in completed if earlier.label == label]:
             return _visible(self._load(table, taken))
         if completed:
@@ -182,9 +210,24 @@ class Store:
             layout = layout._replace(schema=_widened(stored.schema, layout.schema))
         return self._write(table, write, rows, layout)
 
+    def _folded(self, table: str) -> list[Write]:
+        """Fold every tier that is full, and return the completed writes."""
+        writes = self._writes(table)
+        while True:
+            completed = writes.completed()
+            due = last_tier(needed(completed))
+            if len(due) < max(2, self.fold_after):
+                return completed
+            layout, rows = writes.layout(due[-1]), self._load(table, due)
+            if layout.key:
+                rows = clustered(of_last_batch(rows, layout.key, WRITE_COLUMN), *layout.key)
+            fold = writes.following(FOLD, str(due[-1].tier + 1))
+            self._write(table, fold, rows.drop(WRITE_COLUMN), layout)
+
     def _write(self, table: str, write: Write, rows: DataFrame, layout: Layout) -> DataFrame:
         path = self._writes(table).path_of(write)
         rows.write.format(self.file_format).partitionBy(*layout.partition_by).save(path)
+        self.require_writable()
         self._mark_complete(table, write, layout)
         return _visible(self._scan(table, [write], layout.schema))
 
@@ -222,9 +265,9 @@ class Layer:
 
 
 def _visible(rows: DataFrame) -> DataFrame:
-    if _REMOVED in rows.columns:
-        rows = rows.where(F.col(_REMOVED).isNull())
-    return rows.drop(WRITE_COLUMN, _REMOVED)
+    if REMOVED in rows.columns:
+        rows = rows.where(F.col(REMOVED).isNull())
+    return rows.drop(WRITE_COLUMN, REMOVED)
 
 
 def _widened(stored: StructType, arriving: StructType) -> StructType:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql.types import StructType
@@ -21,8 +22,9 @@ from orderlake.sources.files import Folder
 # Spark reads the name of a write's folder into this column.
 WRITE_COLUMN = "_write"
 
-# A write replaces the table, adds a batch, or compacts the table and its batches into one copy.
-REPLACE, BATCH, COMPACT = "replace", "batch", "compact"
+# A write replaces the table, adds a batch, folds the latest writes of one tier into one of the
+# next, or compacts the table and all its batches into one copy.
+REPLACE, BATCH, FOLD, COMPACT = "replace", "batch", "fold", "compact"
 
 _MARKERS = "_complete"
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*\.[A-Za-z]\w*")
@@ -30,7 +32,7 @@ _BATCH_LABEL = re.compile(r"[\w.-]+")
 
 
 class Write(NamedTuple):
-    """One write to a table. Only a batch has a label."""
+    """One write to a table. A batch has a label of its own, and a fold its tier."""
 
     number: int
     kind: str
@@ -47,6 +49,11 @@ class Write(NamedTuple):
         """A name that sorts in the order of writing."""
         return "-".join(filter(None, [f"{self.number:08d}", self.kind, self.label]))
 
+    @property
+    def tier(self) -> int | None:
+        """How often its batches have been folded; None for a whole table."""
+        return int(self.label) if self.kind == FOLD else 0 if self.kind == BATCH else None
+
 
 class Layout(NamedTuple):
     """A table's columns, the key that its batches replace rows by, and its partition columns."""
@@ -109,7 +116,19 @@ def written_tables(root: Folder) -> list[str]:
 
 def needed(completed: list[Write]) -> list[Write]:
     """The completed writes that a reader has to open."""
-    return _since_last(COMPACT, completed)
+    writes = []
+    for write in _since_last(COMPACT, completed):
+        if write.kind == FOLD:
+            del writes[len(writes) - len(last_tier(writes)) :]
+        writes.append(write)
+    return writes
+
+
+def last_tier(writes: list[Write]) -> list[Write]:
+    """The writes that the next fold would take: the last one, and those of its tier before it."""
+    tier = writes[-1].tier if writes else None
+    alike = takewhile(lambda write: tier is not None and write.tier == tier, reversed(writes))
+    return list(alike)[::-1]
 
 
 def _since_last(kind: str, writes: list[Write]) -> list[Write]:

@@ -6,42 +6,62 @@ in which adaptive execution can split a hot material, and consumers read the tot
 
 from __future__ import annotations
 
+import zlib
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.changes.items import ItemTable, is_delete
+from orderlake.changes.items import ITEM_KEY, ItemTable, is_delete
 from orderlake.changes.report import StandingData
 from orderlake.functions.amounts import total
 from orderlake.functions.periods import month_start
 from orderlake.operators.joins import lookup
+from orderlake.operators.touched import Touched, clustered
 from orderlake.plans import gold, silver
 from orderlake.plans.fields import conform
 from orderlake.plans.masters import Masters
 from orderlake.plans.silver import ITEM, ORDER
+from orderlake.session import for_each
 from orderlake.settings import Run
-from orderlake.sources.delivery import Tables
+from orderlake.sources.delivery import ParquetDelivery, Tables
+from orderlake.sources.extracts import ORDER_TABLES
 from orderlake.sources.store import Store
+from orderlake.sources.workspace import checkpoint
 from orderlake.streaming.sink import Sink, add_to_totals
 
 MONTHLY_DEMAND_TABLE = "live.monthly_demand"
 ITEM_DEMAND_TABLE = "live.monthly_demand_items"
+ARRIVED_LINES_TABLE = "live.monthly_demand_lines"
 CORRECTIONS_TABLE = "live.demand_corrections"
 CORRECTED_ITEMS_TABLE = "live.demand_corrections_items"
 
 SERIES_MONTH = ["business_key", "month_start"]
 
+# What a schedule line's series and quantity follow from.
+_PER_ITEM_SOURCES = ("vbak", "vbap", "marc", "mara", "marm", "cepc")
+
 
-def total_monthly_demand(vbep: DataFrame, standing: Tables, run: Run, sink: Sink) -> StreamingQuery:
+def total_monthly_demand(
+    vbep: DataFrame, standing: ParquetDelivery, run: Run, sink: Sink
+) -> StreamingQuery:
     """Add each arriving schedule line's report rows to the totals of their series and month.
 
     A line brings only a date; series and quantity follow from item, header and masters. Those are
-    joined once, at the first start, and leave a micro-batch a single join to a narrow table.
+    joined in advance, and leave a micro-batch a single join to a narrow table.
+
+    All lines are kept. When the files of the other tables, the scope or the run date have changed,
+    the next start or micro-batch totals them anew, so a line counts once its item has come.
     """
     store = sink.store
-    if not store.exists(ITEM_DEMAND_TABLE):
-        store.replace(ITEM_DEMAND_TABLE, _demand_per_item(standing, run))
-    per_item = store.read(ITEM_DEMAND_TABLE)
+
+    def catch_up() -> None:
+        _renew_if_stale(store, standing, run)
+        for label, lines in store.pending(ARRIVED_LINES_TABLE, MONTHLY_DEMAND_TABLE).items():
+            per_item = store.read(ITEM_DEMAND_TABLE, narrow=Touched.by(lines, ITEM).among)
+            amounts = _totals(lines, per_item)
+            add_to_totals(store, MONTHLY_DEMAND_TABLE, amounts, label, SERIES_MONTH)
 
     def add(batch: DataFrame, label: str) -> None:
         arrived = (
@@ -50,19 +70,46 @@ def total_monthly_demand(vbep: DataFrame, standing: Tables, run: Run, sink: Sink
             .groupBy(*ITEM, month_start("delivery_date").alias("month_start"))
             .count()
         )
-        amounts = (
-            lookup(arrived, per_item, ITEM, "inner")
-            .groupBy(*SERIES_MONTH)
-            .agg(
-                F.sum(F.col("count") * F.col("line_count")).alias("line_count"),
-                F.sum(F.col("count") * F.col("quantity")).alias("quantity"),
-            )
-        )
-        add_to_totals(store, MONTHLY_DEMAND_TABLE, amounts, label, SERIES_MONTH)
+        store.append(ARRIVED_LINES_TABLE, arrived, label)
+        catch_up()
 
+    if store.exists(ARRIVED_LINES_TABLE):
+        catch_up()
     return sink.start("monthly_demand", vbep, add)
 
 
+def _renew_if_stale(store: Store, standing: ParquetDelivery, run: Run) -> None:
+    """Build the per-item table again, and the totals of the lines that they have counted so far."""
+    settings = zlib.crc32(repr((run.scope, run.day)).encode())
+    inputs = f"{standing.fingerprint(*_PER_ITEM_SOURCES)}-{settings}"
+    if store.folder.exists(_built_from(store, ITEM_DEMAND_TABLE, inputs)):
+        return
+    per_item = clustered(checkpoint(_demand_per_item(standing, run)), *ITEM)
+    per_item = store.replace(ITEM_DEMAND_TABLE, per_item)
+    if store.exists(MONTHLY_DEMAND_TABLE):
+        uncounted = next(iter(store.pending(ARRIVED_LINES_TABLE, MONTHLY_DEMAND_TABLE)), None)
+        totals = _totals(store.read(ARRIVED_LINES_TABLE, before=uncounted), per_item)
+        label, old = f"renewal-{store.edition(ITEM_DEMAND_TABLE)}", store.read(MONTHLY_DEMAND_TABLE)
+        store.upsert(MONTHLY_DEMAND_TABLE, totals, label, SERIES_MONTH, removed=old)
+    store.folder.write(_built_from(store, ITEM_DEMAND_TABLE, inputs))
+
+
+def _built_from(store: Store, table: str, inputs: str) -> str:
+    """The marker which says that the table's present edition stems from these inputs."""
+    return f"_streams/built/{table}-{store.edition(table)}-{inputs}"
+
+
+def _totals(lines: DataFrame, per_item: DataFrame) -> DataFrame:
+    return (
+        lookup(lines, per_item, ITEM, "inner")
+        .groupBy(*SERIES_MONTH)
+        .agg(
+            F.sum(F.col("count") * F.col("line_count")).alias("line_count"),
+            F.sum(F.col("count") * F.col("quantity")).alias("quantity"),
+        )
+    )
+
+
 def _demand_per_item(standing: Tables, run: Run) -> DataFrame:
     """Per item and series, the report rows and the quantity that one schedule line gives."""
     headers, items, _ = silver.order_pieces(gold.narrowed_to(standing, run.scope))
@@ -74,18 +121,22 @@ def _demand_per_item(standing: Tables, run: Run) -> DataFrame:
     )
 
 
-def track_corrections(changes: DataFrame, standing: Tables, run: Run, sink: Sink) -> StreamingQuery:
+def track_corrections(
+    changes: DataFrame, standing: ParquetDelivery, run: Run, sink: Sink
+) -> StreamingQuery:
     """Keep, per series and month, how far item changes have moved demand from the report.
 
     A change that overtakes an item's state withdraws that state's report rows and adds its own.
     Late and repeated changes overtake nothing, and a change that is undone cancels out.
     """
     items = ItemTable(sink.store, CORRECTED_ITEMS_TABLE)
-    fixed = StandingData.from_extracts(standing, run)
+    orders = for_each(sink.store.spark, partial(_by_order, sink.store, standing), ORDER_TABLES)
+    masters = Masters.from_extracts(standing, run.day).computed()
+    fixed = StandingData(orders["vbak"], orders["vbep"], masters, run.scope)
 
     def correct(batch: DataFrame, label: str) -> None:
         applied = items.merge(batch, label)
-        overtaken = items.overtaken(applied, label, standing["vbap"])
+        overtaken = items.overtaken(applied, label, orders["vbap"])
         amounts = (
             fixed.signed_rows(withdrawn=overtaken, added=applied.where(~is_delete()))
             .groupBy("business_key", month_start("delivery_date").alias("month_start"))
@@ -99,6 +150,16 @@ def track_corrections(changes: DataFrame, standing: Tables, run: Run, sink: Sink
     return sink.start("demand_corrections", changes, correct)
 
 
+def _by_order(store: Store, standing: ParquetDelivery, name: str) -> DataFrame:
+    """A copy of an order table in which a batch finds its orders without reading the others."""
+    table, inputs = f"{CORRECTIONS_TABLE}_{name}", standing.fingerprint(name)
+    if not store.folder.exists(_built_from(store, table, inputs)):
+        rows = standing[name]
+        store.replace(table, clustered(rows, *(part for part in ITEM_KEY if part in rows.columns)))
+        store.folder.write(_built_from(store, table, inputs))
+    return store.read(table)
+
+
 def open_corrections(store: Store) -> DataFrame:
     """The series and months in which demand now differs from the published report."""
     moved = (F.col("line_delta") != 0) | (F.col("quantity_delta") != 0)

@@ -12,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.changes import header_files
 from orderlake.changes.items import ItemTable
 from orderlake.operators.frames import stack
-from orderlake.operators.joins import matching
+from orderlake.operators.joins import lookup
+from orderlake.operators.touched import Touched
 from orderlake.plans import silver
 from orderlake.settings import Run
 from orderlake.sources.delivery import Tables
+from orderlake.sources.workspace import checkpoint
 from orderlake.streaming.sink import Sink
 
 ORDER_LINES_TABLE = "live.order_lines"
@@ -51,18 +53,28 @@ def assemble_order_lines(streams: Tables, sink: Sink) -> StreamingQuery:
     pieces = stack(rows.withColumn("piece", F.lit(piece)) for piece, rows in typed.items())
 
     def assemble(batch: DataFrame, label: str) -> None:
-        arrived = sink.store.append(ORDER_PIECES_TABLE, batch, label)
-        earlier = _of_same_orders(sink.store.read(ORDER_PIECES_TABLE, before=label), arrived)
+        by_order = batch.sortWithinPartitions(*silver.ORDER)
+        arrived = sink.store.append(ORDER_PIECES_TABLE, by_order, label)
+        earlier = _partners(sink.store.read(ORDER_PIECES_TABLE, before=label), arrived)
         sink.store.append(ORDER_LINES_TABLE, _completed_lines(earlier, arrived, columns), label)
 
-    return sink.start("order_lines", pieces.dropna(subset=silver.ORDER), assemble)
+    joinable = "order_number IS NOT NULL AND (order_item IS NOT NULL OR piece = 'header')"
+    return sink.start("order_lines", pieces.where(joinable), assemble)
 
 
-def _of_same_orders(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Order numbers grow with time, so their range lets the scan skip the files of old orders."""
-    first, last = arrived.agg(F.min("order_number"), F.max("order_number")).first()
-    in_range = earlier.where(F.col("order_number").between(first, last))
-    return matching(in_range, arrived, silver.ORDER)
+def _partners(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The earlier pieces that can form a line with one that has just arrived.
+
+    A new header needs all pieces of its order. A new item or line needs only the headers and the
+    pieces of its own item, however large the order has grown.
+    """
+    touched, is_header = Touched.by(arrived, silver.ITEM), F.col("order_item").isNull()
+    new_headers = touched.keys.where(is_header).select(*silver.ORDER)
+    near = touched.near(earlier, *silver.ORDER)
+    whole_orders = lookup(near, new_headers, silver.ORDER, "left_semi")
+    rest = lookup(near, new_headers, silver.ORDER, "left_anti")
+    headers = touched.among(rest.where(is_header), silver.ORDER)
+    return checkpoint(stack([whole_orders, headers, touched.among(rest)]))
 
 
 def _completed_lines(

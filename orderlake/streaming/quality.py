@@ -15,6 +15,7 @@ from orderlake.sources.store import Store
 from orderlake.streaming.sink import Sink, add_to_totals
 
 HOURLY_CHECKS_TABLE = "live.hourly_checks"
+CHECKED_CHANGES_TABLE = "live.hourly_checks_changes"
 
 HOUR_CHECK = ["window_start", "check_name"]
 
@@ -22,7 +23,8 @@ HOUR_CHECK = ["window_start", "check_name"]
 def check_changes(changes: DataFrame, sink: Sink) -> StreamingQuery:
     """Count each change once, under the hour in which it happened, however late it comes.
 
-    Deletes carry no values to check.
+    Counted changes are kept in a table. One that is sent again is not newer than its stored copy,
+    so it has no effect. Deletes carry no values to check.
     """
     rules = item_rules()
     outcomes = (
@@ -32,7 +34,10 @@ def check_changes(changes: DataFrame, sink: Sink) -> StreamingQuery:
     )
 
     def count(batch: DataFrame, label: str) -> None:
-        per_hour = batch.groupBy(F.window("changed_at", "1 hour")).agg(
+        new = sink.store.upsert(
+            CHECKED_CHANGES_TABLE, batch.distinct(), label, ["change_id"], ["changed_at"]
+        )
+        per_hour = new.groupBy(F.window("changed_at", "1 hour")).agg(
             F.count("*").alias("change_count"),
             *(F.count_if(rule.name).alias(rule.name) for rule in rules),
         )
@@ -43,21 +48,10 @@ def check_changes(changes: DataFrame, sink: Sink) -> StreamingQuery:
         )
         add_to_totals(sink.store, HOURLY_CHECKS_TABLE, per_check, label, HOUR_CHECK)
 
-    return sink.start_stateful("hourly_checks", first_sightings(outcomes), count)
+    return sink.start("hourly_checks", outcomes, count)
 
 
 def hourly_results(store: Store) -> DataFrame:
     """Each hour's result for each item rule, as far as its changes have arrived."""
     counts = store.read(HOURLY_CHECKS_TABLE)
     return counts.select(*HOUR_CHECK, "change_count", "fail_count", status())
-
-
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """A stream's different rows, each in the micro-batch that first brings it, in update mode.
-
-    `dropDuplicates` would send all copies of a row to one task. An aggregate merges them before
-    the shuffle. On a stream, `current_timestamp` is fixed per micro-batch and so can name it.
-    """
-    batches = rows.withColumn("_batch", F.current_timestamp()).groupBy(*rows.columns)
-    only_in_this_batch = (F.min("_batch") == F.max("_batch")).alias("_is_new")
-    return batches.agg(only_in_this_batch).where("_is_new").drop("_is_new")

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.frames import others
 from orderlake.operators.joins import lookup
+from orderlake.operators.touched import Touched
 from orderlake.sources.store import Store
 from orderlake.sources.workspace import checkpoint
 
@@ -32,35 +33,26 @@ class Sink:
     store: Store
     interval: str | None = None
 
-    def start(
-        self, name: str, rows: DataFrame, write: BatchWriter, output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, name: str, rows: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Call `write` with each micro-batch and its label. Progress is kept beside the tables."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            rows.writeStream.outputMode(output_mode)
+            rows.writeStream.outputMode("append")
             .option("checkpointLocation", f"{self.store.folder.path}/_streams/{name}")
             .trigger(**trigger)
             .foreachBatch(lambda batch, number: write(batch, f"{name}-{number}"))
             .start()
         )
 
-    def start_stateful(self, name: str, rows: DataFrame, write: BatchWriter) -> StreamingQuery:
-        """The same for the updates of an aggregated stream.
-
-        Spark saves the state only as a batch is read, and `write` skips a batch that the store
-        already has. So every batch is read into a checkpoint first.
-        """
-        return self.start(name, rows, lambda new, label: write(checkpoint(new), label), "update")
-
 
 def add_to_totals(
     store: Store, table: str, amounts: DataFrame, batch: str, key: Sequence[str]
 ) -> None:
     """Add a batch's amounts, one row per key, to the stored totals of those keys."""
     if store.exists(table):
-        measures = others(amounts, *key)
-        stored = store.read(table).select(*key, F.struct(*measures).alias("stored"))
+        amounts, measures = checkpoint(amounts), others(amounts, *key)
+        totals = store.read(table, narrow=Touched.by(amounts, key).among)
+        stored = totals.select(*key, F.struct(*measures).alias("stored"))
         sums = {name: F.col(name) + F.zeroifnull(F.col("stored")[name]) for name in measures}
         amounts = lookup(amounts, stored, key).withColumns(sums).drop("stored")
     store.upsert(table, amounts, batch, key)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from orderlake.plans import bronze
 from orderlake.settings import DEFAULT_RUN
-from orderlake.sources import csv_files
 from orderlake.sources.csv_files import MissingKeyColumn, export_csv, read_csv
 from orderlake.sources.delivery import CsvDelivery
 from orderlake.sources.store import Store, TableNotFound
@@ -71,14 +70,13 @@ def test_a_large_file_without_quoted_line_breaks_is_split(spark, tmp_path, confi
 
 
 @pytest.fixture
-def very_large_files(monkeypatch, configure, many_partitions):
-    """Makes a file of a few kilobytes count as too large for one task."""
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 0)
+def small_splits(configure, many_partitions):
+    """Makes Spark split a file of a few kilobytes as it would a large one."""
     configure({"spark.sql.files.maxPartitionBytes": "16k"})
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_with_quoted_line_breaks_is_split(spark, tmp_path, very_large_files, line_end):
+def test_a_large_file_with_quoted_line_breaks_is_split(spark, tmp_path, small_splits, line_end):
     texts = [*AWKWARD_TEXTS, "\n", '\n\n"a",\n""\n', "A,B\nA,B", "long\n" * 5_000, None]
     records = [(one, other) for one in texts for other in texts]
     with open(tmp_path / "large.csv", "w", encoding="utf-8-sig", newline="") as file:
@@ -90,16 +88,46 @@ def test_a_large_file_with_quoted_line_breaks_is_split(spark, tmp_path, very_lar
     assert rows.select(F.spark_partition_id()).distinct().count() > 5
 
 
-@pytest.mark.parametrize("odd_values", [['12" pipe'], ['12" pipe', '3" hose']])
-def test_stray_quotes_merge_no_records(spark, tmp_path, very_large_files, caplog, odd_values):
+@pytest.mark.parametrize("odd_values", [['12" pipe'], ['12" pipe', 'hose 3"']])
+def test_inch_marks_merge_no_records_and_stop_no_split(spark, tmp_path, small_splits, odd_values):
     strays = "".join(f"2,{value}\n" for value in odd_values)
-    (tmp_path / "large.csv").write_text(f'A,B\n1,"two\nlines"\n{strays}3,plain\n')
+    (tmp_path / "large.csv").write_text("A,B\n" + f'1,"two\nlines"\n{strays}3,plain\n' * 5_000)
     rows = read_csv(spark, str(tmp_path / "large.csv"))
-    assert [text for _, text in rows_of(rows)] == ["two\nlines", *odd_values, "plain"]
-    assert "one task per file" in caplog.text
+    texts = ["two\nlines", *odd_values, "plain"]
+    assert dict(rows_of(rows.groupBy("B").count())) == dict.fromkeys(texts, 5_000)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 5
+
+
+@pytest.mark.parametrize("later", ["plain", '"quoted, as usual"', '"two\nlines"', '"also open'])
+def test_an_unclosed_quote_loses_no_row(spark, tmp_path, small_splits, caplog, later):
+    values = dict.fromkeys(range(1_000), "x" * 50) | {10: '"never closed', 700: later}
+    body = "".join(f"{number},{text}\n" for number, text in values.items())
+    (tmp_path / "t.csv").write_text(f"A,B\n{body}")
+    rows = read_csv(spark, str(tmp_path / "t.csv"))
+    assert_same_rows(rows.collect(), [(str(n), text.strip('"')) for n, text in values.items()])
+    assert "never closed" in caplog.text
+
+
+def test_a_file_with_line_breaks_changes_nothing_for_its_neighbour(spark, tmp_path, small_splits):
+    (tmp_path / "large.csv").write_text("\nA,B\n   \n" + "1,plain\n" * 20_000)
+    (tmp_path / "tiny one.csv").write_bytes(b'\r\nA,B\r\n   \r\n2,"two\r\nlines"\r3,"a\rb"')
+    rows = read_csv(spark, str(tmp_path))
+    assert rows_of(rows.groupBy("A", "B").count()) == [
+        ("1", "plain", 20_000),
+        ("2", "two\r\nlines", 1),
+        ("3", "a\rb", 1),
+    ]
+    assert rows.where("A = '1'").select(F.spark_partition_id()).distinct().count() > 5
 
 
-def test_split_records_land_with_the_name_of_their_file(spark, tmp_path, very_large_files):
+def test_a_file_with_line_breaks_needs_the_same_header_too(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("A,B\n" + "1,2\n" * 9)
+    (tmp_path / "two.csv").write_text('B,A\n"2\n",1\n')
+    with pytest.raises(ValueError, match="two.csv has the header"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_split_records_land_with_the_name_of_their_file(spark, tmp_path, small_splits):
     (tmp_path / "MAKT.csv").write_text('MATNR,SPRAS,MAKTX\nM1,E,"two\nlines"\nM2,E,one\n')
     landed = bronze.landed(CsvDelivery(spark, str(tmp_path)), "makt", DEFAULT_RUN)
     source = f"file:{tmp_path}/MAKT.csv"
@@ -149,9 +177,9 @@ def test_a_batch_may_change_neither_a_type_nor_the_key(store, frame):
         store.upsert(TABLE, frame(), "second", ["key"])
 
 
-@pytest.mark.parametrize("compact_after", [1, 32])
-def test_upsert_replaces_and_removes_whole_keys(store, frame, compact_after):
-    store.compact_after = compact_after
+@pytest.mark.parametrize("fold_after", [1, 32])
+def test_upsert_replaces_and_removes_whole_keys(store, frame, fold_after):
+    store.fold_after = fold_after
     store.replace(TABLE, frame(("a", 0), ("a", 0), ("b", 0), ("c", 0), (None, 0)))
     edition = store.edition(TABLE)
     store.upsert(TABLE, frame(("a", 1), ("d", 1), ("d", 1)), "one", ["key"])
@@ -162,6 +190,24 @@ def test_upsert_replaces_and_removes_whole_keys(store, frame, compact_after):
     assert (store.edition(TABLE), store.batches(TABLE)) == (edition, {"one", "two"})
 
 
+@pytest.mark.parametrize("key", [None, ["key"]])
+def test_batches_are_folded_and_the_base_is_never_rewritten(store, frame, key):
+    store.fold_after = 2
+    store.replace(TABLE, frame(("gone", 0), ("base", 0)))
+    _, (base,) = store.version(TABLE)
+    batches = [("ab"[number % 2], number) for number in range(7)]
+    for number, row in enumerate(batches):
+        if key:
+            removed = None if number else frame(("gone", 0))
+            store.upsert(TABLE, frame(row), str(number), key, removed=removed)
+        else:
+            store.append(TABLE, frame(row), str(number))
+    left = batches[5:] if key else [("gone", 0), *batches]
+    assert rows_of(store.read(TABLE)) == sorted([("base", 0), *left])
+    _, folders = store.version(TABLE)
+    assert folders[0] == base and len(folders) == 4 and len(store.batches(TABLE)) == 7
+
+
 def test_upsert_with_a_sequence_ignores_late_rows(store, frame):
     store.upsert(TABLE, frame(("a", 5), ("b", 5)), "one", ["key"], ["version"])
     applied = store.upsert(TABLE, frame(("a", 4), ("b", 6), ("c", 1)), "two", ["key"], ["version"])

@@ -1,18 +1,20 @@
 """Each stream ends as its batch twin does, whatever the arrival order, batch sizes and stops."""
 
+from dataclasses import replace
+
 import pytest
 
 from orderlake.changes import header_files
 from orderlake.changes.items import ItemTable
 from orderlake.plans.sql import SILVER_ORDERS_SQL
-from orderlake.settings import DEFAULT_RUN
+from orderlake.settings import DEFAULT_RUN, Scope
 from orderlake.sources.delivery import ParquetDelivery
 from orderlake.sources.store import Store
 from orderlake.streaming import demand, orders, quality, queries, sql
 from orderlake.streaming.jobs import STREAMS
 from orderlake.streaming.sink import Sink
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.deliveries import SCHEMAS, change, header, item, line, read_table, write_table
+from tests.deliveries import SCHEMAS, change, header, item, line, one_order, read_table, write_table
 from tests.faults import StoppingStore
 from tests.header_files import landed_by_hand, read_by_hand
 
@@ -87,8 +89,24 @@ def test_monthly_totals(feed, store, rough_dir):
     assert_matches_sql(store.read(demand.MONTHLY_DEMAND_TABLE), sql.MONTHLY_TOTALS_SQL, rough_dir)
 
 
+def test_monthly_totals_follow_new_orders_late_items_and_a_new_scope(spark, store, tmp_path):
+    def start(number: int, run=DEFAULT_RUN, **tables: list[dict]) -> list[tuple]:
+        for table, rows in tables.items():
+            write_table(tmp_path / f"{table}.parquet" / f"{number}.parquet", table, rows)
+        source = ParquetDelivery(spark, str(tmp_path))
+        STREAMS["monthly-demand"](source, Sink(store), run).awaitTermination()
+        return rows_of(store.read(demand.MONTHLY_DEMAND_TABLE), "line_count", "quantity")
+
+    assert start(1, **one_order(vbep=[line(), line("late")])) == [(1, 10)]
+    new_order = dict(vbak=[header("O2")], vbap=[item("O2", kwmeng="5")], vbep=[line("O2")])
+    assert start(2, **new_order) == [(2, 15)]
+    assert start(3, vbak=[header("late")], vbap=[item("late", kwmeng="1")]) == [(3, 16)]
+    assert start(4, replace(DEFAULT_RUN, scope=Scope(("PLNT-02",)))) == []
+    assert start(5, vbep=[line("O2")]) == [(4, 21)]
+
+
 def test_corrections(feed, store, rough_dir):
-    store.compact_after = 1
+    store.fold_after = 2
     feed("corrections", "vbap_changes")
     assert_matches_sql(demand.open_corrections(store), sql.DEMAND_CORRECTIONS_SQL, rough_dir)
 
