@@ -7,7 +7,7 @@ import sys
 from collections.abc import Sequence
 
 from orderlake.cli.arguments import build_parser
-from orderlake.jobs.lease import StoreBusy
+from orderlake.jobs.lease import LeaseLost, StoreBusy
 from orderlake.serving.reads import KeyNotFound
 from orderlake.session import build_session
 from orderlake.sources.store import TableNotFound
@@ -20,7 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("orderlake").setLevel(logging.INFO)
     try:
         options.command(build_session(settings=dict(options.conf)), options)
-    except (StoreBusy, TableNotFound, KeyNotFound, ValueError) as error:
+    except (StoreBusy, LeaseLost, TableNotFound, KeyNotFound, ValueError) as error:
         print(f"orderlake: {error}", file=sys.stderr)
         return 1
     return 0

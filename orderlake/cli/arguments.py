@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, BooleanOptionalAction, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 
 from orderlake.catalog import named_queries
 from orderlake.cli import commands
+from orderlake.jobs.refresh import TIME_LIMITS
 from orderlake.masking.policy import Unmapped
 from orderlake.masking.stand_ins import DEFAULT_SEED
 from orderlake.plans.gold import REPORT_TABLE
@@ -23,7 +24,7 @@ DEFAULT_STAND_IN_ORDERS = 300
 def build_parser() -> ArgumentParser:
     """The parser for all commands; the chosen one's function ends up in `command`."""
     options_of = {
-        commands.run_refresh: [_extracts, _store, _clock, _scope],
+        commands.run_refresh: [_extracts, _store, _clock, _scope, _time_limits],
         commands.run_update: [_source, _store, _clock],
         commands.run_headers: [_source, _store, _clock],
         commands.run_plan: [_store, _clock, _history],
@@ -77,9 +78,10 @@ def _extracts(parser: ArgumentParser) -> None:
     _source(parser)
     parser.add_argument("--parquet", action="store_true", help="the extracts are Parquet, not CSV")
     parser.add_argument(
-        "--line-breaks",
-        action=BooleanOptionalAction,
-        help="whether CSV values hold line breaks; by default a scan finds out",
+        "--no-line-breaks",
+        dest="line_breaks",
+        action="store_false",
+        help="promise that no CSV value holds a line break, which saves a scan",
     )
 
 
@@ -99,6 +101,12 @@ def _scope(parser: ArgumentParser) -> None:
         parser.add_argument(flag, default=",".join(codes), help="by default %(default)s")
 
 
+def _time_limits(parser: ArgumentParser) -> None:
+    for stage, seconds in TIME_LIMITS.items():
+        purpose = "cancel an attempt at this stage after so long; by default %(default)d"
+        parser.add_argument(f"--{stage}-seconds", type=float, default=seconds, help=purpose)
+
+
 def _history(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--history-months",
@@ -113,9 +121,7 @@ def _output(parser: ArgumentParser) -> None:
 
 
 def _result(parser: ArgumentParser) -> None:
-    parser.add_argument(
-        "--out", help=f"write all rows here as Parquet instead of showing {commands.SHOWN_ROWS}"
-    )
+    parser.add_argument("--out", help="write the rows here as Parquet instead of printing CSV")
 
 
 def _masking(parser: ArgumentParser) -> None:

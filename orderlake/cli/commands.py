@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import inspect
+import sys
 from argparse import Namespace
 from dataclasses import replace
 
@@ -13,23 +15,22 @@ from orderlake.changes import header_files
 from orderlake.jobs import follow_ups, overviews
 from orderlake.jobs.lease import exclusive
 from orderlake.jobs.planning import publish_planning_tables
-from orderlake.jobs.refresh import refresh
+from orderlake.jobs.refresh import TIME_LIMITS, refresh
 from orderlake.jobs.share import refresh_from_export
 from orderlake.masking.export import MaskedExport
 from orderlake.masking.policy import MASTER_POLICY, ORDER_POLICY
 from orderlake.plans.gold import published_report
 from orderlake.serving import reads
 from orderlake.serving.export import export_pages
+from orderlake.serving.names import publish_names
 from orderlake.serving.records import record_json, validated
-from orderlake.serving.statements import publish_views, run_statement
+from orderlake.serving.statements import run_statement
 from orderlake.settings import Run, Scope
 from orderlake.sources.delivery import CsvDelivery, Delivery, ParquetDelivery
 from orderlake.sources.store import Store
 from orderlake.streaming.jobs import STREAMS
 from orderlake.streaming.sink import Sink
 
-SHOWN_ROWS = 100
-
 
 def run_refresh(spark: SparkSession, options: Namespace) -> None:
     """Land a delivery, conform it and publish the report.
@@ -37,7 +38,8 @@ def run_refresh(spark: SparkSession, options: Namespace) -> None:
     Starting again with the same run time resumes a stopped run.
     """
     store, run = Store(spark, options.store), _run(options)
-    refresh(_delivery(spark, options), store, run)
+    limits = {stage: getattr(options, f"{stage}_seconds") for stage in TIME_LIMITS}
+    refresh(_delivery(spark, options), store, run, time_limits=limits)
     _deliver(overviews.by_table(store, run).orderBy("table_name"))
 
 
@@ -104,10 +106,9 @@ def run_sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def run_views(spark: SparkSession, options: Namespace) -> None:
-    """Show stored tables in Spark's catalog under their own names, like gold.demand_rpt."""
-    store = Store(spark, options.store)
-    with exclusive(store.folder, "views"):
-        publish_views(store, options.tables)
+    """Show further stored tables in Spark's catalog, as refresh and update do for theirs."""
+    with exclusive(Store(spark, options.store), "views") as store:
+        publish_names(store, options.tables)
 
 
 def run_superseded(spark: SparkSession, options: Namespace) -> None:
@@ -150,4 +151,6 @@ def _deliver(result: DataFrame, folder: str | None = None) -> None:
     if folder:
         result.write.parquet(folder)
     else:
-        result.show(SHOWN_ROWS, truncate=False)
+        printed = csv.writer(sys.stdout, lineterminator="\n")
+        printed.writerow(result.columns)
+        printed.writerows(result.toLocalIterator())

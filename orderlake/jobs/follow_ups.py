@@ -9,6 +9,8 @@ from orderlake.changes.report import StandingData, update_report
 from orderlake.jobs.lease import exclusive
 from orderlake.jobs.refresh import refreshed_scope
 from orderlake.operators.joins import matching, not_matching
+from orderlake.plans.gold import REPORT_TABLE
+from orderlake.serving.names import publish_names
 from orderlake.settings import Run
 from orderlake.sources.store import Store
 
@@ -17,10 +19,14 @@ ASSIGNED_FILES_TABLE = "feeds.header_files_assigned"
 
 
 def apply_item_changes(store: Store, changes: DataFrame, run: Run) -> None:
-    """Bring the report up to date from changes, with the layers and scope of the last refresh."""
-    with exclusive(store.folder, f"update {run.run_id}"):
+    """Bring the report and its catalog name up to date from changes.
+
+    Headers, schedule lines, masters and scope are those of the last refresh.
+    """
+    with exclusive(store, f"update {run.run_id}") as store:
         standing = StandingData.from_store(store, refreshed_scope(store))
         update_report(store, standing, changes, run.run_id, run)
+        publish_names(store, [REPORT_TABLE])
 
 
 def take_header_files(store: Store, parsed: DataFrame, run: Run) -> None:
@@ -29,7 +35,7 @@ def take_header_files(store: Store, parsed: DataFrame, run: Run) -> None:
     The headers start as the landed extract. Files may stay in their folder after they are taken:
     each is assigned to one batch first, and a later run finishes a batch that was stopped.
     """
-    with exclusive(store.folder, f"header files {run.run_id}"):
+    with exclusive(store, f"header files {run.run_id}") as store:
         if not store.exists(header_files.HEADERS_TABLE):
             header_files.load_headers(store, store.read("bronze.vbak"))
         new_files = parsed.select("file_name").distinct()

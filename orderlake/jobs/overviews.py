@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.amounts import total
@@ -14,6 +14,7 @@ from orderlake.operators.frames import constant_rows, row_counts, stack
 from orderlake.plans.gold import REPORT_TABLE
 from orderlake.quality.log import LOG_TABLE, tallies
 from orderlake.quality.profile import column_profile
+from orderlake.serving.names import catalog_name
 from orderlake.settings import Run
 from orderlake.sources.extracts import EXTRACTS
 from orderlake.sources.store import Store
@@ -52,6 +53,52 @@ def by_stage(store: Store, run: Run) -> DataFrame:
     )
 
 
+def outcomes(store: Store, run: Run) -> DataFrame:
+    """How each stage of a run ended, also after a failure, and what the store now holds of it."""
+    progress = Progress(store.folder, run)
+    ends = [
+        {
+            "stage": stage.name,
+            "status": progress.status(stage.name),
+            "attempts": progress.attempts(stage.name),
+            "timeouts": progress.timeouts(stage.name),
+        }
+        for stage in STAGES
+    ]
+    amounts = [constant_rows(store.spark, [end | {"rows": 0, "checks": 0} for end in ends])]
+    stage_name = F.substring_index("table_name", ".", 1).alias("stage")
+    if stored := [table for stage in STAGES for table in stage.tables if store.exists(table)]:
+        counts = row_counts({table: store.read(table) for table in stored})
+        amounts.append(counts.select(stage_name, F.col("row_count").alias("rows")))
+    if store.exists(LOG_TABLE):
+        logged = store.read(LOG_TABLE).where(F.col("run_id") == run.run_id)
+        amounts.append(logged.select(stage_name, F.lit(1).alias("checks")))
+    return (
+        stack(amounts)
+        .groupBy(F.lit(run.run_id).alias("run_id"), "stage")
+        .agg(
+            F.max("status").alias("status"),
+            *(F.max(name).cast("int").alias(name) for name in ("attempts", "timeouts")),
+            F.sum("rows").alias("stored_rows"),
+            F.sum("checks").alias("logged_checks"),
+        )
+    )
+
+
+def by_name(spark: SparkSession, tables: Sequence[str]) -> DataFrame:
+    """What a user of the catalog sees: each table's rows, and the report's total quantity."""
+
+    def described(table: str) -> DataFrame:
+        quantity = total("quantity_base_uom") if table == REPORT_TABLE else F.lit(None)
+        return spark.table(catalog_name(table)).agg(
+            F.lit(catalog_name(table)).alias("table_name"),
+            F.count("*").alias("row_count"),
+            quantity.cast("bigint").alias("quantity"),
+        )
+
+    return stack(map(described, tables))
+
+
 def landed_columns(store: Store) -> DataFrame:
     """Rows, nulls and total text length of each landed column, to reconcile with the sender."""
     landed = {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from orderlake.analytics import deliveries, series, value
+from orderlake.analytics import baskets, deliveries, prices, series, value
 from orderlake.forecasting import classic, model
 from orderlake.forecasting.consumption import PLAN_TABLE, net_of_bookings
 from orderlake.forecasting.history import DemandHistory
@@ -12,6 +12,7 @@ from orderlake.jobs.lease import exclusive
 from orderlake.plans import gold, silver
 from orderlake.plans.lines import unique_lines
 from orderlake.plans.masters import unique_ratios
+from orderlake.serving.names import publish_names
 from orderlake.session import for_each
 from orderlake.settings import Run
 from orderlake.sources.store import Store
@@ -20,12 +21,13 @@ LINES_TABLE = "gold.demand_lines"
 
 
 def publish_planning_tables(store: Store, run: Run) -> None:
-    """Store the report's unique lines, their monthly series, and the views and forecasts."""
-    with exclusive(store.folder, f"planning {run.run_id}"):
+    """Store and name the report's unique lines, their monthly series, the views and forecasts."""
+    with exclusive(store, f"planning {run.run_id}") as store:
         lines = store.replace(LINES_TABLE, unique_lines(gold.published_report(store)))
         monthly = store.replace(series.SERIES_TABLE, series.monthly_series(lines, run.history))
         tables = _from_lines(store, lines, run) | _from_series(monthly, run)
         for_each(store.spark, lambda table: store.replace(table, tables[table]), tables)
+        publish_names(store, [LINES_TABLE, series.SERIES_TABLE, *tables])
 
 
 def _from_lines(store: Store, lines: DataFrame, run: Run) -> dict[str, DataFrame]:
@@ -41,6 +43,10 @@ def _from_lines(store: Store, lines: DataFrame, run: Run) -> dict[str, DataFrame
         "gold.value_by_historic_org": value.by_historic_org(lines, versions),
         "gold.abc_classes": value.abc_classes(lines, run.last_year),
         "gold.top_customers": value.top_customers(lines, run.last_year),
+        "gold.ordered_together": baskets.ordered_together(lines),
+        "gold.price_elasticity": prices.elasticities(
+            store.read("silver.orders"), history.groups, run.scope.order_types
+        ),
         model.OUTLOOK_TABLE: outlook,
         PLAN_TABLE: net_of_bookings(outlook, history),
     }

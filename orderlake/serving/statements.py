@@ -1,13 +1,12 @@
-"""SQL over the stored tables, for a caller's own statements and for other SQL clients."""
+"""A caller's own SQL statements over the stored tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from orderlake.operators.frames import quoted
 from orderlake.sources.store import Store
 
 
@@ -27,16 +26,3 @@ def run_statement(
     register_tables(store)
     values = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
     return store.spark.sql(statement, args=values)
-
-
-def publish_views(store: Store, tables: Iterable[str]) -> None:
-    """Show tables under their own names, like `gold.demand_rpt`, to every user of the catalog.
-
-    Each view is pointed at the table's compacted files and stays there until the next call, so
-    dashboards switch from one whole version to the next.
-    """
-    for table in tables:
-        files = f"{store.file_format}.{quoted(store.compact(table))}"
-        layer, name = map(quoted, table.split("."))
-        store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
-        store.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM {files}")

@@ -11,9 +11,10 @@ from orderlake.plans.sql import DEMAND_REPORT_SQL
 from orderlake.serving import reads
 from orderlake.serving.export import export_pages, read_pages
 from orderlake.serving.queries import report_json_export
+from orderlake.serving.names import publish_names
 from orderlake.serving.reads import KeyNotFound, ReportFilter, key_history, read_page
 from orderlake.serving.sql import ROW_POSITION
-from orderlake.serving.statements import publish_views, run_statement
+from orderlake.serving.statements import run_statement
 from orderlake.settings import DEFAULT_RUN
 from orderlake.sources.store import Store
 from tests.compare import duck, rows_of
@@ -124,9 +125,12 @@ def test_a_view_shows_a_table_as_it_was_last_published(spark, store):
 
     numbers = spark.range(6)
     store.replace("shop.numbers", numbers.where("id < 2"))
-    publish_views(store, store.tables())
+    publish_names(store, store.tables())
     added, removed = (numbers.where(f"id = {number}").select("id") for number in (5, 0))
     store.upsert("shop.numbers", added, "change", ["id"], removed=removed)
     assert shown() == [(0,), (1,)]
-    publish_views(store, store.tables())
+    publish_names(store, store.tables())
     assert shown() == [(1,), (5,)]
+    store.upsert("shop.numbers", spark.range(2).toDF("id"), "again", ["id"], removed=added)
+    publish_names(store, store.tables())
+    assert shown() == [(0,), (1,)] and store.superseded("shop.numbers") == []
