@@ -41,7 +41,7 @@ _STAR_SPLIT = 8
 class MinHash:
     """When two texts are near duplicates, and how they are searched.
 
-    With the default bands, a pair at exactly 80% shares no bucket about five times in a million.
+    With the default bands, a pair at exactly 80% shares no bucket about once in 100,000 times.
     """
 
     shingle_words: int = 5
