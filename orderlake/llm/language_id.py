@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import by_bytes, text_bytes
@@ -56,24 +56,24 @@ def fit_languages(
         column(text).alias("text"),
         F.xxhash64(column(text)).alias("draw"),
     ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    ranked = examples.select("language", "draw").distinct().withColumn("rank", rank)
-    last_draws = broadcast_if_small(
-        ranked.where(F.col("rank") <= sample_rows)
-        .groupBy("language")
-        .agg(F.max("draw").alias("last"))
-    )
-    if (count := last_draws.count()) > MAX_LANGUAGES:
+    distinct_texts = F.count_distinct("draw").alias("texts")
+    sizes = broadcast_if_small(examples.groupBy("language").agg(distinct_texts))
+    if (count := sizes.count()) > MAX_LANGUAGES:
         raise ValueError(f"{label} has {count} values; at most {MAX_LANGUAGES} can be learned")
 
+    def learn(excerpts: pa.Table) -> pa.Table:
+        return _learn(excerpts.sort_by("draw").slice(0, sample_rows))
+
+    # About twice the sample passes, so that no task has to rank all texts of a language.
+    is_drawn = F.expr(f"pmod(xxhash64(draw), texts) < {2 * sample_rows}")
     start = f"1 + pmod(draw, greatest(1, length(text) - {excerpt_chars} + 1))"
     learned = sorted(
-        lookup(examples, last_draws, ["language"], "left_semi", where=F.expr("draw <= last"))
-        .selectExpr("language", f"substring(text, int({start}), {excerpt_chars}) AS text")
+        lookup(examples, sizes, ["language"], "left_semi", where=is_drawn)
+        .selectExpr("language", "draw", f"substring(text, int({start}), {excerpt_chars}) AS text")
         .distinct()
         .repartition(max(1, count), "language")
         .groupBy("language")
-        .applyInArrow(_learn, "language string, size long, labels binary, targets binary")
+        .applyInArrow(learn, "language string, size long, labels binary, targets binary")
         .collect()
     )
     automata = [
