@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
 from orderlake.operators.touched import Touched
-from orderlake.sources.workspace import checkpoint
 
 
 def newer_than(
@@ -19,7 +18,6 @@ def newer_than(
 
     A stored row without a sequence is older than any arrival.
     """
-    arrivals = checkpoint(arrivals)
     rivals = Touched.by(arrivals, key).among(stored.where(F.col(sequence[0]).isNotNull()))
     newest = rivals.groupBy(*key).agg(F.max(F.struct(*sequence)).alias("_stored"))
     overtaken = F.struct(*sequence) <= F.col("_stored")
