@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 ALPHABET = 256
-# Texts are parsed in lanes of this many bytes, side by side. No phrase spans two lanes.
-LANE_BYTES = 512
+# Texts are parsed in lanes of this many bytes, side by side. No count depends on it.
+LANE_BYTES = 2048
 
 # A byte that UTF-8 never uses marks the free slots.
 _FREE = 0xFF
@@ -45,38 +45,81 @@ def suffix_automaton(text: bytes) -> Automaton:
     return _packed(moves)
 
 
-def count_phrases(automata: list[Automaton], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def count_phrases(
+    automata: list[Automaton], data: np.ndarray, offsets: np.ndarray, lane_bytes: int = LANE_BYTES
+) -> np.ndarray:
     """Into how many longest matches each automaton (row) cuts each text (column).
 
     A phrase grows until the automaton has no transition, and that byte starts the next one. A
-    byte that the automaton has never seen is a phrase of its own.
+    byte that the automaton has never seen is a phrase of its own. Every lane is first parsed as if
+    a phrase began with it, and that guess is then corrected from the end of the lane before.
     """
-    lanes = -(-np.diff(offsets) // LANE_BYTES)
+    lanes = -(-np.diff(offsets) // lane_bytes)
     owners = np.repeat(np.arange(len(lanes)), lanes)
     lane_in_text = np.arange(len(owners)) - (np.cumsum(lanes) - lanes)[owners]
-    starts = offsets[owners] + lane_in_text * LANE_BYTES
-    lengths = np.minimum(offsets[owners + 1] - starts, LANE_BYTES)
+    starts = offsets[owners] + lane_in_text * lane_bytes
+    ends = np.minimum(offsets[owners + 1], starts + lane_bytes)
+    sequels = {lane: data[starts[lane] : ends[lane]].data for lane in np.flatnonzero(lane_in_text)}
 
-    longest_first = np.argsort(-lengths)
-    owners, starts, lengths = owners[longest_first], starts[longest_first], lengths[longest_first]
+    longest_first = np.argsort(starts - ends)
+    in_text_order = np.argsort(longest_first)
+    starts, lengths = starts[longest_first], (ends - starts)[longest_first]
     running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
     steps = [data[starts[:count] + step] for step, count in enumerate(running)]
-    per_lane = (_parse(automaton, steps, len(owners)) for automaton in automata)
-    return np.array([np.bincount(owners, counts, len(lanes)) for counts in per_lane])
+    counts = []
+    for automaton in automata:
+        phrases, last_states = _parse(automaton, steps, len(owners))[:, in_text_order].tolist()
+        _correct(automaton, sequels, phrases, last_states)
+        counts.append(np.bincount(owners, phrases, len(lanes)))
+    return np.array(counts)
 
 
-def _parse(automaton: Automaton, steps: list[np.ndarray], lanes: int) -> np.ndarray:
+def _restarts(automaton: Automaton) -> tuple[np.ndarray, int]:
+    """The state after a phrase's first byte, for each byte, and the state without transitions."""
     labels, targets = automaton
     dead = len(labels) - ALPHABET
-    restarts = np.where(labels[:ALPHABET] == np.arange(ALPHABET), targets[:ALPHABET], dead)
-    states = np.full(lanes, dead, np.int32)
-    phrases = np.zeros(lanes, np.int16)
+    return np.where(labels[:ALPHABET] == np.arange(ALPHABET), targets[:ALPHABET], dead), dead
+
+
+def _parse(automaton: Automaton, steps: list[np.ndarray], lanes: int) -> np.ndarray:
+    """Two rows: how many phrases begin in each lane, and the state at its end."""
+    labels, targets = automaton
+    restarts, dead = _restarts(automaton)
+    states, phrases = np.full(lanes, dead, np.int32), np.zeros(lanes, np.int32)
     for symbols in steps:
         slots = states[: len(symbols)] + symbols
         stuck = labels.take(slots) != symbols
-        states = np.where(stuck, restarts.take(symbols), targets.take(slots))
+        states[: len(symbols)] = np.where(stuck, restarts.take(symbols), targets.take(slots))
         phrases[: len(symbols)] += stuck
-    return phrases
+    return np.stack([phrases, states])
+
+
+def _correct(
+    automaton: Automaton, sequels: dict[int, memoryview], phrases: list[int], last_states: list[int]
+) -> None:
+    """Follow the true and the guessed parse of each lane that continues a text until they meet.
+
+    From there on they are the same. In prose that takes a few words.
+    """
+    labels, targets = (memoryview(array) for array in automaton)
+    restarts, dead = _restarts(automaton)
+    restarts = restarts.tolist()
+    for lane, text in sequels.items():
+        true, guessed, missed = last_states[lane - 1], dead, 0
+        for byte in text:
+            if true == guessed:
+                break
+            if labels[true + byte] == byte:
+                true = targets[true + byte]
+            else:
+                true, missed = restarts[byte], missed + 1
+            if labels[guessed + byte] == byte:
+                guessed = targets[guessed + byte]
+            else:
+                guessed, missed = restarts[byte], missed - 1
+        else:
+            last_states[lane] = true
+        phrases[lane] += missed
 
 
 def _packed(moves: list[dict[int, int]]) -> Automaton:

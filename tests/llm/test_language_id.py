@@ -21,21 +21,23 @@ SOFT, HARD = "la mi ou é na", "kr tz ug ßa po"
 
 def phrases_by_hand(sample: bytes, text: bytes) -> int:
     count = 0
-    for lane in (text[start : start + LANE_BYTES] for start in range(0, len(text), LANE_BYTES)):
-        while lane:
-            length = 1
-            while length < len(lane) and lane[: length + 1] in sample:
-                length += 1
-            lane, count = lane[length:], count + 1
+    while text:
+        length = 1
+        while length < len(text) and text[: length + 1] in sample:
+            length += 1
+        text, count = text[length:], count + 1
     return count
 
 
 @settings(deadline=None, max_examples=50)
 @given(st.text("abé ", max_size=60), st.lists(st.text("abcé \0", max_size=40), min_size=1))
 def test_phrases_are_the_longest_matches(sample, pieces):
-    texts = [*pieces, "".join(pieces) * 9]
-    (counts,) = count_phrases([suffix_automaton(sample.encode())], *text_bytes(pa.array(texts)))
-    assert counts.tolist() == [phrases_by_hand(sample.encode(), text.encode()) for text in texts]
+    texts = [*pieces, "".join(pieces) * 9, sample * 40]
+    automata = [suffix_automaton(sample.encode())]
+    expected = [phrases_by_hand(sample.encode(), text.encode()) for text in texts]
+    for lane_bytes in (1, 7, 64, LANE_BYTES):
+        (counts,) = count_phrases(automata, *text_bytes(pa.array(texts)), lane_bytes)
+        assert counts.tolist() == expected
 
 
 def test_held_out_documents_get_their_language(spark, medium_dir):
