@@ -7,6 +7,7 @@ that of the second rarest. The long lists of common terms count only in the docu
 
 from __future__ import annotations
 
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.tables import MAX_BROADCAST_BYTES, broadcast_if_small, column, stored
 from orderlake.operators.joins import lookup
+from orderlake.sources.workspace import fresh_folder
 
 # Everything in ASCII but letters and digits.
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -21,6 +23,8 @@ _POSTING_SCHEMA = "term long, row long, position int, document struct<doc_id: lo
 # An empty word follows a row's last one. Its list names the documents and gives their lengths.
 _END = ""
 _MAX_VOCABULARY = MAX_BROADCAST_BYTES // 16
+# Half of what may be broadcast, since slices are only about even.
+SLICE_ROWS = MAX_BROADCAST_BYTES // 32
 
 
 def terms_of(text: Column) -> Column:
@@ -76,15 +80,18 @@ def indexed_rows(postings: DataFrame) -> DataFrame:
     return ends.selectExpr("row", "document.*", "bigint(position) AS n_words")
 
 
-def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+def find_phrases(
+    postings: DataFrame, phrases: DataFrame, slop: int = 0, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """Every occurrence of phrases that are given as a unique `phrase_id` and their `terms`.
 
     A phrase occurs where its terms follow in order with at most `slop` other words among them.
     Returns `phrase_id`, `row`, the word positions `start` and `end` (exclusive), and `gaps`, the
-    fewest other words from that start. Exact matches have no gaps.
+    fewest other words from that start. Exact matches have no gaps. The postings of candidate rows
+    are fetched for about `slice_rows` of them at a time, which changes no result.
     """
-    if slop < 0:
-        raise ValueError("slop must not be negative")
+    if slop < 0 or not 0 < slice_rows <= SLICE_ROWS:
+        raise ValueError(f"slop must not be negative, and slice_rows must be 1 to {SLICE_ROWS}")
     probes = broadcast_if_small(
         _by_rarity(postings, phrases).selectExpr("*", f"explode(sequence(0, {slop:d})) AS shift")
     )
@@ -93,8 +100,8 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     )
     seconded = _intersect(starts, probes.where("rarity = least(2, length)"), postings)
     starts = stored(seconded.select(*starts.columns).distinct(), "starts")
-    remaining = broadcast_if_small(starts.select("row").distinct())
-    return _in_order(_intersect(starts, probes, lookup(postings, remaining, ["row"], "left_semi")))
+    remaining = stored(starts.select("row").distinct(), "rows")
+    return _in_order(_intersect(starts, probes, _postings_in(postings, remaining, slice_rows)))
 
 
 def _words(folded: Column) -> Column:
@@ -129,6 +136,24 @@ def _lists_of(postings: DataFrame, terms: DataFrame) -> DataFrame:
     return lookup(postings, terms.select("term"), ["term"], "left_semi")
 
 
+def _postings_in(postings: DataFrame, rows: DataFrame, slice_rows: int) -> DataFrame:
+    """The postings of some rows, without shuffling the index, however many rows there are.
+
+    Rows that are too many for one broadcast are taken range by range. The index is stored in row
+    order, so each range reads only its own part of it.
+    """
+    slices = -(-rows.count() // slice_rows)
+    if slices <= 1:
+        return lookup(postings, F.broadcast(rows), ["row"], "left_semi")
+    cuts = rows.approxQuantile("row", [cut / slices for cut in range(1, slices)], 0.1 / slices)
+    path = fresh_folder(postings.sparkSession, "slices")
+    for low, high in pairwise([-1, *map(int, cuts), 2**63 - 1]):
+        in_range = (F.col("row") > low) & (F.col("row") <= high)
+        wanted = broadcast_if_small(rows.where(in_range))
+        lookup(postings.where(in_range), wanted, ["row"], "left_semi").write.parquet(path, "append")
+    return read_index(postings.sparkSession, path)
+
+
 def _intersect(starts: DataFrame, probes: DataFrame, postings: DataFrame) -> DataFrame:
     """The probes of each start whose term has a posting at the offset-adjusted position."""
     wanted = lookup(starts, probes, ["phrase_id"], "inner").withColumn(

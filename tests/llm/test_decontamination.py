@@ -5,10 +5,11 @@ import random
 import re
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontamination import benchmark_matches, contamination_report, index_documents
-from orderlake.llm.positional_index import find_phrases, indexed_rows, terms_of
+from orderlake.llm.positional_index import SLICE_ROWS, find_phrases, indexed_rows, terms_of
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.conftest import prose
 
@@ -61,7 +62,8 @@ def test_the_report_equals_a_scan_and_runs_no_python(texts, table):
     assert not re.search("Python|Pandas|Cartesian", report._jdf.queryExecution().toString())
 
 
-def test_proximity_matches_are_all_ordered_occurrences_within_the_slop(texts, table):
+@pytest.mark.parametrize("slice_rows", [SLICE_ROWS, 3])
+def test_proximity_matches_are_all_ordered_occurrences_within_the_slop(texts, table, slice_rows):
     draws, slop = random.Random(0), 2
     documents = [(number, " ".join(draws.choices("abcd", k=14))) for number in range(12)]
     phrases = list(enumerate(["a b c", "d d a d", "c", "a z"]))
@@ -77,7 +79,7 @@ def test_proximity_matches_are_all_ordered_occurrences_within_the_slop(texts, ta
     postings = index_documents(texts(documents))
     written = table("phrase_id long, text string", phrases)
     asked = written.withColumn("terms", terms_of(F.col("text")))
-    found = find_phrases(postings, asked, slop).join(indexed_rows(postings), "row")
+    found = find_phrases(postings, asked, slop, slice_rows).join(indexed_rows(postings), "row")
     assert rows_of(found, "phrase_id", "doc_id", "start", "gaps") == sorted(
         (*key, gaps) for key, gaps in expected.items()
     )
