@@ -4,7 +4,7 @@ Equal vectors become one *node*. A node's signs against random hyperplanes give
 of several tables, and the first signs are also a short *sketch*. Buckets are screened by sketch, so
 a vector is shuffled only into the few where it may have a new partner. There, exact cosines decide.
 A pair counts in the first table in which it meets, and tiles return counts and spanning links
-rather than pairs.
+rather than pairs. Near copies that crowd a bucket form a *core*, whose members need not meet.
 """
 
 from __future__ import annotations
@@ -24,9 +24,11 @@ from orderlake.llm.batches import byte_matrix, values
 from orderlake.llm.components import connected_components, with_component
 from orderlake.llm.tables import broadcast_if_small, column, stored
 from orderlake.llm.tiles import SEAT, map_tiles, merge_labels, seat_in_tiles
+from orderlake.llm.vector_cores import find_cores
 from orderlake.operators.joins import lookup
 
 _SKETCH_BITS = 256
+_SUSPECT = [*SEAT, "core"]
 # A bucket's number holds the length of its vectors, its table and its signs, from these bits up.
 _LENGTH_BIT, _TABLE_BIT = 44, 30
 _MAX_TABLES = 1 << (_LENGTH_BIT - _TABLE_BIT)
@@ -99,17 +101,19 @@ def near_duplicate_vectors(
     members, nodes = _distinct_vectors(rows)
     planes = Hyperplanes.sized(nodes.count(), min_cosine, recall, bucket_size)
 
-    hashed = nodes.mapInArrow(
-        partial(_hash, planes), "node long, sketch binary, buckets array<long>"
+    hashed = stored(
+        nodes.mapInArrow(partial(_hash, planes), "node long, sketch binary, buckets array<long>"),
+        "sketches",
     )
-    seats = _seats(stored(hashed, "sketches"), block_size)
-    suspects = map_tiles(seats, partial(_screen, planes), seats.select(SEAT).schema)
+    crowded, cores = _crowded_buckets(hashed, nodes, min_cosine, block_size)
+    seats = _seats(hashed, crowded, cores, block_size)
+    suspects = map_tiles(seats, partial(_screen, planes), seats.select(_SUSPECT).schema)
     verified = map_tiles(
         lookup(suspects, nodes, ["node"], "inner"),
         partial(_verify, planes),
         "node long, links long, component long",
     )
-    found = stored(verified, "links")
+    found = stored(verified.union(cores), "links")
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     placed = lookup(rows.select("id"), members, ["id"]).withColumn("node", F.coalesce("node", "id"))
@@ -136,15 +140,40 @@ def _distinct_vectors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lookup(ids, classes, ["digest"], "inner").drop("digest"), nodes
 
 
-def _seats(hashed: DataFrame, block_size: int) -> DataFrame:
+def _crowded_buckets(
+    hashed: DataFrame, nodes: DataFrame, min_cosine: float, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The buckets of several blocks, each with its largest core, and the nodes of all cores."""
+    entries = hashed.selectExpr("explode(buckets) AS bucket", "node")
+    crowded = broadcast_if_small(entries.groupBy("bucket").count().where(f"count > {block_size:d}"))
+    entries = lookup(entries, crowded, ["bucket"], "inner")
+    if crowded.isEmpty():
+        cores = nodes.where("false").selectExpr("node", "0L AS links", "node AS core")
+    else:
+        cores = stored(find_cores(entries, nodes, min_cosine), "members")
+    largest = (
+        lookup(entries, cores, ["node"], "inner")
+        .groupBy("bucket", "core")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "core")).alias("largest"))
+        .selectExpr("bucket", "largest.count AS settled_weight", "largest.core AS settled_core")
+    )
+    return broadcast_if_small(lookup(crowded, largest, ["bucket"])), cores
+
+
+def _seats(hashed: DataFrame, crowded: DataFrame, cores: DataFrame, block_size: int) -> DataFrame:
     """Each node with its sketch in the tiles of its buckets; most buckets are a single tile."""
-    entries = hashed.selectExpr("explode(buckets) AS bucket", "node", "sketch")
-    sizes = entries.groupBy("bucket").count()
-    crowded = broadcast_if_small(sizes.where(F.col("count") > block_size))
-    members = lookup(entries, crowded, ["bucket"]).selectExpr(
-        "*", "ifnull(count, 1) AS open_weight", "0 AS settled_weight", "false AS settled"
+    entries = lookup(hashed, cores, ["node"]).selectExpr(
+        "explode(buckets) AS bucket", "node", "sketch", "core"
+    )
+    members = (
+        lookup(entries, crowded, ["bucket"])
+        .fillna({"count": 1, "settled_weight": 0})
+        .withColumn("open_weight", F.expr("count - settled_weight"))
+        .withColumn("settled", F.expr("ifnull(core = settled_core, false)"))
     )
-    return seat_in_tiles(members, block_size, "sketch")
+    return seat_in_tiles(members.where("open_weight > 0"), block_size, "sketch", "core")
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -176,8 +205,11 @@ def _sides(tile: pa.RecordBatch) -> list[np.ndarray]:
 def _new_pairs(
     planes: Hyperplanes, tile: pa.RecordBatch, close: np.ndarray, signs: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The seats of the `close` pairs, once each, that share no earlier bucket by these signs."""
+    """The `close` pairs of seats, once each, that share neither a core nor an earlier bucket."""
     left, right = _sides(tile)
+    if tile["core"].null_count < len(tile):
+        cores = pc.coalesce(tile["core"], tile["node"]).to_numpy()
+        close = close & (cores[left, None] != cores[right])
     is_diagonal = tile["left_block"][0] == tile["right_block"][0]
     rows, columns = np.nonzero(np.triu(close, 1) if is_diagonal else close)
     one, other = left[rows], right[columns]
@@ -196,7 +228,7 @@ def _screen(planes: Hyperplanes, tile: pa.RecordBatch) -> pa.RecordBatch:
     poles = signs.astype(np.float32) * 2 - 1
     distances = (_SKETCH_BITS - poles[left] @ poles[right].T) / 2
     pairs = _new_pairs(planes, tile, distances <= planes.max_sketch_distance, signs)
-    return tile.select(SEAT).take(np.union1d(*pairs))
+    return tile.select(_SUSPECT).take(np.union1d(*pairs))
 
 
 def _verify(planes: Hyperplanes, tile: pa.RecordBatch) -> pa.RecordBatch:

@@ -7,7 +7,9 @@ from itertools import chain, combinations
 import numpy as np
 import pytest
 
+from orderlake.llm import embedding_dedup
 from orderlake.llm.embedding_dedup import Hyperplanes, near_duplicate_vectors
+from orderlake.llm.tiles import map_tiles
 from tests.compare import assert_same_rows
 from tests.llm.graphs import smallest_reachable
 
@@ -44,6 +46,34 @@ def test_odd_rows_and_a_crowd_around_the_threshold(table):
     assert_same_rows(found.collect(), groups_by_hand(rows))
 
 
+def test_cores_with_a_fringe_keep_every_link(table):
+    draws = np.random.default_rng(1)
+    centre = draws.normal(size=24)
+    centres = [centre, centre + 0.5 * draws.normal(size=24), draws.normal(size=24)]
+    spreads = np.linspace(0.01, 0.6, 70)[:, None] ** 2
+    vectors = [near for mean in centres for near in mean + spreads * draws.normal(size=(70, 24))]
+    vectors += [vectors[3]] * 5 + [centre * 1e300, centre * 1e-300]
+    rows = [(number - 50, vector.tolist()) for number, vector in enumerate(vectors)]
+    frame = table(SCHEMA, rows)
+    found = near_duplicate_vectors(frame, recall=1 - 1e-7, bucket_size=1, block_size=16)
+    assert_same_rows(found.collect(), groups_by_hand(rows))
+
+
+def test_a_large_group_of_near_copies_is_not_compared_in_pairs(table, monkeypatch):
+    seated = []
+
+    def counting(seats, *arguments):
+        seated.append(seats.count())
+        return map_tiles(seats, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "map_tiles", counting)
+    draws, size = np.random.default_rng(2), 20_000
+    vectors = draws.normal(size=64) + 0.1 * draws.normal(size=(size, 64))
+    found = near_duplicate_vectors(table(SCHEMA, enumerate(vectors.tolist())))
+    assert sorted(found.collect()) == [(key, size - 1, 0, key == 0) for key in range(size)]
+    assert sum(seated) < size
+
+
 def test_no_vectors(table):
     assert near_duplicate_vectors(table(SCHEMA, [])).collect() == []
 
