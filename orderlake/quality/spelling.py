@@ -32,20 +32,23 @@ def unknown_codes(tables: Tables) -> DataFrame:
 
     Where there is exactly one such candidate, it is the `suggestion`.
     """
-    used = (
-        tables["vbap"]
-        .select(fan_out({"column_name": name, "code": F.col(name)} for name in DEFINED_IN))
+    used = tables["vbap"].select(
+        fan_out({"column_name": name, "code": F.col(name)} for name in DEFINED_IN)
+    )
+    known = _known_codes(tables)
+    # Spark would move an anti join ahead of the count, and so shuffle every cell of every item.
+    codes = (
+        stack([used, known.withColumn("known", F.lit(True))])
         .where(F.col("code") != "")
         .groupBy("column_name", "code")
-        .agg(F.count("*").alias("item_rows"))
+        .agg(F.count("*").alias("item_rows"), F.bool_or("known").alias("known"))
     )
-    known = _known_codes(tables)
     form = plain_form("code").alias("form")
     lookalikes = known.groupBy("column_name", form).agg(
         F.count("*").alias("candidates"),
         F.when(F.count("*") == 1, F.min("code")).alias("suggestion"),
     )
-    unknown = used.join(known, ["column_name", "code"], "left_anti").select("*", form)
+    unknown = codes.where(F.col("known").isNull()).select("column_name", "code", "item_rows", form)
     return lookup(unknown, lookalikes, ["column_name", "form"]).drop("form").fillna(0, "candidates")
 
 
