@@ -42,6 +42,9 @@ from orderlake.sources.writes import (
 # Marks a row of a batch that only removes its key.
 REMOVED = "_removed"
 
+# Old versions of a table stay on disk, so whole versions in a columnar format are packed tightly.
+_WRITE_OPTIONS = {"parquet": {"compression": "zstd"}, "orc": {"compression": "zstd"}}
+
 
 class TableNotFound(LookupError):
     """No write of the table has been completed."""
@@ -234,7 +237,9 @@ class Store:
 
     def _write(self, table: str, write: Write, rows: DataFrame, layout: Layout) -> DataFrame:
         path = self._writes(table).path_of(write)
-        rows.write.format(self.file_format).partitionBy(*layout.partition_by).save(path)
+        options = _WRITE_OPTIONS.get(self.file_format, {}) if write.kind == REPLACE else {}
+        writer = rows.write.options(**options)
+        writer.format(self.file_format).partitionBy(*layout.partition_by).save(path)
         self.require_writable()
         self._mark_complete(table, write, layout)
         return _visible(self._scan(table, [write], layout.schema))
