@@ -13,15 +13,21 @@ from pyspark.sql import functions as F
 from orderlake.operators.ordering import numbered_slices
 from orderlake.serving.reads import MAX_PAGE_SIZE, serving_order
 from orderlake.serving.records import page_json, page_object, record_json, validated
+from orderlake.sources.compression import gzip_options
 
+_RECORDS_PER_GZIP_FILE = 100_000
 _PAGE_OUTLINE = "page int, total bigint, items array<struct<sk_demand: string>>"
 
 
-def export_pages(report: DataFrame, folder: str, page_size: int = MAX_PAGE_SIZE) -> None:
+def export_pages(
+    report: DataFrame, folder: str, page_size: int = MAX_PAGE_SIZE, gzip: bool = False
+) -> None:
     """Write the pages that an unfiltered request would get into a new folder, one per line.
 
     A record that lacks a required field fails the export before anything is written. The sort
     leaves the rows in page order, so only pages that span two partitions are shuffled again.
+
+    Every record repeats the field names, so `gzip` saves most of the space.
     """
     positioned, starts = numbered_slices(validated(report), serving_order(), "row_position")
     total, page = starts[-1] - 1, F.col("page")
@@ -31,7 +37,8 @@ def export_pages(report: DataFrame, folder: str, page_size: int = MAX_PAGE_SIZE)
     gathered = paged.where(spanning).groupBy("page").agg(page_json(total, page, page_size))
     in_place = _joined_in_place(paged.where(~spanning).select("page", record_json()))
     bodies = in_place.select(page_object(total, page, page_size, F.col("items")))
-    bodies.union(gathered.drop("page")).write.text(folder)
+    options = gzip_options(max(1, _RECORDS_PER_GZIP_FILE // page_size)) if gzip else {}
+    bodies.union(gathered.drop("page")).write.options(**options).text(folder)
 
 
 def _joined_in_place(records: DataFrame) -> DataFrame:

@@ -69,9 +69,9 @@ def report_by_key(spark: SparkSession, data_dir: str, business_key: str | None =
 
 
 def report_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored report as JSON pages, and list the pages that were written."""
+    """Export the stored report as gzipped JSON pages, and list the pages that were written."""
     folder = fresh_folder(spark, "pages")
-    export.export_pages(_stored_report(spark, data_dir), folder)
+    export.export_pages(_stored_report(spark, data_dir), folder, gzip=True)
     return export.read_pages(spark, folder)
 
 
