@@ -35,7 +35,8 @@ class StandingData:
     def from_store(cls, store: Store, scope: Scope) -> StandingData:
         """As the last refresh stored them."""
         landed, masters = store.layer("bronze"), Masters.from_silver(store.layer("silver"))
-        return cls(landed["vbak"], landed["vbep"], masters.computed(), scope)
+        in_scope = masters.at_plants(scope.plants).computed()
+        return cls(landed["vbak"], landed["vbep"], in_scope, scope)
 
     @classmethod
     def from_extracts(cls, extracts: Tables, run: Run) -> StandingData:
