@@ -3,16 +3,19 @@
 Listing the pairs of a standing order with thousands of materials would dwarf all other work. But
 a pair that shares n orders shares one that is not among either material's n - 1 largest. So pairs
 are listed from the other orders only, and the largest ones are then looked up for each pair.
+
+All materials rank orders alike. So the unlisted orders of a pair are all among the n - 1 largest of
+one material: the one whose n-th largest is the smaller. Only those are looked up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.amounts import share
 from orderlake.operators.frames import fan_out
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import lookup, measured
 from orderlake.plans.silver import MATERIAL, ORDER
 from orderlake.sources.workspace import checkpoint
 
@@ -47,21 +50,37 @@ def ordered_together(lines: DataFrame, min_shared: int = MIN_SHARED_ORDERS) -> D
 
 def _shared_orders(members: DataFrame, min_shared: int) -> DataFrame:
     """The exact `shared_orders` of all pairs that could reach `min_shared`, in one direction."""
-    sized = lookup(members, members.groupBy(ORDER).count(), ORDER)
-    rank = F.row_number().over(Window.partitionBy(MATERIAL).orderBy(F.desc("count"), *ORDER))
-    ranked = sized.withColumn("rank", rank)
-    largest = checkpoint(ranked.where(F.col("rank") < min_shared).select(*members.columns))
-    usual = lookup(members, largest, members.columns, "left_anti")
-
-    ascending = F.col("material_number") < F.col("companion_material")
-    listed = lookup(usual, usual.toDF(*ORDER, _PAIR[1]), ORDER, "inner", where=ascending)
-    pairs = checkpoint(listed.groupBy(_PAIR).agg(F.count("*").alias("shared_orders")))
-
-    probes = lookup(_both_ways(pairs), largest, MATERIAL, "inner")
-    found = lookup(probes, members.toDF(*ORDER, _PAIR[1]), [*ORDER, _PAIR[1]], "left_semi")
-    in_largest = found.select(F.least(*_PAIR), F.greatest(*_PAIR), *ORDER).distinct()
-    both = pairs.union(in_largest.withColumn(*ORDER, F.lit(1)))
-    return both.groupBy(_PAIR).agg(F.sum("shared_orders").alias("shared_orders"))
+    set_aside = max(min_shared - 1, 0)
+    sizes = members.groupBy(ORDER).count().where(F.col("count") > 1)
+    sized, place = checkpoint(lookup(members, sizes, ORDER, "inner")), F.struct("count", *ORDER)
+    by_size = Window.partitionBy(MATERIAL).orderBy(*map(F.desc, ["count", *ORDER]))
+    ranked, rank = sized.withColumn("rank", F.row_number().over(by_size)), F.col("rank")
+    largest = checkpoint(ranked.where(rank <= set_aside + 1))
+    limits = largest.where(rank > set_aside).select(*MATERIAL, place.alias("limit"))
+    usual = lookup(sized, limits, MATERIAL, "inner").where(place <= F.col("limit"))
+    usual = usual.select(*ORDER, *MATERIAL, "limit")
+
+    companions = usual.toDF(*ORDER, _PAIR[1], "companion_limit")
+    same_limit = F.expr("`limit` = companion_limit AND material_number < companion_material")
+    ascending = (F.col("limit") < F.col("companion_limit")) | same_limit
+    listed = lookup(usual, companions, ORDER, "inner", where=ascending)
+    pairs = listed.groupBy(_PAIR).agg(F.count("*").alias("shared_orders"))
+
+    held = sized.select(*ORDER, F.col(*MATERIAL).alias(_PAIR[1]), F.lit(1).alias("found"))
+
+    def looked_up(pairs: DataFrame, ranks: Column) -> DataFrame:
+        orders = measured(largest.where(ranks).select(*MATERIAL, *ORDER))
+        return lookup(lookup(pairs, orders, MATERIAL, "inner"), held, [*ORDER, _PAIR[1]])
+
+    # Most pairs are listed once and need every order set aside, so the smallest rules them out.
+    shared = F.col("shared_orders")
+    if set_aside > 0:
+        with_smallest = (shared + F.zeroifnull("found")).alias("shared_orders")
+        pairs = looked_up(pairs, rank == set_aside).select(*_PAIR, with_smallest).where(shared > 1)
+    if set_aside > 1:
+        others = looked_up(pairs, rank < set_aside).groupBy(_PAIR)
+        pairs = others.agg((F.max(shared) + F.count("found")).alias("shared_orders"))
+    return pairs
 
 
 def _both_ways(pairs: DataFrame, *carried: str) -> DataFrame:
