@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Tests of cost look stages up by number, and Spark forgets some once it holds this many.
+        "spark.ui.retainedStages": "100000",
         "spark.log.level": "OFF",
         # A zone with summer time, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",
