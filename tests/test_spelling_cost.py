@@ -12,3 +12,9 @@ def test_codes_are_counted_before_they_are_shuffled(spark, deliver, configure):
     unknown = unknown_codes(deliver(**one_order(vbap=[item(), item(werks="plnt-01")] * 2_000)))
     assert rows_shuffled(spark, lambda: compute(unknown)) < 100
     assert rows_of(unknown) == [("werks", "plnt-01", 2_000, 1, "PLNT-01")]
+
+
+def test_small_masters_are_not_joined_ahead_of_the_count(deliver, capsys):
+    unknown_codes(deliver(**one_order())).explain("extended")
+    plan = capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2]
+    assert "Join" not in plan[plan.index("AS item_rows") : plan.index("Generate")]
