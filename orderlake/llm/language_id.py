@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import by_bytes, text_bytes
+from orderlake.llm.batches import by_bytes, limit_transfers, release_memory, text_bytes
 from orderlake.llm.suffix_automata import ALPHABET, Automaton, count_phrases, suffix_automaton
 from orderlake.llm.tables import broadcast_if_small, column
 from orderlake.operators.joins import lookup
@@ -51,6 +51,7 @@ def fit_languages(
     Texts and the places of their excerpts are drawn by a hash of the text, so the model depends on
     neither row order nor repeats. Rows without a label or without a letter teach nothing.
     """
+    limit_transfers(labelled.sparkSession)
     examples = labelled.select(
         column(label).cast("string").alias("language"),
         column(text).alias("text"),
@@ -102,6 +103,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
         for texts in batches:
             parts = [_judge(part, model, automata) for part in by_bytes(texts, _BATCH_BYTES)]
             yield pa.concat_arrays(parts)
+        release_memory()
 
     return cross_parse(F.make_valid_utf8(text))
 

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import byte_matrix, values
+from orderlake.llm.batches import byte_matrix, limit_transfers, release_memory, values
 from orderlake.llm.components import connected_components, with_component
 from orderlake.llm.shingles import probe_ranks, shingle_sets, signature
 from orderlake.llm.tables import broadcast_if_small, column, stored
@@ -80,6 +80,7 @@ def near_duplicate_texts(
     of all its texts, and each gets a result row. Texts of any length are used whole, other columns
     are ignored, and an empty table gives an empty result.
     """
+    limit_transfers(documents.sparkSession)
     texts = documents.select(column(key).cast("bigint").alias("id"), column(text).alias("text"))
     signed = stored(
         texts.mapInArrow(
@@ -202,6 +203,7 @@ def _sign(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                 "signature": pa.array(signatures, pa.binary()),
             }
         )
+    release_memory()
 
 
 def _screen(method: MinHash, tile: pa.RecordBatch) -> pa.RecordBatch:

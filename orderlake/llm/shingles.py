@@ -12,7 +12,8 @@ import xxhash
 
 from orderlake.llm.batches import by_bytes, mix
 
-_BATCH_BYTES = 2 << 20
+# Words and their hashes take many times the bytes of their text.
+_BATCH_BYTES = 512 << 10
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from orderlake.llm.batches import runs
+from orderlake.llm.batches import release_memory, runs
 
 TILE = ["bucket", "left_block", "right_block"]
 SEAT = [*TILE, "on_left", "on_right", "node"]
@@ -71,6 +71,7 @@ def map_tiles(
                 results, rows = [], 0
         if results:
             yield pa.concat_batches(results)
+        release_memory()
 
     return seats.repartition(*TILE).sortWithinPartitions(*TILE).mapInArrow(in_turn, schema)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from orderlake.llm.batches import by_bytes, text_bytes
+from orderlake.llm.batches import by_bytes, limit_transfers, release_memory, text_bytes
 from orderlake.llm.tables import column
 
 BATCH_BYTES = 8 << 20
@@ -53,6 +53,7 @@ def token_count(
     load = {".model": _load_sentencepiece, ".json": _load_tokenizers}.get(Path(tokenizer).suffix)
     if load is None:
         raise ValueError(f"{tokenizer} is neither a .model nor a .json tokenizer")
+    limit_transfers(spark)
     content = spark.sparkContext.broadcast(Path(tokenizer).read_bytes())
 
     @F.arrow_udf("long")
@@ -62,6 +63,7 @@ def token_count(
         for texts in batches:
             counts = [measure(part, lengths) for part in by_bytes(texts, batch_bytes)]
             yield pa.array(np.concatenate(counts))
+        release_memory()
 
     return count(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
